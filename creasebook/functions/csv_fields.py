@@ -9,15 +9,24 @@ quotes, and it checks only the columns that a query happens to read.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructType
 
 # The quantifiers are possessive, so a field of any length is matched without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_SPELLINGS = {IntegerType(): _INTEGER, LongType(): _INTEGER, DateType(): _DAY}
+_SPELLINGS = {
+    IntegerType(): " *[+-]?[0-9]+ *",
+    LongType(): " *[+-]?[0-9]+ *",
+    DateType(): "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
+# The usual spellings that cannot be out of range: few enough digits, or a day of every month.
+_SAFE_SPELLINGS = {
+    IntegerType(): "[0-9]{1,9}+",
+    LongType(): "[0-9]{1,18}+",
+    DateType(): "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
 
 
 def has_valid_quotes(record: Column) -> Column:
@@ -31,25 +40,32 @@ def has_odd_quotes(line: Column) -> Column:
     return quotes % 2 == 1
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record with valid quotes, each still as it was written."""
-    terminated = F.concat(record, F.lit(","))
-    quoted = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def field_text(raw: Column, null_value: str | None = None) -> Column:
-    """What a raw field says; null if it is unquoted and empty, or says ``null_value``."""
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+def field_texts(record: Column, null_value: str | None = None) -> Column:
+    """What each field of a record with valid quotes says; ``null_value``, quoted or not, is null."""
     nulls = [""]
     if null_value is not None:
         nulls += [null_value, '"' + null_value.replace('"', '""') + '"']
-    return F.when(raw.isin(nulls), None).when(raw.startswith('"'), inner).otherwise(raw)
+
+    def text(raw: Column) -> Column:
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin(nulls), None).when(raw.startswith('"'), inner).otherwise(raw)
+
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")), text)
 
 
 def is_bad_value(text: Column, data_type: DataType) -> Column:
-    """True for text that is misspelt for its type or out of its range; null is always fine."""
-    if data_type == StringType():
-        return F.lit(False)
-    misspelt = ~text.rlike(_SPELLINGS[data_type]) if data_type in _SPELLINGS else F.lit(False)
+    """True for an integer or date that is misspelt or out of range; null is always fine."""
+    misspelt = ~text.rlike(rf"\A{_SPELLINGS[data_type]}\z")
     return text.isNotNull() & (misspelt | text.try_cast(data_type).isNull())
+
+
+def is_plainly_good(record: Column, schema: StructType) -> Column:
+    """A single match that clears nearly all good records without splitting them, and no bad one."""
+
+    def field(data_type: DataType) -> str:
+        if data_type == StringType():
+            return _FIELD
+        return '(?>{0}|"{0}"|)'.format(_SAFE_SPELLINGS[data_type])
+
+    return record.rlike(r"\A" + ",".join(field(column.dataType) for column in schema) + r"\z")

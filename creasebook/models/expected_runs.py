@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
-from creasebook.functions.scoring import WICKETS_PER_INNINGS, all_known, in_regular_play, phase
+from creasebook.functions.scoring import all_known, in_regular_play, phase
 from creasebook.models.evaluation import PREDICTION_DECIMALS, Evaluated, report_error
 from creasebook.models.scoring_level import ScoringLevels
-from creasebook.operators.enrich import match_calendar, match_grounds, with_wickets_down
+from creasebook.operators.enrich import with_match, with_wickets_down
 from creasebook.operators.joins import lookup
 from creasebook.players.profiles import latest_seasons
 from creasebook.sources.scratch import materialize
@@ -32,14 +32,10 @@ def expected_runs(deliveries: DataFrame, matches: DataFrame, prior_runs: float =
     is_held_out = F.col("season") == held_out
 
     hit = F.col("batsman_runs").cast("double")
-    settings = (
-        match_calendar(matches)
-        .where(F.col("season").isNotNull())
-        .join(match_grounds(matches), "match_id", "left")
-    )
     # Only held-out rows keep their batter, so the training rows collapse into situations.
     cells = materialize(
-        lookup(with_wickets_down(deliveries).where(usable), settings, ["match_id"], "inner")
+        with_match(with_wickets_down(deliveries), matches, "season", "match_venue")
+        .where(usable & F.col("season").isNotNull())
         .groupBy("season", *_SITUATION, F.when(is_held_out, F.col("batsman")).alias("batsman"))
         .agg(
             metrics.balls().alias("balls"),

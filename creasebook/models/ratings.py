@@ -41,7 +41,7 @@ def opposition_adjusted_ratings(
         """Everyone in ``role``, rated against the opponents' present ``rating``."""
         exposure = F.sum(F.col("balls") * F.col("rating")) + prior_balls
         return (
-            lookup(duels, opponents.select(opponent_role, "rating"), [opponent_role], "inner")
+            lookup(duels, opponents.select(opponent_role, "rating"), [opponent_role])
             .groupBy(role)
             .agg(
                 F.sum("balls").alias("balls"),
@@ -106,9 +106,9 @@ def team_strength_ratings(
     def step(state: DataFrame) -> DataFrame:
         """One Newton step on each team's own equation, limited to a factor of e."""
         values = state.select("team", "value")
-        rated = lookup(fixtures, values, ["team"], "inner")
+        rated = lookup(fixtures, values, ["team"])
         expectations = (
-            lookup(rated, values.toDF("opponent", "opponent_value"), ["opponent"], "inner")
+            lookup(rated, values.toDF("opponent", "opponent_value"), ["opponent"])
             .groupBy("team")
             .agg(
                 F.sum(F.col("games") * chance).alias("expected"),

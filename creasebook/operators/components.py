@@ -40,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    reached = lookup(edges, _least_neighbours(edges, "high"), ["high"], "inner")
+    reached = lookup(edges, _least_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return reached.select(moved.alias("high"), F.col("least").alias("low"))
 

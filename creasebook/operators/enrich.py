@@ -11,26 +11,33 @@ from pyspark.sql import functions as F
 from creasebook.functions.scoring import all_known, ball_result, is_dismissal
 from creasebook.operators.joins import lookup
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
+from creasebook.sources.scratch import materialize
 
 
-def match_calendar(matches: DataFrame) -> DataFrame:
-    """One row per match id: earliest ``match_date``, its year as ``season``, and ``listings``."""
+def match_summaries(matches: DataFrame) -> DataFrame:
+    """One row per match id, however often it is listed. Spark computes only the columns in use.
+
+    ``match_date`` is the earliest date, ``season`` its year, and ``listings`` the number of rows.
+    ``match_venue`` and ``year`` are those of the earliest listing that has both a venue and a date.
+    """
+    placed = F.when(all_known(["match_date", "match_venue"]), F.struct("match_date", "match_venue"))
     return (
         matches.where(F.col("match_id").isNotNull())
         .groupBy("match_id")
-        .agg(F.min("match_date").alias("match_date"), F.count("*").alias("listings"))
-        .withColumn("season", F.year("match_date"))
+        .agg(
+            F.min("match_date").alias("match_date"),
+            F.year(F.min("match_date")).alias("season"),
+            F.count("*").alias("listings"),
+            F.min(placed)["match_venue"].alias("match_venue"),
+            F.year(F.min(placed)["match_date"]).alias("year"),
+        )
     )
 
 
-def match_grounds(matches: DataFrame) -> DataFrame:
-    """One ``match_venue`` and ``year`` per match id, from its earliest listing that has both."""
-    return (
-        matches.where(all_known(["match_id", "match_date", "match_venue"]))
-        .groupBy("match_id")
-        .agg(F.min(F.struct("match_date", "match_venue")).alias("first"))
-        .select("match_id", "first.match_venue", F.year("first.match_date").alias("year"))
-    )
+def with_match(rows: DataFrame, matches: DataFrame, *columns: str) -> DataFrame:
+    """Add or replace ``columns`` of ``match_summaries``; they are null for an unknown match."""
+    summaries = match_summaries(matches).select("match_id", *columns)
+    return lookup(rows.drop(*columns), summaries, ["match_id"])
 
 
 def match_listings(matches: DataFrame) -> DataFrame:
@@ -48,14 +55,12 @@ def match_listings(matches: DataFrame) -> DataFrame:
 
 def with_season(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add or replace ``season``, the year of the row's match; null for an unknown match."""
-    seasons = match_calendar(matches).select("match_id", "season")
-    return lookup(rows.drop("season"), seasons, ["match_id"])
+    return with_match(rows, matches, "season")
 
 
 def dated(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Keep the rows of matches with a known date, adding ``match_date`` and ``season``."""
-    known = match_calendar(matches).where(F.col("match_date").isNotNull()).drop("listings")
-    return lookup(rows.drop("match_date", "season"), known, ["match_id"], "inner")
+    return with_match(rows, matches, "match_date", "season").where(F.col("season").isNotNull())
 
 
 def with_ball_result(deliveries: DataFrame) -> DataFrame:
@@ -70,10 +75,18 @@ def with_venue(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup(deliveries, places, ["match_id"], "inner")
 
 
-def venue_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """``with_season``, ``with_ball_result`` and ``with_venue`` in a single join of the balls."""
-    seasons = match_calendar(matches).select("match_id", "season")
-    places = matches.select("match_id", "match_venue", "match_date").join(seasons, "match_id")
+def match_places(matches: DataFrame) -> DataFrame:
+    """Every listing's ``match_venue`` and ``match_date`` beside the ``season`` of its match.
+
+    It is written down, so that Spark knows its size before deciding how to join it to the balls.
+    """
+    listed = matches.where(F.col("match_id").isNotNull())
+    places = with_season(listed.select("match_id", "match_venue", "match_date"), matches)
+    return materialize(places, "match-places")
+
+
+def venue_deliveries(deliveries: DataFrame, places: DataFrame) -> DataFrame:
+    """``with_season``, ``with_ball_result`` and ``with_venue`` in one join, to ``match_places``."""
     balls = deliveries.drop("season", "ball_result")
     return with_ball_result(lookup(balls, places, ["match_id"], "inner")).select(
         *balls.columns, "season", "ball_result", "match_venue", "match_date"

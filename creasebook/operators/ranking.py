@@ -52,7 +52,7 @@ def with_rows_ahead(
     tied = rows.groupBy(*group, key).agg(F.count("*").alias("_tied"))
     counted = with_running_sums(tied, group, [lowest_first(key)], {name: F.col("_tied")})
     ahead = counted.select(*group, key, (F.col(name) - F.col("_tied")).alias(name))
-    return lookup(rows, ahead, [*group, key], "inner")
+    return lookup(rows, ahead, [*group, key])
 
 
 def with_running_sums(

@@ -1,0 +1,14 @@
+"""Using the whole cluster on an input too small for Spark to split."""
+
+from pyspark.sql import DataFrame
+
+# The default size of a Parquet row group, which only one task can read.
+_ONE_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` over all cores if they fit one split; larger input is untouched."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > _ONE_SPLIT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known
-from creasebook.operators.enrich import dated, match_calendar
-from creasebook.operators.joins import lookup
+from creasebook.operators.enrich import dated, with_match
 from creasebook.schemas import INNINGS_KEY
 
 BATTING_TOTALS = (
@@ -94,7 +93,7 @@ def batting_careers(
     scorecards = batting_totals(deliveries, ["match_id"], exclude_na)
     listings = F.col("listings")
     careers = (
-        lookup(scorecards, match_calendar(matches), ["match_id"])
+        with_match(scorecards, matches, "season", "listings")
         .groupBy("player")
         .agg(
             metrics.seasons_played().alias("seasons_played"),

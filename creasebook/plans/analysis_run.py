@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasebook.auction import shortlists
@@ -156,5 +156,6 @@ def _with_positions(result: _Result) -> DataFrame:
         return result.rows
     order = [*result.order, lowest_first(result.rows.columns[0])]
     if result.is_shortlist:
-        return result.rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        ten_rows = result.rows.coalesce(1).sortWithinPartitions(*order)
+        return ten_rows.withColumn("position", F.monotonically_increasing_id() + 1)
     return with_position(result.rows, [], order, "position")

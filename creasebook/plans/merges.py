@@ -6,7 +6,7 @@ Applying them in any batches, in any order or twice gives the same table.
 
 from pyspark.sql import DataFrame
 
-from creasebook.operators.enrich import venue_deliveries, with_season
+from creasebook.operators.enrich import match_places, venue_deliveries, with_season
 from creasebook.plans.change_log import ChangeLog
 from creasebook.schemas import BALL_KEY, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.scratch import materialize
@@ -33,7 +33,8 @@ def refresh_venue_table(
     """
     winners = _winning_revisions(warehouse, revisions)
     table = warehouse[VENUE_DELIVERIES]
-    table.replace_keys(winners.select("match_id"), venue_deliveries(deliveries, winners))
+    rebuilt = venue_deliveries(deliveries, match_places(winners))
+    table.replace_keys(winners.select("match_id"), rebuilt)
     return table.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import NA
-from creasebook.operators.enrich import venue_deliveries, with_season
+from creasebook.operators.enrich import match_places, venue_deliveries, with_season
 from creasebook.plans import analysis_run, career_totals, derived_tables, loading, merges
 from creasebook.reports.venues import season_venue_summary
 from creasebook.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
@@ -80,7 +80,7 @@ def merge_ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store deliveries_v03, refresh it after match corrections, and report by season and venue."""
     data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "venue-refresh")
-    warehouse[VENUE_DELIVERIES].write(venue_deliveries(data.deliveries, data.matches))
+    warehouse[VENUE_DELIVERIES].write(venue_deliveries(data.deliveries, match_places(data.matches)))
     revisions = data.table("match_revisions")
     return season_venue_summary(merges.refresh_venue_table(warehouse, data.deliveries, revisions))
 

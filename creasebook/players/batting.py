@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known, is_dismissal
-from creasebook.operators.enrich import dated, match_grounds, with_wickets_down
+from creasebook.operators.enrich import dated, with_match, with_wickets_down
 from creasebook.operators.joins import lookup
 from creasebook.operators.ranking import with_running_sums, with_trailing_sums
 from creasebook.operators.totals import batting_innings
@@ -127,11 +127,11 @@ def venue_adjusted(
         .groupBy("batsman", "match_id")
         .agg(metrics.balls().alias("balls"), metrics.runs_scored().alias("runs"))
     )
-    placed = lookup(scorecards, match_grounds(matches), ["match_id"], "inner")
+    placed = with_match(scorecards, matches, *ground).where(all_known(ground))
     visits = materialize(placed.groupBy("batsman", *ground).agg(*sums), "venue-visits")
     par = visits.groupBy(*ground).agg((F.sum("runs") / F.sum("balls")).alias("par"))
     return (
-        lookup(visits.where(F.col("batsman").isNotNull()), par, ground, "inner")
+        lookup(visits.where(F.col("batsman").isNotNull()), par, ground)
         .groupBy("batsman")
         .agg(*sums, F.sum(F.col("balls") * F.col("par")).alias("par_runs"))
         .where(F.col("balls") >= min_balls)

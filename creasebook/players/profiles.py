@@ -7,7 +7,7 @@ runs is null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.operators.enrich import match_calendar
+from creasebook.operators.enrich import match_summaries
 from creasebook.operators.totals import (
     BATTING_TOTALS,
     BOWLING_TOTALS,
@@ -55,7 +55,7 @@ def player_profiles(
 def latest_seasons(deliveries: DataFrame, matches: DataFrame, count: int) -> list[int]:
     """The ``count`` latest seasons in which a ball was bowled, latest first."""
     played = deliveries.select("match_id").distinct()
-    seasons = match_calendar(matches).join(played, "match_id").select("season").dropna().distinct()
+    seasons = match_summaries(matches).join(played, "match_id").select("season").dropna().distinct()
     return [row.season for row in seasons.orderBy(F.desc("season")).take(count)]
 
 

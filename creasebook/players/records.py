@@ -122,6 +122,6 @@ def team_history(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     latest = stints.groupBy("player").agg(
         F.min_by("team", F.struct(-F.unix_date("last_date"), "team")).alias("latest_team")
     )
-    return lookup(stints, latest, ["player"], "inner").select(
+    return lookup(stints, latest, ["player"]).select(
         *stints.columns, (F.col("team") == F.col("latest_team")).alias("is_latest")
     )

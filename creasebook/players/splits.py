@@ -62,7 +62,7 @@ def matchups(deliveries: DataFrame) -> DataFrame:
     against_others = metrics.batting_strike_rate(
         F.col("career_runs") - F.col("runs"), F.col("career_balls") - F.col("balls")
     )
-    return lookup(duels, careers, ["batsman"], "inner").select(
+    return lookup(duels, careers, ["batsman"]).select(
         *duels.columns,
         metrics.batting_strike_rate("runs", "balls").alias("strike_rate"),
         against_others.alias("other_strike_rate"),

@@ -1,5 +1,8 @@
 """Checks on single balls: the scoring rules, and balls that were loaded more than once."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +38,9 @@ def quarantine_rule_breakers(
     deliveries: DataFrame, clean: StoredTable, quarantine: StoredTable, mode: Mode = "error"
 ) -> None:
     """Store every ball in exactly one of two tables, the failing ones with their ``failed_rules``."""
-    checked, passes = with_failed_rules(deliveries), F.col("failed_rules") == ""
-    clean.write(checked.where(passes).drop("failed_rules"), mode)
-    quarantine.write(checked.where(~passes), mode)
+    passes = reduce(and_, scoring_rules().values()).eqNullSafe(True)
+    clean.write(deliveries.where(passes), mode)
+    quarantine.write(with_failed_rules(deliveries.where(~passes)), mode)
 
 
 def deduplicate(deliveries: DataFrame) -> DataFrame:

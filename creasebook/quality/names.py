@@ -70,7 +70,7 @@ def player_name_clusters(deliveries: DataFrame) -> DataFrame:
     clusters = clustered.groupBy("cluster").agg(
         _most_used("name").alias("canonical"), F.count("*").alias("cluster_size")
     )
-    identified = lookup(clustered, clusters, ["cluster"], "inner")
+    identified = lookup(clustered, clusters, ["cluster"])
     return identified.select("name", "uses", "canonical", "cluster_size")
 
 

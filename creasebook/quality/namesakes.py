@@ -50,7 +50,7 @@ def separate_namesakes(
     sides = with_component(
         _sides(spells, main_teams), "side", _transfer_routes(main_teams, min_movers), "circuit"
     )
-    placed = materialize(lookup(spells, sides, ["team"], "inner"), "placed-spells")
+    placed = materialize(lookup(spells, sides, ["team"]), "placed-spells")
 
     person = ["player", "circuit", "own_side"]
     attributed = lookup(placed, _overlaps(placed), ["player", "circuit"]).withColumn(
@@ -64,10 +64,10 @@ def separate_namesakes(
     )
     headcount = careers.groupBy("player").agg(F.count("*").alias("namesakes"))
     label = F.format_string("%s (%s)", "player", "first_side")
-    labelled = lookup(careers, headcount, ["player"], "inner").withColumn(
+    labelled = lookup(careers, headcount, ["player"]).withColumn(
         "career", F.when(F.col("namesakes") > 1, label).otherwise(F.col("player"))
     )
-    return lookup(attributed, labelled, person, "inner").select(
+    return lookup(attributed, labelled, person).select(
         "player", "team", "season", "career", "namesakes", "match_count", "first_date", "last_date"
     )
 
@@ -82,7 +82,7 @@ def _sides(spells: DataFrame, main_teams: DataFrame) -> DataFrame:
     This is the name itself, except for a misspelling, whose players mostly appear under another.
     """
     return (
-        lookup(spells, main_teams, ["player", "season"], "inner")
+        lookup(spells, main_teams, ["player", "season"])
         .groupBy("team", "side")
         .agg(F.count("*").alias("players"))
         .groupBy("team")

@@ -9,10 +9,11 @@ Every record is judged on its own, so one huge file spreads over as many tasks a
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from creasebook.functions import csv_fields
 from creasebook.operators.joins import lookup
+from creasebook.operators.spread import spread
 
 
 def is_data_record() -> Column:
@@ -26,9 +27,10 @@ def bad_records(records: DataFrame, schema: StructType, null_value: str | None =
     The reasons are 'bad_quote', 'field_count' and 'bad_value'. With the last, ``column_name`` is
     the leftmost column at fault.
     """
+    suspects = records.where(~csv_fields.is_plainly_good(F.col("record_text"), schema))
     return (
-        _split(records)
-        .withColumn("_fault", _fault(schema, null_value))
+        _split(suspects, null_value)
+        .withColumn("_fault", _fault(schema))
         .where(F.col("_fault").isNotNull())
         .select(*records.columns, "_fault.*")
     )
@@ -38,7 +40,8 @@ def rows_of_good_records(
     records: DataFrame, schema: StructType, null_value: str | None = None
 ) -> DataFrame:
     """The typed rows, with their ``file_name``, of all records that are not ``bad_records``."""
-    return _typed(_split(records).where(_fault(schema, null_value).isNull()), schema, null_value)
+    is_good = csv_fields.is_plainly_good(F.col("record_text"), schema) | _fault(schema).isNull()
+    return _typed(_split(spread(records, "record_no"), null_value).where(is_good), schema)
 
 
 def rows_of_good_files(
@@ -46,24 +49,20 @@ def rows_of_good_files(
 ) -> DataFrame:
     """The typed rows, with their ``file_name``, of the files that have none of the ``bad`` records."""
     accepted = lookup(records, bad.select("file_name").distinct(), ["file_name"], "left_anti")
-    return _typed(_split(accepted), schema, null_value)
+    return _typed(_split(spread(accepted, "record_no"), null_value), schema)
 
 
-def _split(records: DataFrame) -> DataFrame:
-    """The data records with their raw ``_fields``.
+def _split(records: DataFrame, null_value: str | None) -> DataFrame:
+    """The data records with the text of their ``_fields``.
 
     The fields come out of a generator because filters are not pushed through one. As a plain
     column, the split would be repeated inside the filter for every field that it checks.
     """
-    fields = csv_fields.raw_fields(F.col("record_text"))
+    fields = csv_fields.field_texts(F.col("record_text"), null_value)
     return records.where(is_data_record()).withColumn("_fields", F.explode(F.array(fields)))
 
 
-def _texts(schema: StructType, null_value: str | None) -> list[Column]:
-    return [csv_fields.field_text(F.get("_fields", i), null_value) for i in range(len(schema))]
-
-
-def _fault(schema: StructType, null_value: str | None) -> Column:
+def _fault(schema: StructType) -> Column:
     """A struct of ``reason`` and ``column_name``; null for a good record."""
 
     def fault(reason: str, column: str | None = None) -> Column:
@@ -72,14 +71,16 @@ def _fault(schema: StructType, null_value: str | None) -> Column:
 
     first = F.when(~csv_fields.has_valid_quotes(F.col("record_text")), fault("bad_quote"))
     first = first.when(F.size("_fields") != len(schema), fault("field_count"))
-    for text, field in zip(_texts(schema, null_value), schema):
-        is_bad = csv_fields.is_bad_value(text, field.dataType)
-        first = first.when(is_bad, fault("bad_value", field.name))
+    for position, field in enumerate(schema):
+        if field.dataType != StringType():
+            is_bad = csv_fields.is_bad_value(F.get("_fields", position), field.dataType)
+            first = first.when(is_bad, fault("bad_value", field.name))
     return first
 
 
-def _typed(split: DataFrame, schema: StructType, null_value: str | None) -> DataFrame:
-    values = zip(_texts(schema, null_value), schema)
-    return split.select(
-        "file_name", *(text.try_cast(field.dataType).alias(field.name) for text, field in values)
+def _typed(split: DataFrame, schema: StructType) -> DataFrame:
+    values = (
+        F.get("_fields", position).try_cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
     )
+    return split.select("file_name", *values)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creasebook.auction import categories
 from creasebook.auction.bid_lists import LIST_COLUMNS
 from creasebook.functions.scoring import is_dismissal
-from creasebook.operators.enrich import venue_deliveries
+from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.operators.totals import side_by_side, with_batting_ratios, with_bowling_ratios
 from creasebook.reports.venues import SCORING_TOTALS, scoring_from_matches
 from creasebook.sources.warehouse import Warehouse
@@ -86,10 +86,10 @@ def keep_venue_runs(
     """
     ground = ("match_venue", "year")
     sums = [F.sum(name).alias(name) for name in SCORING_TOTALS]
-    report = warehouse[VENUE_RUNS]
+    report, places = warehouse[VENUE_RUNS], match_places(matches)
 
     def store(balls: DataFrame, batch_id: int) -> None:
-        warehouse[VENUE_DELIVERIES].append(venue_deliveries(balls, matches), batch_id)
+        warehouse[VENUE_DELIVERIES].append(venue_deliveries(balls, places), batch_id)
         with cached(scoring_from_matches(balls, matches).groupBy(*ground).agg(*sums)) as gains:
             grounds = gains.select(*ground)
             parts = gains.unionByName(report.rows_for(grounds)) if report.exists() else gains
