@@ -1,0 +1,45 @@
+"""Every query that SQL can state gives the same columns, types and rows as DuckDB."""
+
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from creasebook import catalog
+from tests.comparison import assert_matches_sql
+
+QUERIES = catalog.all_queries()
+
+SQL = {
+    name: sql
+    for package in catalog.PACKAGES
+    if find_spec(f"creasebook.{package}.sql")
+    for name in catalog.queries_of(package)
+    if (sql := getattr(import_module(f"creasebook.{package}.sql"), f"{name.upper()}_SQL", None))
+}
+
+ORDERED = """
+    aggressive_batters anchor_batters hard_hitters boundary_share_hitters economical_bowlers
+    wicket_taking_bowlers all_rounders all_rounders_combined_rank boundaries_by_team
+    dot_balls_by_team top_extras_bowlers runs_by_venue venue_runs_by_year
+""".split()
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_data(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name], name in ORDERED)
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_rows_spread_over_many_tasks(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name], name in ORDERED)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in SQL:
+        assert_matches_sql(result, empty_dir, SQL[name])
+    else:
+        assert result.collect() == []
