@@ -32,6 +32,11 @@ def sum_or_zero(value: Value) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def commonest(value: str, count: str) -> Column:
+    """The ``value`` with the greatest ``count``; of equals, the one that sorts first."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def runs_scored() -> Column:
     """Runs off the bat; null if none is known."""
     return F.sum("batsman_runs")

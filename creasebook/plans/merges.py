@@ -61,8 +61,7 @@ def _winning_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
 
 def _winners(log: ChangeLog, changes: DataFrame, set_aside: StoredTable, id_: str) -> DataFrame:
     """Log ``changes`` and return what is now current for the rows that they name."""
-    unidentified = log.unidentified(changes)
-    set_aside.replace_keys(unidentified.select(id_), unidentified)
+    set_aside.upsert(log.unidentified(changes), [id_])
     log.record(changes)
     named = log.identified(changes).select(*log.key).distinct()
     return materialize(log.current(named), "winning-changes")

@@ -2,20 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasebook.functions.metrics import commonest
 from creasebook.functions.text import fold_letters, fold_spelling
 from creasebook.operators.components import with_component
 from creasebook.operators.joins import lookup
 from creasebook.sources.scratch import materialize
 
 
-def _most_used(spelling: str) -> Column:
-    """The spelling with the most ``uses``; of equals, the one that sorts first."""
-    return F.min_by(spelling, F.struct(-F.col("uses"), spelling))
-
-
 def spelling_variants(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Spellings of players, teams, venues and cities that differ only in case, spaces or Unicode form.
 
@@ -42,7 +38,7 @@ def spelling_variants(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
     groups = (
         spellings.groupBy("entity", "folded")
-        .agg(_most_used("spelling").alias("preferred"), F.count("*").alias("variants"))
+        .agg(commonest("spelling", "uses").alias("preferred"), F.count("*").alias("variants"))
         .where(F.col("variants") > 1)
     )
     variants = lookup(spellings, groups, ["entity", "folded"], "inner")
@@ -68,7 +64,7 @@ def player_name_clusters(deliveries: DataFrame) -> DataFrame:
     names = rosters.groupBy("name", "folded").agg(F.sum("uses").alias("uses"))
     clustered = with_component(names, "folded", _typo_links(rosters), "cluster")
     clusters = clustered.groupBy("cluster").agg(
-        _most_used("name").alias("canonical"), F.count("*").alias("cluster_size")
+        commonest("name", "uses").alias("canonical"), F.count("*").alias("cluster_size")
     )
     identified = lookup(clustered, clusters, ["cluster"])
     return identified.select("name", "uses", "canonical", "cluster_size")

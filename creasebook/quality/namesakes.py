@@ -2,37 +2,63 @@
 
 Two kinds of evidence tell people apart:
 
-* *Dates.* Nobody plays a run of matches for two teams at the same time.
-* *Team-mates.* Teams between which players move form a circuit. A name that turns up in two
+* *Team-mates.* Teams between which players move form a circuit. A name that plays regularly in two
   circuits, where none of its team-mates ever follow, belongs to two people.
+* *Dates.* Within a circuit, nobody plays regularly for two teams in the same weeks.
 
-Both are read off aggregates per name or per team; appearances are never compared pair by pair.
+A single match for a team is no evidence, as it may be a guest appearance or a wrong record. All of
+this is read off aggregates per name or per team; appearances are never compared pair by pair.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasebook.functions.metrics import commonest
 from creasebook.functions.scoring import is_named
 from creasebook.operators.components import with_component
 from creasebook.operators.joins import lookup
 from creasebook.players.records import appearances
 from creasebook.sources.scratch import materialize
 
+# What one person can be: a name in a circuit or, where the name is doubled there, in one side of it.
+_PERSON = ("player", "circuit", "own_side")
+
 
 def separate_namesakes(
-    deliveries: DataFrame, matches: DataFrame, min_overlap_days: int = 14, min_movers: int = 2
+    deliveries: DataFrame,
+    matches: DataFrame,
+    min_matches: int = 4,
+    min_clashes: int = 2,
+    min_movers: int = 2,
 ) -> DataFrame:
     """The ``career`` to which each ``player`` name's matches for a ``team`` in a ``season`` belong.
 
     A career is labelled with its name, and where ``namesakes`` exceeds 1 also with its first team.
     Joining on player, team and season gives every ball its career.
 
-    A name is doubled in a circuit if its spells with different teams overlap by
-    ``min_overlap_days`` in all, which a stray wrong date does not achieve. It then gets one career
-    per team, as nothing tells which of the namesakes made a transfer. Two teams are in one circuit
-    once ``min_movers`` players have moved between them.
+    Two teams are in one circuit once ``min_movers`` players have moved between them. A name is
+    doubled in a circuit if it plays for two teams in ``min_clashes`` weeks; it then gets one career
+    per team, as nothing tells which of the namesakes made a transfer. Anything short of
+    ``min_matches`` regular matches is no career of its own and goes to the name's longest one.
     """
-    spells = materialize(
+    spells = materialize(_spells(deliveries, matches), "spells")
+    placed = materialize(lookup(spells, _circuits(spells, min_movers), ["team"]), "placed-spells")
+    attributed = lookup(placed, _clashes(placed), ["player", "circuit"]).withColumn(
+        "own_side", F.when(F.col("clashes") >= min_clashes, F.col("side"))
+    )
+    return lookup(attributed, _careers(attributed, min_matches), _PERSON).select(
+        "player", "team", "season", "career", "namesakes", "match_count", "first_date", "last_date"
+    )
+
+
+def _is_regular() -> Column:
+    return F.col("match_count") > 1
+
+
+def _spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per name, team and season; ``weeks`` has a bit for each week with a match."""
+    week = (F.dayofyear("match_date") / 7).cast("int")
+    return (
         appearances(deliveries, matches)
         .where(is_named("player") & is_named("team"))
         .groupBy("player", "team", "season")
@@ -40,85 +66,73 @@ def separate_namesakes(
             F.count("*").alias("match_count"),
             F.min("match_date").alias("first_date"),
             F.max("match_date").alias("last_date"),
-        ),
-        "spells",
-    )
-    main_teams = materialize(
-        spells.groupBy("player", "season").agg(_commonest("team", "match_count").alias("side")),
-        "main-teams",
-    )
-    sides = with_component(
-        _sides(spells, main_teams), "side", _transfer_routes(main_teams, min_movers), "circuit"
-    )
-    placed = materialize(lookup(spells, sides, ["team"]), "placed-spells")
-
-    person = ["player", "circuit", "own_side"]
-    attributed = lookup(placed, _overlaps(placed), ["player", "circuit"]).withColumn(
-        "own_side", F.when(F.col("overlap_days") >= min_overlap_days, F.col("side"))
-    )
-    careers = materialize(
-        attributed.groupBy(*person).agg(
-            F.min_by("side", F.struct("first_date", "side")).alias("first_side")
-        ),
-        "careers",
-    )
-    headcount = careers.groupBy("player").agg(F.count("*").alias("namesakes"))
-    label = F.format_string("%s (%s)", "player", "first_side")
-    labelled = lookup(careers, headcount, ["player"]).withColumn(
-        "career", F.when(F.col("namesakes") > 1, label).otherwise(F.col("player"))
-    )
-    return lookup(attributed, labelled, person).select(
-        "player", "team", "season", "career", "namesakes", "match_count", "first_date", "last_date"
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), week)).alias("weeks"),
+        )
     )
 
 
-def _commonest(value: str, count: str) -> Column:
-    return F.min_by(value, F.struct(-F.col(count), value))
-
+def _circuits(spells: DataFrame, min_movers: int) -> DataFrame:
+    """The ``side`` that each ``team`` name stands for, and the ``circuit`` of that side.
 
-def _sides(spells: DataFrame, main_teams: DataFrame) -> DataFrame:
-    """The ``side`` that each ``team`` name stands for: the main team of most of its players.
-
-    This is the name itself, except for a misspelling, whose players mostly appear under another.
+    A team's side is the main team of most of its players. That is the name itself, except for a
+    misspelling, whose players mostly appear under the right one.
     """
-    return (
+    main_teams = materialize(
+        spells.groupBy("player", "season").agg(
+            commonest("team", "match_count").alias("side"),
+            F.count_if(_is_regular()).alias("regular_teams"),
+        ),
+        "main-teams",
+    )
+    sides = (
         lookup(spells, main_teams, ["player", "season"])
         .groupBy("team", "side")
         .agg(F.count("*").alias("players"))
         .groupBy("team")
-        .agg(_commonest("side", "players").alias("side"))
+        .agg(commonest("side", "players").alias("side"))
     )
-
-
-def _transfer_routes(main_teams: DataFrame, min_movers: int) -> DataFrame:
-    """Pairs of sides between which enough players moved. A name has one row per season here."""
+    # A name has one row per season in this window.
     previous = F.lag("side").over(Window.partitionBy("player").orderBy("season"))
-    return (
-        main_teams.withColumn("previous", previous)
+    routes = (
+        main_teams.where(F.col("regular_teams") == 1)
+        .withColumn("previous", previous)
         .where(F.col("previous") != F.col("side"))
         .groupBy(F.least("side", "previous").alias("a"), F.greatest("side", "previous").alias("b"))
         .agg(F.count_distinct("player").alias("movers"))
         .where(F.col("movers") >= min_movers)
-        .drop("movers")
     )
+    return with_component(sides, "side", routes.select("a", "b"), "circuit")
 
 
-def _overlaps(placed: DataFrame) -> DataFrame:
-    """Per name and circuit, by how many ``overlap_days`` its spells fail to fit end to end."""
-    days = F.datediff(F.max("last_date"), F.min("first_date")) + 1
-    runs_of_matches = (
-        placed.groupBy("player", "circuit", "season", "side")
-        .agg(
-            F.sum("match_count").alias("match_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            days.alias("days"),
-        )
-        .where(F.col("match_count") > 1)
-    )
+def _clashes(placed: DataFrame) -> DataFrame:
+    """Per name and circuit, how often it played for a further side in the same week."""
+    weeks_played = F.bit_count(F.bit_or("weeks"))
     return (
-        runs_of_matches.groupBy("player", "circuit", "season")
-        .agg(F.greatest(F.sum("days") - days, F.lit(0)).alias("overlap_days"))
+        placed.where(_is_regular())
+        .groupBy("player", "circuit", "season", "side")
+        .agg(F.bit_or("weeks").alias("weeks"))
+        .groupBy("player", "circuit", "season")
+        .agg((F.sum(F.bit_count("weeks")) - weeks_played).alias("clashes"))
         .groupBy("player", "circuit")
-        .agg(F.sum("overlap_days").alias("overlap_days"))
+        .agg(F.sum("clashes").alias("clashes"))
+    )
+
+
+def _careers(attributed: DataFrame, min_matches: int) -> DataFrame:
+    """The ``career`` label of each possible person, and the number of ``namesakes``."""
+    regular_matches = F.sum(F.when(_is_regular(), F.col("match_count")).otherwise(0))
+    first_side = F.min_by("side", F.struct(~_is_regular(), "first_date", "side"))
+    people = materialize(
+        attributed.groupBy(*_PERSON).agg(
+            regular_matches.alias("regular_matches"), first_side.alias("first_side")
+        ),
+        "careers",
+    )
+    stands_alone = F.col("regular_matches") >= min_matches
+    names = people.groupBy("player").agg(
+        F.greatest(F.count_if(stands_alone), F.lit(1)).alias("namesakes"),
+        commonest("first_side", "regular_matches").alias("main_side"),
     )
+    side = F.when(stands_alone, F.col("first_side")).otherwise(F.col("main_side"))
+    label = F.when(F.col("namesakes") > 1, F.format_string("%s (%s)", "player", side))
+    return lookup(people, names, ["player"]).withColumn("career", F.coalesce(label, "player"))

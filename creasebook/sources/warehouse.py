@@ -98,10 +98,17 @@ class StoredTable:
             rows = survivors.unionByName(rows)
         self._commit(version, sorted(_files(stored) - touched), rows, batch_id)
 
-    def compact(self) -> None:
-        """Rewrite the table into well-sized files, after a stream has added many small ones."""
-        version = self._existing()
-        self._commit(version, [], self.read().hint("rebalance", *version.partition_by))
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert ``rows``, which are distinct in ``key``, in place of any stored rows of that key."""
+        if not (self.exists() and rows.isEmpty()):
+            self.replace_keys(rows.select(*key), rows)
+
+    def compact(self, order_by: Sequence[str]) -> None:
+        """Rewrite the table into well-sized files, after a stream has added many small ones.
+
+        Each file gets a range of ``order_by``, so that a later change of a few keys touches few.
+        """
+        self._commit(self._existing(), [], self.read().orderBy(*order_by))
 
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and of stopped runs, safe to remove once no job is running."""

@@ -59,7 +59,7 @@ def keep_shortlists(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            warehouse[PLAYER_TOTALS].replace_keys(changed.select("player", "is_batting"), changed)
+            warehouse[PLAYER_TOTALS].upsert(changed, ["player", "is_batting"])
         best = categories.leaders(_player_stats(warehouse[PLAYER_TOTALS].read()), lists, n)
         warehouse[SHORTLISTS].write(best.select(*LIST_COLUMNS), "overwrite")
 

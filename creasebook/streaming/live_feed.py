@@ -56,8 +56,7 @@ def keep_scoring_windows(
         return scoring_windows(balls, window_minutes)
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        late = messages.where(~is_timely).distinct()
-        warehouse[LATE_MESSAGES].replace_keys(late.select("message_id"), late)
+        warehouse[LATE_MESSAGES].upsert(messages.where(~is_timely).distinct(), ["message_id"])
         _refresh(warehouse, SCORING_WINDOWS, messages.where(is_timely), batch_id, summarise)
 
     return start(feed, warehouse, SCORING_WINDOWS, store, interval)

@@ -43,7 +43,10 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to a table of the league archive in ``folder``."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), target / f"{len(list(target.iterdir())):04}.parquet")
+    name = f"{len(list(target.iterdir())):04}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(_arrow(table, rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_league(folder: Path, **tables: list[dict]) -> str:
