@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creasebook.auction import bargains, bid_lists, replacements, shortlists, spending
+from creasebook.auction import (
+    bargains,
+    bid_lists,
+    replacements,
+    retention,
+    shortlists,
+    specialists,
+    spending,
+)
 from creasebook.operators.totals import career_stats
+from creasebook.quality.cleaning import clean_deliveries
 from creasebook.sources.league import League
 
 
@@ -50,6 +59,26 @@ def all_rounders_combined_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.all_rounders_combined_rank(League(spark, data_dir).deliveries)
 
 
+def wicketkeepers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest-scoring batters of at least 500 balls who also keep wicket."""
+    return specialists.wicketkeepers(League(spark, data_dir).deliveries)
+
+
+def partnership_breakers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten bowlers of at least 500 balls who most often end a stand of fifty or more."""
+    return specialists.partnership_breakers(League(spark, data_dir).deliveries)
+
+
+def pressure_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten bowlers of at least 500 balls with the largest share of dots, and their maidens."""
+    return specialists.pressure_bowlers(League(spark, data_dir).deliveries)
+
+
+def chase_finishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest scorers when a chase needs between 9 and 18 runs an over."""
+    return specialists.chase_finishers(League(spark, data_dir).deliveries)
+
+
 def auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six shortlists as one bid list, the top three of each marked as priorities."""
     data = League(spark, data_dir)
@@ -63,6 +92,13 @@ def available_auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bid_lists.available_auction_targets(stats, data.unavailable_players, data.player_values)
 
 
+def cleaned_auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bid list after removing bad and repeated balls and resolving names to people."""
+    data = League(spark, data_dir)
+    cleaned = clean_deliveries(data.deliveries, data.matches)
+    return bid_lists.auction_targets(career_stats(cleaned, data.matches))
+
+
 def player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying player's rank in each category, as fallbacks beyond the top ten."""
     data = League(spark, data_dir)
@@ -88,6 +124,12 @@ def replacement_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     return replacements.replacement_batters(data.deliveries, data.unavailable_players)
 
 
+def retention_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four players whom each existing team is most likely to keep."""
+    data = League(spark, data_dir)
+    return retention.retention_candidates(data.deliveries, data.matches, data.player_values)
+
+
 def player_spending_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new franchise's purse divided into a spending limit for each auction target."""
     data = League(spark, data_dir)

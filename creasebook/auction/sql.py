@@ -10,6 +10,12 @@ from creasebook.operators.sql import (
     batting_of,
     bowling_of,
 )
+from creasebook.players.sql import (
+    FIELDING_RECORDS_SQL,
+    PARTNERSHIPS_SQL,
+    PLAYER_TEAM_HISTORY_SQL,
+    RECENT_BALLS,
+)
 
 
 def _rankings(dismissal: str) -> str:
@@ -149,3 +155,51 @@ REPLACEMENT_BATTERS_SQL = f"""
             sqrt({_SQUARED_GAPS}) AS distance
         FROM styles lost JOIN styles other ON lost.listed AND NOT other.listed)
     QUALIFY rank <= 3"""
+
+WICKETKEEPERS_SQL = f"""
+    SELECT player, stumpings, catches, runs AS total_runs, pace AS batting_strike_rate
+    FROM {BATTING} JOIN ({FIELDING_RECORDS_SQL}) ON player = fielder
+    WHERE is_keeper AND faced >= 500 ORDER BY pace DESC NULLS FIRST, player LIMIT 10"""
+
+PARTNERSHIP_BREAKERS_SQL = f"""
+    SELECT player, bowled AS total_balls_bowled, count(*) AS stands_broken,
+        bowled / count(*) AS balls_per_stand
+    FROM {BOWLING} JOIN ({PARTNERSHIPS_SQL}) ON player = broken_by
+    WHERE runs >= 50 AND bowled >= 500
+    GROUP BY player, bowled ORDER BY balls_per_stand, player LIMIT 10"""
+
+PRESSURE_BOWLERS_SQL = """
+    SELECT bowler AS player, count(*) AS balls,
+        count(DISTINCT (match_id, inning, "over")) FILTER (in_maiden) AS maidens,
+        avg(dot) AS dot_share
+    FROM (
+        SELECT *, if(total_runs = 0, 1, 0) AS dot,
+            min(dot) OVER spell = 1 AND count(*) OVER spell >= 6 AS in_maiden
+        FROM deliveries WHERE bowler IS NOT NULL AND list_count([match_id, inning, "over"]) = 3
+        WINDOW spell AS (PARTITION BY bowler, match_id, inning, "over"))
+    GROUP BY bowler HAVING balls >= 500 ORDER BY dot_share DESC, player LIMIT 10"""
+
+CHASE_FINISHERS_SQL = """
+    WITH judged AS (
+        SELECT *, coalesce(batsman_runs, 0) AS hit, coalesce(total_runs, 0) AS scored,
+            1 + sum(scored) FILTER (inning = 1) OVER (PARTITION BY match_id)
+            - coalesce(sum(scored) OVER (PARTITION BY match_id, inning ORDER BY "over"
+                RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS needed
+        FROM deliveries WHERE match_id IS NOT NULL AND "over" IS NOT NULL)
+    SELECT batsman AS player, count(*) AS balls, sum(hit)::BIGINT AS runs,
+        sum(if(hit IN (4, 6), hit, 0))::BIGINT AS boundary_runs, 100 * runs / balls AS strike_rate
+    FROM judged
+    WHERE inning = 2 AND batsman IS NOT NULL
+        AND needed / (20 - least(greatest("over", 0), 19)) BETWEEN 9 AND 18
+    GROUP BY batsman HAVING balls >= 100 ORDER BY strike_rate DESC, player LIMIT 10"""
+
+RETENTION_CANDIDATES_SQL = f"""
+    WITH form AS (
+        SELECT player, coalesce(runs, 0) AS total_runs, coalesce(wickets, 0) AS total_wickets,
+            total_runs + 20 * total_wickets AS impact
+        FROM {batting_of(RECENT_BALLS)}
+        FULL JOIN {bowling_of(RECENT_BALLS, "nullif(dismissal_kind, 'NA')")} USING (player))
+    SELECT team, row_number() OVER (PARTITION BY team ORDER BY impact DESC, player)::INTEGER AS rank,
+        form.*, auction_value
+    FROM form JOIN ({PLAYER_TEAM_HISTORY_SQL}) USING (player) LEFT JOIN player_values USING (player)
+    WHERE is_latest QUALIFY rank <= 4"""

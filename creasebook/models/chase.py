@@ -2,11 +2,12 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.functions.scoring import LAST_OVER, WICKETS_PER_INNINGS, all_known, is_dismissal
+from creasebook.functions.scoring import WICKETS_PER_INNINGS
 from creasebook.models.evaluation import PREDICTION_DECIMALS, Evaluated, report_error, squared_error
+from creasebook.operators.chases import chase_situations, overs_left
 from creasebook.operators.enrich import dated
 from creasebook.sources.scratch import materialize
 
@@ -14,49 +15,13 @@ from creasebook.sources.scratch import materialize
 _MAX_RUNS_PER_OVER = 36
 
 
-def chase_situations(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The state before each over of every dated chase, and whether the chase was won.
-
-    Balls are totalled per over first, so the window over a match sees about twenty rows.
-    """
-    chasing, runs = F.col("inning") == 2, F.coalesce("total_runs", F.lit(0))
-    overs = (
-        deliveries.where(F.col("inning").isin(1, 2) & F.col("over").isNotNull())
-        .groupBy("match_id", "over")
-        .agg(
-            F.sum(F.when(~chasing, runs)).alias("set"),
-            F.sum(F.when(chasing, runs)).alias("made"),
-            F.count_if(chasing & is_dismissal()).alias("lost"),
-        )
-    )
-    match = Window.partitionBy("match_id")
-    earlier = match.orderBy("over").rowsBetween(Window.unboundedPreceding, -1)
-    to_beat = F.sum("set").over(match)
-
-    def so_far(column: str) -> Column:
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    situations = (
-        overs.withColumns(
-            {
-                "runs_needed": to_beat + 1 - so_far("made"),
-                "wickets_down": so_far("lost"),
-                "chase_won": F.sum("made").over(match) > to_beat,
-            }
-        )
-        .where(all_known(["made", "runs_needed"]))
-        .drop("set", "made", "lost")
-    )
-    return dated(situations, matches).drop("match_date")
-
-
 def chase_win_probability(deliveries: DataFrame, matches: DataFrame) -> Evaluated:
     """``win_probability`` before each over of the latest season's chases.
 
     It comes from a logistic regression on the chases of earlier seasons. A chase is labelled by its
     own runs; the recorded result is never read.
     """
-    situations = materialize(chase_situations(deliveries, matches), "chases")
+    situations = materialize(dated(chase_situations(deliveries), matches), "chases")
     held_out = situations.agg(F.max("season")).first()[0] or 0
     history = situations.where(F.col("season") < held_out)
     won = F.col("chase_won").cast("double")
@@ -67,7 +32,7 @@ def chase_win_probability(deliveries: DataFrame, matches: DataFrame) -> Evaluate
 
     predictions = (
         situations.where(F.col("season") == held_out)
-        .drop("season")
+        .drop("match_date", "season")
         .withColumn("win_probability", F.round(probability, PREDICTION_DECIMALS))
     )
     losses = squared_error(won, F.col("win_probability")), squared_error(won, base_rate)
@@ -75,12 +40,14 @@ def chase_win_probability(deliveries: DataFrame, matches: DataFrame) -> Evaluate
 
 
 def _features() -> list[Column]:
-    """The runs still to come have a mean that grows with the overs left and a spread that grows
-    with their square root, so the odds are about linear in these terms."""
-    overs_left = F.greatest(LAST_OVER + 1 - F.greatest("over", F.lit(0)), F.lit(1))
-    needed = F.least(F.greatest("runs_needed", F.lit(0)), overs_left * _MAX_RUNS_PER_OVER)
+    """Terms in which the log odds are about linear.
+
+    The runs still to come have a mean that grows with the overs left, and a spread that grows with
+    their square root.
+    """
+    needed = F.least(F.greatest("runs_needed", F.lit(0)), overs_left() * _MAX_RUNS_PER_OVER)
     down = F.least("wickets_down", F.lit(WICKETS_PER_INNINGS)) / WICKETS_PER_INNINGS
-    spread = F.sqrt(overs_left)
+    spread = F.sqrt(overs_left())
     return [needed / spread, spread, down * spread, down * down * spread, down]
 
 

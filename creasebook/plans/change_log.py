@@ -30,14 +30,12 @@ class ChangeLog:
         return changes.where(~all_known(self.key)).distinct()
 
     def record(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Log the identified changes, leaving out those that the same batch supersedes."""
-        self.table.append(self._latest(self.identified(changes)), batch_id)
+        """Log the identified changes as they come, which keeps each match within a few files."""
+        self.table.append(self.identified(changes), batch_id)
 
     def current(self, keys: DataFrame) -> DataFrame:
         """The current change of every row under ``keys``, which may be a leading part of the key."""
-        return self._latest(self.table.rows_for(keys))
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        details = F.struct(*changes.drop(*self.key).columns)
+        logged = self.table.rows_for(keys)
+        details = F.struct(*logged.drop(*self.key).columns)
         winner = F.max_by(details, F.struct(*self.version)).alias("winner")
-        return changes.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")
+        return logged.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")

@@ -97,14 +97,19 @@ def season_leaders(deliveries: DataFrame, matches: DataFrame, n: int = 10) -> Da
     return best.select("season", "category", "rank", "player", "total")
 
 
-def appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per ``player``, ``team`` and dated match in which the player batted or bowled."""
-    lineups = (
+def lineups(deliveries: DataFrame) -> DataFrame:
+    """One row per ``player``, ``team`` and ``match_id`` in which the player batted or bowled."""
+    return (
         deliveries.select("batsman", "batting_team", "match_id")
         .union(deliveries.select("bowler", "bowling_team", "match_id"))
         .toDF("player", "team", "match_id")
+        .distinct()
     )
-    return dated(lineups.where(all_known(lineups.columns)).distinct(), matches)
+
+
+def appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``lineups`` whose player, team, ``match_date`` and ``season`` are all known."""
+    return dated(lineups(deliveries).where(all_known(["player", "team", "match_id"])), matches)
 
 
 def team_history(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

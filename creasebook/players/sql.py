@@ -30,10 +30,11 @@ def _profiles(balls: str) -> str:
 
 PLAYER_PROFILES_SQL = _profiles(SEASONED_BALLS)
 
-RECENT_FORM_SQL = _profiles(
-    f"""(FROM {SEASONED_BALLS} WHERE season IS NOT NULL
+RECENT_BALLS = f"""(
+    FROM {SEASONED_BALLS} WHERE season IS NOT NULL
     QUALIFY dense_rank() OVER (ORDER BY season DESC) <= 2)"""
-)
+
+RECENT_FORM_SQL = _profiles(RECENT_BALLS)
 
 AVAILABLE_PLAYERS_SQL = f"FROM ({PLAYER_PROFILES_SQL}) ANTI JOIN unavailable_players USING (player)"
 

@@ -28,6 +28,11 @@ def scoring_rules() -> dict[str, Column]:
     }
 
 
+def obeys_rules() -> Column:
+    """True for a ball that passes every rule; never null."""
+    return reduce(and_, scoring_rules().values()).eqNullSafe(True)
+
+
 def with_failed_rules(deliveries: DataFrame) -> DataFrame:
     """Add ``failed_rules``, a comma-separated list that is empty for a sound ball."""
     failures = (F.when(holds, None).otherwise(name) for name, holds in scoring_rules().items())
@@ -38,7 +43,7 @@ def quarantine_rule_breakers(
     deliveries: DataFrame, clean: StoredTable, quarantine: StoredTable, mode: Mode = "error"
 ) -> None:
     """Store every ball in exactly one of two tables, the failing ones with their ``failed_rules``."""
-    passes = reduce(and_, scoring_rules().values()).eqNullSafe(True)
+    passes = obeys_rules()
     clean.write(deliveries.where(passes), mode)
     quarantine.write(with_failed_rules(deliveries.where(~passes)), mode)
 

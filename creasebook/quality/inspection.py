@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import NA
+from creasebook.operators.enrich import with_season
 
 
 def preview(rows: DataFrame, n: int = 5, columns: Sequence[str] | None = None) -> DataFrame:
@@ -13,16 +14,27 @@ def preview(rows: DataFrame, n: int = 5, columns: Sequence[str] | None = None) -
     return rows.select(*(columns or rows.columns)).limit(n)
 
 
+def preview_seasons(deliveries: DataFrame, matches: DataFrame, n: int = 10) -> DataFrame:
+    """Any ``n`` balls with the season that they get.
+
+    The balls are fetched first, which reads only as many splits as it takes. Inside a join, the
+    limit would start a task for every split of the table.
+    """
+    balls = preview(deliveries, n, ["match_id", "inning", "batsman", "bowler"])
+    fetched = balls.toArrow()
+    their_matches = matches.where(F.col("match_id").isin(fetched["match_id"].to_pylist()))
+    return with_season(balls.sparkSession.createDataFrame(fetched, balls.schema), their_matches)
+
+
 def profile_table(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: the rows, and how many are null or the text 'NA'."""
+    row_count = F.count("*")
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(rows[name])).alias("null_count"),
-            (F.count_if(rows[name] == NA) if kind == "string" else F.lit(0).cast("long")).alias(
-                "na_count"
-            ),
+            row_count.alias("row_count"),
+            (row_count - F.count(name)).alias("null_count"),
+            F.count_if(F.col(name) == NA if kind == "string" else F.lit(False)).alias("na_count"),
         )
         for name, kind in rows.dtypes
     ]

@@ -17,7 +17,6 @@ from creasebook.functions.metrics import commonest
 from creasebook.functions.scoring import is_named
 from creasebook.operators.components import with_component
 from creasebook.operators.joins import lookup
-from creasebook.players.records import appearances
 from creasebook.sources.scratch import materialize
 
 # What one person can be: a name in a circuit or, where the name is doubled there, in one side of it.
@@ -25,23 +24,19 @@ _PERSON = ("player", "circuit", "own_side")
 
 
 def separate_namesakes(
-    deliveries: DataFrame,
-    matches: DataFrame,
-    min_matches: int = 4,
-    min_clashes: int = 2,
-    min_movers: int = 2,
+    appearances: DataFrame, min_matches: int = 4, min_clashes: int = 2, min_movers: int = 2
 ) -> DataFrame:
     """The ``career`` to which each ``player`` name's matches for a ``team`` in a ``season`` belong.
 
-    A career is labelled with its name, and where ``namesakes`` exceeds 1 also with its first team.
-    Joining on player, team and season gives every ball its career.
+    ``appearances`` is the output of ``players.records.appearances``. A career is labelled with its
+    name, and where ``namesakes`` exceeds 1 also with its first team.
 
     Two teams are in one circuit once ``min_movers`` players have moved between them. A name is
     doubled in a circuit if it plays for two teams in ``min_clashes`` weeks; it then gets one career
     per team, as nothing tells which of the namesakes made a transfer. Anything short of
     ``min_matches`` regular matches is no career of its own and goes to the name's longest one.
     """
-    spells = materialize(_spells(deliveries, matches), "spells")
+    spells = materialize(_spells(appearances), "spells")
     placed = materialize(lookup(spells, _circuits(spells, min_movers), ["team"]), "placed-spells")
     attributed = lookup(placed, _clashes(placed), ["player", "circuit"]).withColumn(
         "own_side", F.when(F.col("clashes") >= min_clashes, F.col("side"))
@@ -55,12 +50,11 @@ def _is_regular() -> Column:
     return F.col("match_count") > 1
 
 
-def _spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def _spells(appearances: DataFrame) -> DataFrame:
     """One row per name, team and season; ``weeks`` has a bit for each week with a match."""
     week = (F.dayofyear("match_date") / 7).cast("int")
     return (
-        appearances(deliveries, matches)
-        .where(is_named("player") & is_named("team"))
+        appearances.where(is_named("player") & is_named("team"))
         .groupBy("player", "team", "season")
         .agg(
             F.count("*").alias("match_count"),
@@ -75,7 +69,7 @@ def _circuits(spells: DataFrame, min_movers: int) -> DataFrame:
     """The ``side`` that each ``team`` name stands for, and the ``circuit`` of that side.
 
     A team's side is the main team of most of its players. That is the name itself, except for a
-    misspelling, whose players mostly appear under the right one.
+    misspelling, whose players mostly appear under the right one. One player alone proves nothing.
     """
     main_teams = materialize(
         spells.groupBy("player", "season").agg(
@@ -89,7 +83,8 @@ def _circuits(spells: DataFrame, min_movers: int) -> DataFrame:
         .groupBy("team", "side")
         .agg(F.count("*").alias("players"))
         .groupBy("team")
-        .agg(commonest("side", "players").alias("side"))
+        .agg(F.when(F.max("players") >= min_movers, commonest("side", "players")).alias("side"))
+        .withColumn("side", F.coalesce("side", "team"))
     )
     # A name has one row per season in this window.
     previous = F.lag("side").over(Window.partitionBy("player").orderBy("season"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.operators.enrich import with_season
+from creasebook.players.records import appearances
 from creasebook.quality import deliveries, inspection, matches, names, namesakes
 from creasebook.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.csv_records import bad_records
@@ -16,8 +16,7 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data = League(spark, data_dir)
     inspection.preview(data.matches).show(truncate=False)
     inspection.preview(data.deliveries).show(truncate=False)
-    sample = inspection.preview(data.deliveries, 10, ["match_id", "inning", "batsman", "bowler"])
-    return with_season(sample, data.matches)
+    return inspection.preview_seasons(data.deliveries, data.matches)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +80,4 @@ def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names shared by different people, split into their separate careers."""
     data = League(spark, data_dir)
-    return namesakes.separate_namesakes(data.deliveries, data.matches)
+    return namesakes.separate_namesakes(appearances(data.deliveries, data.matches))

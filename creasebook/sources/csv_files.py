@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from creasebook.functions.csv_fields import has_odd_quotes, has_valid_quotes
 from creasebook.operators.joins import lookup
 from creasebook.operators.ranking import with_position
-from creasebook.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
+from creasebook.schemas import CSV_RECORDS_SCHEMA, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.csv_records import bad_records, rows_of_good_records
 from creasebook.sources.scratch import materialize
 
@@ -66,17 +66,13 @@ def assemble_records(lines: DataFrame, max_lines: int = MAX_LINES_PER_RECORD) ->
     its line stays a record of its own, which the checks then report as 'bad_quote'.
     """
     numbered = _numbered(lines)
-    joined = materialize(_multiline_records(numbered, max_lines), "csv-multiline")
-    singles = (
-        numbered.join(_each_line(joined), ["file_name", "line_no"], "left_anti")
-        .select("file_name", "line_no", "line")
-        .toDF("file_name", "first_line", "text")
-    )
-    return singles.unionByName(joined.drop("last_line")).select(
-        "file_name",
-        F.col("first_line").alias("record_no"),
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
-    )
+    records = numbered.select("file_name", "line_no", "line")
+    if not numbered.where("is_odd").isEmpty():
+        joined = materialize(_multiline_records(numbered, max_lines), "csv-multiline")
+        singles = records.join(_each_line(joined), ["file_name", "line_no"], "left_anti")
+        records = singles.union(joined.select("file_name", "first_line", "text"))
+    without_line_end = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    return without_line_end.toDF(*CSV_RECORDS_SCHEMA.names)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -101,11 +97,12 @@ def _numbered(lines: DataFrame) -> DataFrame:
 def _multiline_records(numbered: DataFrame, max_lines: int) -> DataFrame:
     """The ``text`` from ``first_line`` to ``last_line`` of each record with a quoted line break."""
     odd = numbered.where("is_odd").select("file_name", "line_no")
-    spans = (
+    spans = materialize(
         with_position(odd, ["file_name"], ["line_no"], "position")
-        .groupBy("file_name", F.ceil(F.col("position") / 2))
+        .groupBy("file_name", F.ceil(F.col("position") / 2).alias("pair"))
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where((F.col("last_line") - F.col("first_line")).between(1, max_lines - 1))
+        .where((F.col("last_line") - F.col("first_line")).between(1, max_lines - 1)),
+        "csv-spans",
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (

@@ -14,3 +14,6 @@ PRIORITY_PLACES = 3
 
 # The lowest price at which a player enters the auction.
 BASE_PRICE = 20.0
+
+# The customary exchange rate between batting and bowling.
+RUNS_PER_WICKET = 20

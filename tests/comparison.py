@@ -1,6 +1,8 @@
 """Comparing a Spark result with DuckDB's answer to the same question."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return connection.execute(sql).fetchall()

@@ -10,10 +10,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from creasebook.auction.queries import auction_targets, cleaned_auction_targets
 from creasebook.operators.sql import SEASONED_BALLS
+from creasebook.players.records import appearances
 from creasebook.quality import names, queries
+from creasebook.quality.cleaning import clean_deliveries
 from creasebook.quality.deliveries import quarantine_rule_breakers
 from creasebook.quality.namesakes import separate_namesakes
+from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.league import League
 from tests.brute_force import components, within_one_edit
 from tests.builders import deliveries_of, matches_of
@@ -75,24 +79,30 @@ def test_name_clusters_follow_long_chains_of_single_code_points(spark):
 
 
 def test_namesakes_are_split_by_dates_and_by_team_mates(spark):
-    # Two players besides "Mover" go from Ants to Bees; nobody follows "Far" to the Owls.
+    # Two players besides "Mover" go from the Ants to the Bees; nobody follows "Far" to the Owls.
     squads = {
         ("Ants", 2010): ["Twin", "Mover", "Far", "M1", "M2", "A1", "A2"],
         ("Bees", 2010): ["Twin", "B1", "B2"],
         ("Bees", 2011): ["Mover", "M1", "M2", "B1"],
         ("Owls", 2011): ["Far", "O1", "O2"],
     }
-    games = [(team, date(year, month, 1), squad) for (team, year), squad in squads.items() for month in (4, 5)]
-    games += [("Antts", date(2010, 4, 15), squads["Ants", 2010])]
+    games = [
+        (team, date(year, month, 1), squad)
+        for (team, year), squad in squads.items()
+        for month in (3, 4, 5, 6)
+    ]
+    misspelt_team = ("Antts", date(2010, 4, 15), squads["Ants", 2010])
+    guest_appearance = ("Owls", date(2011, 4, 2), ["Mover", "O1"])
+    games += [misspelt_team, guest_appearance]
     matches = [{"match_id": id_, "match_date": day} for id_, (_, day, _) in enumerate(games)]
     balls = [
         {"match_id": id_, "batsman": player, "batting_team": team}
         for id_, (team, _, squad) in enumerate(games)
         for player in squad
     ]
-    spells = separate_namesakes(deliveries_of(spark, balls), matches_of(spark, matches))
+    spells = separate_namesakes(appearances(deliveries_of(spark, balls), matches_of(spark, matches)))
     careers = spells.where("player IN ('Twin', 'Mover', 'Far')").groupBy("career").sum("match_count")
-    expected = {"Twin (Ants)": 3, "Twin (Bees)": 2, "Far (Ants)": 3, "Far (Owls)": 2, "Mover": 5}
+    expected = {"Twin (Ants)": 5, "Twin (Bees)": 4, "Far (Ants)": 5, "Far (Owls)": 4, "Mover": 9}
     assert dict(careers.collect()) == expected
 
 
@@ -117,14 +127,11 @@ def test_players_given_one_name_are_told_apart_again(spark, large_dir):
     )
     chosen = random.Random(6).sample(homes, 200)
     aliases = {name: f"Namesake {number // 2}" for number, (name, _) in enumerate(chosen)}
+    alias = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
     balls = data.deliveries.withColumns(
-        {
-            role: F.coalesce(F.try_element_at(F.lit(list(aliases.values())), position), role)
-            for role in ("batsman", "bowler")
-            for position in [F.nullifzero(F.array_position(F.lit(list(aliases)), F.col(role))).cast("int")]
-        }
+        {role: F.coalesce(alias[F.col(role)], role) for role in ("batsman", "bowler")}
     )
-    spells = separate_namesakes(balls, data.matches).collect()
+    spells = separate_namesakes(appearances(balls, data.matches)).collect()
 
     career = {(row.player, row.team, row.season): row.career for row in spells}
     found = [career[(aliases[name], *home)] for name, home in chosen]
@@ -133,3 +140,34 @@ def test_players_given_one_name_are_told_apart_again(spark, large_dir):
     split = {row.player for row in spells if row.namesakes > 1}
     single_people = {name for name, _ in homes} - set(aliases)
     assert len(split & single_people) <= 0.05 * len(single_people)
+
+
+def test_cleaning_drops_repeats_and_faults_and_names_people(spark):
+    # "J Twin" plays for the Ants and the Bees in the same four weeks, and is once misspelt.
+    sides = [(team, day) for team in ("Ants", "Bees") for day in (1, 8, 15, 22)]
+    matches = [{"match_id": id_, "match_date": date(2010, 4, d)} for id_, (_, d) in enumerate(sides)]
+    single = {"inning": 1, "over": 0, "ball": 1, "batsman_runs": 1, "extra_runs": 0, "total_runs": 1}
+    single |= {"is_wicket": 0, "batsman": "J Twin", "bowler": "B Owler"}
+    balls = [single | {"match_id": id_, "batting_team": team} for id_, (team, _) in enumerate(sides)]
+    balls += [
+        balls[0] | {"ball": 2, "batsman": "J Twinn", "bowler": "b  owler"},
+        balls[0] | {"match_id": 99},
+        balls[0] | {"dismissal_kind": "NA"},
+        balls[0] | {"total_runs": 44},
+        balls[0] | {"batsman": None},
+    ]
+    cleaned = clean_deliveries(deliveries_of(spark, balls), matches_of(spark, matches))
+    assert cleaned.columns == DELIVERIES_SCHEMA.names
+    assert_rows(
+        cleaned.groupBy("bowler", "batsman").count(),
+        [("B Owler", "J Twin (Ants)", 5), ("B Owler", "J Twin (Bees)", 4), ("B Owler", "J Twin", 1)],
+    )
+
+
+def test_a_name_shared_by_many_no_longer_tops_the_hard_hitters(spark, sample_dir):
+    def most_boundary_runs(query):
+        return query(spark, sample_dir).where("category = 'hard_hitters' AND rank <= 2").collect()
+
+    shared, runner_up = sorted(most_boundary_runs(auction_targets), key=lambda row: row.rank)
+    best = max(row.metric_value for row in most_boundary_runs(cleaned_auction_targets))
+    assert best < 2 * runner_up.metric_value < shared.metric_value

@@ -1,12 +1,13 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from creasebook import catalog
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = catalog.all_queries()
 
@@ -21,13 +22,16 @@ SQL = {
 ORDERED = """
     aggressive_batters anchor_batters hard_hitters boundary_share_hitters economical_bowlers
     wicket_taking_bowlers all_rounders all_rounders_combined_rank boundaries_by_team
-    dot_balls_by_team top_extras_bowlers runs_by_venue venue_runs_by_year
+    dot_balls_by_team top_extras_bowlers runs_by_venue venue_runs_by_year wicketkeepers
+    partnership_breakers pressure_bowlers chase_finishers
 """.split()
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name], name in ORDERED)
+    result = QUERIES[name](spark, sample_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sample_dir, SQL[name], name in ORDERED)
 
 
 @pytest.mark.usefixtures("many_tasks")
