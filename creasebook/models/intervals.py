@@ -40,7 +40,10 @@ def strike_rate_intervals(
         .where((F.col("innings") >= min_innings) & (F.col("career_balls") >= min_balls))
     )
     bounds = _bootstrap(confidence, resamples)(F.xxhash64("batsman"), F.flatten("tally"))
-    return tallies.withColumn("bounds", bounds).select(
+    # The tallies are small but slow to resample, so they must not be merged into a few tasks.
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    resampled = tallies.repartition(cores, F.xxhash64("batsman")).withColumn("bounds", bounds)
+    return resampled.select(
         "batsman",
         "innings",
         metrics.batting_strike_rate("career_runs", "career_balls").alias("strike_rate"),

@@ -52,7 +52,8 @@ def opposition_adjusted_ratings(
         )
 
     def rate_both(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        batters = rate("batsman", state.withColumn("rating", F.exp("value")), "bowler")
+        bowlers = state.withColumn("rating", F.exp("value"))
+        batters = materialize(rate("batsman", bowlers, "bowler"), "batting-ratings")
         return batters, rate("bowler", batters, "batsman")
 
     def step(state: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def obeys_rules() -> Column:
 
 def with_failed_rules(deliveries: DataFrame) -> DataFrame:
     """Add ``failed_rules``, a comma-separated list that is empty for a sound ball."""
-    failures = (F.when(holds, None).otherwise(name) for name, holds in scoring_rules().items())
-    return deliveries.withColumn("failed_rules", F.concat_ws(",", *failures))
+    failures = [F.when(holds, None).otherwise(name) for name, holds in scoring_rules().items()]
+    return deliveries.withColumn("failed_rules", F.array_join(F.array(*failures), ","))
 
 
 def quarantine_rule_breakers(

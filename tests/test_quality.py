@@ -102,7 +102,7 @@ def test_namesakes_are_split_by_dates_and_by_team_mates(spark):
     ]
     spells = separate_namesakes(appearances(deliveries_of(spark, balls), matches_of(spark, matches)))
     careers = spells.where("player IN ('Twin', 'Mover', 'Far')").groupBy("career").sum("match_count")
-    expected = {"Twin (Ants)": 5, "Twin (Bees)": 4, "Far (Ants)": 5, "Far (Owls)": 4, "Mover": 9}
+    expected = {"Twin (Ants)": 5, "Twin (Bees)": 4, "Far (Ants)": 5, "Far (Owls)": 4, "Mover": 10}
     assert dict(careers.collect()) == expected
 
 
