@@ -24,7 +24,8 @@ def value_picks(
     price is on the frontier if its best player is better than the best at every lower price.
     """
     on_offer = available_players(player_values.where(is_priced()), unavailable)
-    candidates = materialize(_performances(deliveries, min_balls).join(on_offer, "player"), "offers")
+    performances = _performances(deliveries, min_balls)
+    candidates = materialize(performances.join(on_offer, "player"), "offers")
 
     best_by_price = candidates.groupBy("discipline", "auction_value").agg(
         F.max("merit").alias("merit")

@@ -22,7 +22,7 @@ def aggressive_batters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_batters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best averages among batters with three seasons, 500 balls and a strike rate of 130."""
+    """The ten best averages of batters with three seasons, 500 balls and a strike rate of 130."""
     data = League(spark, data_dir)
     return shortlists.anchor_batters(data.deliveries, data.matches)
 

@@ -70,7 +70,10 @@ def player_spending_limits(
     return _divide_purse(materialize(_once_each(factors), "auction-targets"), purse, places)
 
 
-def _with_factors(targets: DataFrame, recent: DataFrame, categories: Sequence[Category]) -> DataFrame:
+def _with_factors(
+    targets: DataFrame, recent: DataFrame, categories: Sequence[Category]
+) -> DataFrame:
+    """Each target's ``performance`` and ``form``, from 0.5 to 2 with more as better."""
     bats = F.col("category").isin([category.name for category in categories if category.maximise])
 
     def advantage(own: Column, usual: Column) -> Column:
@@ -82,7 +85,7 @@ def _with_factors(targets: DataFrame, recent: DataFrame, categories: Sequence[Ca
 
     rates = "batting_strike_rate", "economy_rate"
     trend = advantage(by_discipline(*rates, "recent."), by_discipline(*rates))
-    balls = F.coalesce(by_discipline("total_balls_faced", "total_balls_bowled", "recent."), F.lit(0))
+    balls = F.zeroifnull(by_discipline("total_balls_faced", "total_balls_bowled", "recent."))
     form = (balls * trend + _IDLE_FORM_BALLS * _IDLE_FORM) / (balls + _IDLE_FORM_BALLS)
     usual_metric = F.avg("metric_value").over(Window.partitionBy("category"))
 

@@ -199,7 +199,8 @@ RETENTION_CANDIDATES_SQL = f"""
             total_runs + 20 * total_wickets AS impact
         FROM {batting_of(RECENT_BALLS)}
         FULL JOIN {bowling_of(RECENT_BALLS, "nullif(dismissal_kind, 'NA')")} USING (player))
-    SELECT team, row_number() OVER (PARTITION BY team ORDER BY impact DESC, player)::INTEGER AS rank,
+    SELECT team,
+        row_number() OVER (PARTITION BY team ORDER BY impact DESC, player)::INTEGER AS rank,
         form.*, auction_value
     FROM form JOIN ({PLAYER_TEAM_HISTORY_SQL}) USING (player) LEFT JOIN player_values USING (player)
     WHERE is_latest QUALIFY rank <= 4"""

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creasebook import catalog
-from creasebook.plans import merges
+from creasebook.plans import derived_tables, merges
 from creasebook.plans.analysis_run import INPUT_FORMATS, run_analysis
 from creasebook.reports.venues import DEFAULT_VENUE
 from creasebook.session import build_session
@@ -80,6 +80,15 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge(warehouse, data.table(args.changes))
 
 
+def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
+    derived_tables.rebuild_all(Warehouse(spark, args.warehouse), args.by_season)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    Warehouse(spark, args.warehouse).register_views()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     query = csv_ingest.ingest_folder(args.folder, warehouse, args.null_value, interval=args.every)
@@ -97,7 +106,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creasebook", description=__doc__)
-    parser.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
+    parser.add_argument("--local-cores", type=int, metavar="N", help="run on N local cores")
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
         "data_dir": {"help": "folder with one <table>.parquet per input table"},
@@ -144,6 +153,13 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir",
         "warehouse",
     )
+    command(
+        "derive",
+        _derive,
+        "refill the season and rebuild deliveries_v02 and deliveries_v03 from the stored tables",
+        "warehouse",
+        ("--by-season", {"action": "store_true", "help": "divide deliveries_v03 by season"}),
+    )
     command(
         "ingest",
         _ingest,
@@ -163,4 +179,5 @@ def _parser() -> argparse.ArgumentParser:
         "--every",
     )
     command("show", _show, "print rows of a stored table", ("path", {}), "--rows")
+    command("sql", _sql, "run Spark SQL on stored tables", "warehouse", ("statement", {}), "--rows")
     return parser

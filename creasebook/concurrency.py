@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Submitting independent Spark jobs side by side, so that small ones leave no cores idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """``job`` for every item, in the caller's job group. All have ended when this returns or raises."""
+    """Run ``job`` for every item in the caller's job group, and wait for all even if one fails."""
     with ThreadPoolExecutor(at_once) as pool:
         # Wrapped once per item, so that no two threads share their job properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

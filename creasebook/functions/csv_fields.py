@@ -41,7 +41,7 @@ def has_odd_quotes(line: Column) -> Column:
 
 
 def field_texts(record: Column, null_value: str | None = None) -> Column:
-    """What each field of a record with valid quotes says; ``null_value``, quoted or not, is null."""
+    """The text of each field of a well-quoted record; ``null_value``, quoted or not, is null."""
     nulls = [""]
     if null_value is not None:
         nulls += [null_value, '"' + null_value.replace('"', '""') + '"']

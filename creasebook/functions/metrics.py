@@ -53,7 +53,7 @@ def dismissals(exclude_na: bool = True) -> Column:
 
 
 def boundary_runs(values: Sequence[int] = (4, 6)) -> Column:
-    """Runs from hits worth exactly one of ``values``; unlike ``is_boundary``, extras don't count."""
+    """Runs from hits of exactly one of ``values``; unlike ``is_boundary``, this ignores extras."""
     hit = F.col("batsman_runs")
     return F.sum(F.when(hit.isin(*values), hit).otherwise(0))
 

@@ -62,7 +62,7 @@ def expected_runs(deliveries: DataFrame, matches: DataFrame, prior_runs: float =
 
 
 def _adjusted(cells: DataFrame, trains: Column, keys: Sequence[str], prior: float) -> DataFrame:
-    """Multiply ``rate`` by actual over expected runs of the training cells with the same ``keys``."""
+    """Scale ``rate`` by actual over expected runs of the training cells with the same ``keys``."""
     actual = F.greatest(F.sum("runs"), F.lit(0))
     expected = F.sum(F.col("balls") * F.col("rate"))
     factor = ((actual + prior) / (expected + prior)).alias("factor")

@@ -4,8 +4,8 @@ Each rating depends on those of the opponents, so all are solved together by rep
 head-to-head totals. The unknowns are logarithms, which keeps ratings positive and makes the
 tolerance a relative one.
 
-Both systems are diagonally dominant by the weight of their prior. An equation's imbalance divided by
-that weight therefore bounds the remaining error, and the iteration stops on that bound.
+Both systems are diagonally dominant by the weight of their prior. An equation's imbalance over that
+weight therefore bounds the remaining error to first order, and the iteration stops on that bound.
 """
 
 from pyspark.sql import DataFrame
@@ -75,7 +75,7 @@ def opposition_adjusted_ratings(
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
-    """``games`` and ``wins`` of each ``team`` against each ``opponent``; repeated rows count once."""
+    """``games`` and ``wins`` of each ``team`` against each ``opponent``; repeats count once."""
     game = ("match_id", "team1", "team2", "winner")
     home, away, winner = F.col("team1"), F.col("team2"), F.col("winner")
     sides = F.array(
@@ -95,7 +95,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 def team_strength_ratings(
     matches: DataFrame, prior_games: float = 10, tolerance: float = 4e-3
 ) -> DataFrame:
-    """Bradley-Terry strengths: a team of strength s beats one of strength t with chance s / (s + t).
+    """Bradley-Terry strengths: strength s beats strength t with chance s / (s + t).
 
     Every team also gets ``prior_games`` against a team of strength 1 and wins half of them, which
     fixes the scale and keeps an unbeaten team finite.

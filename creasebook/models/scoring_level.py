@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creasebook.thresholds import ORDINARY_RUNS_PER_BALL
+
 
 @dataclass(frozen=True)
 class ScoringLevels:
@@ -28,9 +30,11 @@ class ScoringLevels:
         return ScoringLevels({s: totals for s, totals in self.totals.items() if s < season})
 
     def overall(self) -> float:
-        """Runs per ball over all seasons."""
-        balls = sum(balls for balls, _ in self.totals.values())
-        return sum(runs for _, runs in self.totals.values()) / balls if balls else 0.0
+        """Runs per ball over all seasons; an ordinary rate if there are none."""
+        if not self.totals:
+            return ORDINARY_RUNS_PER_BALL
+        balls, runs = map(sum, zip(*self.totals.values()))
+        return runs / balls
 
     def by_season(self) -> Column:
         """Runs per ball in each row's ``season``; null for a season that is not covered."""
@@ -41,7 +45,7 @@ class ScoringLevels:
         return F.try_element_at(levels, F.col("season"))
 
     def projected(self, season: int) -> float:
-        """Runs per ball that the linear trend gives for ``season``, within the range seen so far."""
+        """Runs per ball in ``season`` by the linear trend, within the range seen so far."""
         if len(self.totals) < 3:
             return max(self.overall(), 0.0)
         balls, runs = np.array(list(self.totals.values()), dtype=float).T

@@ -42,4 +42,5 @@ def batting_style_clusters(
     centres = best.clusterCenters()
     by_hitting = sorted(range(len(centres)), key=lambda i: centres[i][fours] + centres[i][sixes])
     style = F.array_position(F.lit(by_hitting), F.col("prediction")) - 1
-    return best.transform(batters).select("batsman", *STYLE_SHARES, style.cast("int").alias("style"))
+    styled = best.transform(batters).withColumn("style", style.cast("int"))
+    return styled.select("batsman", *STYLE_SHARES, "style")

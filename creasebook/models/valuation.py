@@ -17,12 +17,15 @@ from creasebook.models.evaluation import (
 from creasebook.operators.totals import player_stats
 from creasebook.players.profiles import is_priced, with_auction_value
 from creasebook.sources.scratch import materialize
-from creasebook.thresholds import BASE_PRICE, RUNS_PER_WICKET
+from creasebook.thresholds import (
+    BASE_PRICE,
+    ORDINARY_RUNS_PER_BALL,
+    ORDINARY_WICKETS_PER_BALL,
+    RUNS_PER_WICKET,
+)
 
 # Every record is padded with this many ordinary balls, so that a short one has ordinary rates.
 _PRIOR_BALLS = 100
-_ORDINARY_RUNS_PER_BALL = 1.25
-_ORDINARY_WICKETS_PER_BALL = 0.05
 
 # The widest logarithm whose exponential is still a positive, finite double.
 _LOG_LIMIT = 700.0
@@ -92,8 +95,8 @@ def _features() -> list[Column]:
         F.log1p(bowled),
         F.log1p(faced + bowled),
         F.log1p((runs + RUNS_PER_WICKET * wickets) / _PRIOR_BALLS),
-        log_rate(runs, faced, _ORDINARY_RUNS_PER_BALL),
-        log_rate(total("outs"), faced, _ORDINARY_WICKETS_PER_BALL),
-        log_rate(total("total_runs_conceded"), bowled, _ORDINARY_RUNS_PER_BALL),
-        log_rate(wickets, bowled, _ORDINARY_WICKETS_PER_BALL),
+        log_rate(runs, faced, ORDINARY_RUNS_PER_BALL),
+        log_rate(total("outs"), faced, ORDINARY_WICKETS_PER_BALL),
+        log_rate(total("total_runs_conceded"), bowled, ORDINARY_RUNS_PER_BALL),
+        log_rate(wickets, bowled, ORDINARY_WICKETS_PER_BALL),
     ]

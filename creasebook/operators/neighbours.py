@@ -25,14 +25,15 @@ _SLACK = 1e-9
 def nearest_neighbours(
     seekers: DataFrame, candidates: DataFrame, dimensions: int, k: int, cell_size: int = 32
 ) -> DataFrame:
-    """``seeker``, ``rank``, ``neighbour`` and Euclidean ``distance`` of each seeker's ``k`` nearest.
+    """``seeker``, ``rank``, ``neighbour`` and Euclidean ``distance`` of the ``k`` nearest to each.
 
     ``seekers`` has a unique ``seeker`` and ``candidates`` a unique ``neighbour``, each with a
     ``point`` of ``dimensions`` finite doubles. Ties go to the neighbour that sorts first. Both
     inputs are read more than once.
     """
     axes = range(dimensions)
-    cells_of_point = _enclosing_cells(seekers.select("point").union(candidates.select("point")), axes)
+    all_points = seekers.select("point").union(candidates.select("point"))
+    cells_of_point = _enclosing_cells(all_points, axes)
     # Of many candidates on one spot, only the first k can ever be chosen.
     contenders = top_per_group(candidates, ["point"], ["neighbour"], k)
     placed = contenders.select("neighbour", "point", cells_of_point)
@@ -81,7 +82,7 @@ def _length(sides: list[Column]) -> Column:
 
 
 def _enclosing_cells(points: DataFrame, axes: range) -> Column:
-    """A generator of ``level`` and ``cell`` for every cell around ``point``, the root at level 0."""
+    """A generator of ``level`` and ``cell`` for every cell around ``point``, from the root down."""
     least, most = points.agg(F.min(F.array_min("point")), F.max(F.array_max("point"))).first()
     levels = _levels(axes)
     scale = (2**levels - 1) / (most - least) if most != least else 0.0
@@ -99,7 +100,7 @@ def _enclosing_cells(points: DataFrame, axes: range) -> Column:
 
 
 def _cells(placed: DataFrame, axes: range, cell_size: int) -> DataFrame:
-    """The cells worth visiting, with their ``size`` and the ``low`` and ``high`` of their points."""
+    """The cells worth visiting, with the ``size``, ``low`` and ``high`` of their points."""
     point = F.col("point")
     occupied = (
         placed.groupBy("level", "cell")

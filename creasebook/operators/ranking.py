@@ -12,7 +12,7 @@ Order = Sequence[Column | str]
 
 
 def highest_first(column: str) -> Column:
-    """Descending, with null as the largest value: a batter who was never out has the top average."""
+    """Descending, with null as the largest value: a batter who was never out comes first."""
     return F.desc_nulls_first(column)
 
 

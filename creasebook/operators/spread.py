@@ -7,7 +7,7 @@ _ONE_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle ``rows`` by ``key`` over all cores if they fit one split; larger input is untouched."""
+    """Shuffle ``rows`` by ``key`` over all cores if they fit one split, else leave them alone."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size > _ONE_SPLIT_BYTES:
         return rows

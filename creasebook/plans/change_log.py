@@ -1,4 +1,4 @@
-"""A stored log of the changes seen so far, so that a late, older change never undoes a newer one."""
+"""A stored log of the changes so far, so that a late, older change never undoes a newer one."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ class ChangeLog:
         self.table.append(self.identified(changes), batch_id)
 
     def current(self, keys: DataFrame) -> DataFrame:
-        """The current change of every row under ``keys``, which may be a leading part of the key."""
+        """The current change of every row under ``keys``, the whole key or its leading columns."""
         logged = self.table.rows_for(keys)
         details = F.struct(*logged.drop(*self.key).columns)
         winner = F.max_by(details, F.struct(*self.version)).alias("winner")

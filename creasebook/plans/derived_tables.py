@@ -1,10 +1,10 @@
-"""The season column and the two tables derived from the deliveries. Each job returns its table."""
+"""The season column and the two tables derived from the deliveries."""
 
 from pyspark.sql import DataFrame
 
 from creasebook.operators.enrich import with_ball_result, with_season, with_venue
 from creasebook.sources.warehouse import Mode, Warehouse
-from creasebook.table_names import DELIVERIES, LABELLED_DELIVERIES, VENUE_DELIVERIES
+from creasebook.table_names import DELIVERIES, LABELLED_DELIVERIES, MATCHES, VENUE_DELIVERIES
 
 
 def backfill_season(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
@@ -34,3 +34,10 @@ def create_venue_table(
     rows = with_venue(warehouse[LABELLED_DELIVERIES].read(), matches)
     table.write(rows, mode, ["season"] if by_season else [])
     return table.read()
+
+
+def rebuild_all(warehouse: Warehouse, by_season: bool = False) -> None:
+    """Derive the season and both tables afresh, after the stored matches or balls have changed."""
+    matches = warehouse[MATCHES].read()
+    create_labelled_table(warehouse, backfill_season(warehouse, matches), "overwrite")
+    create_venue_table(warehouse, matches, "overwrite", by_season)

@@ -113,7 +113,7 @@ def appearances(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def team_history(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The teams that each player appeared for. ``is_latest`` marks the one that could retain them."""
+    """The teams that each player appeared for; ``is_latest`` marks the one that may retain them."""
     stints = materialize(
         appearances(deliveries, matches)
         .groupBy("player", "team")

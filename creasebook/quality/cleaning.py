@@ -14,7 +14,7 @@ from creasebook.sources.scratch import materialize
 
 
 def clean_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The sound balls, each once and with 'NA' as null, whose ``batsman`` and ``bowler`` are people.
+    """The sound balls, each once, with 'NA' as null and people as ``batsman`` and ``bowler``.
 
     Misspelt names are joined and shared names are split. A ball of an undated match or an unknown
     team cannot be given to one namesake, so it keeps the shared name.

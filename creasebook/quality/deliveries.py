@@ -42,7 +42,7 @@ def with_failed_rules(deliveries: DataFrame) -> DataFrame:
 def quarantine_rule_breakers(
     deliveries: DataFrame, clean: StoredTable, quarantine: StoredTable, mode: Mode = "error"
 ) -> None:
-    """Store every ball in exactly one of two tables, the failing ones with their ``failed_rules``."""
+    """Store every ball in exactly one of two tables, the failing ones with ``failed_rules``."""
     passes = obeys_rules()
     clean.write(deliveries.where(passes), mode)
     quarantine.write(with_failed_rules(deliveries.where(~passes)), mode)

@@ -1,4 +1,4 @@
-"""Finding the different spellings of one name. There are no ids, so each spelling splits a record."""
+"""Finding the spellings of one name. There are no ids, so each spelling splits a record."""
 
 from functools import reduce
 
@@ -13,7 +13,7 @@ from creasebook.sources.scratch import materialize
 
 
 def spelling_variants(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Spellings of players, teams, venues and cities that differ only in case, spaces or Unicode form.
+    """Names of players, teams, venues and cities that differ only in case, spaces or Unicode form.
 
     ``preferred`` is the most used spelling of each group.
     """

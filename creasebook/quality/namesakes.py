@@ -19,7 +19,7 @@ from creasebook.operators.components import with_component
 from creasebook.operators.joins import lookup
 from creasebook.sources.scratch import materialize
 
-# What one person can be: a name in a circuit or, where the name is doubled there, in one side of it.
+# What one person can be: a name in a circuit or, if the name is doubled there, in one side of it.
 _PERSON = ("player", "circuit", "own_side")
 
 

@@ -2,7 +2,7 @@
 
 Spark can only read such a file in a single task, because a line does not show whether it starts
 inside a quote. Here the files are read as plain, splittable lines. The few lines with an odd number
-of quotes are then paired up within each file, and only the lines of such pairs are shuffled together.
+of quotes are then paired up within each file, and only the lines of a pair are brought together.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -76,7 +76,7 @@ def assemble_records(lines: DataFrame, max_lines: int = MAX_LINES_PER_RECORD) ->
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``is_odd``. A task reads a split in order, so its row ids are consecutive."""
+    """Add ``line_no`` and ``is_odd``. A split is read in order, so its row ids are consecutive."""
     staged = materialize(
         lines.withColumns(
             {"row_id": F.monotonically_increasing_id(), "is_odd": has_odd_quotes(F.col("line"))}

@@ -47,7 +47,7 @@ def rows_of_good_records(
 def rows_of_good_files(
     records: DataFrame, bad: DataFrame, schema: StructType, null_value: str | None = None
 ) -> DataFrame:
-    """The typed rows, with their ``file_name``, of the files that have none of the ``bad`` records."""
+    """The typed rows, with their ``file_name``, of the files without any of the ``bad`` records."""
     accepted = lookup(records, bad.select("file_name").distinct(), ["file_name"], "left_anti")
     return _typed(_split(spread(accepted, "record_no"), null_value), schema)
 

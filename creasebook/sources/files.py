@@ -3,6 +3,13 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file; by default Spark skips one a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Location:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from creasebook import schemas
+from creasebook.sources.files import arriving_files
 
 TABLE_SCHEMAS = {
     "deliveries": schemas.DELIVERIES_SCHEMA,
@@ -33,9 +34,7 @@ class League:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = arriving_files(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name])
         # The braces make the path a pattern, the only form in which a stream accepts a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

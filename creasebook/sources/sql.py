@@ -29,7 +29,8 @@ def parsed(table: str, schema: StructType, null_value: str | None = None) -> str
             WHEN len(texts) <> {len(schema)} THEN 'field_count' END AS malformed
         FROM (
             SELECT *, [
-                nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), nullif(raw, '')), {null_text})
+                nullif(
+                    if(raw[1] = '"', replace(raw[2:-2], '""', '"'), nullif(raw, '')), {null_text})
                 FOR raw IN regexp_extract_all(record_text || ',', '({_FIELD}),', 1)] AS texts
             FROM {table} WHERE record_no <> 1)))"""
 

@@ -1,8 +1,8 @@
 """Parquet tables that a job can change without ever exposing half a change.
 
-Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So each
-write goes to a new subfolder, and a small version file then lists the paths that make up the table.
-A stop before that file appears leaves the old table, and a stop after it the new one.
+Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So
+each write goes to a new subfolder, and a small version file then lists the paths that make up the
+table. A stop before that file appears leaves the old table, and a stop after it the new one.
 
 A table has one writer at a time. Nothing is ever deleted; ``unused_files`` tells what may be.
 """
@@ -61,7 +61,9 @@ class StoredTable:
         """The stored rows that agree with one of the distinct ``keys`` in all of its columns."""
         return _matching(self.read(), keys)
 
-    def write(self, rows: DataFrame, mode: Mode = "error", partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self, rows: DataFrame, mode: Mode = "error", partition_by: Sequence[str] = ()
+    ) -> None:
         """Store ``rows`` as the whole table. ``mode`` says what to do if there already is one."""
         if mode not in ("error", "ignore", "overwrite"):
             raise ValueError(f"unknown mode {mode!r}")
@@ -94,12 +96,13 @@ class StoredTable:
         hits = _matching(located, keys).select("_file").distinct().collect()
         touched = {_relative(uri) for (uri,) in hits}
         if touched:
-            survivors = lookup(self._scan(version, sorted(touched)), keys, keys.columns, "left_anti")
+            rewritten = self._scan(version, sorted(touched))
+            survivors = lookup(rewritten, keys, keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
         self._commit(version, sorted(_files(stored) - touched), rows, batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, which are distinct in ``key``, in place of any stored rows of that key."""
+        """Insert ``rows``, distinct in ``key``, in place of any stored rows with the same key."""
         if not (self.exists() and rows.isEmpty()):
             self.replace_keys(rows.select(*key), rows)
 
@@ -111,9 +114,8 @@ class StoredTable:
         self._commit(self._existing(), [], self.read().orderBy(*order_by))
 
     def unused_files(self) -> list[str]:
-        """Data files of earlier versions and of stopped runs, safe to remove once no job is running."""
-        version = self._existing()
-        written = self._scan(version, [n for n in self._root.names() if n.startswith(_WRITE)])
+        """Data files of earlier versions and stopped runs, safe to remove while no job runs."""
+        written = self._spark.read.load(str(self._root), "binaryFile", recursiveFileLookup=True)
         return [f"{self._root}/{name}" for name in sorted(_files(written) - _files(self.read()))]
 
     def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
@@ -162,7 +164,7 @@ class StoredTable:
 
 
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the keys. The range of the first key column lets Parquet skip the rest."""
+    """The rows with one of the keys. Their range in the first column lets Parquet skip the rest."""
     leading = F.col(keys.columns[0])
     low, high, nulls = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
     in_range = leading.between(low, high) | (leading.isNull() & F.lit(bool(nulls)))
@@ -196,6 +198,12 @@ class Warehouse:
             self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}")
         return self._tables[name]
 
+    def register_views(self) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        for name in Location(self.spark, self.folder).names():
+            if name.isidentifier() and self[name].exists():
+                self[name].read().createOrReplaceTempView(name)
+
 
 def save_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: Mode = "error"

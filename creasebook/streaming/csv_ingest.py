@@ -1,7 +1,7 @@
 """Loading ball-by-ball CSV files as they arrive, each exactly once and all or nothing.
 
-Good files are appended to ``deliveries``. Every file gets a line in ``load_log``, and the bad records
-of rejected ones go to ``deliveries_bad_records``.
+Good files are appended to ``deliveries``. Every file gets a line in ``load_log``, and the bad
+records of rejected ones go to ``deliveries_bad_records``.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from creasebook.plans.loading import bad_records_table
 from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.csv_files import assemble_records, read_lines
 from creasebook.sources.csv_records import bad_records, is_data_record, rows_of_good_files
+from creasebook.sources.files import arriving_files
 from creasebook.sources.warehouse import Warehouse
 from creasebook.streaming.runner import cached, start
 from creasebook.table_names import DELIVERIES
@@ -28,9 +29,7 @@ def ingest_folder(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load the CSV files that are moved into ``folder``."""
-    reader = warehouse.spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(warehouse.spark, files_per_batch)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         _load(warehouse, assemble_records(lines), batch_id, null_value)

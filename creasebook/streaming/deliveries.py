@@ -79,7 +79,7 @@ def _player_stats(totals: DataFrame) -> DataFrame:
 def keep_venue_runs(
     deliveries: DataFrame, matches: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append arriving balls to ``deliveries_v03``, and add them to ``venue_runs`` by venue and year.
+    """Append arriving balls to ``deliveries_v03``, and total them by ground in ``venue_runs``.
 
     ``matches`` is a fixed table. Both outputs note the last batch they took, so a replay after a
     stop between the two writes completes the one and skips the other.

@@ -65,7 +65,7 @@ def keep_scoring_windows(
 def keep_bowling_spells(
     feed: DataFrame, warehouse: Warehouse, pause_minutes: int = 15, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``bowling_spells`` current. A late ball can join two spells, a withdrawn one split them."""
+    """Keep ``bowling_spells`` current. A late ball can join spells, a withdrawn one split them."""
 
     def summarise(balls: DataFrame) -> DataFrame:
         return bowling_spells(balls, pause_minutes)

@@ -1,4 +1,4 @@
-"""The qualifying marks and list lengths of the auction strategy; every job takes them as defaults."""
+"""The qualifying marks and other figures of the auction strategy, which jobs take as defaults."""
 
 # Balls faced, or bowled, after which a player's rates are taken seriously.
 MIN_BALLS = 500
@@ -17,3 +17,7 @@ BASE_PRICE = 20.0
 
 # The customary exchange rate between batting and bowling.
 RUNS_PER_WICKET = 20
+
+# What to assume of a ball about which nothing is known.
+ORDINARY_RUNS_PER_BALL = 1.25
+ORDINARY_WICKETS_PER_BALL = 0.05

@@ -10,6 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from creasebook.sources.league import TABLE_SCHEMAS
 
+# Settings under which small tables behave like large ones: many partitions, no automatic broadcast.
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _arrow(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[table]))

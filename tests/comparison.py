@@ -1,8 +1,6 @@
 """Comparing a Spark result with DuckDB's answer to the same question."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,14 +17,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
@@ -44,7 +41,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
         assert_rows(_tuples(actual), _tuples(expected), ordered)
 
 
-def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple], ordered: bool = False) -> None:
+def assert_rows(
+    actual: DataFrame | list[tuple], expected: list[tuple], ordered: bool = False
+) -> None:
     """The rows must agree, each as often as expected; doubles to nine digits."""
     actual = [tuple(row) for row in actual.collect()] if isinstance(actual, DataFrame) else actual
     if not ordered:

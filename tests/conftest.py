@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from creasebook.session import build_session
 from creasebook.sources.files import Location
 from creasebook.sources.warehouse import Warehouse
-from tests.builders import write_league
+from tests.builders import MANY_TASKS, write_league
 from tests.odd_league import odd_tables
 
 
@@ -17,10 +17,10 @@ from tests.odd_league import odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session(4, settings)
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -33,7 +33,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """About 5,000 matches, enough to judge the accuracy of a model."""
+    """About 5,000 matches, enough to measure the accuracy of a model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
@@ -69,14 +69,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def many_tasks(configure) -> None:
-    """Makes small input behave like large input: several partitions and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_TASKS)
 
 
 @pytest.fixture

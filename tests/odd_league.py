@@ -43,7 +43,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         | _match(rng, rng.choice([None, 77, *MATCH_IDS[::3]]))
         for number in rng.sample(range(100), 40)
     ]
-    prices = [20.0, 20.0, 55.5, 300.0, 55.5, float("nan"), float("inf"), 0.0, None, -5.0, 90.0, 20.0]
+    prices = map(float, "20 20 55.5 300 55.5 nan inf 0 -5 90 20".split())
     return {
         "deliveries": deliveries,
         "league_matches": matches,
@@ -53,7 +53,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "match_revisions": _with_repeats(rng, revisions),
         "player_values": [
             {"player": name, "auction_value": price}
-            for name, price in zip([*PLAYERS[:-1], "Blank"], prices)
+            for name, price in zip([*PLAYERS[:-1], "Blank"], [None, *prices])
         ],
         "unavailable_players": [{"player": name} for name in ["a  ash", "a  ash", "NA", None, "X"]],
     }
@@ -119,7 +119,7 @@ def _ball(rng: random.Random) -> dict:
 
 
 def _extreme_balls(rng: random.Random) -> list[dict]:
-    """A player without any known run, one who is never out, and numbers at the limit of the type."""
+    """A player without any known run, one who is never out, and the largest possible numbers."""
     unknown = dict.fromkeys(["batsman_runs", "extra_runs", "total_runs", "dismissal_kind"])
     largest = dict.fromkeys(["over", "ball", "batsman_runs", "extra_runs", "total_runs"], 2**31 - 1)
     return [

@@ -78,7 +78,8 @@ def test_the_next_best_move_up_for_unavailable_players(spark, matches):
         n=2,
         priority_places=1,
     )
-    assert_rows(targets.drop("category"), [(1, "B", 400.0, True, 50.0), (2, "C", 200.0, False, None)])
+    expected = [(1, "B", 400.0, True, 50.0), (2, "C", 200.0, False, None)]
+    assert_rows(targets.drop("category"), expected)
 
 
 def test_equal_offers_do_not_beat_each_other(spark):
@@ -116,14 +117,13 @@ def test_limits_rise_with_performance_form_and_market_value(spark, matches):
         seasons = zip(YEARS, runs_by_year)
         return [row for year, runs in seasons for row in batting(name, 200, runs, years=[year])]
 
-    rows = career("A Better", 250, 250, 250) + career("B Dearer", 200, 200, 200)
-    rows += career("C In Form", 100, 250, 250) + career("D Plain", 200, 200, 200)
-    values = values_of(spark, **{"A Better": 50.0, "B Dearer": 99.0, "C In Form": 50.0, "D Plain": 50.0})
-    result = spending.player_spending_limits(
-        deliveries_of(spark, rows), matches, values, table_of(spark, "unavailable_players", []), places=4
-    )
+    rows = career("Better", 250, 250, 250) + career("Dearer", 200, 200, 200)
+    rows += career("Improving", 100, 250, 250) + career("Plain", 200, 200, 200)
+    values = values_of(spark, Better=50.0, Dearer=99.0, Improving=50.0, Plain=50.0)
+    balls, nobody = deliveries_of(spark, rows), table_of(spark, "unavailable_players", [])
+    result = spending.player_spending_limits(balls, matches, values, nobody, places=4)
     limits = dict(result.select("player", "spending_limit").collect())
-    plain = limits.pop("D Plain")
+    plain = limits.pop("Plain")
     assert len(limits) == 3
     assert min(limits.values()) > plain
 

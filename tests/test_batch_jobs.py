@@ -99,12 +99,14 @@ def test_a_refresh_equals_a_rebuild_even_across_seasons(data, warehouse, stopped
         merges.refresh_venue_table(warehouse, data.deliveries, batches[0])
     for batch in batches:
         refreshed = merges.refresh_venue_table(warehouse, data.deliveries, batch)
-    rebuilt = with_tables(sql.VENUE_DELIVERY_TABLE_SQL, league_matches=sql.MERGE_MATCH_REVISIONS_SQL)
+    revised = sql.MERGE_MATCH_REVISIONS_SQL
+    rebuilt = with_tables(sql.VENUE_DELIVERY_TABLE_SQL, league_matches=revised)
     assert_matches_sql(refreshed, data.folder, rebuilt)
 
 
 def test_seasons_can_be_added_in_any_order_again_and_corrected(data, warehouse):
-    figures, table = career_totals.season_figures(data.deliveries, data.matches), warehouse["careers"]
+    table = warehouse["careers"]
+    figures = career_totals.season_figures(data.deliveries, data.matches)
     mistaken = figures.where("season = 2009").withColumn("player", F.concat("player", F.lit("?")))
     career_totals.add_seasons(table, mistaken)
     for seasons in [2012, 2020], [2008, 2013], [2009], [2020]:
@@ -136,7 +138,8 @@ def test_the_analysis_of_real_files_is_finished_after_stops(
     assert_matches_sql(warehouse[VENUE_DELIVERIES].read(), data.folder, venue_table)
     schema = warehouse["results/aggressive_batters"].read().drop("position").schema
     shortlist = with_tables(AGGRESSIVE_BATTERS_SQL, **loaded)
-    assert_matches_sql(read_export(spark, str(export), schema), data.folder, shortlist, ordered=True)
+    exported = read_export(spark, str(export), schema)
+    assert_matches_sql(exported, data.folder, shortlist, ordered=True)
 
     with pytest.raises(FileExistsError, match="arguments"):
         run_analysis(spark, *inputs, warehouse.folder, null_value="NA")

@@ -5,7 +5,15 @@ import pytest
 from creasebook import catalog
 from creasebook.cli import main
 from creasebook.sources.warehouse import load_table
-from tests.builders import csv_line, csv_records, one_match_a_year, write_csv_files, write_league
+from tests.builders import (
+    csv_line,
+    csv_records,
+    deliveries_of,
+    matches_of,
+    one_match_a_year,
+    write_csv_files,
+    write_league,
+)
 from tests.comparison import assert_rows
 from tests.odd_league import START
 
@@ -19,7 +27,8 @@ def csv_folder(folder, table, rows):
 def test_list_describes_every_query(capsys):
     main(["list"])
     printed = capsys.readouterr().out
-    assert all(name in printed and query.__doc__ in printed for name, query in catalog.all_queries().items())
+    for name, query in catalog.all_queries().items():
+        assert name in printed and query.__doc__ in printed
 
 
 def test_a_query_is_printed_stored_or_exported(spark, odd_dir, tmp_path, capsys):
@@ -59,3 +68,17 @@ def test_ingest_merge_and_stream_share_a_warehouse(spark, tmp_path, warehouse):
     stored = load_table(spark, f"{warehouse.folder}/deliveries")
     assert_rows(stored.select("ball", "total_runs", "bowler"), [(1, 6, "NA"), (2, 4, None)])
     assert_rows(warehouse["scoreboard"].read().select("balls", "runs"), [(1, 6)])
+
+
+def test_derived_tables_follow_a_revision_and_answer_sql(spark, tmp_path, warehouse, capsys):
+    warehouse["deliveries"].write(deliveries_of(spark, [BALL]))
+    warehouse["league_matches"].write(matches_of(spark, []))
+    (late,) = one_match_a_year(2020)
+    late |= {"revision_id": 1, "revised_at": START, "match_venue": "Oval"}
+    revisions = write_league(tmp_path / "revisions", match_revisions=[late])
+
+    main(["merge", "match_revisions", revisions, warehouse.folder])
+    main(["derive", warehouse.folder, "--by-season"])
+    statement = "SELECT match_venue || season || ball_result FROM deliveries_v03"
+    main(["sql", warehouse.folder, statement])
+    assert "Oval2020boundary" in capsys.readouterr().out

@@ -21,7 +21,7 @@ AWKWARD_TEXTS = [
 ]
 
 
-def judge(spark, lines, ddl, null_value=None):
+def sort_out(spark, lines, ddl, null_value=None):
     records, schema = table_of(spark, "match_csv", csv_records("f", lines)), StructType.fromDDL(ddl)
     bad = bad_records(records, schema, null_value).select("record_text", "reason", "column_name")
     return rows_of_good_records(records, schema, null_value).drop("file_name"), bad
@@ -29,7 +29,7 @@ def judge(spark, lines, ddl, null_value=None):
 
 def test_every_short_record_is_read_as_a_letter_by_letter_parser_reads_it(spark):
     lines = ["".join(letters) for n in range(8) for letters in product('a,"\n', repeat=n)]
-    good, bad = judge(spark, lines, "a string, b string")
+    good, bad = sort_out(spark, lines, "a string, b string")
     parsed = {line: csv_fields(line) for line in lines}
     assert_rows(good, [tuple(fields) for fields in parsed.values() if fields and len(fields) == 2])
     faults = [
@@ -50,19 +50,20 @@ def test_values_at_the_limits_of_their_types(spark):
     days = ["2019-02-29", "2020-13-01", "2020-1-1", "0000-01-01", " 2020-01-01", "2020-01-01T"]
     refused = [(f"{text},1,", "small") for text in numbers] + [(f",,{d}", "day") for d in days]
     refused += [("1,9223372036854775808,never", "big")]
-    good, bad = judge(spark, [*accepted, *dict(refused)], "small int, big bigint, day date")
+    good, bad = sort_out(spark, [*accepted, *dict(refused)], "small int, big bigint, day date")
     assert_rows(good, list(accepted.values()))
     assert_rows(bad, [(line, "bad_value", column) for line, column in refused])
 
 
 def test_the_null_value_applies_quoted_or_not_and_only_exactly(spark):
-    good, bad = judge(spark, ['NA,"NA"', '"NA",na', "1, NA", " NA,x"], "n int, text string", "NA")
+    lines = ['NA,"NA"', '"NA",na', "1, NA", " NA,x"]
+    good, bad = sort_out(spark, lines, "n int, text string", "NA")
     assert_rows(good, [(None, None), (None, "na"), (1, " NA")])
     assert_rows(bad, [(" NA,x", "bad_value", "n")])
 
 
 def test_a_field_of_many_quotes_does_not_exhaust_the_stack(spark):
-    good, _ = judge(spark, ['"' + 'a""' * 100_000 + '"'], "text string")
+    good, _ = sort_out(spark, ['"' + 'a""' * 100_000 + '"'], "text string")
     assert good.first().text == 'a"' * 100_000
 
 
@@ -83,9 +84,11 @@ def test_files_with_quoted_line_breaks_are_read_in_splits(spark, tmp_path, confi
 
 
 def test_a_broken_quote_swallows_no_other_line(spark, tmp_path):
-    lines = ["head", '"two', 'lines"', '"open', "fine", 'str"ay', '"too', "many", "more", 'lines"', '"']
+    lines = ["head", '"two', 'lines"', '"open', "fine", 'str"ay', '"far', "too", "many", 'lines"']
+    lines.append('"never closed')
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    records = csv_files.assemble_records(csv_files.read_lines(spark.read, str(tmp_path)), max_lines=3)
+    read = csv_files.read_lines(spark.read, str(tmp_path))
+    records = csv_files.assemble_records(read, max_lines=3)
     expected = [(1, "head"), (2, '"two\nlines"'), *enumerate(lines[3:], 4)]
     assert_rows(records.drop("file_name"), expected)
 

@@ -1,6 +1,7 @@
 """The sketches and the bootstrap stay within their stated error of the exact answers."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,11 +23,14 @@ def test_player_pool_against_exact_counts(spark, data_dir):
         data_dir,
         f"""SELECT ['venue_year', 'venue', 'year', 'all'][grouping(match_venue, year) + 1],
             match_venue, year, count(DISTINCT player)
-        FROM (SELECT *, year(match_date) AS year, unnest([batsman, bowler]) AS player FROM {VENUE_BALLS})
+        FROM (
+            SELECT match_venue, year(match_date) AS year, unnest([batsman, bowler]) AS player
+            FROM {VENUE_BALLS})
         WHERE player IS NOT NULL AND match_venue IS NOT NULL AND year IS NOT NULL
         GROUP BY CUBE (match_venue, year)""",
     )
-    estimated = {row[:3]: row.players for row in queries.approx_player_pool(spark, data_dir).collect()}
+    rows = queries.approx_player_pool(spark, data_dir).collect()
+    estimated = {row[:3]: row.players for row in rows}
     assert estimated == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05)
 
 
@@ -34,12 +38,13 @@ def test_quantiles_against_exact_ranks(spark, data_dir):
     exact = sql_rows(
         data_dir,
         f"""SELECT year(day), list(100 * runs / balls) FROM {BATTING_INNINGS}
-        JOIN (SELECT match_id, min(match_date) AS day FROM league_matches GROUP BY 1) USING (match_id)
+        JOIN (SELECT match_id, min(match_date) AS day FROM league_matches GROUP BY 1)
+            USING (match_id)
         WHERE balls >= 10 AND day IS NOT NULL GROUP BY 1""",
     )
     rates = {season: np.array(values) for season, values in exact}
     rows = queries.approx_strike_rate_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(s, p) for s in sorted(rates) for p in (10, 25, 50, 75, 90)]
+    assert sorted(row[:2] for row in rows) == sorted(product(rates, (10, 25, 50, 75, 90)))
     for season, percentile, innings, estimate in rows:
         assert innings == len(rates[season])
         assert 100 * np.mean(rates[season] < estimate) <= percentile + 1
@@ -48,7 +53,8 @@ def test_quantiles_against_exact_ranks(spark, data_dir):
 
 def test_intervals_against_a_plain_bootstrap(spark, data_dir):
     careers = defaultdict(list)
-    for name, *innings in sql_rows(data_dir, f"SELECT batsman, runs, balls FROM {BATTING_INNINGS} ORDER BY ALL"):
+    all_innings = f"SELECT batsman, runs, balls FROM {BATTING_INNINGS} ORDER BY ALL"
+    for name, *innings in sql_rows(data_dir, all_innings):
         careers[name].append(innings)
     established = {n for n, c in careers.items() if len(c) >= 10 and sum(b for _, b in c) >= 500}
 

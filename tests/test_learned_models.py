@@ -36,7 +36,7 @@ LATEST_CHASES_SQL = f"""
         SELECT *, coalesce(total_runs, 0) AS runs FROM {SEASONED_BALLS}
         WHERE season = 2020 AND "over" IS NOT NULL AND inning IN (1, 2))
     SELECT match_id, next_over AS "over",
-        (1 + sum(if(inning = 1, runs, if(balls.over < next_over, -runs, 0))))::BIGINT AS runs_needed,
+        1 + sum(if(inning = 1, runs, if(balls.over < next_over, -runs, 0)))::BIGINT AS runs_needed,
         count(*) FILTER (inning = 2 AND balls.over < next_over AND {IS_DISMISSAL}) AS wickets_down,
         sum(if(inning = 2, runs, -runs)) > 0 AS chase_won
     FROM (SELECT DISTINCT match_id, "over" AS next_over FROM balls WHERE inning = 2)
@@ -75,7 +75,8 @@ def test_forecasts_beat_the_league_average(large):
     result = next_season_forecast(large.deliveries, large.matches)
     table = result.predictions.toPandas()
     assert result.error.examples == len(table) >= 200
-    assert result.error.model == pytest.approx(rms(table.forecast_strike_rate - table.actual_strike_rate))
+    misses = table.forecast_strike_rate - table.actual_strike_rate
+    assert result.error.model == pytest.approx(rms(misses))
     assert result.error.model <= 0.9 * result.error.baseline
 
 
@@ -141,7 +142,7 @@ def test_a_first_season_gets_neutral_predictions(spark):
     balls = deliveries_of(spark, [ball | {"inning": 1}, ball | {"inning": 2}])
     matches = matches_of(spark, one_match_a_year(2020))
     assert chase_win_probability(balls, matches).predictions.first().win_probability == 0.5
-    assert_rows(expected_runs(balls, matches).predictions, [("A", "powerplay", 2, 2, 0.0)])
+    assert_rows(expected_runs(balls, matches).predictions, [("A", "powerplay", 2, 2, 2.5)])
 
 
 def test_estimated_values_beat_the_average_price(large):
@@ -149,7 +150,8 @@ def test_estimated_values_beat_the_average_price(large):
     table = result.predictions.toPandas()
     assert np.isfinite(table.estimated_value).all() and (table.estimated_value > 0).all()
     priced = table.dropna()
-    assert result.error.model == pytest.approx(rms(np.log(priced.estimated_value / priced.auction_value)))
+    misses = np.log(priced.estimated_value / priced.auction_value)
+    assert result.error.model == pytest.approx(rms(misses))
     assert result.error.model <= 0.7 * np.log(priced.auction_value).std()
 
 

@@ -4,7 +4,6 @@ import math
 import random
 from itertools import accumulate
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,12 +20,14 @@ GROUPS = ("hot", "cold", "", None)
 @pytest.fixture(scope="module")
 def scores():
     rng = random.Random(1)
-    return [(rng.choices(GROUPS, [6, 1, 1, 3])[0], step, rng.randrange(-3, 9)) for step in range(600)]
+    names = rng.choices(GROUPS, [6, 1, 1, 3], k=600)
+    return [(name, step, rng.randrange(-3, 9)) for step, name in enumerate(names)]
 
 
 @pytest.fixture
 def score_table(spark, scores, many_tasks):
-    return frame(spark, random.Random(2).sample(scores, len(scores)), "name string, step int, runs int")
+    shuffled = random.Random(2).sample(scores, len(scores))
+    return frame(spark, shuffled, "name string, step int, runs int")
 
 
 def by_group(scores):
@@ -137,7 +138,7 @@ def _creeping_step(state):
 def test_acceleration_solves_a_slow_iteration_in_a_few_passes(spark):
     start = spark.range(5).withColumn("value", F.lit(0.0))
     solved = fixed_point.solve(start, _creeping_step, tolerance=1e-4, max_passes=8)
-    np.testing.assert_allclose([value for _, value in sorted(solved.collect())], range(5), atol=1e-4)
+    assert dict(solved.collect()) == pytest.approx({n: n for n in range(5)}, abs=1e-4)
 
 
 def test_an_unsolved_system_is_an_error(spark):

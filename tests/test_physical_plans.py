@@ -18,7 +18,7 @@ def test_a_shortlist_is_a_pruned_scan_one_shuffle_and_a_top_k(spark, sample_dir)
     assert "TakeOrderedAndProject" in plan
 
 
-def test_all_six_lists_cost_one_scan_per_discipline_and_are_cut_before_the_shuffle(spark, sample_dir):
+def test_all_six_lists_share_two_scans_and_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(auction.auction_targets(spark, sample_dir))
     assert len(re.findall("FileScan.*deliveries.parquet", plan)) == 2
     assert re.search(r"WindowGroupLimit.*10, Partial", plan)

@@ -26,7 +26,8 @@ from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 def test_a_preview_shows_both_tables_and_returns_real_rows(spark, odd_dir, capsys):
     shown = Counter(tuple(row) for row in queries.preview_tables(spark, odd_dir).collect())
-    stored = sql_rows(odd_dir, f"SELECT match_id, inning, batsman, bowler, season FROM {SEASONED_BALLS}")
+    columns = "match_id, inning, batsman, bowler, season"
+    stored = sql_rows(odd_dir, f"SELECT {columns} FROM {SEASONED_BALLS}")
     assert shown.total() == 10
     assert shown <= Counter(stored)
     printed = capsys.readouterr().out
@@ -100,21 +101,22 @@ def test_namesakes_are_split_by_dates_and_by_team_mates(spark):
         for id_, (team, _, squad) in enumerate(games)
         for player in squad
     ]
-    spells = separate_namesakes(appearances(deliveries_of(spark, balls), matches_of(spark, matches)))
-    careers = spells.where("player IN ('Twin', 'Mover', 'Far')").groupBy("career").sum("match_count")
+    played = appearances(deliveries_of(spark, balls), matches_of(spark, matches))
+    spells = separate_namesakes(played).where("player IN ('Twin', 'Mover', 'Far')")
+    careers = spells.groupBy("career").sum("match_count")
     expected = {"Twin (Ants)": 5, "Twin (Bees)": 4, "Far (Ants)": 5, "Far (Owls)": 4, "Mover": 10}
     assert dict(careers.collect()) == expected
 
 
 def test_namesake_separation_loses_no_appearance(spark, odd_dir):
     spells = queries.namesake_separation(spark, odd_dir).where("career IS NOT NULL")
-    appearances = f"""
+    expected = f"""
         SELECT player, team, season, count(DISTINCT match_id) AS match_count FROM (
-            SELECT unnest([batsman, bowler]) AS player, unnest([batting_team, bowling_team]) AS team,
-                season, match_id
+            SELECT unnest([batsman, bowler]) AS player,
+                unnest([batting_team, bowling_team]) AS team, season, match_id
             FROM {SEASONED_BALLS} WHERE season IS NOT NULL)
         WHERE player NOT IN ('', 'NA') AND team NOT IN ('', 'NA') GROUP BY ALL"""
-    assert_matches_sql(spells.select("player", "team", "season", "match_count"), odd_dir, appearances)
+    assert_matches_sql(spells.select("player", "team", "season", "match_count"), odd_dir, expected)
 
 
 def test_players_given_one_name_are_told_apart_again(spark, large_dir):
@@ -144,11 +146,11 @@ def test_players_given_one_name_are_told_apart_again(spark, large_dir):
 
 def test_cleaning_drops_repeats_and_faults_and_names_people(spark):
     # "J Twin" plays for the Ants and the Bees in the same four weeks, and is once misspelt.
-    sides = [(team, day) for team in ("Ants", "Bees") for day in (1, 8, 15, 22)]
-    matches = [{"match_id": id_, "match_date": date(2010, 4, d)} for id_, (_, d) in enumerate(sides)]
-    single = {"inning": 1, "over": 0, "ball": 1, "batsman_runs": 1, "extra_runs": 0, "total_runs": 1}
-    single |= {"is_wicket": 0, "batsman": "J Twin", "bowler": "B Owler"}
-    balls = [single | {"match_id": id_, "batting_team": team} for id_, (team, _) in enumerate(sides)]
+    teams, days = ["Ants"] * 4 + ["Bees"] * 4, [date(2010, 4, day) for day in (1, 8, 15, 22)] * 2
+    matches = [{"match_id": id_, "match_date": day} for id_, day in enumerate(days)]
+    single = {"inning": 1, "over": 0, "ball": 1, "batsman": "J Twin", "bowler": "B Owler"}
+    single |= {"batsman_runs": 1, "extra_runs": 0, "total_runs": 1, "is_wicket": 0}
+    balls = [single | {"match_id": id_, "batting_team": team} for id_, team in enumerate(teams)]
     balls += [
         balls[0] | {"ball": 2, "batsman": "J Twinn", "bowler": "b  owler"},
         balls[0] | {"match_id": 99},
@@ -158,10 +160,9 @@ def test_cleaning_drops_repeats_and_faults_and_names_people(spark):
     ]
     cleaned = clean_deliveries(deliveries_of(spark, balls), matches_of(spark, matches))
     assert cleaned.columns == DELIVERIES_SCHEMA.names
-    assert_rows(
-        cleaned.groupBy("bowler", "batsman").count(),
-        [("B Owler", "J Twin (Ants)", 5), ("B Owler", "J Twin (Bees)", 4), ("B Owler", "J Twin", 1)],
-    )
+    assert_rows(cleaned.groupBy("bowler").count(), [("B Owler", 10)])
+    batters = [("J Twin (Ants)", 5), ("J Twin (Bees)", 4), ("J Twin", 1)]
+    assert_rows(cleaned.groupBy("batsman").count(), batters)
 
 
 def test_a_name_shared_by_many_no_longer_tops_the_hard_hitters(spark, sample_dir):

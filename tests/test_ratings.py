@@ -9,15 +9,17 @@ from tests.builders import deliveries_of, matches_of
 
 
 def assert_player_ratings(deliveries):
-    usable = deliveries.select("batsman", "bowler", "batsman_runs").dropna().where("batsman_runs >= 0")
-    batsmen, bowlers, hits, balls = map(np.array, zip(*usable.groupBy(usable.columns).count().collect()))
+    duels = deliveries.select("batsman", "bowler", "batsman_runs").where("batsman_runs >= 0")
+    tallies = duels.dropna().groupBy(duels.columns).count().collect()
+    batsmen, bowlers, hits, balls = map(np.array, zip(*tallies))
     runs = hits * balls
     sides = [np.unique(names, return_inverse=True) for names in (batsmen, bowlers)]
     ratings = [np.ones(len(names)) for names, _ in sides]
     for own in [0, 1] * 5000:
         player, opponent = sides[own][1], sides[1 - own][1]
         opposition = np.bincount(player, balls * ratings[1 - own][opponent])
-        ratings[own] = (np.bincount(player, runs) * balls.sum() / runs.sum() + 120) / (opposition + 120)
+        scored = np.bincount(player, runs) * balls.sum() / runs.sum()
+        ratings[own] = (scored + 120) / (opposition + 120)
 
     expected = {
         (name, discipline, count, total): rating
@@ -43,7 +45,8 @@ def assert_team_strengths(matches):
         strength = (beat.sum(1) + 5) / (10 / (strength + 1) + chances)
 
     actual = {row[:3]: row.strength for row in team_strength_ratings(matches).collect()}
-    assert actual == pytest.approx(dict(zip(zip(teams, met.sum(1), beat.sum(1)), strength)), rel=0.01)
+    expected = dict(zip(zip(teams, met.sum(1), beat.sum(1)), strength))
+    assert actual == pytest.approx(expected, rel=0.01)
 
 
 def test_player_ratings_of_a_league(spark, sample_dir):

@@ -1,4 +1,6 @@
-"""Each stream gets its input in parts, dies in mid-batch, and must still end on the whole answer."""
+"""Each stream gets its input in parts, dies in mid-batch, and must still reach the whole answer."""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def test_scoring_windows_and_late_messages(arrive_with_a_stop, odd_dir, warehous
 
 
 def test_bowling_spells(arrive_with_a_stop, odd_dir):
-    spells = arrive_with_a_stop("ball_feed", live_feed.keep_bowling_spells, live_feed.BOWLING_SPELLS)
+    job, output = live_feed.keep_bowling_spells, live_feed.BOWLING_SPELLS
+    spells = arrive_with_a_stop("ball_feed", job, output)
     assert_matches_sql(spells, odd_dir, sql.STREAM_BOWLING_SPELLS_SQL)
 
 
@@ -83,12 +86,13 @@ def test_ingest_of_record_tables(arrive_with_a_stop, odd_dir, warehouse):
     assert_matches_sql(warehouse[DELIVERIES].read(), odd_dir, LOAD_DELIVERIES_CSV_SQL)
 
 
-def test_ingest_of_real_files(tmp_path, odd_dir, warehouse, stopped_before):
+def test_ingest_of_real_files_however_old(tmp_path, odd_dir, warehouse, stopped_before):
     first, second, third = _whole_files()
     inbox = write_csv_files(tmp_path / "inbox", first + second)
     with stopped_before(csv_ingest.LOAD_LOG):
         csv_ingest.ingest_folder(inbox, warehouse).awaitTermination()
     write_csv_files(tmp_path / "inbox", third)
+    os.utime(tmp_path / "inbox" / third[0]["file_name"], (0, 0))
     csv_ingest.ingest_folder(inbox, warehouse).awaitTermination()
 
     log = warehouse[csv_ingest.LOAD_LOG].read()
