@@ -21,8 +21,8 @@ def batting_style_clusters(
     the tightest clustering wins.
     """
     batters = styles(deliveries, min_balls).withColumn("features", array_to_vector("point"))
-    count = batters.count()
-    if not count:
+    count, differ = batters.agg(F.count("*"), F.min("point") != F.max("point")).first()
+    if not differ:
         return batters.select("batsman", *STYLE_SHARES, F.lit(0).alias("style"))
 
     # Seeding samples by position, so the layout must follow from the data and not from the cluster.

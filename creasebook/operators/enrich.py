@@ -100,13 +100,15 @@ def with_wickets_down(deliveries: DataFrame) -> DataFrame:
     rows do not enlarge, and the balls look that up. No innings is ever sorted in one task. A ball
     whose position is unknown gets 0.
     """
-    position = F.shiftleft(F.col("over").cast("long"), 32) + (F.col("ball").cast("long") + 2**31)
+    over, ball = F.col("over").cast("long"), F.col("ball").cast("long")
+    position = F.shiftleft(over, 32).bitwiseOR(ball + 2**31)
     falls = (
         deliveries.where(all_known(BALL_KEY) & is_dismissal())
         .groupBy(*INNINGS_KEY)
-        .agg(F.collect_set(position).alias("_falls"))
+        .agg(F.sort_array(F.collect_set(position)).alias("_falls"))
     )
-    earlier = F.array_size(F.filter("_falls", lambda fall: fall < F.col("_position")))
+    among_falls = F.sort_array(F.array_append("_falls", F.col("_position")))
+    earlier = F.array_position(among_falls, F.col("_position")) - 1
     return (
         lookup(deliveries.withColumn("_position", position), falls, INNINGS_KEY)
         .withColumn("wickets_down", F.coalesce(earlier, F.lit(0)))

@@ -17,13 +17,13 @@ from creasebook.sources.scratch import materialize
 _ROOT = 1
 _CELL_BITS = 62
 
-# Distances that agree to this many decimals are a tie, whatever the last bits of a double say.
-_TIE_DECIMALS = 11
+# Distances that agree to eleven decimals are a tie, whatever the last bits of a double say.
+_TIE_SCALE = 1e11
 _SLACK = 1e-9
 
 
 def nearest_neighbours(
-    seekers: DataFrame, candidates: DataFrame, dimensions: int, k: int, cell_size: int = 32
+    seekers: DataFrame, candidates: DataFrame, dimensions: int, k: int, cell_size: int = 16
 ) -> DataFrame:
     """``seeker``, ``rank``, ``neighbour`` and Euclidean ``distance`` of the ``k`` nearest to each.
 
@@ -39,42 +39,53 @@ def nearest_neighbours(
     placed = contenders.select("neighbour", "point", cells_of_point)
     cells = materialize(_cells(placed, axes, cell_size), "neighbour-cells")
 
+    visits = _leaves_in_reach(seekers.select("seeker", "point", cells_of_point), cells, axes, k)
+    leaves = cells.where("is_leaf").select("cell")
+    members = lookup(placed, leaves, ["cell"], "left_semi").withColumnRenamed("point", "spot")
+    reached = (
+        lookup(visits, members, ["cell"], "inner")
+        .withColumn("distance", _length([F.col("point")[i] - F.col("spot")[i] for i in axes]))
+        .where(F.col("distance") <= F.col("reach"))
+        .select("seeker", "neighbour", "distance")
+    )
+    order = [F.rint(F.col("distance") * _TIE_SCALE), "neighbour"]
+    ranked = top_per_group(reached, ["seeker"], order, k)
+    return ranked.select("seeker", "rank", "neighbour", "distance")
+
+
+def _leaves_in_reach(placed_seekers: DataFrame, cells: DataFrame, axes: range, k: int) -> DataFrame:
+    """Each seeker's final ``reach``, once for every leaf ``cell`` that may hold a neighbour."""
     point, low, high = F.col("point"), F.col("low"), F.col("high")
     nearest = _length([F.greatest(low[i] - point[i], point[i] - high[i], F.lit(0.0)) for i in axes])
-    farthest = _length([F.greatest(point[i] - low[i], high[i] - point[i]) for i in axes])
-    certain = F.when(F.col("size") >= k, farthest + _SLACK).otherwise(float("inf"))
+    farthest = _length([F.greatest(point[i] - low[i], high[i] - point[i]) for i in axes]) + _SLACK
 
-    search = (
-        lookup(seekers.select("seeker", "point", cells_of_point).drop("level"), cells, ["cell"])
+    # The first reach covers the smallest cell around the seeker that holds k candidates.
+    first_reach = F.min(F.when(F.col("size") >= k, farthest).otherwise(float("inf")))
+    visits = (
+        lookup(placed_seekers.drop("level"), cells, ["cell"])
         .groupBy("seeker", "point")
-        .agg(F.min(certain).alias("reach"), F.min("cell").alias("cell"))
+        .agg(first_reach.alias("reach"), F.min("cell").alias("cell"))
     )
+    # Few bytes but much work: left alone, Spark would merge the seekers into too few tasks.
+    visits = visits.repartition(cells.sparkSession.sparkContext.defaultParallelism, "seeker")
     # A leaf is its own only child, so that seekers can stay in it while others go deeper.
-    below = F.col("cell").alias("child"), "size", "low", "high"
-    children = cells.select(F.col("parent").alias("cell"), *below).union(
-        cells.where("is_leaf").select("cell", *below)
+    child = F.col("cell").alias("child"), "size", "low", "high"
+    children = cells.select(F.col("parent").alias("cell"), *child).union(
+        cells.where("is_leaf").select("cell", *child)
     )
-    tighter = F.least("reach", F.min(certain).over(Window.partitionBy("seeker")))
+    of_seeker = Window.partitionBy("seeker")
+    covering_k = F.min(F.when(F.col("covered") >= k, F.col("farthest"))).over(of_seeker)
     for _ in range(cells.agg(F.max("level")).first()[0] or 0):
-        search = (
-            lookup(search, children, ["cell"], "inner")
-            .where(nearest <= F.col("reach"))
-            .withColumn("reach", tighter)
-            .where(nearest <= F.col("reach"))
+        visits = (
+            lookup(visits, children, ["cell"], "inner")
+            .withColumns({"nearest": nearest, "farthest": farthest})
+            .where(F.col("nearest") <= F.col("reach"))
+            .withColumn("covered", F.sum("size").over(of_seeker.orderBy("farthest")))
+            .withColumn("reach", F.least("reach", covering_k))
+            .where(F.col("nearest") <= F.col("reach"))
             .select("seeker", "point", "reach", F.col("child").alias("cell"))
         )
-
-    leaves = cells.where("is_leaf").select("cell")
-    members = lookup(placed, leaves, ["cell"], "left_semi").withColumnRenamed("point", "spot")
-    reached = (
-        lookup(search, members, ["cell"], "inner")
-        .withColumn("distance", _length([point[i] - F.col("spot")[i] for i in axes]))
-        .where(F.col("distance") <= F.col("reach"))
-        .select("seeker", "neighbour", "distance")
-    )
-    order = [F.round("distance", _TIE_DECIMALS), "neighbour"]
-    ranked = top_per_group(reached, ["seeker"], order, k)
-    return ranked.select("seeker", "rank", "neighbour", "distance")
+    return visits
 
 
 def _length(sides: list[Column]) -> Column:

@@ -99,7 +99,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     # Taking the least of a text needs a sort, so the balls are first reduced by hashing.
     spells_on_strike = (
         with_wickets_down(deliveries.where(all_known(BALL_KEY)))
-        .withColumn("partnership_no", F.col("wickets_down").cast("long") + 1)
+        .withColumn("partnership_no", F.col("wickets_down") + 1)
         .withColumn("broken_by", F.when(is_dismissal(), F.col("bowler")))
         .groupBy(*key, "batsman", "non_striker", "broken_by")
         .agg(metrics.balls().alias("balls"), metrics.sum_or_zero("total_runs").alias("runs"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.functions.scoring import NA
+from creasebook.functions.scoring import NA, is_named
 from creasebook.operators.enrich import dated, with_season
 from creasebook.operators.joins import lookup
 from creasebook.players.records import lineups
@@ -19,13 +19,14 @@ def clean_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     Misspelt names are joined and shared names are split. A ball of an undated match or an unknown
     team cannot be given to one namesake, so it keeps the shared name.
     """
-    sound = materialize(deliveries.where(obeys_rules()).replace(NA, None).distinct(), "sound-balls")
-    renamings = materialize(_renamings(sound, matches), "renamings")
+    named = deliveries.where(is_named("batsman") & is_named("bowler")).replace(NA, None)
+    renamings = materialize(_renamings(named, matches), "renamings")
+    sound = named.where(obeys_rules())
     for role, team in ("batsman", "batting_team"), ("bowler", "bowling_team"):
         key = [role, team, "match_id"]
         renamed = lookup(sound, renamings.toDF(*key, "person"), key)
         sound = renamed.withColumn(role, F.coalesce("person", role)).drop("person")
-    return sound
+    return sound.distinct()
 
 
 def _renamings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

@@ -196,8 +196,9 @@ def test_styles_are_tight_settled_and_repeatable(large):
     assert list(np.argsort(centres[:, 1] + centres[:, 2])) == [0, 1, 2]
 
 
-def test_three_distinct_batters_get_three_styles_among_many_copies(spark):
-    hits = {f"Blocker {number}": 0 for number in range(200)} | {"": 4, "NA": 6, None: 6}
+@pytest.mark.parametrize("hitters", [{}, {"": 4}, {"": 4, "NA": 6}])
+def test_each_distinct_batter_gets_a_style_among_many_copies(spark, hitters):
+    hits = {f"Blocker {number}": 0 for number in range(200)} | hitters | {None: 6}
     balls = deliveries_of(spark, [{"batsman": n, "batsman_runs": hit} for n, hit in hits.items()])
     sizes = batting_style_clusters(balls, min_balls=1).groupBy("style").count()
-    assert_rows(sizes, [(0, 200), (1, 1), (2, 1)])
+    assert_rows(sizes, list(enumerate([200] + [1] * len(hitters))))
