@@ -9,8 +9,9 @@ from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known, in_regular_play, phase
 from creasebook.models.evaluation import PREDICTION_DECIMALS, Evaluated, report_error
 from creasebook.models.scoring_level import ScoringLevels
-from creasebook.operators.enrich import with_match, with_wickets_down
+from creasebook.operators.enrich import with_match
 from creasebook.operators.joins import lookup
+from creasebook.operators.wickets import with_wickets_down
 from creasebook.players.profiles import latest_seasons
 from creasebook.sources.scratch import materialize
 

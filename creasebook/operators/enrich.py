@@ -8,9 +8,8 @@ the balls of unknown matches and repeats those of a match that is listed twice.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.functions.scoring import all_known, ball_result, is_dismissal
+from creasebook.functions.scoring import all_known, ball_result
 from creasebook.operators.joins import lookup
-from creasebook.schemas import BALL_KEY, INNINGS_KEY
 from creasebook.sources.scratch import materialize
 
 
@@ -91,26 +90,3 @@ def venue_deliveries(deliveries: DataFrame, places: DataFrame) -> DataFrame:
     return with_ball_result(lookup(balls, places, ["match_id"], "inner")).select(
         *balls.columns, "season", "ball_result", "match_venue", "match_date"
     )
-
-
-def with_wickets_down(deliveries: DataFrame) -> DataFrame:
-    """Add ``wickets_down``: on how many earlier balls of the innings someone was out.
-
-    Each innings is first reduced to its fall of wickets, a set of about ten positions that repeated
-    rows do not enlarge, and the balls look that up. No innings is ever sorted in one task. A ball
-    whose position is unknown gets 0.
-    """
-    over, ball = F.col("over").cast("long"), F.col("ball").cast("long")
-    position = F.shiftleft(over, 32).bitwiseOR(ball + 2**31)
-    falls = (
-        deliveries.where(all_known(BALL_KEY) & is_dismissal())
-        .groupBy(*INNINGS_KEY)
-        .agg(F.sort_array(F.collect_set(position)).alias("_falls"))
-    )
-    among_falls = F.sort_array(F.array_append("_falls", F.col("_position")))
-    earlier = F.array_position(among_falls, F.col("_position")) - 1
-    return (
-        lookup(deliveries.withColumn("_position", position), falls, INNINGS_KEY)
-        .withColumn("wickets_down", F.coalesce(earlier, F.lit(0)))
-        .drop("_position", "_falls")
-    )

@@ -73,7 +73,7 @@ def run_analysis(
         if warehouse[name].exists():
             return warehouse[name].read()
         path, schema = inputs[name]
-        return load_whole_files(warehouse, name, read(spark, path), schema, null_value, "overwrite")
+        return load_whole_files(warehouse, name, read(spark, path), schema, null_value)
 
     matches, deliveries = run_together(spark, load, inputs)
     if "season" not in deliveries.columns:

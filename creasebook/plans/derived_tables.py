@@ -14,6 +14,13 @@ def backfill_season(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     return table.read()
 
 
+def like_stored_deliveries(warehouse: Warehouse, balls: DataFrame) -> DataFrame:
+    """New ``balls`` in the shape of the stored ones: with their season, once that is filled."""
+    table = warehouse[DELIVERIES]
+    has_season = table.exists() and "season" in table.read().columns
+    return with_season(balls, warehouse[MATCHES].read()) if has_season else balls
+
+
 def create_labelled_table(
     warehouse: Warehouse, deliveries: DataFrame, mode: Mode = "error"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading CSV records into stored tables. ``mode="ignore"`` completes a load that was stopped."""
+"""Loading CSV records into stored tables. A load that was stopped is simply run again."""
 
 import logging
 
@@ -26,16 +26,14 @@ def load_whole_files(
     mode: Mode = "error",
 ) -> DataFrame:
     """Store each file all or nothing as table ``name``, and return the table."""
-    report = bad_records_table(warehouse, name)
-    report.write(bad_records(records, schema, null_value), mode)
-    bad = report.read()
-    rejected = bad.agg(F.count_distinct("file_name")).first()[0]
-    if rejected:
-        _log.warning("%s: rejected %d file(s); their bad records are in %s", name, rejected, report)
-
-    rows = rows_of_good_files(records, bad, schema, null_value)
-    warehouse[name].write(rows.drop("file_name"), mode)
-    return warehouse[name].read()
+    table, report = warehouse[name], bad_records_table(warehouse, name)
+    if table.should_write(mode):
+        report.write(bad_records(records, schema, null_value), "overwrite")
+        bad = report.read()
+        if rejected := bad.agg(F.count_distinct("file_name")).first()[0]:
+            _log.warning("%s: rejected %d file(s) for the records in %s", name, rejected, report)
+        table.write(rows_of_good_files(records, bad, schema, null_value).drop("file_name"), mode)
+    return table.read()
 
 
 def load_good_records(
@@ -47,6 +45,8 @@ def load_good_records(
     mode: Mode = "error",
 ) -> DataFrame:
     """Store every good record as table ``name``, quarantine the others, and return the table."""
-    bad_records_table(warehouse, name).write(bad_records(records, schema, null_value), mode)
-    warehouse[name].write(rows_of_good_records(records, schema, null_value).drop("file_name"), mode)
-    return warehouse[name].read()
+    table, quarantine = warehouse[name], bad_records_table(warehouse, name)
+    if table.should_write(mode):
+        quarantine.write(bad_records(records, schema, null_value), "overwrite")
+        table.write(rows_of_good_records(records, schema, null_value).drop("file_name"), mode)
+    return table.read()

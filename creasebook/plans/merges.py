@@ -6,8 +6,9 @@ Applying them in any batches, in any order or twice gives the same table.
 
 from pyspark.sql import DataFrame
 
-from creasebook.operators.enrich import match_places, venue_deliveries, with_season
+from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.plans.change_log import ChangeLog
+from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.schemas import BALL_KEY, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.scratch import materialize
 from creasebook.sources.warehouse import StoredTable, Warehouse
@@ -39,17 +40,12 @@ def refresh_venue_table(
 
 
 def merge_ball_feed(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Insert, correct or withdraw each ball of the stored deliveries by its latest message.
-
-    If the table has its season already, new rows get theirs from the stored matches.
-    """
+    """Insert, correct or withdraw each ball of the stored deliveries by its latest message."""
     log = ChangeLog(warehouse["ball_messages"], BALL_KEY, ["message_id"])
     winners = _winners(log, messages, warehouse[UNIDENTIFIED_MESSAGES], "message_id")
     table = warehouse[DELIVERIES]
     standing = winners.where(~winners.is_void).select(*DELIVERIES_SCHEMA.names)
-    if "season" in table.read().columns:
-        standing = with_season(standing, warehouse[MATCHES].read())
-    table.replace_keys(winners.select(*BALL_KEY), standing)
+    table.replace_keys(winners.select(*BALL_KEY), like_stored_deliveries(warehouse, standing))
     return table.read()
 
 

@@ -1,4 +1,8 @@
-"""The batch jobs from start to end over the tables in ``data_dir``, each in a new warehouse."""
+"""The batch jobs from start to end over the tables in ``data_dir``.
+
+Each keeps its tables in the folder ``output``, by default a new one in the shared checkpoint
+folder. Running a stopped job again with the same ``output`` completes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,83 +18,97 @@ from creasebook.sources.warehouse import Warehouse
 from creasebook.table_names import DELIVERIES, MATCHES, VENUE_DELIVERIES
 
 
-def auction_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_analysis_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The whole analysis from the CSV input, summarised as one row per result row."""
     data = League(spark, data_dir)
     inputs = data.path("match_csv"), data.path("delivery_csv")
-    return analysis_run.run_analysis(spark, *inputs, new_folder(spark, "analysis"), "records")
+    folder = output or new_folder(spark, "analysis")
+    return analysis_run.run_analysis(spark, *inputs, folder, "records")
 
 
-def load_matches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_matches_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the match CSV files into a typed table, each file all or nothing."""
-    warehouse = Warehouse.scratch(spark, "match-load")
+    warehouse = Warehouse.for_job(spark, "match-load", output)
     records = League(spark, data_dir).table("match_csv")
     return loading.load_whole_files(warehouse, MATCHES, records, MATCHES_SCHEMA)
 
 
-def load_deliveries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deliveries_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the ball-by-ball CSV files into a typed table, each file all or nothing."""
-    warehouse = Warehouse.scratch(spark, "delivery-load")
+    warehouse = Warehouse.for_job(spark, "delivery-load", output)
     records = League(spark, data_dir).table("delivery_csv")
     return loading.load_whole_files(warehouse, DELIVERIES, records, DELIVERIES_SCHEMA)
 
 
-def load_deliveries_na_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deliveries_na_as_null(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the ball-by-ball CSV files with NA as null, quarantining single bad records."""
-    warehouse = Warehouse.scratch(spark, "delivery-load")
+    warehouse = Warehouse.for_job(spark, "delivery-load", output)
     records = League(spark, data_dir).table("delivery_csv")
     return loading.load_good_records(warehouse, DELIVERIES, records, DELIVERIES_SCHEMA, NA)
 
 
-def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the deliveries, then add their season to the stored table."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "season-backfill")
-    warehouse[DELIVERIES].write(data.deliveries)
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "season-backfill", output)
+    warehouse[DELIVERIES].write(data.deliveries, "ignore")
     return derived_tables.backfill_season(warehouse, data.matches)
 
 
-def ball_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ball_result_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create deliveries_v02, which labels every ball as boundary, dot or other."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "ball-results")
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "ball-results", output)
     seasoned = with_season(data.deliveries, data.matches)
     return derived_tables.create_labelled_table(warehouse, seasoned)
 
 
-def venue_delivery_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_delivery_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Create deliveries_v03 from deliveries_v02: balls of known matches with venue and date."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "venue-deliveries")
-    derived_tables.create_labelled_table(warehouse, with_season(data.deliveries, data.matches))
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "venue-deliveries", output)
+    seasoned = with_season(data.deliveries, data.matches)
+    derived_tables.create_labelled_table(warehouse, seasoned, "ignore")
     return derived_tables.create_venue_table(warehouse, data.matches)
 
 
-def merge_match_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_match_revisions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the matches, then upsert the corrected and late match records."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "match-merge")
-    warehouse[MATCHES].write(data.matches)
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "match-merge", output)
+    warehouse[MATCHES].write(data.matches, "ignore")
     return merges.merge_match_revisions(warehouse, data.table("match_revisions"))
 
 
-def merge_ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_ball_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the deliveries, then merge in the feed's new, corrected and withdrawn balls."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "feed-merge")
-    warehouse[DELIVERIES].write(data.deliveries)
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "feed-merge", output)
+    warehouse[DELIVERIES].write(data.deliveries, "ignore")
     return merges.merge_ball_feed(warehouse, data.table("ball_feed"))
 
 
-def refresh_venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_venue_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store deliveries_v03, refresh it after match corrections, and report by season and venue."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "venue-refresh")
-    warehouse[VENUE_DELIVERIES].write(venue_deliveries(data.deliveries, match_places(data.matches)))
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "venue-refresh", output)
+    unrevised = venue_deliveries(data.deliveries, match_places(data.matches))
+    warehouse[VENUE_DELIVERIES].write(unrevised, "ignore")
     revisions = data.table("match_revisions")
     return season_venue_summary(merges.refresh_venue_table(warehouse, data.deliveries, revisions))
 
 
-def incremental_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_career_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the career totals after each earlier season, then add the latest season to them."""
     data = League(spark, data_dir)
-    table = Warehouse.scratch(spark, "career-totals")["career_totals"]
+    table = Warehouse.for_job(spark, "career-totals", output)["career_totals"]
     figures = career_totals.season_figures(data.deliveries, data.matches)
     is_latest = F.col("season") == figures.agg(F.max("season")).first()[0]
-    career_totals.add_seasons(table, figures.where(~is_latest))
+    if not table.exists():
+        career_totals.add_seasons(table, figures.where(~is_latest))
     career_totals.add_seasons(table, figures.where(is_latest))
     return table.read()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known, is_dismissal
-from creasebook.operators.enrich import dated, with_match, with_wickets_down
+from creasebook.operators.enrich import dated, with_match
 from creasebook.operators.joins import lookup
 from creasebook.operators.ranking import with_running_sums, with_trailing_sums
 from creasebook.operators.totals import batting_innings
+from creasebook.operators.wickets import with_wickets_down
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
 from creasebook.sources.scratch import materialize
 from creasebook.thresholds import MIN_BALLS

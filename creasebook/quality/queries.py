@@ -53,7 +53,7 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the balls into a clean table and a quarantine, and return the quarantine."""
-    warehouse = Warehouse.scratch(spark, "rule-checks")
+    warehouse = Warehouse.for_job(spark, "rule-checks")
     clean, quarantine = warehouse["clean_deliveries"], warehouse["quarantined_deliveries"]
     deliveries.quarantine_rule_breakers(League(spark, data_dir).deliveries, clean, quarantine)
     return quarantine.read()
@@ -61,7 +61,7 @@ def delivery_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct ball once, flagging balls recorded in conflicting versions."""
-    table = Warehouse.scratch(spark, "deduplication")["distinct_deliveries"]
+    table = Warehouse.for_job(spark, "deduplication")["distinct_deliveries"]
     table.write(deliveries.deduplicate(League(spark, data_dir).deliveries))
     return table.read()
 

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Literal
+from typing import Literal, get_args
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,20 +61,23 @@ class StoredTable:
         """The stored rows that agree with one of the distinct ``keys`` in all of its columns."""
         return _matching(self.read(), keys)
 
+    def should_write(self, mode: Mode) -> bool:
+        """If the table exists, 'error' raises, 'ignore' says no and 'overwrite' says yes."""
+        if mode not in get_args(Mode):
+            raise ValueError(f"unknown mode {mode!r}")
+        exists = self.exists()
+        if exists and mode == "error":
+            raise FileExistsError(f"table {self._root} already exists")
+        return mode == "overwrite" or not exists
+
     def write(
         self, rows: DataFrame, mode: Mode = "error", partition_by: Sequence[str] = ()
     ) -> None:
         """Store ``rows`` as the whole table. ``mode`` says what to do if there already is one."""
-        if mode not in ("error", "ignore", "overwrite"):
-            raise ValueError(f"unknown mode {mode!r}")
-        current = self._current()
-        if current and mode == "error":
-            raise FileExistsError(f"table {self._root} already exists")
-        if current and mode == "ignore":
+        if not self.should_write(mode):
             return
-        base = replace(
-            current or self._blank(rows), schema=rows.schema.jsonValue(), partition_by=partition_by
-        )
+        base = self._current() or self._blank(rows)
+        base = replace(base, schema=rows.schema.jsonValue(), partition_by=partition_by)
         self._commit(base, [], rows)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -189,9 +192,9 @@ class Warehouse:
         self._tables: dict[str, StoredTable] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, new_folder(spark, label))
+    def for_job(cls, spark: SparkSession, job: str, folder: str | None = None) -> "Warehouse":
+        """The warehouse in ``folder``, or else a new one in the shared checkpoint folder."""
+        return cls(spark, folder or new_folder(spark, job))
 
     def __getitem__(self, name: str) -> StoredTable:
         if name not in self._tables:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creasebook.functions.metrics import sum_or_zero
+from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.plans.loading import bad_records_table
 from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.csv_files import assemble_records, read_lines
@@ -55,7 +56,8 @@ def _load(warehouse: Warehouse, records: DataFrame, batch_id: int, null_value: s
     with cached(bad_records(records, DELIVERIES_SCHEMA, null_value)) as bad:
         bad_records_table(warehouse, DELIVERIES).append(bad, batch_id)
         rows = rows_of_good_files(records, bad, DELIVERIES_SCHEMA, null_value)
-        warehouse[DELIVERIES].append(rows.drop("file_name"), batch_id)
+        balls = like_stored_deliveries(warehouse, rows.drop("file_name"))
+        warehouse[DELIVERIES].append(balls, batch_id)
         warehouse[LOAD_LOG].append(_log_lines(records, rows), batch_id)
 
 

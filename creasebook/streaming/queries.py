@@ -1,4 +1,8 @@
-"""The streaming jobs run until they have caught up with ``data_dir``, each in a new warehouse."""
+"""The streaming jobs, run until they have caught up with the tables in ``data_dir``.
+
+Each keeps its tables and its progress in the folder ``output``, by default a new one in the shared
+checkpoint folder. Run again with the same ``output``, it resumes and reads only what is new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,49 +11,55 @@ from creasebook.sources.warehouse import Warehouse
 from creasebook.streaming import csv_ingest, deliveries, live_feed
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load arriving ball-by-ball CSV files exactly once each, and return the load log."""
-    warehouse = Warehouse.scratch(spark, "csv-ingest")
+    warehouse = Warehouse.for_job(spark, "csv-ingest", output)
     records = League(spark, data_dir).stream("delivery_csv")
     csv_ingest.ingest_records(records, warehouse).awaitTermination()
     return warehouse[csv_ingest.LOAD_LOG].read()
 
 
-def stream_venue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_venue_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enrich arriving balls into deliveries_v03, and return the runs by venue and year."""
-    data, warehouse = League(spark, data_dir), Warehouse.scratch(spark, "venue-runs")
+    data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "venue-runs", output)
     balls = data.stream("deliveries")
     deliveries.keep_venue_runs(balls, data.matches, warehouse).awaitTermination()
     return warehouse[deliveries.VENUE_RUNS].read()
 
 
-def stream_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shortlists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the strike rate, economy, wicket and all-rounder shortlists current as balls arrive."""
-    warehouse = Warehouse.scratch(spark, "live-shortlists")
+    warehouse = Warehouse.for_job(spark, "live-shortlists", output)
     balls = League(spark, data_dir).stream("deliveries")
     deliveries.keep_shortlists(balls, warehouse).awaitTermination()
     return warehouse[deliveries.SHORTLISTS].read()
 
 
-def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_scoreboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every innings' score current from the live feed."""
-    warehouse = Warehouse.scratch(spark, "scoreboard")
+    warehouse = Warehouse.for_job(spark, "scoreboard", output)
     feed = League(spark, data_dir).stream("ball_feed")
     live_feed.keep_scoreboard(feed, warehouse).awaitTermination()
     return warehouse[live_feed.SCOREBOARD].read()
 
 
-def stream_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each live match's scoring per 15 minutes, setting late messages aside."""
-    warehouse = Warehouse.scratch(spark, "scoring-windows")
+    warehouse = Warehouse.for_job(spark, "scoring-windows", output)
     feed = League(spark, data_dir).stream("ball_feed")
     live_feed.keep_scoring_windows(feed, warehouse).awaitTermination()
     return warehouse[live_feed.SCORING_WINDOWS].read()
 
 
-def stream_bowling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bowling_spells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each bowler's live spells, separated by pauses of over 15 minutes."""
-    warehouse = Warehouse.scratch(spark, "bowling-spells")
+    warehouse = Warehouse.for_job(spark, "bowling-spells", output)
     feed = League(spark, data_dir).stream("ball_feed")
     live_feed.keep_bowling_spells(feed, warehouse).awaitTermination()
     return warehouse[live_feed.BOWLING_SPELLS].read()

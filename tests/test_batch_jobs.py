@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creasebook.auction.sql import AGGRESSIVE_BATTERS_SQL
 from creasebook.operators.enrich import with_season
-from creasebook.plans import career_totals, derived_tables, loading, merges, sql
+from creasebook.plans import career_totals, derived_tables, loading, merges, queries, sql
 from creasebook.plans.analysis_run import run_analysis
 from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.csv_export import read_export
@@ -35,6 +35,22 @@ def with_tables(query, **tables):
     return f"WITH {staged} FROM (WITH {renamed} {query})"
 
 
+@pytest.mark.parametrize(
+    ("name", "last_step"),
+    [
+        ("load_matches_csv", f"/{MATCHES}/"),
+        ("venue_delivery_table", VENUE_DELIVERIES),
+        ("incremental_career_totals", "0000000002.json"),
+    ],
+)
+def test_a_stopped_job_is_completed_in_its_folder(data, warehouse, stopped_before, name, last_step):
+    job = getattr(queries, name)
+    with stopped_before(last_step):
+        job(data.spark, data.folder, warehouse.folder)
+    result = job(data.spark, data.folder, warehouse.folder)
+    assert_matches_sql(result, data.folder, getattr(sql, f"{name.upper()}_SQL"))
+
+
 def test_loaded_and_quarantined_records_are_all_records(data, warehouse):
     records = data.table("delivery_csv")
     loaded = loading.load_good_records(warehouse, DELIVERIES, records, DELIVERIES_SCHEMA, "NA")

@@ -48,13 +48,18 @@ def test_a_query_is_printed_stored_or_exported(spark, odd_dir, tmp_path, capsys)
     assert "already exists" in capsys.readouterr().err
 
 
-def test_analyse_prints_the_leaders_and_exports_six_shortlists(spark, tmp_path, capsys):
+def test_analyse_exports_six_shortlists_and_its_tables_take_more_files(spark, tmp_path, capsys):
     matches = csv_folder(tmp_path / "matches", "league_matches", one_match_a_year(2020))
     balls = csv_folder(tmp_path / "balls", "deliveries", [BALL])
     main(["analyse", matches, balls, str(tmp_path / "out")])
     assert "total_boundaries" in capsys.readouterr().out
     assert len(list(tmp_path.glob("out/exports/*/*.csv"))) == 6
 
+    later = csv_folder(tmp_path / "later", "deliveries", [BALL | {"ball": 2}])
+    main(["ingest", later, str(tmp_path / "out")])
+    stored = load_table(spark, str(tmp_path / "out" / "deliveries"))
+    assert_rows(stored.select("ball", "season"), [(1, 2020), (2, 2020)])
+
 
 def test_ingest_merge_and_stream_share_a_warehouse(spark, tmp_path, warehouse):
     inbox = csv_folder(tmp_path / "inbox", "deliveries", [BALL, BALL | {"ball": 2}])

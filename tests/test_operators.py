@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from creasebook.operators import fixed_point, ranking
 from creasebook.operators.components import with_component
 from creasebook.operators.neighbours import nearest_neighbours
+from creasebook.operators.wickets import with_wickets_down
+from creasebook.sources.league import League
 from tests.brute_force import components
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -80,6 +82,12 @@ def test_top_per_group_by_either_method(score_table, scores, configure, pushed_d
     assert_rows(ranking.top_per_group(score_table, ["name"], ["step"], 5), expected)
 
 
+def test_wickets_down_by_either_method(spark, odd_dir, many_tasks):
+    balls = League(spark, odd_dir).deliveries
+    by_list = [tuple(row) for row in with_wickets_down(balls).collect()]
+    assert_rows(with_wickets_down(balls, max_listed=3), by_list)
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(3)
     links = [(node, node + 1) for node in range(100)] + [(399, node) for node in range(200, 399)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creasebook.auction import queries as auction
 from creasebook.operators import enrich
+from creasebook.operators.wickets import with_wickets_down
 from creasebook.reports import queries as reports
 from tests.comparison import physical_plan
 
@@ -43,7 +44,7 @@ def test_nothing_that_grows_is_forced_into_a_broadcast(spark, sample_dir):
         enrich.with_season,
         enrich.with_venue,
         lambda balls, matches: enrich.venue_deliveries(balls, enrich.match_places(matches)),
-        lambda balls, matches: enrich.with_wickets_down(balls),
+        lambda balls, matches: with_wickets_down(balls),
     ],
     ids=["season", "venue", "both", "wickets down"],
 )
