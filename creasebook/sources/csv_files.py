@@ -5,14 +5,14 @@ inside a quote. Here the files are read as plain, splittable lines. The few line
 of quotes are then paired up within each file, and only the lines of a pair are brought together.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from creasebook.functions.csv_fields import has_odd_quotes, has_valid_quotes
 from creasebook.operators.joins import lookup
-from creasebook.operators.ranking import with_position
+from creasebook.operators.ranking import with_position, with_running_maxima
 from creasebook.schemas import CSV_RECORDS_SCHEMA, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.csv_records import bad_records, rows_of_good_records
 from creasebook.sources.scratch import materialize
@@ -96,23 +96,39 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 def _multiline_records(numbered: DataFrame, max_lines: int) -> DataFrame:
     """The ``text`` from ``first_line`` to ``last_line`` of each record with a quoted line break."""
-    odd = numbered.where("is_odd").select("file_name", "line_no")
-    spans = materialize(
-        with_position(odd, ["file_name"], ["line_no"], "position")
-        .groupBy("file_name", F.ceil(F.col("position") / 2).alias("pair"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where((F.col("last_line") - F.col("first_line")).between(1, max_lines - 1)),
-        "csv-spans",
-    )
+    spans = materialize(_quoted_spans(numbered, max_lines), "csv-spans")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
         numbered.join(_each_line(spans), ["file_name", "line_no"])
         .groupBy("file_name", "first_line", "last_line")
         .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .where(has_valid_quotes(F.rtrim("text", F.lit("\r"))))
+        .where(_is_whole_record(F.col("text")))
     )
 
 
+def _quoted_spans(numbered: DataFrame, max_lines: int) -> DataFrame:
+    """Pair the odd lines of each file into ``first_line`` and ``last_line``.
+
+    Pairing starts afresh at every line that could not close a quote, so that a broken record does
+    not put the later ones out of step.
+    """
+    could_close = _is_whole_record(F.concat(F.lit('"'), "line")).alias("could_close")
+    odd = numbered.where("is_odd").select("file_name", "line_no", could_close)
+    counted = with_position(odd, ["file_name"], ["line_no"], "position")
+    restart = F.when(F.col("could_close"), 1).otherwise(F.col("position"))
+    pair = F.floor((F.col("position") - F.col("restart")) / 2).alias("pair")
+    return (
+        with_running_maxima(counted, ["file_name"], ["line_no"], {"restart": restart})
+        .groupBy("file_name", "restart", pair)
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .where((F.col("last_line") - F.col("first_line")).between(1, max_lines - 1))
+    )
+
+
+def _is_whole_record(text: Column) -> Column:
+    return has_valid_quotes(F.rtrim(text, F.lit("\r")))
+
+
 def _each_line(spans: DataFrame) -> DataFrame:
     line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
     return spans.select("file_name", "first_line", "last_line", line_no)

@@ -93,6 +93,13 @@ def test_a_broken_quote_swallows_no_other_line(spark, tmp_path):
     assert_rows(records.drop("file_name"), expected)
 
 
+def test_records_of_several_lines_survive_broken_quotes_before_them(spark, tmp_path):
+    texts = ['1,"open', '2,"a\nb"', '3,str"ay', '4,"c\n\nd"', '5,"\n"', '6,stray"', '7,"e\nf"']
+    folder = write_csv_files(tmp_path, csv_records("a.csv", texts))
+    records = csv_files.read_records(spark, folder).where("record_no > 1")
+    assert_rows(records.select("record_text"), [(text,) for text in texts])
+
+
 def test_a_strict_read_names_the_first_bad_record(spark, tmp_path):
     lines = [csv_line("deliveries", {"match_id": 1, "over": over}) for over in (3, "NA")]
     folder = write_csv_files(tmp_path, csv_records("balls.csv", lines))
