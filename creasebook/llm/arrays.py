@@ -54,6 +54,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa
             yield batch.slice(first, end - first)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Rows that arrive sorted by the integer ``column``, in batches that split none of its values."""
+    held = []
+    for batch in batches:
+        joined = pa.concat_batches([*held, batch])
+        last = np.flatnonzero(run_starts(joined[column].to_numpy()))[-1]
+        if last:
+            yield joined.slice(0, last)
+        held = [joined.slice(last)]
+    yield from held
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
@@ -130,7 +142,7 @@ class Words:
         mixed = scramble(scramble(values) + remaining.view(np.uint64) * _GOLDEN)
         return np.diff(np.cumsum(mixed)[np.cumsum(pieces) - 1], prepend=np.uint64(0))
 
-    def passages(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
+    def passages(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """The words ``first[i]`` up to ``end[i]``, at least one, joined by single spaces."""
         bounds = zip(self.starts[first].tolist(), self.ends[end - 1].tolist())
-        return [self.data[start:stop] for start, stop in bounds]
+        return (self.data[start:stop] for start, stop in bounds)

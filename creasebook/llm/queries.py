@@ -6,10 +6,22 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.llm import licences, mixing, quality_rules, token_files, url_filter
+from creasebook.llm import (
+    decontamination,
+    licences,
+    mixing,
+    quality_rules,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from creasebook.llm.minhash import MinHash
+from creasebook.llm.near_duplicates import group_near_duplicates
+from creasebook.llm.repeated_bytes import remove_repeated_bytes
+from creasebook.llm.repeated_passages import remove_repeated_passages
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
@@ -28,6 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """True for the fifth of the ids whose labels are never learnt from, so they can test a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def fit_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
+
+
 def plan_cycled_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
@@ -48,11 +70,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_cycled_mix(read_table(spark, data_dir, "documents")).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, fit_toxicity_model(docs, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their word pairs, and whether it stays."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
 def token_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where each document lies in the flat token files written to ``output``."""
     return export_tokens(read_table(spark, data_dir, "documents"), output)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and how completely."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.leak_report(docs, leaks)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every run of 35 words that occurs twice is removed."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -61,6 +110,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), index)
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when only the first of equal 100-byte strings stays."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and restriction score, and where the three base phrases stand."""
     scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))
