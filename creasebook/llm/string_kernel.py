@@ -13,7 +13,7 @@ import numpy as np
 
 from creasebook.llm.arrays import combine, cuts, ranges, run_starts, scramble
 
-LENGTH, MAX_GAPS, DECAY = 4, 2, 0.8
+LENGTH, MAX_GAPS, DECAY = 4, 2, 0.9
 
 _PATTERNS = list(combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1))
 _KEY_BITS, _GAP_BITS, _SCREEN_BITS = 44, 2, 20

@@ -14,8 +14,10 @@ margins of a text's sentences into a probability.
 import random
 import re
 import string
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,10 @@ from creasebook.operators.ranking import top_per_group
 
 _SENTENCE_WORDS = 24
 _FEWEST_SPACED_LETTERS = 3
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 700_000, 32
 _RELABELLINGS = 3
-_COST = 5.0
+# What a unit of loss costs against the size of the weights.
+_MARGIN_COST, _CURVE_COST = 0.5, 5.0
 # One training text in this many is also shown with a letter put into each of its words.
 _DISGUISED_ONE_IN = 6
 
@@ -46,7 +49,7 @@ class Sentences:
     ``text_offsets[t]`` on. Every text has a sentence, if only of one empty token.
     """
 
-    tokens: np.ndarray
+    tokens: pa.Array
     words: np.ndarray
     word_offsets: np.ndarray
     text_offsets: np.ndarray
@@ -66,8 +69,7 @@ class Sentences:
 
         places, joined = _spaced_out_words(encoded.dictionary, words, text_starts)
         words[places] = len(encoded.dictionary) + np.arange(len(joined))
-        tokens = encoded.dictionary.to_numpy(zero_copy_only=False)
-        tokens = np.concatenate([tokens, np.array(joined, dtype=object)])
+        tokens = pa.concat_arrays([encoded.dictionary, pa.array(joined, texts.type)])
         return cls(tokens, words, word_offsets, np.searchsorted(word_offsets, text_starts))
 
     def sums(self, token_values: np.ndarray) -> np.ndarray:
@@ -107,11 +109,17 @@ def _spaced_out_words(
     return starts, [letters[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _letters(tokens: np.ndarray) -> list[str]:
+def _letters(tokens: np.ndarray | pa.Array) -> list[str]:
     lowered = pc.utf8_lower(pa.array(tokens, pa.large_string()))
     return pc.replace_substring_regex(lowered, r"\PL+", "").to_numpy(zero_copy_only=False).tolist()
 
 
+@lru_cache(maxsize=1)
+def _remembered_values(model: uuid.UUID) -> dict[str, float]:
+    """What words add to a margin, kept by a Python worker for all its tasks with one model."""
+    return {}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' kernel values times the ``coefficients``."""
@@ -120,39 +128,44 @@ class ToxicityModel:
     coefficients: np.ndarray
     bias: float
     calibration: np.ndarray
+    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False)
 
     def score(self, text: str) -> Column:
         """The probability that the column ``text`` is toxic; null counts as empty."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known: dict[str, float] = {}
             for texts in batches:
-                parts = [self.probabilities(texts[a:b], known) for a, b in text_cuts(texts, 2 << 20)]
+                parts = [self.probabilities(texts[a:b]) for a, b in text_cuts(texts, 2 << 20)]
                 yield pa.array(np.concatenate([[], *parts]))
 
         return toxicity(or_empty(text))
 
-    def probabilities(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """Score ``texts``. ``known`` remembers a bounded number of tokens between calls."""
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
         sentences = Sentences.of(texts)
-        values = np.array(list(map(known.get, sentences.tokens)), dtype=float)
-        missing = np.flatnonzero(np.isnan(values))
-        unseen = _letters(sentences.tokens[missing])
-        values[missing] = self.landmarks.weighted_sums(unseen, self.coefficients)
-        noted = missing[: _REMEMBERED_WORDS - len(known)]
-        known.update(zip(sentences.tokens[noted], values[noted].tolist()))
-        evidence = sentences.evidence(sentences.sums(values) + self.bias)
+        plain = pc.utf8_trim(pc.utf8_lower(sentences.tokens), string.punctuation).dictionary_encode()
+        values = self._values(plain.dictionary.to_numpy(zero_copy_only=False))
+        evidence = sentences.evidence(sentences.sums(values[plain.indices.to_numpy()]) + self.bias)
         # Rounding hides the last bits, which depend on how the rows were batched.
         return _sigmoid(_with_constant(evidence) @ self.calibration).round(9)
 
+    def _values(self, words: np.ndarray) -> np.ndarray:
+        known = _remembered_values(self.identity)
+        values = np.array(list(map(known.get, words)), dtype=float)
+        missing = np.flatnonzero(np.isnan(values))
+        values[missing] = self.landmarks.weighted_sums(_letters(words[missing]), self.coefficients)
+        noted = missing[: _REMEMBERED_WORDS - len(known)]
+        pairs = zip(words[noted], values[noted].tolist())
+        known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
+        return values
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     texts_per_class: int = 1000,
     longest_text: int = 8000,
-    n_landmarks: int = 384,
+    n_landmarks: int = 256,
 ) -> ToxicityModel:
     """Fit on the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -221,13 +234,14 @@ def fit_examples(
         chosen = np.concatenate([worst[toxic], clean])
         signs = np.where(np.arange(len(chosen)) < toxic.sum(), 1.0, -1.0)
         features = _sentence_kernel(sentences, chosen, words[word_of], landmarks) @ projection
-        *weights, bias = _minimise(_squared_hinge, features, signs, np.full(len(signs), _COST))
+        costs = np.full(len(signs), _MARGIN_COST)
+        *weights, bias = _minimise(_squared_hinge, features, signs, costs)
         coefficients = projection @ np.array(weights)
         margins = sentences.sums(landmarks.weighted_sums(words, coefficients)[word_of]) + bias
 
     importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
     signs = np.where(toxic, 1.0, -1.0)
-    calibration = _minimise(_logistic, sentences.evidence(margins), signs, _COST * importance)
+    calibration = _minimise(_logistic, sentences.evidence(margins), signs, _CURVE_COST * importance)
     return ToxicityModel(landmarks, coefficients, float(bias), calibration)
 
 
