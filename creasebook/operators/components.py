@@ -1,9 +1,15 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
-needs about as many passes as its length has binary digits, and no pass adds an edge.
+needs about as many passes as its length has binary digits, and no pass adds an edge. Before each pass
+every task also collapses what its own edges connect, which saves most of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +28,31 @@ def _stars(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
-        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
+        edges = edges.where(F.col("high") != F.col("low")).distinct()
+        edges = materialize(edges.mapInArrow(_local_stars, edges.schema.toNullable()), "components")
         if _is_settled(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Attach each node to the smallest that the edges of this partition connect it to."""
+    if not (received := list(batches)):
+        return
+    edges = pa.concat_batches(received)
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    ends = np.array([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    attached = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch({"high": nodes.take(attached), "low": nodes.take(root[attached])})
+
+
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creasebook.sources.scratch import materialize
@@ -34,21 +34,24 @@ def solve(
     state = start.withColumns({"_proposals": no_history, "_moves": no_history})
     moves = [F.coalesce(F.get("_moves", i), F.lit(0.0)) for i in range(memory)]
     upper = np.triu_indices(memory)
-    summary = [F.max("error"), *(F.sum(moves[i] * moves[j]) for i, j in zip(*upper))]
+    products = {f"product_{i}_{j}": F.sum(moves[i] * moves[j]) for i, j in zip(*upper)}
+    summary = [F.max("error").alias("error"), *(sum_.alias(name) for name, sum_ in products.items())]
     latest = {"_proposals": F.col("proposal"), "_moves": F.col("proposal") - F.col("value")}
     history = {name: F.slice(F.array_prepend(name, new), 1, memory) for name, new in latest.items()}
 
     usable = 0
     for done in range(1, max_passes + 1):
-        state = materialize(step(state).withColumns(history), "fixed-point")
-        error, *products = state.agg(*summary).first()
+        seen = Observation()
+        state = materialize(step(state).withColumns(history).observe(seen, *summary), "fixed-point")
+        totals = seen.get
+        error = totals["error"]
         _log.debug("pass %d: error at most %s", done, error)
         if error is None or error <= tolerance:
             return state.withColumn("value", F.col("proposal")).select(*start.columns)
 
         usable = min(usable + 1, memory)
         gram = np.zeros((memory, memory))
-        gram[upper] = gram.T[upper] = products
+        gram[upper] = gram.T[upper] = [totals[name] for name in products]
         weights, usable = _blend(gram[:usable, :usable])
         terms = F.transform(F.lit(weights.tolist()), lambda w, i: w * F.col("_proposals")[i])
         blended = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

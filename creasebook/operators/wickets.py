@@ -6,39 +6,24 @@ from pyspark.sql import functions as F
 from creasebook.functions.scoring import all_known, is_dismissal
 from creasebook.operators.joins import lookup
 from creasebook.operators.ranking import with_running_sums
-from creasebook.schemas import INNINGS_KEY
-from creasebook.sources.scratch import materialize
+from creasebook.schemas import BALL_KEY, INNINGS_KEY
 
-_PLACE = (*INNINGS_KEY, "_position")
 
-
-def with_wickets_down(deliveries: DataFrame, max_listed: int = 1000) -> DataFrame:
+def with_wickets_down(deliveries: DataFrame) -> DataFrame:
     """Add ``wickets_down``: at how many earlier positions of the innings someone was out.
 
-    Each innings is reduced to the list of those positions, normally ten at most, in which every
-    ball looks itself up. Should faulty data make a list longer than ``max_listed``, a slower
-    running count over all positions gives the same answer. An unknown position gets 0.
+    Wickets are counted up over by over, and each ball adds those that fell earlier in its own over.
+    An unknown position gets 0.
     """
-    over, ball = F.col("over").cast("long"), F.col("ball").cast("long")
-    placed = deliveries.withColumn("_position", F.shiftleft(over, 32).bitwiseOR(ball + 2**31))
-    known = placed.where(all_known(_PLACE))
-    falls = materialize(known.where(is_dismissal()).select(*_PLACE).distinct(), "wicket-falls")
-
-    if falls.groupBy(*INNINGS_KEY).count().where(F.col("count") > max_listed).isEmpty():
-        counted = _by_list(placed, falls)
-    else:
-        counted = lookup(placed, _running_count(known), _PLACE)
-    return counted.fillna(0, "wickets_down").select(*deliveries.columns, "wickets_down")
-
-
-def _by_list(placed: DataFrame, falls: DataFrame) -> DataFrame:
-    lists = falls.groupBy(*INNINGS_KEY).agg(F.sort_array(F.collect_list("_position")).alias("_all"))
-    with_own = F.sort_array(F.array_append("_all", F.col("_position")))
-    earlier = F.array_position(with_own, F.col("_position")) - 1
-    return lookup(placed, lists, INNINGS_KEY).withColumn("wickets_down", earlier)
-
-
-def _running_count(known: DataFrame) -> DataFrame:
-    positions = known.groupBy(*_PLACE).agg(F.max(is_dismissal().cast("int")).alias("fell"))
-    counted = with_running_sums(positions, INNINGS_KEY, ["_position"], {"so_far": F.col("fell")})
-    return counted.select(*_PLACE, (F.col("so_far") - F.col("fell")).alias("wickets_down"))
+    over, falls = (*INNINGS_KEY, "over"), F.col("_falls")
+    overs = (
+        deliveries.where(all_known(BALL_KEY))
+        .select(*over, F.when(is_dismissal(), F.col("ball")).alias("_fall"))
+        .distinct()
+        .groupBy(*over)
+        .agg(F.collect_list("_fall").alias("_falls"))
+    )
+    counted = with_running_sums(overs, INNINGS_KEY, ["over"], {"_so_far": F.size(falls)})
+    still_to_fall = F.size(F.filter(falls, lambda fall: fall >= F.col("ball")))
+    down = F.when(all_known(BALL_KEY), F.col("_so_far") - still_to_fall).otherwise(0)
+    return lookup(deliveries, counted, over).select(*deliveries.columns, down.alias("wickets_down"))

@@ -11,6 +11,7 @@ from creasebook.operators import fixed_point, ranking
 from creasebook.operators.components import with_component
 from creasebook.operators.neighbours import nearest_neighbours
 from creasebook.operators.wickets import with_wickets_down
+from creasebook.schemas import BALL_KEY
 from creasebook.sources.league import League
 from tests.brute_force import components
 from tests.builders import frame
@@ -82,12 +83,18 @@ def test_top_per_group_by_either_method(score_table, scores, configure, pushed_d
     assert_rows(ranking.top_per_group(score_table, ["name"], ["step"], 5), expected)
 
 
-def test_wickets_down_by_either_method(spark, odd_dir, many_tasks):
-    balls = League(spark, odd_dir).deliveries
-    by_list = [tuple(row) for row in with_wickets_down(balls).collect()]
-    assert_rows(with_wickets_down(balls, max_listed=3), by_list)
+def test_wickets_down_count_the_earlier_falls_of_the_innings(spark, odd_dir, many_tasks):
+    balls = League(spark, odd_dir).deliveries.select(*BALL_KEY, "dismissal_kind")
+    rows = balls.collect()
+    falls = {row[:4] for row in rows if None not in tuple(row) and row.dismissal_kind != "NA"}
 
+    def down(place):
+        return 0 if None in place else sum(place[:2] < fall < place for fall in falls)
 
+    assert_rows(with_wickets_down(balls), [(*row, down(row[:4])) for row in rows])
+
+
+@pytest.mark.usefixtures("many_tasks")
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(3)
     links = [(node, node + 1) for node in range(100)] + [(399, node) for node in range(200, 399)]
