@@ -37,7 +37,8 @@ _REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 700_000, 32
 _RELABELLINGS = 3
 # What a unit of loss costs against the size of the weights.
 _MARGIN_COST, _CURVE_COST = 0.5, 5.0
-# One training text in this many is also shown with a letter put into each of its words.
+# Every toxic example sentence, and one whole text in this many, is also shown with a letter put
+# into each of its words.
 _DISGUISED_ONE_IN = 6
 
 
@@ -45,8 +46,8 @@ _DISGUISED_ONE_IN = 6
 class Sentences:
     """Texts as numbers into their distinct ``tokens``.
 
-    Sentence s has the ``words`` from ``word_offsets[s]`` on, and text t the sentences from
-    ``text_offsets[t]`` on. Every text has a sentence, if only of one empty token.
+    Sentence s has the ``words`` from ``word_offsets[s]`` on, each once, so that a harmless word does
+    not add up by repetition. Text t has the sentences from ``text_offsets[t]`` on, at least one.
     """
 
     tokens: pa.Array
@@ -70,7 +71,12 @@ class Sentences:
         places, joined = _spaced_out_words(encoded.dictionary, words, text_starts)
         words[places] = len(encoded.dictionary) + np.arange(len(joined))
         tokens = pa.concat_arrays([encoded.dictionary, pa.array(joined, texts.type)])
-        return cls(tokens, words, word_offsets, np.searchsorted(word_offsets, text_starts))
+
+        numbers = np.arange(len(word_offsets)) << 32
+        placed = np.sort(np.repeat(numbers[:-1], np.diff(word_offsets)) | words)
+        distinct = placed[run_starts(placed)]
+        text_offsets = np.searchsorted(word_offsets, text_starts)
+        return cls(tokens, distinct & 0xFFFFFFFF, np.searchsorted(distinct, numbers), text_offsets)
 
     def sums(self, token_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(token_values[self.words], self.word_offsets[:-1])
@@ -221,7 +227,8 @@ def fit_examples(
     words = encoded.dictionary.to_numpy(zero_copy_only=False)
     word_of = encoded.indices.to_numpy().astype(np.int64)
 
-    leaning = _leaning(sentences, word_of, toxic)
+    # Disguised words never become landmarks, so the machine has to reach them from the plain ones.
+    leaning = _leaning(sentences, word_of, toxic[: len(texts)])
     strongest = np.argsort(-leaning, kind="stable")[:n_landmarks]
     landmarks = Landmarks(words[strongest])
     projection = landmarks.projection()
@@ -231,15 +238,21 @@ def fit_examples(
     for _ in range(_RELABELLINGS):
         worst = sentences.worst(margins)
         clean = np.union1d(clean, worst[~toxic])
-        chosen = np.concatenate([worst[toxic], clean])
-        signs = np.where(np.arange(len(chosen)) < toxic.sum(), 1.0, -1.0)
-        features = _sentence_kernel(sentences, chosen, words[word_of], landmarks) @ projection
+        plain = worst[: len(texts)][toxic[: len(texts)]]
+        chosen = np.concatenate([plain, worst[toxic], clean])
+        signs = np.where(np.arange(len(chosen)) < len(chosen) - len(clean), 1.0, -1.0)
+        lengths = np.diff(sentences.word_offsets)[chosen]
+        spelled = words[word_of[sentences.words[ranges(sentences.word_offsets[chosen], lengths)]]]
+        first_copy = slice(lengths[: len(plain)].sum())
+        spelled[first_copy] = [_with_insertions(word, chance) for word in spelled[first_copy]]
+        features = _sentence_kernel(spelled, lengths, landmarks) @ projection
         costs = np.full(len(signs), _MARGIN_COST)
         *weights, bias = _minimise(_squared_hinge, features, signs, costs)
         coefficients = projection @ np.array(weights)
         margins = sentences.sums(landmarks.weighted_sums(words, coefficients)[word_of]) + bias
 
     importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
+    importance[len(texts) :] *= _DISGUISED_ONE_IN
     signs = np.where(toxic, 1.0, -1.0)
     calibration = _minimise(_logistic, sentences.evidence(margins), signs, _CURVE_COST * importance)
     return ToxicityModel(landmarks, coefficients, float(bias), calibration)
@@ -254,23 +267,22 @@ def _with_insertions(text: str, chance: random.Random) -> str:
 
 
 def _leaning(sentences: Sentences, word_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """By how many standard deviations each word is in more toxic texts than chance would put it."""
+    """By how many standard deviations each word is in more toxic texts than chance would put it.
+
+    Only the leading texts, those that ``toxic`` covers, are counted.
+    """
     text = np.repeat(sentences.text_of(), np.diff(sentences.word_offsets))
-    pairs = np.sort(word_of[sentences.words] * len(toxic) + text)
+    pairs = np.sort((word_of[sentences.words] * len(toxic) + text)[text < len(toxic)])
     word, text = np.divmod(pairs[run_starts(pairs)], len(toxic))
     seen, share = np.bincount(word, minlength=len(word_of)), toxic.mean()
     excess = np.bincount(word, toxic[text], len(word_of)) - seen * share
     return (excess / np.sqrt((seen + 2) * share * (1 - share)))[: word_of.max() + 1]
 
 
-def _sentence_kernel(
-    sentences: Sentences, chosen: np.ndarray, spellings: np.ndarray, landmarks: Landmarks
-) -> np.ndarray:
-    """The kernel matrix of the ``chosen`` sentences by landmarks."""
-    lengths = np.diff(sentences.word_offsets)[chosen]
-    words = spellings[sentences.words[ranges(sentences.word_offsets[chosen], lengths)]]
-    owners = np.repeat(np.arange(len(chosen)), lengths)
-    kernel = np.zeros((len(chosen), len(landmarks.words)))
+def _sentence_kernel(words: np.ndarray, lengths: np.ndarray, landmarks: Landmarks) -> np.ndarray:
+    """The kernel matrix of sentences by landmarks, from their ``words`` end to end."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    kernel = np.zeros((len(lengths), len(landmarks.words)))
     for block in landmarks.kernel_blocks(words):
         owner, owners = owners[: len(block)], owners[len(block) :]
         first = np.flatnonzero(run_starts(owner))
