@@ -1,6 +1,6 @@
 """Several shortlists stacked into one table, with a ``category`` and a ``rank`` on every row.
 
-The functions take the output of ``operators.totals.career_stats``, so a franchise can store that
+Most functions take the output of ``operators.totals.career_stats``, so a franchise can store that
 small table once and redraw its lists during the auction without reading a ball.
 """
 
@@ -20,9 +20,11 @@ from creasebook.auction.categories import (
     wicket_taker,
 )
 from creasebook.operators.ranking import with_position
+from creasebook.operators.totals import career_stats
 from creasebook.players.profiles import available_players, with_auction_value
+from creasebook.quality.cleaning import clean_deliveries, clean_matches
 from creasebook.sources.scratch import materialize
-from creasebook.thresholds import PRIORITY_PLACES, SHORTLIST_LENGTH
+from creasebook.thresholds import PRIORITY_PLACES, SHORTLIST_LENGTH, Marks
 
 LIST_COLUMNS = ("category", "rank", "player", "metric_value")
 
@@ -59,6 +61,15 @@ def available_auction_targets(
     return with_auction_value(targets, player_values)
 
 
+def cleaned_auction_targets(
+    deliveries: DataFrame, matches: DataFrame, marks: Marks = Marks()
+) -> DataFrame:
+    """The bid list of identified people, from sound balls and matches that each count once."""
+    stats = career_stats(clean_deliveries(deliveries, matches), clean_matches(matches))
+    people = stats.where(F.col("player").isNotNull())
+    return auction_targets(people, standard_categories(marks), marks.list_length)
+
+
 def player_rankings(stats: DataFrame, categories: Sequence[Category] | None = None) -> DataFrame:
     """Every qualifying player's rank in each category, beside its number of ``qualifiers``."""
     field = materialize(

@@ -17,6 +17,7 @@ from creasebook.thresholds import (
     MIN_BALLS,
     MIN_SEASONS,
     SHORTLIST_LENGTH,
+    Marks,
 )
 
 
@@ -90,9 +91,16 @@ def all_rounder(
     )
 
 
-def standard_categories() -> list[Category]:
-    """All six categories with their usual qualifying marks."""
-    return [aggressive(), anchor(), hard_hitter(), economical(), wicket_taker(), all_rounder()]
+def standard_categories(marks: Marks = Marks()) -> list[Category]:
+    """All six categories under the given qualifying marks."""
+    return [
+        aggressive(marks.min_balls),
+        anchor(marks.min_seasons, marks.min_balls, marks.anchor_strike_rate),
+        hard_hitter(marks.min_seasons),
+        economical(marks.min_balls),
+        wicket_taker(marks.min_balls),
+        all_rounder(marks.min_balls, marks.all_rounder_balls_bowled),
+    ]
 
 
 def entrants(stats: DataFrame, categories: Sequence[Category]) -> DataFrame:

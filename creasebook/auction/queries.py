@@ -1,8 +1,9 @@
-"""The auction lists over the tables in ``data_dir``, with the usual qualifying marks."""
+"""The auction lists over the tables in ``data_dir``, described at the usual ``marks``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creasebook.auction import (
+    backtest,
     bargains,
     bid_lists,
     replacements,
@@ -11,67 +12,91 @@ from creasebook.auction import (
     specialists,
     spending,
 )
+from creasebook.auction.categories import standard_categories
 from creasebook.operators.totals import career_stats
-from creasebook.quality.cleaning import clean_deliveries
 from creasebook.sources.league import League
+from creasebook.thresholds import Marks
 
 
-def aggressive_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggressive_batters(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten fastest scorers among batters who faced at least 500 balls."""
-    return shortlists.aggressive_batters(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return shortlists.aggressive_batters(balls, marks.min_balls, marks.list_length)
 
 
-def anchor_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_batters(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten best averages of batters with three seasons, 500 balls and a strike rate of 130."""
     data = League(spark, data_dir)
-    return shortlists.anchor_batters(data.deliveries, data.matches)
+    qualifying = marks.min_seasons, marks.min_balls, marks.anchor_strike_rate
+    return shortlists.anchor_batters(
+        data.deliveries, data.matches, *qualifying, marks.exclude_na, marks.list_length
+    )
 
 
-def hard_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_hitters(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten batters of three or more seasons with the most runs in fours and sixes."""
     data = League(spark, data_dir)
-    return shortlists.hard_hitters(data.deliveries, data.matches)
+    return shortlists.hard_hitters(
+        data.deliveries, data.matches, marks.min_seasons, marks.list_length
+    )
 
 
-def boundary_share_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_share_hitters(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten seasoned batters who make the largest share of their runs in fours and sixes."""
     data = League(spark, data_dir)
-    return shortlists.boundary_share_hitters(data.deliveries, data.matches)
+    return shortlists.boundary_share_hitters(
+        data.deliveries, data.matches, marks.min_seasons, marks.min_balls, marks.list_length
+    )
 
 
-def economical_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+def economical_bowlers(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten bowlers of at least 500 balls who concede the fewest runs per over."""
-    return shortlists.economical_bowlers(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return shortlists.economical_bowlers(balls, marks.min_balls, marks.list_length)
 
 
-def wicket_taking_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+def wicket_taking_bowlers(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten bowlers of at least 500 balls who need the fewest balls per wicket."""
-    return shortlists.wicket_taking_bowlers(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return shortlists.wicket_taking_bowlers(
+        balls, marks.min_balls, marks.exclude_na, marks.list_length
+    )
 
 
-def all_rounders(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_rounders(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten fastest scorers among players with 500 balls faced and 300 bowled."""
-    return shortlists.all_rounders(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return shortlists.all_rounders(
+        balls, marks.min_balls, marks.all_rounder_balls_bowled, marks.exclude_na, marks.list_length
+    )
 
 
-def all_rounders_combined_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_rounders_combined_rank(
+    spark: SparkSession, data_dir: str, marks: Marks = Marks()
+) -> DataFrame:
     """The ten best all-rounders when batting and bowling strike rate weigh equally."""
-    return shortlists.all_rounders_combined_rank(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return shortlists.all_rounders_combined_rank(
+        balls, marks.min_balls, marks.all_rounder_balls_bowled, marks.exclude_na, marks.list_length
+    )
 
 
-def wicketkeepers(spark: SparkSession, data_dir: str) -> DataFrame:
+def wicketkeepers(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten fastest-scoring batters of at least 500 balls who also keep wicket."""
-    return specialists.wicketkeepers(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return specialists.wicketkeepers(balls, marks.min_balls, marks.list_length)
 
 
-def partnership_breakers(spark: SparkSession, data_dir: str) -> DataFrame:
+def partnership_breakers(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten bowlers of at least 500 balls who most often end a stand of fifty or more."""
-    return specialists.partnership_breakers(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return specialists.partnership_breakers(balls, min_balls=marks.min_balls, n=marks.list_length)
 
 
-def pressure_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressure_bowlers(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """The ten bowlers of at least 500 balls with the largest share of dots, and their maidens."""
-    return specialists.pressure_bowlers(League(spark, data_dir).deliveries)
+    balls = League(spark, data_dir).deliveries
+    return specialists.pressure_bowlers(balls, marks.min_balls, marks.list_length)
 
 
 def chase_finishers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,30 +104,38 @@ def chase_finishers(spark: SparkSession, data_dir: str) -> DataFrame:
     return specialists.chase_finishers(League(spark, data_dir).deliveries)
 
 
-def auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_targets(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """All six shortlists as one bid list, the top three of each marked as priorities."""
     data = League(spark, data_dir)
-    return bid_lists.auction_targets(career_stats(data.deliveries, data.matches))
+    stats = career_stats(data.deliveries, data.matches, marks.exclude_na)
+    return bid_lists.auction_targets(stats, standard_categories(marks), marks.list_length)
 
 
-def available_auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def available_auction_targets(
+    spark: SparkSession, data_dir: str, marks: Marks = Marks()
+) -> DataFrame:
     """The bid list drawn from available players only, with each one's auction value."""
     data = League(spark, data_dir)
-    stats = career_stats(data.deliveries, data.matches)
-    return bid_lists.available_auction_targets(stats, data.unavailable_players, data.player_values)
+    stats = career_stats(data.deliveries, data.matches, marks.exclude_na)
+    lists = standard_categories(marks)
+    return bid_lists.available_auction_targets(
+        stats, data.unavailable_players, data.player_values, lists, marks.list_length
+    )
 
 
-def cleaned_auction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_auction_targets(
+    spark: SparkSession, data_dir: str, marks: Marks = Marks()
+) -> DataFrame:
     """The bid list after removing bad and repeated balls and resolving names to people."""
     data = League(spark, data_dir)
-    cleaned = clean_deliveries(data.deliveries, data.matches)
-    return bid_lists.auction_targets(career_stats(cleaned, data.matches))
+    return bid_lists.cleaned_auction_targets(data.deliveries, data.matches, marks)
 
 
-def player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_rankings(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
     """Every qualifying player's rank in each category, as fallbacks beyond the top ten."""
     data = League(spark, data_dir)
-    return bid_lists.player_rankings(career_stats(data.deliveries, data.matches))
+    stats = career_stats(data.deliveries, data.matches, marks.exclude_na)
+    return bid_lists.player_rankings(stats, standard_categories(marks))
 
 
 def shortlists_without_na(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +163,20 @@ def retention_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_candidates(data.deliveries, data.matches, data.player_values)
 
 
-def player_spending_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new franchise's purse divided into a spending limit for each auction target."""
+def player_spending_limits(
+    spark: SparkSession,
+    data_dir: str,
+    marks: Marks = Marks(),
+    purse: float = spending.DEFAULT_PURSE,
+    team: str | None = None,
+) -> DataFrame:
+    """A franchise's purse divided into a spending limit for each auction target."""
     data = League(spark, data_dir)
-    return spending.player_spending_limits(
-        data.deliveries, data.matches, data.player_values, data.unavailable_players
-    )
+    tables = data.deliveries, data.matches, data.player_values, data.unavailable_players
+    return spending.player_spending_limits(*tables, purse, team=team, marks=marks)
+
+
+def shortlist_backtest(spark: SparkSession, data_dir: str, marks: Marks = Marks()) -> DataFrame:
+    """The bid list as it stood before each season, beside how its targets and the rest then did."""
+    data = League(spark, data_dir)
+    return backtest.shortlist_backtest(data.deliveries, data.matches, marks)

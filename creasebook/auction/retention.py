@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasebook.functions.metrics import sum_or_zero
+from creasebook.functions.scoring import all_known
+from creasebook.operators.enrich import dated, in_seasons
 from creasebook.operators.ranking import top_per_group
-from creasebook.players.profiles import recent_form, with_auction_value
-from creasebook.players.records import team_history
+from creasebook.operators.totals import batting_totals, bowling_totals
+from creasebook.players.profiles import latest_seasons, with_auction_value
+from creasebook.quality.cleaning import People
 from creasebook.thresholds import RUNS_PER_WICKET
 
 
@@ -18,13 +22,28 @@ def retention_candidates(
 ) -> DataFrame:
     """Each team's ``per_team`` most productive players of the latest seasons.
 
-    A player belongs to the team they last appeared for. ``impact`` is their recent runs plus a
-    fixed number of runs for every recent wicket.
+    Names are resolved to people and teams first. A person belongs to the team they last appeared
+    for, and ``impact`` is their recent runs for it plus a fixed number of runs for every wicket.
     """
-    form = recent_form(deliveries, matches, last_seasons, exclude_na=True).withColumn(
-        "impact", F.col("total_runs") + RUNS_PER_WICKET * F.col("total_wickets")
+    people = People.of(deliveries, matches)
+    seasons = latest_seasons(deliveries, matches, last_seasons)
+    balls = people.rename(in_seasons(deliveries, matches, seasons))
+    by = ["team", "match_id"]
+    batting = batting_totals(balls.withColumnRenamed("batting_team", "team"), by)
+    bowling = bowling_totals(balls.withColumnRenamed("bowling_team", "team"), by)
+    scorecards = batting.unionByName(bowling, allowMissingColumns=True)
+
+    figures = ("total_runs", "total_wickets")
+    latest_first = F.struct(-F.unix_date("last_date"), "team")
+    squads = (
+        dated(scorecards.where(all_known(["player", "team"])), matches)
+        .groupBy("player", "team")
+        .agg(F.max("match_date").alias("last_date"), *(sum_or_zero(c).alias(c) for c in figures))
+        .groupBy("player")
+        .agg(F.min_by(F.struct("team", *figures), latest_first).alias("stint"))
+        .select("player", "stint.*")
+        .withColumn("impact", F.col("total_runs") + RUNS_PER_WICKET * F.col("total_wickets"))
     )
-    squads = team_history(deliveries, matches).where("is_latest").join(form, "player")
     kept = top_per_group(squads, ["team"], [F.desc("impact"), "player"], per_team)
-    figures = kept.select("team", "rank", "player", "total_runs", "total_wickets", "impact")
-    return with_auction_value(figures, player_values)
+    listed = kept.select("team", "rank", "player", *figures, "impact")
+    return with_auction_value(listed, people.values(player_values))

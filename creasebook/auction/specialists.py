@@ -10,7 +10,7 @@ from creasebook.operators.chases import chase_situations, overs_left
 from creasebook.operators.joins import lookup
 from creasebook.operators.totals import batting_stats, batting_totals, bowling_totals
 from creasebook.players.batting import partnerships
-from creasebook.players.records import fielding_records
+from creasebook.players.records import BOWLER_DISMISSALS, fielding_records
 from creasebook.schemas import INNINGS_KEY
 from creasebook.thresholds import MIN_BALLS, SHORTLIST_LENGTH
 
@@ -27,9 +27,12 @@ def wicketkeepers(
 def partnership_breakers(
     deliveries: DataFrame, min_runs: int = 50, min_balls: int = MIN_BALLS, n: int = SHORTLIST_LENGTH
 ) -> DataFrame:
-    """The established bowlers who need the fewest balls to end a stand of ``min_runs`` or more."""
+    """The established bowlers who need the fewest balls to end a stand of ``min_runs`` or more.
+
+    Only the bowler's own wickets count, so not a run out.
+    """
     broken = (
-        partnerships(deliveries)
+        partnerships(deliveries, BOWLER_DISMISSALS)
         .where(F.col("runs") >= min_runs)
         .groupBy(F.col("broken_by").alias("player"))
         .agg(F.count("*").alias("stands_broken"))
@@ -49,18 +52,23 @@ def pressure_bowlers(
 ) -> DataFrame:
     """The established bowlers with the largest share of dot balls, and their maiden overs.
 
-    A maiden is a full over of dots by one bowler. Balls of an unknown over are left out.
+    A maiden is six or more different balls of an over by one bowler, all dots. Balls of an unknown
+    over are left out.
     """
     over = ("bowler", *INNINGS_KEY, "over")
     balls, dots = F.col("balls"), F.col("dots")
     records = (
         deliveries.where(all_known(over))
         .groupBy(*over)
-        .agg(metrics.balls().alias("balls"), F.count_if(is_dot()).alias("dots"))
+        .agg(
+            metrics.balls().alias("balls"),
+            F.count_if(is_dot()).alias("dots"),
+            (F.count_distinct("ball") >= BALLS_PER_OVER).alias("is_full"),
+        )
         .groupBy(F.col("bowler").alias("player"))
         .agg(
             F.sum(balls).alias("balls"),
-            F.count_if((balls >= BALLS_PER_OVER) & (dots == balls)).alias("maidens"),
+            F.count_if(F.col("is_full") & (dots == balls)).alias("maidens"),
             (F.sum(dots) / F.sum(balls)).alias("dot_share"),
         )
     )

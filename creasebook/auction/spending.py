@@ -13,9 +13,10 @@ from creasebook.players.profiles import (
     recent_form,
     with_auction_value,
 )
+from creasebook.quality.cleaning import People, clean_matches
 from creasebook.reports.teams import team_needs
 from creasebook.sources.scratch import materialize
-from creasebook.thresholds import BASE_PRICE, PRIORITY_PLACES
+from creasebook.thresholds import BASE_PRICE, PRIORITY_PLACES, Marks
 
 DEFAULT_PURSE = 9000.0
 
@@ -39,6 +40,7 @@ def player_spending_limits(
     purse: float = DEFAULT_PURSE,
     places: int = PRIORITY_PLACES,
     team: str | None = None,
+    marks: Marks = Marks(),
 ) -> DataFrame:
     """The most to pay for each available shortlisted player.
 
@@ -47,24 +49,30 @@ def player_spending_limits(
     price, and the rest of the purse is shared among the first choices in proportion to the product
     of four factors:
 
-    * ``performance``: the category's metric against the mean of its shortlist;
+    * ``performance``: the category's metric against the median of its shortlist;
     * ``form``: the last two seasons against the whole career;
     * the square root of ``auction_value``, which stands in for what rivals will bid;
     * ``need``: what ``team`` lacked in its latest season. A new franchise names no team and is
       taken to lack what the existing teams do.
 
     A fallback's limit is at most that of the cheapest first choice of its category.
+
+    Money is at stake, so names are resolved to people first, each match counts once, and the text
+    'NA' is never a dismissal. Namesakes are priced apart, without the value listed for their name,
+    and are all unavailable if that name is.
     """
-    categories = standard_categories()
+    categories = standard_categories(marks)
     if purse < BASE_PRICE * places * len(categories):
         raise ValueError(f"a purse of {purse} cannot pay the base price for every place")
 
-    named = career_stats(deliveries, matches).where(F.col("player").isNotNull())
-    targets = with_auction_value(
-        leaders(available_players(named, unavailable), categories), player_values
-    )
-    factors = _with_factors(targets, recent_form(deliveries, matches), categories).withColumn(
-        "need", _need_factor(team_needs(deliveries, matches), categories, team)
+    people = People.of(deliveries, matches)
+    balls, matches = people.rename(deliveries), clean_matches(matches)
+    named = career_stats(balls, matches).where(F.col("player").isNotNull())
+    biddable = available_players(named, people.named_in(unavailable))
+    shortlisted = leaders(biddable, categories, marks.list_length)
+    targets = with_auction_value(shortlisted, people.values(player_values))
+    factors = _with_factors(targets, recent_form(balls, matches), categories).withColumn(
+        "need", _need_factor(team_needs(balls, matches), categories, team)
     )
     # From here on there is at most one row per shortlist place.
     return _divide_purse(materialize(_once_each(factors), "auction-targets"), purse, places)
@@ -76,18 +84,23 @@ def _with_factors(
     """Each target's ``performance`` and ``form``, from 0.5 to 2 with more as better."""
     bats = F.col("category").isin([category.name for category in categories if category.maximise])
 
-    def advantage(own: Column, usual: Column) -> Column:
-        ratio = F.when(bats, F.try_divide(own, usual)).otherwise(F.try_divide(usual, own))
+    def within_bounds(ratio: Column) -> Column:
         return F.least(F.greatest(F.coalesce(ratio, F.lit(1.0)), F.lit(0.5)), F.lit(2.0))
 
     def by_discipline(batting: str, bowling: str, prefix: str = "") -> Column:
         return F.when(bats, F.col(prefix + batting)).otherwise(F.col(prefix + bowling))
 
     rates = "batting_strike_rate", "economy_rate"
-    trend = advantage(by_discipline(*rates, "recent."), by_discipline(*rates))
+    now, ever = by_discipline(*rates, "recent."), by_discipline(*rates)
+    trend = within_bounds(F.when(bats, F.try_divide(now, ever)).otherwise(F.try_divide(ever, now)))
     balls = F.zeroifnull(by_discipline("total_balls_faced", "total_balls_bowled", "recent."))
     form = (balls * trend + _IDLE_FORM_BALLS * _IDLE_FORM) / (balls + _IDLE_FORM_BALLS)
-    usual_metric = F.avg("metric_value").over(Window.partitionBy("category"))
+
+    # No metric means a batter who was never out, or a bowler without a wicket.
+    metric = F.col("metric_value")
+    median = F.median(metric).over(Window.partitionBy("category"))
+    lead = F.when(metric.isNull(), 1.0).otherwise(F.try_divide(metric - median, F.abs(median)))
+    performance = within_bounds(F.when(bats, 1 + lead).otherwise(1 - lead))
 
     lately = recent.select("player", F.struct(*recent.columns).alias("recent"))
     return targets.join(lately, "player", "left").select(
@@ -95,7 +108,7 @@ def _with_factors(
         "rank",
         "player",
         "auction_value",
-        advantage(F.col("metric_value"), usual_metric).alias("performance"),
+        performance.alias("performance"),
         form.alias("form"),
     )
 

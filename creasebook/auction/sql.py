@@ -10,12 +10,7 @@ from creasebook.operators.sql import (
     batting_of,
     bowling_of,
 )
-from creasebook.players.sql import (
-    FIELDING_RECORDS_SQL,
-    PARTNERSHIPS_SQL,
-    PLAYER_TEAM_HISTORY_SQL,
-    RECENT_BALLS,
-)
+from creasebook.players.sql import FIELDING_RECORDS_SQL, partnerships_of
 
 
 def _rankings(dismissal: str) -> str:
@@ -161,10 +156,13 @@ WICKETKEEPERS_SQL = f"""
     FROM {BATTING} JOIN ({FIELDING_RECORDS_SQL}) ON player = fielder
     WHERE is_keeper AND faced >= 500 ORDER BY pace DESC NULLS FIRST, player LIMIT 10"""
 
+_IS_BOWLERS_WICKET = """
+    dismissal_kind IN ('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket')"""
+
 PARTNERSHIP_BREAKERS_SQL = f"""
     SELECT player, bowled AS total_balls_bowled, count(*) AS stands_broken,
         bowled / count(*) AS balls_per_stand
-    FROM {BOWLING} JOIN ({PARTNERSHIPS_SQL}) ON player = broken_by
+    FROM {BOWLING} JOIN ({partnerships_of(_IS_BOWLERS_WICKET)}) ON player = broken_by
     WHERE runs >= 50 AND bowled >= 500
     GROUP BY player, bowled ORDER BY balls_per_stand, player LIMIT 10"""
 
@@ -174,7 +172,7 @@ PRESSURE_BOWLERS_SQL = """
         avg(dot) AS dot_share
     FROM (
         SELECT *, if(total_runs = 0, 1, 0) AS dot,
-            min(dot) OVER spell = 1 AND count(*) OVER spell >= 6 AS in_maiden
+            min(dot) OVER spell = 1 AND count(DISTINCT ball) OVER spell >= 6 AS in_maiden
         FROM deliveries WHERE bowler IS NOT NULL AND list_count([match_id, inning, "over"]) = 3
         WINDOW spell AS (PARTITION BY bowler, match_id, inning, "over"))
     GROUP BY bowler HAVING balls >= 500 ORDER BY dot_share DESC, player LIMIT 10"""
@@ -193,14 +191,52 @@ CHASE_FINISHERS_SQL = """
         AND needed / (20 - least(greatest("over", 0), 19)) BETWEEN 9 AND 18
     GROUP BY batsman HAVING balls >= 100 ORDER BY strike_rate DESC, player LIMIT 10"""
 
-RETENTION_CANDIDATES_SQL = f"""
-    WITH form AS (
-        SELECT player, coalesce(runs, 0) AS total_runs, coalesce(wickets, 0) AS total_wickets,
-            total_runs + 20 * total_wickets AS impact
-        FROM {batting_of(RECENT_BALLS)}
-        FULL JOIN {bowling_of(RECENT_BALLS, "nullif(dismissal_kind, 'NA')")} USING (player))
-    SELECT team,
-        row_number() OVER (PARTITION BY team ORDER BY impact DESC, player)::INTEGER AS rank,
-        form.*, auction_value
-    FROM form JOIN ({PLAYER_TEAM_HISTORY_SQL}) USING (player) LEFT JOIN player_values USING (player)
-    WHERE is_latest QUALIFY rank <= 4"""
+_REAL_DISMISSAL = "nullif(dismissal_kind, 'NA')"
+
+
+def _keyed_by_auction(balls: str, condition: str) -> str:
+    """The balls that count for each season's ``auction``, with that year as part of the names."""
+    return f"""(
+    SELECT * REPLACE (
+        {{'auction': auction, 'name': batsman}} AS batsman,
+        {{'auction': auction, 'name': bowler}} AS bowler)
+    FROM {balls} JOIN (SELECT DISTINCT season AS auction FROM {SEASONED_BALLS}) ON {condition})"""
+
+
+_EARLIER_BALLS = _keyed_by_auction(SEASONED_BALLS, "season < auction")
+_EARLIER_LISTED_BALLS = _keyed_by_auction(VENUE_BALLS, "season < auction")
+_SEASON_BALLS = _keyed_by_auction(SEASONED_BALLS, "season = auction")
+
+SHORTLIST_BACKTEST_SQL = f"""
+    WITH batters AS (SELECT player.*, * FROM {batting_of(_EARLIER_BALLS, _REAL_DISMISSAL)}),
+    listed AS (SELECT player.*, * FROM {batting_of(_EARLIER_LISTED_BALLS, _REAL_DISMISSAL)}),
+    bowlers AS (SELECT player.*, * FROM {bowling_of(_EARLIER_BALLS, _REAL_DISMISSAL)}),
+    field (category, auction, name, metric_value, most, least) AS (
+        SELECT 'aggressive_batters', auction, name, pace, pace, 0.0 FROM batters WHERE faced >= 500
+        UNION ALL SELECT 'anchor_batters', auction, name, per_out, per_out, 0
+        FROM listed WHERE seasons >= 3 AND faced >= 500 AND pace >= 130
+        UNION ALL SELECT 'hard_hitters', auction, name, in_fours + in_sixes, in_fours + in_sixes, 0
+        FROM batters WHERE seasons >= 3
+        UNION ALL SELECT 'economical_bowlers', auction, name, per_over, 0, per_over
+        FROM bowlers WHERE bowled >= 500
+        UNION ALL SELECT 'wicket_taking_bowlers', auction, name, per_wicket, 0, per_wicket
+        FROM bowlers WHERE bowled >= 500
+        UNION ALL SELECT 'all_rounders', auction, name, pace, pace, per_wicket
+        FROM batters JOIN bowlers USING (auction, name) WHERE faced >= 500 AND bowled >= 300),
+    actual (auction, name, balls, category, actual_value) AS (
+        SELECT player.*, faced,
+            unnest(['aggressive_batters', 'anchor_batters', 'hard_hitters', 'all_rounders']),
+            unnest([pace, per_out, in_fours + in_sixes, pace])
+        FROM {batting_of(_SEASON_BALLS, _REAL_DISMISSAL)}
+        UNION ALL SELECT player.*, bowled, unnest(['economical_bowlers', 'wicket_taking_bowlers']),
+            unnest([per_over, per_wicket])
+        FROM {bowling_of(_SEASON_BALLS, _REAL_DISMISSAL)}),
+    ranked AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY auction, category
+            ORDER BY most DESC NULLS FIRST, least NULLS LAST, name NULLS LAST)::INTEGER AS rank
+        FROM field LEFT JOIN actual USING (auction, name, category))
+    SELECT auction AS season, category, rank, name AS player, metric_value,
+        coalesce(balls, 0) AS balls, actual_value,
+        median(actual_value) FILTER (rank > 10) OVER (PARTITION BY auction, category) AS others_median
+    FROM ranked QUALIFY rank <= 10"""

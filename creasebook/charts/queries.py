@@ -65,10 +65,11 @@ def season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.season_trend(data.deliveries, data.matches)
 
 
-def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_data_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The statistics of all shortlisted players, exported as CSV and read back."""
     data = League(spark, data_dir)
     statistics = tables.shortlisted_statistics(career_stats(data.deliveries, data.matches))
-    folder = new_folder(spark, "chart-data")
+    folder = output or new_folder(spark, "chart-data")
     export_csv(statistics, folder)
+    print(f"Chart data: {folder}")
     return read_export(spark, folder, statistics.schema)

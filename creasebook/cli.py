@@ -1,21 +1,35 @@
 """Twenty20 cricket analytics and auction planning on Spark."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creasebook import catalog
 from creasebook.plans import derived_tables, merges
-from creasebook.plans.analysis_run import INPUT_FORMATS, run_analysis
+from creasebook.plans.analysis_run import run_analysis
+from creasebook.plans.loading import INPUT_FORMATS, CsvInput
+from creasebook.plans.presentation import run_presentation
 from creasebook.reports.venues import DEFAULT_VENUE
 from creasebook.session import build_session
 from creasebook.sources.csv_export import export_csv
 from creasebook.sources.league import League
 from creasebook.sources.warehouse import Warehouse, load_table, save_table
 from creasebook.streaming import csv_ingest, deliveries, live_feed
+from creasebook.thresholds import Marks
+
+_MARK_OPTIONS = {
+    "--list-length": {"type": int, "metavar": "N", "help": "names per shortlist"},
+    "--min-balls": {"type": int, "metavar": "N", "help": "balls faced or bowled to qualify"},
+    "--all-rounder-balls-bowled": {"type": int, "metavar": "N"},
+    "--min-seasons": {"type": int, "metavar": "N", "help": "for anchors and hard hitters"},
+    "--anchor-strike-rate": {"type": float, "metavar": "RATE"},
+    "--exclude-na": {"action": "store_const", "const": True, "help": "'NA' is no dismissal"},
+}
 
 _STREAMS: dict[str, Callable[[League, Warehouse, str | None], StreamingQuery]] = {
     "scoreboard": lambda data, warehouse, every: live_feed.keep_scoreboard(
@@ -46,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("creasebook").setLevel(logging.INFO)
     try:
         args.run(build_session(args.local_cores), args)
+    except argparse.ArgumentError as problem:
+        parser.error(str(problem))
     except (FileExistsError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
@@ -57,8 +73,21 @@ def _list_queries() -> None:
             print(f"  {name:30}{query.__doc__}")
 
 
+def _given(args: argparse.Namespace, names: Sequence[str]) -> dict:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
+def _marks(args: argparse.Namespace) -> Marks:
+    return Marks(**_given(args, [field.name for field in fields(Marks)]))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog.all_queries()[args.name](spark, args.data_dir)
+    query, options = catalog.all_queries()[args.name], _given(args, ["purse", "team", "output"])
+    if _marks(args) != Marks():
+        options["marks"] = _marks(args)
+    if unknown := sorted(options.keys() - inspect.signature(query).parameters):
+        raise argparse.ArgumentError(None, f"{args.name} takes no {' or '.join(unknown)}")
+    result = query(spark, args.data_dir, **options)
     if args.csv:
         export_csv(result, args.csv)
     elif args.table:
@@ -68,12 +97,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    summary = run_analysis(
-        spark, args.matches, args.deliveries, args.output, args.format, args.null_value, args.venue
-    )
+    source = CsvInput(args.matches, args.deliveries, args.format, args.null_value)
+    summary = run_analysis(spark, source, args.output, args.venue)
     summary.where("position <= 3").orderBy("report", "position").show(50, truncate=False)
 
 
+def _present(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = args.source
+    if args.deliveries:
+        source = CsvInput(args.source, args.deliveries, args.format, args.null_value)
+    cells = run_presentation(spark, source, args.values, args.output, _marks(args))
+    cells.groupBy("report").count().toDF("export", "cells").orderBy("export").show(truncate=False)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     data, warehouse = League(spark, args.data_dir), Warehouse(spark, args.warehouse)
     merge = merges.merge_ball_feed if args.changes == "ball_feed" else merges.merge_match_revisions
@@ -112,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir": {"help": "folder with one <table>.parquet per input table"},
         "warehouse": {"help": "folder of the stored tables"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
+        "--format": {"choices": INPUT_FORMATS, "default": "files"},
         "--null-value": {"metavar": "TEXT", "help": "text to load as null, such as NA"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 seconds'"},
     }
@@ -133,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
         "--rows",
         ("--csv", {"metavar": "FOLDER", "help": "export as CSV"}),
         ("--table", {"metavar": "FOLDER", "help": "store as a table"}),
+        ("--output", {"metavar": "FOLDER", "help": "where a job keeps the tables that it writes"}),
+        ("--purse", {"type": float, "help": "the budget to divide into spending limits"}),
+        ("--team", {"help": "the existing team whose needs the spending limits follow"}),
+        *_MARK_OPTIONS.items(),
     )
     command(
         "analyse",
@@ -141,10 +182,22 @@ def _parser() -> argparse.ArgumentParser:
         ("matches", {"help": "match CSV file, folder or pattern"}),
         ("deliveries", {"help": "ball-by-ball CSV file, folder or pattern"}),
         ("output", {"help": "folder for the tables and exports"}),
-        ("--format", {"choices": INPUT_FORMATS, "default": "files"}),
+        "--format",
         ("--venue", {"default": DEFAULT_VENUE, "help": "venue of the report by year"}),
         "--null-value",
     )
+    command(
+        "present",
+        _present,
+        "export the bid list and ten chart tables as CSV; run again to finish after a stop",
+        ("source", {"help": "output folder of 'analyse', or the match CSV input"}),
+        ("deliveries", {"nargs": "?", "help": "the ball-by-ball CSV input, after the match input"}),
+        ("output", {"help": "folder for the exports"}),
+        ("--values", {"metavar": "TABLE", "help": "Parquet table of player and auction_value"}),
+        "--format",
+        "--null-value",
+        *_MARK_OPTIONS.items(),
+    )
     command(
         "merge",
         _merge,

@@ -40,6 +40,12 @@ def has_odd_quotes(line: Column) -> Column:
     return quotes % 2 == 1
 
 
+def raw_fields(record: Column) -> Column:
+    """The fields of a well-quoted record as they are written, quotes included."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
 def field_texts(record: Column, null_value: str | None = None) -> Column:
     """The text of each field of a well-quoted record; ``null_value``, quoted or not, is null."""
     nulls = [""]
@@ -50,8 +56,7 @@ def field_texts(record: Column, null_value: str | None = None) -> Column:
         inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.isin(nulls), None).when(raw.startswith('"'), inner).otherwise(raw)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")), text)
+    return F.transform(raw_fields(record), text)
 
 
 def is_bad_value(text: Column, data_type: DataType) -> Column:

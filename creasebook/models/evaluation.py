@@ -1,13 +1,14 @@
 """Predictions together with how well they did on data that the model never saw."""
 
-import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_log = logging.getLogger(__name__)
+from creasebook.sources.warehouse import Warehouse
+
+HELD_OUT_ERROR = "held_out_error"
 
 # Sums of doubles differ in their last bits with the order of the tasks; predictions must not.
 PREDICTION_DECIMALS = 6
@@ -17,6 +18,7 @@ PREDICTION_DECIMALS = 6
 class HeldOutError:
     """Root mean square errors of a model and of a constant guess; None without examples."""
 
+    subject: str
     examples: int
     model: float | None
     baseline: float | None
@@ -27,6 +29,19 @@ class Evaluated:
     predictions: DataFrame
     error: HeldOutError
 
+    def reported_in(self, warehouse: Warehouse) -> DataFrame:
+        """Store the error as a table of one row, print it, and return the predictions."""
+        table = warehouse[HELD_OUT_ERROR]
+        row = warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(self.error.subject).alias("subject"),
+            F.lit(self.error.examples).cast("long").alias("examples"),
+            F.lit(self.error.model).cast("double").alias("model_rmse"),
+            F.lit(self.error.baseline).cast("double").alias("baseline_rmse"),
+        )
+        table.write(row, "overwrite")
+        print(f"{self.error}, stored in {table}")
+        return self.predictions
+
 
 def report_error(
     subject: str,
@@ -39,9 +54,7 @@ def report_error(
     weight = F.lit(1) if examples is None else examples
     count, *losses = rows.agg(F.sum(weight), F.sum(model_loss), F.sum(baseline_loss)).first()
     roots = (None if loss is None else math.sqrt(max(loss, 0) / count) for loss in losses)
-    error = HeldOutError(count or 0, *roots)
-    _log.info("%s: %s", subject, error)
-    return error
+    return HeldOutError(subject, count or 0, *roots)
 
 
 def squared_error(actual: Column, predicted: Column | float) -> Column:

@@ -1,9 +1,14 @@
-"""The models over the tables in ``data_dir``. Those that predict also log their held-out error."""
+"""The models over the tables in ``data_dir``.
+
+Those that predict print their error on held-out data and store it as the table ``held_out_error``
+in the folder ``output``, by default a new one in the shared checkpoint folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creasebook.models import chase, expected_runs, forecast, intervals, ratings, styles, valuation
 from creasebook.sources.league import League
+from creasebook.sources.warehouse import Warehouse
 
 
 def strike_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,25 +31,33 @@ def batting_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.batting_style_clusters(League(spark, data_dir).deliveries)
 
 
-def auction_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_value_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fair value for every player, to expose bargains and price unlisted players."""
     data = League(spark, data_dir)
-    return valuation.auction_value_model(data.deliveries, data.player_values).predictions
+    model = valuation.auction_value_model(data.deliveries, data.player_values)
+    return model.reported_in(Warehouse.for_job(spark, "valuation", output))
 
 
-def next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_season_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Regular batters' latest strike rates as forecast from earlier seasons, and as they were."""
     data = League(spark, data_dir)
-    return forecast.next_season_forecast(data.deliveries, data.matches).predictions
+    model = forecast.next_season_forecast(data.deliveries, data.matches)
+    return model.reported_in(Warehouse.for_job(spark, "forecast", output))
 
 
-def expected_runs_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_runs_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each batter's latest season against what a typical batter makes in the same situations."""
     data = League(spark, data_dir)
-    return expected_runs.expected_runs(data.deliveries, data.matches).predictions
+    model = expected_runs.expected_runs(data.deliveries, data.matches)
+    return model.reported_in(Warehouse.for_job(spark, "expected-runs", output))
 
 
-def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def chase_win_probability(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The chasing side's chance of winning before each over of the latest season."""
     data = League(spark, data_dir)
-    return chase.chase_win_probability(data.deliveries, data.matches).predictions
+    model = chase.chase_win_probability(data.deliveries, data.matches)
+    return model.reported_in(Warehouse.for_job(spark, "chases", output))

@@ -1,46 +1,98 @@
-"""Batting styles learned from the data, as a check on the hand-made auction categories."""
+"""Batting styles learned from the data, as a check on the hand-made auction categories.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+Each step of k-means is one ordinary aggregation that serves all restarts. The starting centres are
+drawn by a hash of the batter's name and all sums are of integers, so the styles do not depend on how
+the rows are partitioned.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.concurrency import run_together
 from creasebook.players.batting import STYLE_SHARES, styles
 from creasebook.thresholds import MIN_BALLS
 
-_BATTERS_PER_TASK = 200_000
+# Points are counted in this many units to a standard deviation.
+_UNITS = 1e6
+_MAX_STEPS = 100
 
 
 def batting_style_clusters(
-    deliveries: DataFrame, k: int = 3, min_balls: int = MIN_BALLS, restarts: int = 4
+    deliveries: DataFrame,
+    k: int = 3,
+    min_balls: int = MIN_BALLS,
+    restarts: int = 4,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Each established batter's shares of dots, fours, sixes and outs, and k-means ``style``.
 
-    Styles are numbered from 0 by rising share of fours and sixes. Of several seeded ``restarts``,
-    the tightest clustering wins.
+    Styles are numbered from 0 by rising share of fours and sixes. Of several ``restarts`` the
+    tightest clustering wins, once its centres move by less than ``tolerance`` standard deviations.
     """
-    batters = styles(deliveries, min_balls).withColumn("features", array_to_vector("point"))
-    count, differ = batters.agg(F.count("*"), F.min("point") != F.max("point")).first()
-    if not differ:
+    point = F.transform("point", lambda score: F.round(score * _UNITS).cast("long"))
+    batters = styles(deliveries, min_balls).withColumn("point", point)
+    if batters.isEmpty():
         return batters.select("batsman", *STYLE_SHARES, F.lit(0).alias("style"))
 
-    # Seeding samples by position, so the layout must follow from the data and not from the cluster.
-    points = (
-        batters.repartition(count // _BATTERS_PER_TASK + 1, "batsman")
-        .sortWithinPartitions("batsman")
-        .select("features")
-    )
-    models = run_together(
-        batters.sparkSession,
-        lambda seed: KMeans(k=k, seed=seed, initSteps=4, maxIter=100, tol=1e-3).fit(points),
-        range(restarts),
-    )
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    centres = _starting_centres(batters, k, restarts)
+    for _ in range(_MAX_STEPS):
+        previous, (centres, best) = centres, _step(batters, centres)
+        if np.abs(centres[best] - previous[best]).max() <= tolerance * _UNITS:
+            break
 
     fours, sixes = STYLE_SHARES.index("four_share"), STYLE_SHARES.index("six_share")
-    centres = best.clusterCenters()
-    by_hitting = sorted(range(len(centres)), key=lambda i: centres[i][fours] + centres[i][sixes])
-    style = F.array_position(F.lit(by_hitting), F.col("prediction")) - 1
-    styled = best.transform(batters).withColumn("style", style.cast("int"))
-    return styled.select("batsman", *STYLE_SHARES, "style")
+    distinct = np.unique(centres[best], axis=0)
+    by_hitting = distinct[np.argsort(distinct[:, fours] + distinct[:, sixes], kind="stable")]
+    return batters.select("batsman", *STYLE_SHARES, _nearest(_literal(by_hitting)).alias("style"))
+
+
+def _literal(values: np.ndarray) -> Column:
+    nesting = values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * nesting + "double" + ">" * nesting)
+
+
+def _squared_distances(centres: Column) -> Column:
+    def to(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(centres, to)
+
+
+def _nearest(centres: Column) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _starting_centres(batters: DataFrame, k: int, restarts: int) -> np.ndarray:
+    """The k-means++ draw, as a race in which a batter's speed is the squared distance so far."""
+    centres = np.zeros((restarts, 0, len(STYLE_SHARES)))
+    for draw in range(k):
+        luck = (F.pmod(F.xxhash64("batsman", "restart", F.lit(draw)), F.lit(2**40)) + 1) / 2**40
+        speed = F.coalesce(F.array_min(_squared_distances(F.col("centres"))), F.lit(1.0))
+        arrival = F.coalesce(F.try_divide(-F.log(luck), speed), F.lit(float("inf")))
+        winners = (
+            batters.select("*", F.posexplode(_literal(centres)).alias("restart", "centres"))
+            .groupBy("restart")
+            .agg(F.min_by("point", F.struct(arrival, "batsman")))
+        )
+        drawn = [[point] for _, point in sorted(winners.collect())]
+        centres = np.concatenate([centres, drawn], axis=1)
+    return centres
+
+
+def _step(batters: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, int]:
+    """The means of the batters nearest to each centre, and the restart with the tightest styles."""
+    totals = (
+        batters.select("point", F.posexplode(_literal(centres)).alias("restart", "centres"))
+        .withColumn("style", _nearest(F.col("centres")))
+        .groupBy("restart", "style")
+        .agg(F.count("*"), *(F.sum(F.col("point")[axis]) for axis in range(len(STYLE_SHARES))))
+    )
+    means, explained = centres.copy(), np.zeros(len(centres))
+    for restart, style, count, *sums in sorted(totals.collect()):
+        means[restart, style] = np.array(sums) / count
+        explained[restart] += count * np.square(means[restart, style]).sum()
+    return means, int(explained.argmax())

@@ -5,6 +5,8 @@ season and date are *looked up*, which never adds or drops a row. The venue is *
 the balls of unknown matches and repeats those of a match that is listed twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,18 @@ def dated(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return with_match(rows, matches, "match_date", "season").where(F.col("season").isNotNull())
 
 
+def in_seasons(rows: DataFrame, matches: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """Keep the rows of the matches of ``seasons``, before anything is totalled.
+
+    Ids mostly rise with time, so their range lets Parquet skip the other seasons unread.
+    """
+    wanted = match_summaries(matches).where(F.col("season").isin(list(seasons))).select("match_id")
+    wanted = materialize(wanted, "season-matches")
+    low, high = wanted.agg(F.min("match_id"), F.max("match_id")).first()
+    near = rows.where(F.col("match_id").between(low, high))
+    return lookup(near, wanted, ["match_id"], "left_semi")
+
+
 def with_ball_result(deliveries: DataFrame) -> DataFrame:
     """Label every ball 'boundary', 'dot' or 'other' in ``ball_result``."""
     return deliveries.withColumn("ball_result", ball_result())

@@ -24,6 +24,12 @@ BATTING_TOTALS = (
     "total_boundary_runs",
 )
 BOWLING_TOTALS = ("total_balls_bowled", "total_runs_conceded", "total_wickets")
+# Batting totals in which a ball counts once per listing of its match, and what each is made from.
+LISTED_TOTALS = {
+    "listed_balls": "total_balls_faced",
+    "listed_runs": "total_runs",
+    "listed_outs": "outs",
+}
 
 
 def batting_totals(
@@ -82,6 +88,25 @@ def bowling_stats(deliveries: DataFrame, exclude_na: bool = False) -> DataFrame:
     return with_bowling_ratios(bowling_totals(deliveries, exclude_na=exclude_na))
 
 
+def listed_scorecards(
+    deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False
+) -> DataFrame:
+    """``BATTING_TOTALS``, ``LISTED_TOTALS`` and the ``season`` per player and match."""
+    scorecards = batting_totals(deliveries, ["match_id"], exclude_na)
+    listed = {name: F.col("listings") * F.col(total) for name, total in LISTED_TOTALS.items()}
+    return with_match(scorecards, matches, "season", "listings").withColumns(listed)
+
+
+def with_listed_ratios(totals: DataFrame) -> DataFrame:
+    """Add ``listed_strike_rate`` and ``listed_average``."""
+    return totals.withColumns(
+        {
+            "listed_strike_rate": metrics.batting_strike_rate("listed_runs", "listed_balls"),
+            "listed_average": metrics.batting_average("listed_runs", "listed_outs"),
+        }
+    )
+
+
 def batting_careers(
     deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False
 ) -> DataFrame:
@@ -90,25 +115,13 @@ def batting_careers(
     That is ``seasons_played``, and the ``listed_`` figures by which anchors are judged. In those a
     ball counts once per listing of its match, so never for an unknown match.
     """
-    scorecards = batting_totals(deliveries, ["match_id"], exclude_na)
-    listings = F.col("listings")
+    sums = (F.sum(name).alias(name) for name in (*BATTING_TOTALS, *LISTED_TOTALS))
     careers = (
-        with_match(scorecards, matches, "season", "listings")
+        listed_scorecards(deliveries, matches, exclude_na)
         .groupBy("player")
-        .agg(
-            metrics.seasons_played().alias("seasons_played"),
-            *(F.sum(name).alias(name) for name in BATTING_TOTALS),
-            F.sum(listings * F.col("total_balls_faced")).alias("listed_balls"),
-            F.sum(listings * F.col("total_runs")).alias("listed_runs"),
-            F.sum(listings * F.col("outs")).alias("listed_outs"),
-        )
-    )
-    return with_batting_ratios(careers).withColumns(
-        {
-            "listed_strike_rate": metrics.batting_strike_rate("listed_runs", "listed_balls"),
-            "listed_average": metrics.batting_average("listed_runs", "listed_outs"),
-        }
+        .agg(metrics.seasons_played().alias("seasons_played"), *sums)
     )
+    return with_listed_ratios(with_batting_ratios(careers))
 
 
 def side_by_side(batting: DataFrame, bowling: DataFrame) -> DataFrame:

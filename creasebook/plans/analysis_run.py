@@ -9,9 +9,8 @@ that was stopped is finished by starting it again. The output folder holds:
 * ``exports/<name>``, each shortlist as CSV with a header.
 """
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,77 +20,49 @@ from creasebook.auction import shortlists
 from creasebook.concurrency import run_together
 from creasebook.operators.ranking import highest_first, lowest_first, with_position
 from creasebook.plans import derived_tables
-from creasebook.plans.loading import load_whole_files
+from creasebook.plans.loading import CsvInput
 from creasebook.reports import league, venues
-from creasebook.schemas import CSV_RECORDS_SCHEMA, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.csv_export import export_csv
-from creasebook.sources.csv_files import read_records
 from creasebook.sources.files import Location
+from creasebook.sources.scratch import materialize
 from creasebook.sources.warehouse import Warehouse
 from creasebook.table_names import DELIVERIES, LABELLED_DELIVERIES, MATCHES, VENUE_DELIVERIES
 
-# How the CSV input arrives: as the files themselves, or as a Parquet table of their records.
-INPUT_FORMATS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "files": read_records,
-    "records": lambda spark, path: spark.read.schema(CSV_RECORDS_SCHEMA).parquet(path),
-}
-
 
 @dataclass(frozen=True, eq=False)
 class _Result:
-    """A shortlist or report. Without an ``order`` it is a single row of figures."""
+    """A shortlist or report. Without an ``order`` it is a single row of figures.
+
+    A report that ``grows`` with the data has two columns, a name and a count.
+    """
 
     name: str
     rows: DataFrame
     order: Sequence[Column] | None = None
     is_shortlist: bool = False
+    grows: bool = False
 
 
 def run_analysis(
-    spark: SparkSession,
-    matches_path: str,
-    deliveries_path: str,
-    output: str,
-    input_format: str = "files",
-    null_value: str | None = None,
-    venue: str = venues.DEFAULT_VENUE,
+    spark: SparkSession, source: CsvInput, output: str, venue: str = venues.DEFAULT_VENUE
 ) -> DataFrame:
     """Run or finish the analysis in ``output``, and return a summary of all its results.
 
     The summary has a row for each result row: its ``report`` and ``position``, its first column as
     ``label`` and its last as ``value``.
     """
-    read = INPUT_FORMATS[input_format]
     warehouse = Warehouse(spark, output)
-    inputs = {
-        MATCHES: (matches_path, MATCHES_SCHEMA),
-        DELIVERIES: (deliveries_path, DELIVERIES_SCHEMA),
-    }
-    _claim(warehouse, [matches_path, deliveries_path, input_format, null_value, venue])
-
-    def load(name: str) -> DataFrame:
-        if warehouse[name].exists():
-            return warehouse[name].read()
-        path, schema = inputs[name]
-        return load_whole_files(warehouse, name, read(spark, path), schema, null_value)
-
-    matches, deliveries = run_together(spark, load, inputs)
+    warehouse.claim({**asdict(source), "venue": venue})
+    matches, deliveries = source.load_into(warehouse)
     if "season" not in deliveries.columns:
         deliveries = derived_tables.backfill_season(warehouse, matches)
     derived_tables.create_labelled_table(warehouse, deliveries, "ignore")
     derived_tables.create_venue_table(warehouse, matches, "ignore")
 
     results = _results(warehouse, venue)
-    return reduce(DataFrame.union, run_together(spark, lambda r: _publish(warehouse, r), results))
-
-
-def _claim(warehouse: Warehouse, arguments: list[str | None]) -> None:
-    """Refuse to finish a run that was begun with other arguments, as the results would be mixed."""
-    note = Location(warehouse.spark, warehouse.folder) / "_arguments.json"
-    if not note.exists():
-        note.create_text(json.dumps(arguments))
-    elif (earlier := json.loads(note.read_text())) != arguments:
-        raise FileExistsError(f"{warehouse.folder} holds a run with the arguments {earlier}")
+    ranked = _rank_together([result for result in results if result.grows])
+    summaries = run_together(spark, lambda result: _publish(warehouse, result, ranked), results)
+    return reduce(DataFrame.union, summaries)
 
 
 def _results(warehouse: Warehouse, venue: str) -> list[_Result]:
@@ -102,9 +73,9 @@ def _results(warehouse: Warehouse, venue: str) -> list[_Result]:
     def shortlist(job: Callable, tables: list[DataFrame], *order: Column) -> _Result:
         return _Result(job.__name__, job(*tables), order, is_shortlist=True)
 
-    def league_table(job: Callable, *arguments: object) -> _Result:
+    def league_table(job: Callable, *arguments: object, grows: bool = False) -> _Result:
         rows = job(*arguments)
-        return _Result(job.__name__, rows, [highest_first(rows.columns[-1])])
+        return _Result(job.__name__, rows, [highest_first(rows.columns[-1])], grows=grows)
 
     both_rates = highest_first("batting_strike_rate"), lowest_first("bowling_strike_rate")
     return [
@@ -116,20 +87,33 @@ def _results(warehouse: Warehouse, venue: str) -> list[_Result]:
         shortlist(shortlists.all_rounders, [balls], *both_rates),
         _Result("host_city_count", league.host_city_count(matches)),
         _Result("boundary_dot_totals", league.boundary_dot_totals(labelled)),
-        league_table(league.boundaries_by_team, labelled),
-        league_table(league.dot_balls_by_team, labelled),
-        _Result("dismissals_by_kind", league.dismissals_by_kind(balls), order=[]),
+        league_table(league.boundaries_by_team, labelled, grows=True),
+        league_table(league.dot_balls_by_team, labelled, grows=True),
+        _Result("dismissals_by_kind", league.dismissals_by_kind(balls), order=[], grows=True),
         league_table(league.top_extras_bowlers, balls),
-        league_table(venues.runs_by_venue, scoring),
+        league_table(venues.runs_by_venue, scoring, grows=True),
         league_table(venues.venue_runs_by_year, scoring, venue),
     ]
 
 
-def _publish(warehouse: Warehouse, result: _Result) -> DataFrame:
+def _rank_together(reports: Sequence[_Result]) -> DataFrame:
+    """Number the rows of all reports that grow with the data in one distributed sort."""
+    stacked = [
+        result.rows.toDF("label", "value").withColumns(
+            {"report": F.lit(result.name), "merit": F.col("value") if result.order else F.lit(0)}
+        )
+        for result in reports
+    ]
+    order = [highest_first("merit"), lowest_first("label")]
+    ranked = with_position(reduce(DataFrame.union, stacked), ["report"], order, "position")
+    return materialize(ranked, "ranked-reports")
+
+
+def _publish(warehouse: Warehouse, result: _Result, ranked: DataFrame) -> DataFrame:
     """Store and export one result unless that is done, and return its part of the summary."""
     table = warehouse[f"results/{result.name}"]
     if not table.exists():
-        table.write(_with_positions(result))
+        table.write(_with_positions(result, ranked))
     stored = table.read()
 
     export = f"{warehouse.folder}/exports/{result.name}"
@@ -151,11 +135,13 @@ def _publish(warehouse: Warehouse, result: _Result) -> DataFrame:
     )
 
 
-def _with_positions(result: _Result) -> DataFrame:
+def _with_positions(result: _Result, ranked: DataFrame) -> DataFrame:
     if result.order is None:
         return result.rows
+    if result.grows:
+        own = ranked.where(F.col("report") == result.name).select("label", "value", "position")
+        return own.toDF(*result.rows.columns, "position")
+    # A top-k list, or one row per year.
     order = [*result.order, lowest_first(result.rows.columns[0])]
-    if result.is_shortlist:
-        ten_rows = result.rows.coalesce(1).sortWithinPartitions(*order)
-        return ten_rows.withColumn("position", F.monotonically_increasing_id() + 1)
-    return with_position(result.rows, [], order, "position")
+    few_rows = result.rows.repartition(1).sortWithinPartitions(*order)
+    return few_rows.withColumn("position", F.monotonically_increasing_id() + 1)

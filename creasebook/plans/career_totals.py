@@ -1,27 +1,32 @@
 """A stored table of every player's career totals after each season, kept up season by season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasebook.operators.enrich import in_seasons
 from creasebook.operators.totals import BOWLING_TOTALS, season_totals
 from creasebook.sources.scratch import materialize
-from creasebook.sources.warehouse import StoredTable
+from creasebook.sources.warehouse import Sections, StoredTable
 
 CAREER_TOTALS = ("total_balls_faced", "total_runs", "outs", *BOWLING_TOTALS)
 
+_BY_SEASON = Sections("season", count=256, width=1)
+
 
-def season_figures(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """What each player added to their career in each season, in the form ``add_seasons`` takes."""
-    figures = season_totals(deliveries, matches).select("player", "season", *CAREER_TOTALS)
-    return materialize(figures.fillna(0), "season-figures")
+def season_figures(deliveries: DataFrame, matches: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """What each player added to their career in ``seasons``, in the form ``add_seasons`` takes."""
+    totals = season_totals(in_seasons(deliveries, matches, seasons), matches)
+    return materialize(totals.select("player", "season", *CAREER_TOTALS).fillna(0), "season-figures")
 
 
 def add_seasons(table: StoredTable, figures: DataFrame) -> None:
     """Bring the career totals up to date with the whole seasons in ``figures``.
 
-    No ball of another season is read: its figures are the differences between stored totals. A
-    season that is there already is replaced, so nothing counts twice. Seasons before the first new
-    one stay as they are, and later ones are carried forward again.
+    They are added to each player's last earlier row, and the earlier seasons stay as they are. A
+    season that is there already is replaced, so nothing counts twice. Any later seasons are carried
+    forward again from the differences between their stored totals.
     """
     # One value per calendar year, and likewise one row per player in the window below.
     seasons = [row.season for row in figures.select("season").distinct().collect()]
@@ -31,11 +36,14 @@ def add_seasons(table: StoredTable, figures: DataFrame) -> None:
         return rows.withColumns({name: F.sum(name).over(career) for name in CAREER_TOTALS})
 
     if not table.exists():
-        table.write(accumulated(figures), partition_by=["season"])
+        table.write(accumulated(figures), sections=_BY_SEASON)
     elif seasons:
         stored, is_affected = table.read(), F.col("season") >= min(seasons)
+        last_row = (F.max_by(name, "season").alias(name) for name in ("season", *CAREER_TOTALS))
+        standing = stored.where(~is_affected).groupBy("player").agg(*last_row)
         gains = {name: F.col(name) - F.lag(name, 1, 0).over(career) for name in CAREER_TOTALS}
-        others = stored.withColumns(gains).where(~F.col("season").isin(seasons))
+        history = standing.unionByName(stored.where(is_affected)).withColumns(gains)
+        others = history.where(~F.col("season").isin(seasons))
         table.replace_keys(
             stored.where(is_affected).select("season").distinct(),
             accumulated(others.unionByName(figures)).where(is_affected),

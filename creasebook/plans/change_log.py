@@ -1,4 +1,4 @@
-"""A stored log of the changes so far, so that a late, older change never undoes a newer one."""
+"""The latest change of every row so far, so that a late, older change never undoes a newer one."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import all_known
-from creasebook.sources.warehouse import StoredTable
+from creasebook.sources.warehouse import BY_MATCH, StoredTable
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Whole-row changes, of which the one with the greatest ``version`` is current for its ``key``.
+    """Whole-row changes, of which only the one with the greatest ``version`` is kept for a ``key``.
 
-    What is current depends only on the set of changes, not on their order, batches or repeats.
+    What is kept depends only on the set of changes, not on their order, batches or repeats.
     """
 
     table: StoredTable
@@ -29,13 +29,18 @@ class ChangeLog:
         """The others, each once."""
         return changes.where(~all_known(self.key)).distinct()
 
-    def record(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Log the identified changes as they come, which keeps each match within a few files."""
-        self.table.append(self.identified(changes), batch_id)
+    def record(self, changes: DataFrame) -> None:
+        """Take in the identified changes. Only the sections of their matches are opened."""
+        new = self.identified(changes)
+        details = F.struct(*new.drop(*self.key).columns)
+        winner = F.max_by(details, F.struct(*self.version)).alias("winner")
+
+        def latest(stored: DataFrame) -> DataFrame:
+            every = stored.unionByName(new)
+            return every.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")
+
+        self.table.rewrite(new, latest, new.schema, BY_MATCH)
 
     def current(self, keys: DataFrame) -> DataFrame:
         """The current change of every row under ``keys``, the whole key or its leading columns."""
-        logged = self.table.rows_for(keys)
-        details = F.struct(*logged.drop(*self.key).columns)
-        winner = F.max_by(details, F.struct(*self.version)).alias("winner")
-        return logged.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")
+        return self.table.rows_for(keys)

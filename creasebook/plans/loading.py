@@ -1,22 +1,67 @@
 """Loading CSV records into stored tables. A load that was stopped is simply run again."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creasebook.concurrency import run_together
+from creasebook.schemas import CSV_RECORDS_SCHEMA
+from creasebook.sources.csv_files import read_records
 from creasebook.sources.csv_records import bad_records, rows_of_good_files, rows_of_good_records
+from creasebook.sources.league import TABLE_SCHEMAS
 from creasebook.sources.warehouse import Mode, StoredTable, Warehouse
+from creasebook.table_names import DELIVERIES, MATCHES
 
 _log = logging.getLogger(__name__)
 
+# How CSV input arrives: as the files themselves, or as a Parquet table of their records.
+INPUT_FORMATS = ("files", "records")
+
+
+@dataclass(frozen=True)
+class CsvInput:
+    """Where the match and the ball-by-ball CSV input lie, and how to read them."""
+
+    matches: str
+    deliveries: str
+    format: str = "files"
+    null_value: str | None = None
+
+    def load_into(self, warehouse: Warehouse) -> list[DataFrame]:
+        """The stored matches and deliveries, each loaded unless it is there already."""
+        if self.format not in INPUT_FORMATS:
+            raise ValueError(f"unknown input format {self.format!r}")
+        paths = {MATCHES: self.matches, DELIVERIES: self.deliveries}
+
+        def load(name: str) -> DataFrame:
+            if self.format == "files":
+                return load_files(warehouse, name, paths[name], self.null_value, "ignore")
+            records = warehouse.spark.read.schema(CSV_RECORDS_SCHEMA).parquet(paths[name])
+            schema = TABLE_SCHEMAS[name]
+            return load_whole_files(warehouse, name, records, schema, self.null_value, "ignore")
+
+        return run_together(warehouse.spark, load, paths)
+
 
 def bad_records_table(warehouse: Warehouse, name: str) -> StoredTable:
     """Where a load of table ``name`` reports each bad record, with its file, text and reason."""
     return warehouse[f"{name}_bad_records"]
 
 
+def load_files(
+    warehouse: Warehouse, name: str, path: str, null_value: str | None = None, mode: Mode = "error"
+) -> DataFrame:
+    """Store the match or ball-by-ball CSV files at ``path``, each all or nothing, as table ``name``."""
+    if not warehouse[name].should_write(mode):
+        return warehouse[name].read()
+    schema = TABLE_SCHEMAS[name]
+    records = read_records(warehouse.spark, path, schema, null_value)
+    return load_whole_files(warehouse, name, records, schema, null_value, mode)
+
+
 def load_whole_files(
     warehouse: Warehouse,
     name: str,

@@ -1,6 +1,6 @@
 """Applying corrections to stored tables. Each job returns its table.
 
-Changes are logged first and then applied in one step, which rewrites only the files they touch.
+Changes are logged first and then applied in one step, which rewrites only the folders they touch.
 Applying them in any batches, in any order or twice gives the same table.
 """
 
@@ -11,7 +11,7 @@ from creasebook.plans.change_log import ChangeLog
 from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.schemas import BALL_KEY, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.scratch import materialize
-from creasebook.sources.warehouse import StoredTable, Warehouse
+from creasebook.sources.warehouse import BY_MATCH, StoredTable, Warehouse
 from creasebook.table_names import DELIVERIES, MATCHES, VENUE_DELIVERIES
 
 UNIDENTIFIED_REVISIONS = "unidentified_revisions"
@@ -21,7 +21,7 @@ UNIDENTIFIED_MESSAGES = "unidentified_messages"
 def merge_match_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     """Make each revised match's latest revision its only row in the stored matches."""
     winners = _winning_revisions(warehouse, revisions)
-    warehouse[MATCHES].replace_keys(winners.select("match_id"), winners)
+    warehouse[MATCHES].replace_keys(winners.select("match_id"), winners, BY_MATCH)
     return warehouse[MATCHES].read()
 
 
@@ -35,7 +35,7 @@ def refresh_venue_table(
     winners = _winning_revisions(warehouse, revisions)
     table = warehouse[VENUE_DELIVERIES]
     rebuilt = venue_deliveries(deliveries, match_places(winners))
-    table.replace_keys(winners.select("match_id"), rebuilt)
+    table.replace_keys(winners.select("match_id"), rebuilt, BY_MATCH)
     return table.read()
 
 
@@ -45,7 +45,8 @@ def merge_ball_feed(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     winners = _winners(log, messages, warehouse[UNIDENTIFIED_MESSAGES], "message_id")
     table = warehouse[DELIVERIES]
     standing = winners.where(~winners.is_void).select(*DELIVERIES_SCHEMA.names)
-    table.replace_keys(winners.select(*BALL_KEY), like_stored_deliveries(warehouse, standing))
+    balls = like_stored_deliveries(warehouse, standing)
+    table.replace_keys(winners.select(*BALL_KEY), balls, BY_MATCH)
     return table.read()
 
 

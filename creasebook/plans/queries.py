@@ -5,27 +5,39 @@ folder. Running a stopped job again with the same ``output`` completes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import NA
 from creasebook.operators.enrich import match_places, venue_deliveries, with_season
 from creasebook.plans import analysis_run, career_totals, derived_tables, loading, merges
+from creasebook.plans.presentation import run_presentation
+from creasebook.players.profiles import latest_seasons
 from creasebook.reports.venues import season_venue_summary
 from creasebook.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.league import League
 from creasebook.sources.scratch import new_folder
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.warehouse import BY_MATCH, Warehouse
 from creasebook.table_names import DELIVERIES, MATCHES, VENUE_DELIVERIES
+from creasebook.thresholds import Marks
+
+
+def _landed_csv(data: League) -> loading.CsvInput:
+    return loading.CsvInput(data.path("match_csv"), data.path("delivery_csv"), "records")
 
 
 def auction_analysis_run(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The whole analysis from the CSV input, summarised as one row per result row."""
-    data = League(spark, data_dir)
-    inputs = data.path("match_csv"), data.path("delivery_csv")
     folder = output or new_folder(spark, "analysis")
-    return analysis_run.run_analysis(spark, *inputs, folder, "records")
+    return analysis_run.run_analysis(spark, _landed_csv(League(spark, data_dir)), folder)
+
+
+def auction_presentation_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, marks: Marks = Marks()
+) -> DataFrame:
+    """The bid list and all ten chart tables exported from the CSV input, as one row per cell."""
+    data, folder = League(spark, data_dir), output or new_folder(spark, "presentation")
+    return run_presentation(spark, _landed_csv(data), data.path("player_values"), folder, marks)
 
 
 def load_matches_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,14 +92,14 @@ def merge_match_revisions(
 ) -> DataFrame:
     """Store the matches, then upsert the corrected and late match records."""
     data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "match-merge", output)
-    warehouse[MATCHES].write(data.matches, "ignore")
+    warehouse[MATCHES].write(data.matches, "ignore", sections=BY_MATCH)
     return merges.merge_match_revisions(warehouse, data.table("match_revisions"))
 
 
 def merge_ball_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the deliveries, then merge in the feed's new, corrected and withdrawn balls."""
     data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "feed-merge", output)
-    warehouse[DELIVERIES].write(data.deliveries, "ignore")
+    warehouse[DELIVERIES].write(data.deliveries, "ignore", sections=BY_MATCH)
     return merges.merge_ball_feed(warehouse, data.table("ball_feed"))
 
 
@@ -95,7 +107,7 @@ def refresh_venue_table(spark: SparkSession, data_dir: str, output: str | None =
     """Store deliveries_v03, refresh it after match corrections, and report by season and venue."""
     data, warehouse = League(spark, data_dir), Warehouse.for_job(spark, "venue-refresh", output)
     unrevised = venue_deliveries(data.deliveries, match_places(data.matches))
-    warehouse[VENUE_DELIVERIES].write(unrevised, "ignore")
+    warehouse[VENUE_DELIVERIES].write(unrevised, "ignore", sections=BY_MATCH)
     revisions = data.table("match_revisions")
     return season_venue_summary(merges.refresh_venue_table(warehouse, data.deliveries, revisions))
 
@@ -106,9 +118,9 @@ def incremental_career_totals(
     """Store the career totals after each earlier season, then add the latest season to them."""
     data = League(spark, data_dir)
     table = Warehouse.for_job(spark, "career-totals", output)["career_totals"]
-    figures = career_totals.season_figures(data.deliveries, data.matches)
-    is_latest = F.col("season") == figures.agg(F.max("season")).first()[0]
+    balls, matches = data.deliveries, data.matches
+    seasons = latest_seasons(balls, matches)
     if not table.exists():
-        career_totals.add_seasons(table, figures.where(~is_latest))
-    career_totals.add_seasons(table, figures.where(is_latest))
+        career_totals.add_seasons(table, career_totals.season_figures(balls, matches, seasons[1:]))
+    career_totals.add_seasons(table, career_totals.season_figures(balls, matches, seasons[:1]))
     return table.read()

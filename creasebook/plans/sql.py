@@ -1,7 +1,9 @@
 """The results of the batch jobs restated in DuckDB SQL, with which the tests compare them."""
 
-from creasebook.auction.sql import RANKINGS
+from creasebook.auction.sql import AUCTION_TARGETS_SQL, RANKINGS
+from creasebook.charts import sql as charts
 from creasebook.operators.sql import LABELLED_BALLS, SEASONED_BALLS, VENUE_BALLS
+from creasebook.players.sql import PLAYER_PROFILES_SQL
 from creasebook.reports import sql as reports
 from creasebook.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.sql import PARSED_DELIVERIES, PARSED_MATCHES, columns_of, parsed
@@ -96,3 +98,38 @@ AUCTION_ANALYSIS_RUN_SQL = f"""
         if(category = 'all_rounders', per_wicket, metric_value) AS value
     FROM {RANKINGS} WHERE rank <= 10
     UNION ALL {" UNION ALL ".join(_REPORT_SUMMARIES)}"""
+
+
+def _number_cells(name: str, report: str, *key: str) -> str:
+    first, second = (*key, "''")[:2]
+    return f"""
+    SELECT '{name}', key1, key2, field, number_value, NULL
+    FROM (
+        SELECT {first}::VARCHAR AS key1, {second}::VARCHAR AS key2,
+            COLUMNS(* EXCLUDE ({", ".join(key)}))::DOUBLE
+        FROM ({report}))
+    UNPIVOT INCLUDE NULLS (number_value FOR field IN (COLUMNS(* EXCLUDE (key1, key2))))"""
+
+
+_PRESENTED_NUMBERS = [
+    _number_cells("auction_targets", "SELECT * EXCLUDE (player) FROM targets", "category", "rank"),
+    _number_cells("strike_rate_comparison", charts.STRIKE_RATE_COMPARISON_SQL, "player"),
+    _number_cells("average_vs_economy", charts.AVERAGE_VS_ECONOMY_SQL, "player"),
+    _number_cells("player_profiles", PLAYER_PROFILES_SQL, "player"),
+    _number_cells("role_distribution", charts.ROLE_DISTRIBUTION_SQL, "role"),
+    _number_cells("season_trend", charts.SEASON_TREND_SQL, "player", "season"),
+    _number_cells("value_vs_performance", charts.VALUE_VS_PERFORMANCE_SQL, "player"),
+    _number_cells("strike_rate_heatmap", charts.STRIKE_RATE_HEATMAP_SQL, "player", "metric"),
+    _number_cells("radar_scores", charts.RADAR_SCORES_SQL, "player", "metric"),
+    _number_cells("boundary_runs_vs_wickets", charts.BOUNDARY_RUNS_VS_WICKETS_SQL, "player"),
+    _number_cells("strike_rate_histogram", charts.STRIKE_RATE_HISTOGRAM_SQL, "metric", "bin_start"),
+]
+
+AUCTION_PRESENTATION_RUN_SQL = f"""
+    WITH league_matches AS MATERIALIZED ({LOAD_MATCHES_CSV_SQL}),
+        deliveries AS MATERIALIZED ({LOAD_DELIVERIES_CSV_SQL}),
+        targets AS MATERIALIZED ({AUCTION_TARGETS_SQL})
+    SELECT 'auction_targets' AS report, category AS key1, rank::VARCHAR AS key2, 'player' AS field,
+        NULL::DOUBLE AS number_value, player AS text_value
+    FROM targets
+    UNION ALL {" UNION ALL ".join(_PRESENTED_NUMBERS)}"""

@@ -1,5 +1,7 @@
 """Batting beyond career totals: form, consistency, style, partnerships and conditions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,17 +93,19 @@ def styles(deliveries: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     return shares.withColumn("point", F.array(*scores))
 
 
-def partnerships(deliveries: DataFrame) -> DataFrame:
+def partnerships(deliveries: DataFrame, credited: Sequence[str] | None = None) -> DataFrame:
     """Each innings split at its dismissals, with the bowler who ended each stand.
 
     A dismissal belongs to the partnership that it ends. Balls without a full position are left out.
+    If ``credited`` lists kinds of dismissal, a stand that ends in any other is broken by nobody.
     """
     key = (*INNINGS_KEY, "partnership_no")
+    breaks = is_dismissal() if credited is None else F.col("dismissal_kind").isin(*credited)
     # Taking the least of a text needs a sort, so the balls are first reduced by hashing.
     spells_on_strike = (
         with_wickets_down(deliveries.where(all_known(BALL_KEY)))
         .withColumn("partnership_no", F.col("wickets_down") + 1)
-        .withColumn("broken_by", F.when(is_dismissal(), F.col("bowler")))
+        .withColumn("broken_by", F.when(breaks, F.col("bowler")))
         .groupBy(*key, "batsman", "non_striker", "broken_by")
         .agg(metrics.balls().alias("balls"), metrics.sum_or_zero("total_runs").alias("runs"))
     )

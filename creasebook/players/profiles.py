@@ -7,7 +7,7 @@ runs is null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.operators.enrich import match_summaries
+from creasebook.operators.enrich import in_seasons, match_summaries
 from creasebook.operators.totals import (
     BATTING_TOTALS,
     BOWLING_TOTALS,
@@ -52,21 +52,20 @@ def player_profiles(
     return as_profiles(career_stats(deliveries, matches, exclude_na))
 
 
-def latest_seasons(deliveries: DataFrame, matches: DataFrame, count: int) -> list[int]:
-    """The ``count`` latest seasons in which a ball was bowled, latest first."""
+def latest_seasons(deliveries: DataFrame, matches: DataFrame, count: int | None = None) -> list[int]:
+    """The ``count`` latest calendar years in which a ball was bowled, or all; the latest first."""
     played = deliveries.select("match_id").distinct()
     seasons = match_summaries(matches).join(played, "match_id").select("season").dropna().distinct()
-    return [row.season for row in seasons.orderBy(F.desc("season")).take(count)]
+    return sorted((row.season for row in seasons.collect()), reverse=True)[:count]
 
 
 def recent_form(
     deliveries: DataFrame, matches: DataFrame, last_seasons: int = 2, exclude_na: bool = False
 ) -> DataFrame:
     """Profiles over the latest seasons only, which are the same for all players."""
-    is_recent = F.col("season").isin(latest_seasons(deliveries, matches, last_seasons))
+    recent = in_seasons(deliveries, matches, latest_seasons(deliveries, matches, last_seasons))
     totals = (
-        season_totals(deliveries, matches, exclude_na)
-        .where(is_recent)
+        season_totals(recent, matches, exclude_na)
         .groupBy("player")
         .agg(
             F.count("total_balls_faced").alias("seasons_played"),

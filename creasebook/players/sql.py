@@ -52,7 +52,10 @@ BATTING_CONSISTENCY_SQL = f"""
         count(*) FILTER (runs >= 50) AS fifties
     FROM {BATTING_INNINGS} GROUP BY batsman HAVING sum(balls) >= 500"""
 
-PARTNERSHIPS_SQL = f"""
+
+def partnerships_of(breaks: str) -> str:
+    """Every stand, ``broken_by`` the bowler of a ball for which ``breaks`` holds."""
+    return f"""
     WITH positions AS (
         SELECT match_id, inning, "over", ball, bool_or({IS_DISMISSAL}) AS fell FROM deliveries
         WHERE "over" IS NOT NULL AND ball IS NOT NULL GROUP BY ALL),
@@ -64,9 +67,12 @@ PARTNERSHIPS_SQL = f"""
     SELECT match_id, inning, partnership_no, least(min(batsman), min(non_striker)) AS batter_a,
         greatest(max(batsman), max(non_striker)) AS batter_b, count(*) AS balls,
         coalesce(sum(total_runs), 0)::BIGINT AS runs,
-        min(bowler) FILTER ({IS_DISMISSAL}) AS broken_by
+        min(bowler) FILTER ({breaks}) AS broken_by
     FROM deliveries JOIN numbered USING (match_id, inning, "over", ball) GROUP BY ALL"""
 
+
+PARTNERSHIPS_SQL = partnerships_of(IS_DISMISSAL)
+
 VENUE_ADJUSTED_BATTING_SQL = """
     WITH grounds AS (
         FROM league_matches WHERE match_date IS NOT NULL AND match_venue IS NOT NULL

@@ -1,45 +1,96 @@
-"""All repairs in one step, giving deliveries on which any other job can run unchanged."""
+"""All repairs in one step, giving tables on which any other job can run unchanged."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.functions.scoring import NA, is_named
-from creasebook.operators.enrich import dated, with_season
+from creasebook.concurrency import run_together
+from creasebook.functions.scoring import NA
+from creasebook.operators.enrich import dated, match_summaries
 from creasebook.operators.joins import lookup
 from creasebook.players.records import lineups
 from creasebook.quality.deliveries import obeys_rules
-from creasebook.quality.names import player_name_clusters
+from creasebook.quality.names import player_name_clusters, team_name_clusters
 from creasebook.quality.namesakes import separate_namesakes
 from creasebook.sources.scratch import materialize
 
+_ROLES = {"batsman": "batting_team", "bowler": "bowling_team"}
+
+
+@dataclass(frozen=True)
+class People:
+    """Who is meant by each name: misspellings are joined, and shared names are split by team.
+
+    ``roster`` has a row for each ``name`` and ``team_name`` as written, with the ``person``, the
+    ``team`` in its usual spelling, and whether the name ``is_shared``. Where nothing tells which of
+    several namesakes played, the person is null.
+    """
+
+    roster: DataFrame
+
+    @classmethod
+    def of(cls, deliveries: DataFrame, matches: DataFrame) -> "People":
+        balls = _missing_as_null(deliveries)
+        players, teams = run_together(
+            balls.sparkSession,
+            lambda clusters: clusters(balls).select("name", "canonical"),
+            [player_name_clusters, team_name_clusters],
+        )
+        written = lineups(balls).toDF("name", "team_name", "match_id")
+        respelt = lookup(written, players.toDF("name", "player"), ["name"])
+        respelt = lookup(respelt, teams.toDF("team_name", "team"), ["team_name"])
+        respelt = materialize(respelt, "respelt-lineups")
+
+        appearances = dated(respelt.select("player", "team", "match_id").distinct(), matches)
+        split = materialize(separate_namesakes(appearances).where("namesakes > 1"), "namesakes")
+        careers = split.where("is_certain").select("player", "team", "career").distinct()
+        shared = split.select("player", "namesakes").distinct()
+        known = lookup(respelt.drop("match_id").distinct(), careers, ["player", "team"])
+        is_shared = F.col("namesakes").isNotNull()
+        roster = lookup(known, shared, ["player"]).select(
+            *("name", "team_name", "team"),
+            F.when(is_shared, F.col("career")).otherwise(F.col("player")).alias("person"),
+            is_shared.alias("is_shared"),
+        )
+        return cls(materialize(roster, "roster"))
+
+    def rename(self, deliveries: DataFrame) -> DataFrame:
+        """All balls with 'NA' as null, people as ``batsman`` and ``bowler``, and teams respelt."""
+        balls = _missing_as_null(deliveries)
+        for role, side in _ROLES.items():
+            names = self.roster.withColumnsRenamed({"name": role, "team_name": side})
+            meant = {role: F.col("person"), side: F.col("team")}
+            balls = lookup(balls, names, [role, side]).withColumns(meant).select(*deliveries.columns)
+        return balls
+
+    def named_in(self, players: DataFrame) -> DataFrame:
+        """As ``player``, everyone who may be meant by a name on the list."""
+        listed = players.select(F.col("player").alias("name"))
+        return self.roster.join(listed, "name", "left_semi").select(F.col("person").alias("player"))
+
+    def values(self, player_values: DataFrame) -> DataFrame:
+        """Each person's ``auction_value``, by any spelling. A shared name prices nobody."""
+        own = self.roster.where("NOT is_shared AND person IS NOT NULL")
+        priced = own.join(player_values.withColumnRenamed("player", "name").dropna(), "name")
+        preference = F.struct(F.col("name") == F.col("person"), "auction_value")
+        value = F.max_by("auction_value", preference).alias("auction_value")
+        return priced.groupBy(F.col("person").alias("player")).agg(value)
+
 
 def clean_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The sound balls, each once, with 'NA' as null and people as ``batsman`` and ``bowler``.
+    """The sound balls, each once, named as ``People.rename`` does.
 
-    Misspelt names are joined and shared names are split. A ball of an undated match or an unknown
-    team cannot be given to one namesake, so it keeps the shared name.
+    A ball that fits none of several namesakes has a null name in that role. It still counts for the
+    opponent, and its name should be kept off any list.
     """
-    named = deliveries.where(is_named("batsman") & is_named("bowler")).replace(NA, None)
-    renamings = materialize(_renamings(named, matches), "renamings")
-    sound = named.where(obeys_rules())
-    for role, team in ("batsman", "batting_team"), ("bowler", "bowling_team"):
-        key = [role, team, "match_id"]
-        renamed = lookup(sound, renamings.toDF(*key, "person"), key)
-        sound = renamed.withColumn(role, F.coalesce("person", role)).drop("person")
-    return sound.distinct()
-
-
-def _renamings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ``person`` behind a ``name`` in a ``team`` and match, wherever the two differ."""
-    spellings = player_name_clusters(deliveries).select("name", F.col("canonical").alias("player"))
-    named = lookup(lineups(deliveries).withColumnRenamed("player", "name"), spellings, ["name"])
-    respelt = materialize(with_season(named, matches), "respelt-lineups")
-
-    spell = ["player", "team", "season"]
-    appearances = dated(respelt.select("player", "team", "match_id").distinct(), matches)
-    careers = separate_namesakes(appearances).select(*spell, "career")
-    return (
-        lookup(respelt, careers, spell)
-        .select("name", "team", "match_id", F.coalesce("career", "player").alias("person"))
-        .where(F.col("person") != F.col("name"))
-    )
+    return People.of(deliveries, matches).rename(deliveries.where(obeys_rules())).distinct()
+
+
+def clean_matches(matches: DataFrame) -> DataFrame:
+    """Each match once, with its earliest date and venue, so that none of its balls counts twice."""
+    return match_summaries(matches).select("match_id", "match_date", "match_venue")
+
+
+def _missing_as_null(deliveries: DataFrame) -> DataFrame:
+    return deliveries.replace(NA, None).replace("", None, [*_ROLES, *_ROLES.values()])

@@ -42,10 +42,14 @@ def with_failed_rules(deliveries: DataFrame) -> DataFrame:
 def quarantine_rule_breakers(
     deliveries: DataFrame, clean: StoredTable, quarantine: StoredTable, mode: Mode = "error"
 ) -> None:
-    """Store every ball in exactly one of two tables, the failing ones with ``failed_rules``."""
-    passes = obeys_rules()
-    clean.write(deliveries.where(passes), mode)
-    quarantine.write(with_failed_rules(deliveries.where(~passes)), mode)
+    """Store every ball in exactly one of two tables, the failing ones with ``failed_rules``.
+
+    The clean table comes last and ``mode`` refers to it, so a stopped run is simply run again.
+    """
+    if clean.should_write(mode):
+        passes = obeys_rules()
+        quarantine.write(with_failed_rules(deliveries.where(~passes)), "overwrite")
+        clean.write(deliveries.where(passes), mode)
 
 
 def deduplicate(deliveries: DataFrame) -> DataFrame:

@@ -51,10 +51,20 @@ def player_name_clusters(deliveries: DataFrame) -> DataFrame:
     Two names are one person if they fold alike, or if they share a team and are one typing error
     apart, and so on along chains of any length.
     """
+    batting = deliveries.select("batsman", "batting_team")
+    return _name_clusters(batting.union(deliveries.select("bowler", "bowling_team")))
+
+
+def team_name_clusters(deliveries: DataFrame) -> DataFrame:
+    """Like ``player_name_clusters`` for teams, where a typing error needs a shared opponent."""
+    sides = deliveries.select("batting_team", "bowling_team")
+    return _name_clusters(sides.union(sides.select("bowling_team", "batting_team")))
+
+
+def _name_clusters(mentions: DataFrame) -> DataFrame:
+    """``mentions`` has two columns: a name, and a team beside which it was written."""
     rosters = materialize(
-        deliveries.select("batsman", "batting_team")
-        .union(deliveries.select("bowler", "bowling_team"))
-        .toDF("name", "team")
+        mentions.toDF("name", "team")
         .where(F.col("name").isNotNull())
         .groupBy("name", "team")
         .agg(F.count("*").alias("uses"))

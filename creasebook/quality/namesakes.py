@@ -34,7 +34,8 @@ def separate_namesakes(
     Two teams are in one circuit once ``min_movers`` players have moved between them. A name is
     doubled in a circuit if it plays for two teams in ``min_clashes`` weeks; it then gets one career
     per team, as nothing tells which of the namesakes made a transfer. Anything short of
-    ``min_matches`` regular matches is no career of its own and goes to the name's longest one.
+    ``min_matches`` regular matches is no career of its own and goes to the name's longest one; if
+    the name is shared, that is a guess and ``is_certain`` is false.
     """
     spells = materialize(_spells(appearances), "spells")
     placed = materialize(lookup(spells, _circuits(spells, min_movers), ["team"]), "placed-spells")
@@ -42,7 +43,8 @@ def separate_namesakes(
         "own_side", F.when(F.col("clashes") >= min_clashes, F.col("side"))
     )
     return lookup(attributed, _careers(attributed, min_matches), _PERSON).select(
-        "player", "team", "season", "career", "namesakes", "match_count", "first_date", "last_date"
+        *("player", "team", "season", "career", "namesakes", "is_certain"),
+        *("match_count", "first_date", "last_date"),
     )
 
 
@@ -130,4 +132,6 @@ def _careers(attributed: DataFrame, min_matches: int) -> DataFrame:
     )
     side = F.when(stands_alone, F.col("first_side")).otherwise(F.col("main_side"))
     label = F.when(F.col("namesakes") > 1, F.format_string("%s (%s)", "player", side))
-    return lookup(people, names, ["player"]).withColumn("career", F.coalesce(label, "player"))
+    is_certain = stands_alone | (F.col("namesakes") == 1)
+    labelled = {"career": F.coalesce(label, "player"), "is_certain": is_certain}
+    return lookup(people, names, ["player"]).withColumns(labelled)

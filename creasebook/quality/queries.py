@@ -1,4 +1,7 @@
-"""The data checks over the tables in ``data_dir``. Tables that they write go to a new warehouse."""
+"""The data checks over the tables in ``data_dir``.
+
+Tables that they write go to the folder ``output``, by default a new one in the checkpoint folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +54,24 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.result_reconciliation(data.deliveries, data.matches)
 
 
-def delivery_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_rule_checks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Split the balls into a clean table and a quarantine, and return the quarantine."""
-    warehouse = Warehouse.for_job(spark, "rule-checks")
+    warehouse = Warehouse.for_job(spark, "rule-checks", output)
     clean, quarantine = warehouse["clean_deliveries"], warehouse["quarantined_deliveries"]
     deliveries.quarantine_rule_breakers(League(spark, data_dir).deliveries, clean, quarantine)
+    print(f"Clean and quarantined balls: {warehouse.folder}")
     return quarantine.read()
 
 
-def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each distinct ball once, flagging balls recorded in conflicting versions."""
-    table = Warehouse.for_job(spark, "deduplication")["distinct_deliveries"]
+    table = Warehouse.for_job(spark, "deduplication", output)["distinct_deliveries"]
     table.write(deliveries.deduplicate(League(spark, data_dir).deliveries))
+    print(f"Distinct balls: {table}")
     return table.read()
 
 

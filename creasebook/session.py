@@ -1,9 +1,14 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import re
+import tempfile
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on a busy match or player count on adaptive execution to split the hot partitions.
@@ -31,3 +36,22 @@ def build_session(
         }
     options |= settings or {}
     return SparkSession.builder.appName("creasebook").config(map=options).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The working folder that the session names for all its executors.
+
+    A cluster must name one. A session that runs wholly in this process gets a temporary folder if
+    it names none; the session itself is left as it is.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="creasebook-")

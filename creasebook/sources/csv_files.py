@@ -1,23 +1,25 @@
-"""Reading match and ball CSV files, in parallel even where quoted fields hold line breaks.
+"""Reading match and ball CSV files as splittable lines, even where quoted fields hold line breaks.
 
-Spark can only read such a file in a single task, because a line does not show whether it starts
-inside a quote. Here the files are read as plain, splittable lines. The few lines with an odd number
-of quotes are then paired up within each file, and only the lines of a pair are brought together.
+A regular file, a header followed by one good record per line, goes straight on to be typed. Only the
+other files are numbered line by line, to name their bad records and to join the lines of a record
+that spans several. Quotes and field counts are checked on the single lines first, so a stray quote
+gathers nothing, and a valid record may have any number of lines.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from creasebook.functions.csv_fields import has_odd_quotes, has_valid_quotes
+from creasebook.functions.csv_fields import has_odd_quotes, has_valid_quotes, raw_fields
 from creasebook.operators.joins import lookup
-from creasebook.operators.ranking import with_position, with_running_maxima
+from creasebook.operators.ranking import with_running_maxima, with_running_sums
 from creasebook.schemas import CSV_RECORDS_SCHEMA, DELIVERIES_SCHEMA, MATCHES_SCHEMA
-from creasebook.sources.csv_records import bad_records, rows_of_good_records
+from creasebook.sources.csv_records import bad_records, is_good_record, rows_of_good_records
 from creasebook.sources.scratch import materialize
 
-MAX_LINES_PER_RECORD = 10_000
+# The lines from one with an odd number of quotes to the next such line.
+_SPAN = ["file_name", "span"]
 
 
 class BadCsvError(ValueError):
@@ -37,7 +39,7 @@ def read_deliveries(spark: SparkSession, path: str, null_value: str | None = Non
 def _read_strictly(
     spark: SparkSession, path: str, schema: StructType, null_value: str | None
 ) -> DataFrame:
-    records = read_records(spark, path)
+    records = read_records(spark, path, schema, null_value)
     bad = bad_records(records, schema, null_value).orderBy("file_name", "record_no").first()
     if bad:
         column = f" in column {bad.column_name}" if bad.column_name else ""
@@ -45,9 +47,11 @@ def _read_strictly(
     return rows_of_good_records(records, schema, null_value).drop("file_name")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at ``path``, as ``schemas.CSV_RECORDS_SCHEMA``."""
-    return assemble_records(read_lines(spark.read, path))
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, null_value: str | None = None
+) -> DataFrame:
+    """The records of the CSV files at ``path``, as ``records_of`` gives them."""
+    return records_of(read_lines(spark.read, path), schema, null_value)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -59,76 +63,70 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def assemble_records(lines: DataFrame, max_lines: int = MAX_LINES_PER_RECORD) -> DataFrame:
-    """Turn the output of ``read_lines`` into records, each numbered by the line it starts on.
+def records_of(lines: DataFrame, schema: StructType, null_value: str | None = None) -> DataFrame:
+    """Turn the output of ``read_lines`` into ``schemas.CSV_RECORDS_SCHEMA``.
 
-    No line is lost. A quote that is not closed properly within ``max_lines`` lines joins nothing:
-    its line stays a record of its own, which the checks then report as 'bad_quote'.
+    A record is numbered by the line it starts on, except in a regular file, whose records are all
+    good and need no number. A line with a stray quote stays a record of its own.
     """
-    numbered = _numbered(lines)
-    records = numbered.select("file_name", "line_no", "line")
-    if not numbered.where("is_odd").isEmpty():
-        joined = materialize(_multiline_records(numbered, max_lines), "csv-multiline")
-        singles = records.join(_each_line(joined), ["file_name", "line_no"], "left_anti")
-        records = singles.union(joined.select("file_name", "first_line", "text"))
-    without_line_end = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    return without_line_end.toDF(*CSV_RECORDS_SCHEMA.names)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``is_odd``. A split is read in order, so its row ids are consecutive."""
-    staged = materialize(
-        lines.withColumns(
-            {"row_id": F.monotonically_increasing_id(), "is_odd": has_odd_quotes(F.col("line"))}
-        ),
-        "csv-lines",
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = (
-        staged.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_name", "split", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return lookup(staged, materialize(shifts, "csv-splits"), ["file_name", "split"]).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line", "is_odd"
-    )
-
-
-def _multiline_records(numbered: DataFrame, max_lines: int) -> DataFrame:
-    """The ``text`` from ``first_line`` to ``last_line`` of each record with a quoted line break."""
-    spans = materialize(_quoted_spans(numbered, max_lines), "csv-spans")
+    ordered = lines.withColumn("row_id", F.monotonically_increasing_id())
+    is_good = is_good_record(_without_line_end(F.col("line")), schema, null_value)
+    place = F.when(F.col("split") == 0, F.col("row_id")).otherwise(2**63 - 1)
+    only_header_fails = F.max(F.when(~is_good, place)).eqNullSafe(F.min(place)) & F.bool_or(is_good)
+    files = ordered.groupBy("file_name").agg(only_header_fails.alias("is_regular"))
+    irregular = materialize(files.where("NOT is_regular").select("file_name"), "irregular-files")
+
+    regular = lookup(lines, irregular, ["file_name"], "left_anti").where(is_good)
+    records = regular.select("file_name", F.lit(None).cast("long"), "line")
+    if not irregular.isEmpty():
+        others = lookup(ordered, irregular, ["file_name"], "left_semi")
+        records = records.union(_numbered_records(others, len(schema)))
+    trimmed = records.withColumn("line", _without_line_end(F.col("line")))
+    return trimmed.toDF(*CSV_RECORDS_SCHEMA.names)
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _numbered_records(lines: DataFrame, n_fields: int) -> DataFrame:
+    counters = {"line_no": F.lit(1), "span": F.col("is_odd").cast("int")}
+    flagged = lines.withColumn("is_odd", has_odd_quotes(F.col("line")))
+    counted = with_running_sums(flagged, ["file_name"], ["split", "row_id"], counters)
+    numbered = materialize(counted.drop("split", "row_id"), "csv-lines")
+
+    parts = _span_parts(numbered)
+    whole = materialize(_whole_spans(parts, n_fields), "csv-spans")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
-        numbered.join(_each_line(spans), ["file_name", "line_no"])
-        .groupBy("file_name", "first_line", "last_line")
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .where(_is_whole_record(F.col("text")))
+    joined = (
+        lookup(parts, whole, _SPAN, "left_semi")
+        .groupBy(*_SPAN)
+        .agg(F.min("line_no"), F.array_join(in_order["line"], "\n"))
     )
+    ends = whole.select("file_name", (F.col("span") + 1).alias("span"), F.lit(True).alias("is_odd"))
+    singles = lookup(lookup(numbered, whole, _SPAN, "left_anti"), ends, ends.columns, "left_anti")
+    return singles.select("file_name", "line_no", "line").union(joined.drop("span"))
 
 
-def _quoted_spans(numbered: DataFrame, max_lines: int) -> DataFrame:
-    """Pair the odd lines of each file into ``first_line`` and ``last_line``.
-
-    Pairing starts afresh at every line that could not close a quote, so that a broken record does
-    not put the later ones out of step.
-    """
-    could_close = _is_whole_record(F.concat(F.lit('"'), "line")).alias("could_close")
-    odd = numbered.where("is_odd").select("file_name", "line_no", could_close)
-    counted = with_position(odd, ["file_name"], ["line_no"], "position")
-    restart = F.when(F.col("could_close"), 1).otherwise(F.col("position"))
-    pair = F.floor((F.col("position") - F.col("restart")) / 2).alias("pair")
-    return (
-        with_running_maxima(counted, ["file_name"], ["line_no"], {"restart": restart})
-        .groupBy("file_name", "restart", pair)
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where((F.col("last_line") - F.col("first_line")).between(1, max_lines - 1))
-    )
+def _span_parts(numbered: DataFrame) -> DataFrame:
+    """Each line in each of its spans, ``completed`` with the quotes that its neighbours hold."""
+    line, span, quote = F.col("line"), F.col("span"), F.lit('"')
 
+    def part(number: Column, *text: Column) -> Column:
+        return F.struct(number.alias("span"), F.concat(*text).alias("completed"))
 
-def _is_whole_record(text: Column) -> Column:
-    return has_valid_quotes(F.rtrim(text, F.lit("\r")))
+    opens, closes = part(span, line, quote), part(span - 1, quote, _without_line_end(line))
+    inside = F.array(part(span, quote, line, quote))
+    roles = F.when(F.col("is_odd"), F.array(opens, closes)).otherwise(inside)
+    return numbered.select("file_name", "line_no", "line", "is_odd", F.inline(roles))
 
 
-def _each_line(spans: DataFrame) -> DataFrame:
-    line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
-    return spans.select("file_name", "first_line", "last_line", line_no)
+def _whole_spans(parts: DataFrame, n_fields: int) -> DataFrame:
+    """The spans that make a well-formed record. Of two that share a line, the first has it."""
+    completed = F.col("completed")
+    separators = F.sum(F.size(raw_fields(completed)) - 1)
+    is_closed = (F.count_if("is_odd") == 2) & F.bool_and(has_valid_quotes(completed))
+    checked = parts.groupBy(*_SPAN).agg((is_closed & (separators == n_fields - 1)).alias("passes"))
+    last_failure = {"last_failure": F.when(F.col("passes"), 0).otherwise(F.col("span"))}
+    chained = with_running_maxima(checked, ["file_name"], ["span"], last_failure)
+    return chained.where("(span - last_failure) % 2 = 1").select(*_SPAN)

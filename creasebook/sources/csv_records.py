@@ -2,7 +2,8 @@
 
 ``records`` has the columns of ``schemas.CSV_RECORDS_SCHEMA``. It is a landing table, or comes from
 files through ``sources.csv_files.read_records``. Record 1 of each file is the header and is skipped
-whatever it says; fields bind to the schema by position.
+whatever it says; fields bind to the schema by position. A record without a number has already been
+found good.
 
 Every record is judged on its own, so one huge file spreads over as many tasks as any other input.
 """
@@ -13,12 +14,18 @@ from pyspark.sql.types import StringType, StructType
 
 from creasebook.functions import csv_fields
 from creasebook.operators.joins import lookup
-from creasebook.operators.spread import spread
 
 
 def is_data_record() -> Column:
     """True for every record but the header."""
-    return F.col("record_no") != 1
+    return ~F.col("record_no").eqNullSafe(1)
+
+
+def is_good_record(text: Column, schema: StructType, null_value: str | None = None) -> Column:
+    """True for a record that can be loaded. Only the few unusual ones are split to tell."""
+    split = F.array(csv_fields.field_texts(text, null_value))
+    faultless = F.exists(split, lambda fields: _fault(text, fields, schema).isNull())
+    return csv_fields.is_plainly_good(text, schema) | faultless
 
 
 def bad_records(records: DataFrame, schema: StructType, null_value: str | None = None) -> DataFrame:
@@ -27,10 +34,11 @@ def bad_records(records: DataFrame, schema: StructType, null_value: str | None =
     The reasons are 'bad_quote', 'field_count' and 'bad_value'. With the last, ``column_name`` is
     the leftmost column at fault.
     """
-    suspects = records.where(~csv_fields.is_plainly_good(F.col("record_text"), schema))
+    text = F.col("record_text")
+    suspects = records.where((F.col("record_no") != 1) & ~csv_fields.is_plainly_good(text, schema))
     return (
         _split(suspects, null_value)
-        .withColumn("_fault", _fault(schema))
+        .withColumn("_fault", _fault(text, F.col("_fields"), schema))
         .where(F.col("_fault").isNotNull())
         .select(*records.columns, "_fault.*")
     )
@@ -40,8 +48,8 @@ def rows_of_good_records(
     records: DataFrame, schema: StructType, null_value: str | None = None
 ) -> DataFrame:
     """The typed rows, with their ``file_name``, of all records that are not ``bad_records``."""
-    is_good = csv_fields.is_plainly_good(F.col("record_text"), schema) | _fault(schema).isNull()
-    return _typed(_split(spread(records, "record_no"), null_value).where(is_good), schema)
+    is_good = F.col("record_no").isNull() | is_good_record(F.col("record_text"), schema, null_value)
+    return _typed(_split(records.where(is_good), null_value), schema)
 
 
 def rows_of_good_files(
@@ -49,7 +57,7 @@ def rows_of_good_files(
 ) -> DataFrame:
     """The typed rows, with their ``file_name``, of the files without any of the ``bad`` records."""
     accepted = lookup(records, bad.select("file_name").distinct(), ["file_name"], "left_anti")
-    return _typed(_split(spread(accepted, "record_no"), null_value), schema)
+    return _typed(_split(accepted, null_value), schema)
 
 
 def _split(records: DataFrame, null_value: str | None) -> DataFrame:
@@ -62,18 +70,18 @@ def _split(records: DataFrame, null_value: str | None) -> DataFrame:
     return records.where(is_data_record()).withColumn("_fields", F.explode(F.array(fields)))
 
 
-def _fault(schema: StructType) -> Column:
+def _fault(text: Column, fields: Column, schema: StructType) -> Column:
     """A struct of ``reason`` and ``column_name``; null for a good record."""
 
     def fault(reason: str, column: str | None = None) -> Column:
         column_name = F.lit(column).cast("string")
         return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
 
-    first = F.when(~csv_fields.has_valid_quotes(F.col("record_text")), fault("bad_quote"))
-    first = first.when(F.size("_fields") != len(schema), fault("field_count"))
+    first = F.when(~csv_fields.has_valid_quotes(text), fault("bad_quote"))
+    first = first.when(F.size(fields) != len(schema), fault("field_count"))
     for position, field in enumerate(schema):
         if field.dataType != StringType():
-            is_bad = csv_fields.is_bad_value(F.get("_fields", position), field.dataType)
+            is_bad = csv_fields.is_bad_value(F.get(fields, position), field.dataType)
             first = first.when(is_bad, fault("bad_value", field.name))
     return first
 

@@ -4,29 +4,16 @@ Nothing here deletes anything, because results stay lazy and may read their inte
 any later time. Give the folder the same expiry rule as any other checkpoint folder.
 """
 
-import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creasebook-"))
-    return context.getCheckpointDir()
+from creasebook.session import shared_folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder; ``label`` tells an operator what it holds."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """Parquet tables that a job can change without ever exposing half a change.
 
-Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So
-each write goes to a new subfolder, and a small version file then lists the paths that make up the
-table. A stop before that file appears leaves the old table, and a stop after it the new one.
+Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So each
+write goes to a new folder, and a small pointer file then names the folders that make up the table. A
+stop before that file appears leaves the old table, and a stop after it the new one.
 
-A table has one writer at a time. Nothing is ever deleted; ``unused_files`` tells what may be.
+A table that is changed by key is divided into a fixed set of sections, so that a change opens and
+rewrites only the folders of its keys. A table has one writer at a time, and nothing is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Literal, get_args
-from urllib.parse import unquote
+from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +25,35 @@ from creasebook.sources.scratch import new_folder
 
 Mode = Literal["error", "ignore", "overwrite"]
 
+# An append adds a folder to its sections, and writes a section anew once it has this many.
+MAX_FOLDERS_PER_SECTION = 16
+
 _VERSIONS = "_versions"
-# Named like a partition, so that Spark reads any selection of writes as one table.
-_WRITE = "table_write="
+# Named like partitions, so that Spark reads any selection of folders as one table.
+_WRITE, _SECTION = "table_write", "table_section"
+
+
+class Sections(NamedTuple):
+    """``count`` sections by ``column``: runs of ``width`` numbers in turn, or else by hash."""
+
+    column: str
+    count: int
+    width: int | None = None
+
+    def of_row(self) -> Column:
+        key = F.col(self.column)
+        place = F.call_function("div", key, F.lit(self.width)) if self.width else F.xxhash64(key)
+        return F.pmod(F.zeroifnull(place), F.lit(self.count))
+
+
+BY_MATCH = Sections("match_id", count=4096, width=1024)
+
+
+class Batch(NamedTuple):
+    """A micro-batch: the id of its stream's checkpoint, and its number in that stream."""
+
+    stream: str
+    number: int
 
 
 @dataclass(frozen=True)
@@ -34,12 +61,29 @@ class _Version:
     number: int
     schema: dict
     partition_by: Sequence[str] = ()
+    sections: Sequence | None = None
     paths: Sequence[str] = ()
-    batch_id: int = -1
+    batch: Sequence | None = None
+
+    def paths_for(self, keys: DataFrame) -> list[str]:
+        """The folders in which rows with these keys can be."""
+        if not (self.sections and self.paths) or Sections(*self.sections).column not in keys.columns:
+            return list(self.paths)
+        touched = keys.select(Sections(*self.sections).of_row()).distinct().collect()
+        names = {f"{_SECTION}={number}" for (number,) in touched}
+        return [path for path in self.paths if _section_of(path) in names]
+
+
+def _section_of(path: str) -> str:
+    return path.partition("/")[2]
 
 
 class StoredTable:
-    """The table in one folder, which need not exist yet."""
+    """The table in one folder, which need not exist yet.
+
+    It is divided into the first ``sections`` that any write names, and stays so. A ``batch`` that
+    the table has taken already is skipped, and one from a second stream is an error.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -52,6 +96,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def folders(self) -> list[str]:
+        """The subfolders that make up the table. Any others belong to earlier versions."""
+        return list(self._existing().paths)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         version = self._existing()
@@ -59,7 +107,8 @@ class StoredTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with one of the distinct ``keys`` in all of its columns."""
-        return _matching(self.read(), keys)
+        version = self._existing()
+        return lookup(self._scan(version, version.paths_for(keys)), keys, keys.columns, "left_semi")
 
     def should_write(self, mode: Mode) -> bool:
         """If the table exists, 'error' raises, 'ignore' says no and 'overwrite' says yes."""
@@ -71,82 +120,111 @@ class StoredTable:
         return mode == "overwrite" or not exists
 
     def write(
-        self, rows: DataFrame, mode: Mode = "error", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        mode: Mode = "error",
+        partition_by: Sequence[str] = (),
+        sections: Sections | None = None,
     ) -> None:
         """Store ``rows`` as the whole table. ``mode`` says what to do if there already is one."""
         if not self.should_write(mode):
             return
-        base = self._current() or self._blank(rows)
-        base = replace(base, schema=rows.schema.jsonValue(), partition_by=partition_by)
-        self._commit(base, [], rows)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. A stream passes its ``batch_id``, so that a replayed batch is skipped."""
-        base = self._current() or self._blank(rows)
-        self._commit(base, base.paths, rows, batch_id)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Delete the stored rows of the distinct ``keys`` and add ``rows``, as one change.
-
-        Only the files that hold one of the keys are rewritten. ``keys`` is read more than once.
-        """
-        if not self.exists():
-            self.append(rows, batch_id)
-            return
-        version, stored = self._existing(), self.read()
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        # One name per file at the most, a list that Spark holds anyway to plan the scan.
-        hits = _matching(located, keys).select("_file").distinct().collect()
-        touched = {_relative(uri) for (uri,) in hits}
-        if touched:
-            rewritten = self._scan(version, sorted(touched))
-            survivors = lookup(rewritten, keys, keys.columns, "left_anti")
-            rows = survivors.unionByName(rows)
-        self._commit(version, sorted(_files(stored) - touched), rows, batch_id)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, distinct in ``key``, in place of any stored rows with the same key."""
-        if not (self.exists() and rows.isEmpty()):
-            self.replace_keys(rows.select(*key), rows)
+        base = self._current() or self._blank(rows.schema)
+        if base.sections and Sections(*base.sections).column not in rows.columns:
+            base = replace(base, sections=None)
+        base = replace(base, schema=rows.schema.jsonValue(), partition_by=partition_by, paths=())
+        self._publish(base, [], lambda _: rows, sections)
+
+    def append(
+        self, rows: DataFrame, sections: Sections | None = None, batch: Batch | None = None
+    ) -> None:
+        base = self._current() or self._blank(rows.schema)
+        self._require_shape(base, rows)
+        sizes = Counter(map(_section_of, base.paths))
+        full = [path for path in base.paths if sizes[_section_of(path)] >= MAX_FOLDERS_PER_SECTION]
+        self._publish(base, full, rows.unionByName, sections, batch)
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        schema: StructType,
+        sections: Sections | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """Replace the sections of ``keys`` by a ``change`` of their rows. A new table has ``schema``."""
+        base = self._current() or self._blank(schema)
+        self._publish(base, base.paths_for(keys), change, sections, batch)
+
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        sections: Sections | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the stored rows of the distinct ``keys``, as one change."""
 
-    def compact(self, order_by: Sequence[str]) -> None:
-        """Rewrite the table into well-sized files, after a stream has added many small ones.
+        def change(stored: DataFrame) -> DataFrame:
+            return lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
 
-        Each file gets a range of ``order_by``, so that a later change of a few keys touches few.
-        """
-        self._commit(self._existing(), [], self.read().orderBy(*order_by))
+        self.rewrite(keys, change, rows.schema, sections, batch)
 
-    def unused_files(self) -> list[str]:
-        """Data files of earlier versions and stopped runs, safe to remove while no job runs."""
-        written = self._spark.read.load(str(self._root), "binaryFile", recursiveFileLookup=True)
-        return [f"{self._root}/{name}" for name in sorted(_files(written) - _files(self.read()))]
+    def upsert(self, rows: DataFrame, key: Sequence[str], sections: Sections | None = None) -> None:
+        """Insert ``rows``, distinct in ``key``, in place of any stored rows with the same key."""
+        if not (self.exists() and rows.isEmpty()):
+            self.replace_keys(rows.select(*key), rows, sections)
 
-    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, version: _Version, paths: Collection[str]) -> DataFrame:
         root, schema = str(self._root), StructType.fromJson(version.schema)
-        reader = self._spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{path}" for path in paths)).select(*schema.names)
-
-    def _commit(
-        self, base: _Version, kept: Sequence[str], rows: DataFrame, batch_id: int | None = None
+        reader = self._spark.read.schema(schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        scan = reader.option("basePath", root).parquet(*(f"{root}/{path}" for path in paths))
+        return scan.select(*schema.names)
+
+    def _publish(
+        self,
+        base: _Version,
+        replaced: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        sections: Sections | None,
+        batch: Batch | None = None,
     ) -> None:
-        """Publish the version after ``base``, made of the ``kept`` paths and ``rows``."""
-        if batch_id is not None:
-            if batch_id <= base.batch_id:
+        """Write a ``change`` of the ``replaced`` folders, then point to it in their place."""
+        if batch and base.batch:
+            last = Batch(*base.batch)
+            if batch.stream != last.stream:
+                raise ValueError(f"{self._root} is fed by another stream, or its checkpoint is lost")
+            if batch.number <= last.number:
                 return
-            base = replace(base, batch_id=batch_id)
-        schema = StructType.fromJson(base.schema)
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"{self._root} holds {schema.simpleString()}, not {rows.dtypes}")
-        folder = f"{_WRITE}v{base.number + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*base.partition_by).parquet(f"{self._root}/{folder}")
-        version = replace(base, number=base.number + 1, paths=[*kept, folder])
+        if sections and not base.sections:
+            base, replaced = replace(base, sections=sections), base.paths
+        rows = change(self._scan(base, replaced))
+        self._require_shape(base, rows)
+
+        folder = f"{_WRITE}=v{base.number + 1}-{uuid.uuid4().hex}"
+        target, written = self._root / folder, [folder]
+        if base.sections:
+            divided = rows.withColumn(_SECTION, Sections(*base.sections).of_row())
+            divided.write.partitionBy(_SECTION, *base.partition_by).parquet(str(target))
+            written = [f"{folder}/{name}" for name in target.names() if name.startswith(_SECTION)]
+        else:
+            rows.write.partitionBy(*base.partition_by).parquet(str(target))
+        paths = sorted({*base.paths, *written} - {*replaced})
+        version = replace(base, number=base.number + 1, paths=paths, batch=batch or base.batch)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._version = version
 
-    def _blank(self, rows: DataFrame) -> _Version:
+    def _require_shape(self, version: _Version, rows: DataFrame) -> None:
+        schema = StructType.fromJson(version.schema)
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"{self._root} holds {schema.simpleString()}, not {rows.dtypes}")
+
+    def _blank(self, schema: StructType) -> _Version:
         if any(not name.startswith((_WRITE, _VERSIONS)) for name in self._root.names()):
             raise FileExistsError(f"{self._root} already holds other files")
-        return _Version(0, rows.schema.jsonValue())
+        return _Version(0, schema.jsonValue())
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -166,23 +244,6 @@ class StoredTable:
         return self._root / f"{_VERSIONS}/{number:010d}.json"
 
 
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the keys. Their range in the first column lets Parquet skip the rest."""
-    leading = F.col(keys.columns[0])
-    low, high, nulls = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
-    in_range = leading.between(low, high) | (leading.isNull() & F.lit(bool(nulls)))
-    return lookup(stored.where(in_range), keys, keys.columns, "left_semi")
-
-
-def _relative(uri: str) -> str:
-    path = unquote(uri)
-    return path[path.rindex(f"/{_WRITE}") + 1 :]
-
-
-def _files(scan: DataFrame) -> set[str]:
-    return {_relative(uri) for uri in scan.inputFiles()}
-
-
 class Warehouse:
     """A folder of stored tables, addressed by name: ``warehouse["deliveries"].read()``."""
 
@@ -201,6 +262,14 @@ class Warehouse:
             self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}")
         return self._tables[name]
 
+    def claim(self, arguments: dict) -> None:
+        """Refuse to finish a run that was begun with other arguments, as the results would be mixed."""
+        note = Location(self.spark, self.folder) / "_arguments.json"
+        if not note.exists():
+            note.create_text(json.dumps(arguments))
+        elif (earlier := json.loads(note.read_text())) != arguments:
+            raise FileExistsError(f"{self.folder} holds a run with the arguments {earlier}")
+
     def register_views(self) -> None:
         """Make each table, as it is now, available to ``spark.sql`` under its name."""
         for name in Location(self.spark, self.folder).names():

@@ -12,10 +12,10 @@ from creasebook.functions.metrics import sum_or_zero
 from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.plans.loading import bad_records_table
 from creasebook.schemas import DELIVERIES_SCHEMA
-from creasebook.sources.csv_files import assemble_records, read_lines
+from creasebook.sources.csv_files import read_lines, records_of
 from creasebook.sources.csv_records import bad_records, is_data_record, rows_of_good_files
 from creasebook.sources.files import arriving_files
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.warehouse import BY_MATCH, Batch, Warehouse
 from creasebook.streaming.runner import cached, start
 from creasebook.table_names import DELIVERIES
 
@@ -32,8 +32,8 @@ def ingest_folder(
     """Load the CSV files that are moved into ``folder``."""
     reader = arriving_files(warehouse.spark, files_per_batch)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        _load(warehouse, assemble_records(lines), batch_id, null_value)
+    def store(lines: DataFrame, batch: Batch) -> None:
+        _load(warehouse, records_of(lines, DELIVERIES_SCHEMA, null_value), batch, null_value)
 
     return start(read_lines(reader, folder), warehouse, LOAD_LOG, store, interval)
 
@@ -46,19 +46,21 @@ def ingest_records(
 ) -> StreamingQuery:
     """Load a stream of CSV records, in which all records of a file arrive in the same batch."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _load(warehouse, batch, batch_id, null_value)
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        _load(warehouse, arrived, batch, null_value)
 
     return start(records, warehouse, LOAD_LOG, store, interval)
 
 
-def _load(warehouse: Warehouse, records: DataFrame, batch_id: int, null_value: str | None) -> None:
-    with cached(bad_records(records, DELIVERIES_SCHEMA, null_value)) as bad:
-        bad_records_table(warehouse, DELIVERIES).append(bad, batch_id)
-        rows = rows_of_good_files(records, bad, DELIVERIES_SCHEMA, null_value)
+def _load(warehouse: Warehouse, records: DataFrame, batch: Batch, null_value: str | None) -> None:
+    with (
+        cached(bad_records(records, DELIVERIES_SCHEMA, null_value)) as bad,
+        cached(rows_of_good_files(records, bad, DELIVERIES_SCHEMA, null_value)) as rows,
+    ):
+        bad_records_table(warehouse, DELIVERIES).append(bad, batch=batch)
         balls = like_stored_deliveries(warehouse, rows.drop("file_name"))
-        warehouse[DELIVERIES].append(balls, batch_id)
-        warehouse[LOAD_LOG].append(_log_lines(records, rows), batch_id)
+        warehouse[DELIVERIES].append(balls, BY_MATCH, batch)
+        warehouse[LOAD_LOG].append(_log_lines(records, rows), batch=batch)
 
 
 def _log_lines(records: DataFrame, loaded: DataFrame) -> DataFrame:

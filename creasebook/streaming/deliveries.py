@@ -10,7 +10,7 @@ from creasebook.functions.scoring import is_dismissal
 from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.operators.totals import side_by_side, with_batting_ratios, with_bowling_ratios
 from creasebook.reports.venues import SCORING_TOTALS, scoring_from_matches
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.warehouse import BY_MATCH, Batch, Sections, Warehouse
 from creasebook.streaming.runner import cached, start
 from creasebook.table_names import VENUE_DELIVERIES
 from creasebook.thresholds import SHORTLIST_LENGTH
@@ -19,6 +19,9 @@ PLAYER_TOTALS = "live_player_totals"
 SHORTLISTS = "live_shortlists"
 VENUE_RUNS = "venue_runs"
 
+_BY_PLAYER = Sections("player", count=16)
+_BY_YEAR = Sections("year", count=64, width=1)
+
 
 def keep_shortlists(
     deliveries: DataFrame,
@@ -57,9 +60,9 @@ def keep_shortlists(
         )
     )
 
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            warehouse[PLAYER_TOTALS].upsert(changed, ["player", "is_batting"])
+    def store(totals: DataFrame, _: Batch) -> None:
+        with cached(totals) as changed:
+            warehouse[PLAYER_TOTALS].upsert(changed, ["player", "is_batting"], _BY_PLAYER)
         best = categories.leaders(_player_stats(warehouse[PLAYER_TOTALS].read()), lists, n)
         warehouse[SHORTLISTS].write(best.select(*LIST_COLUMNS), "overwrite")
 
@@ -88,11 +91,11 @@ def keep_venue_runs(
     sums = [F.sum(name).alias(name) for name in SCORING_TOTALS]
     report, places = warehouse[VENUE_RUNS], match_places(matches)
 
-    def store(balls: DataFrame, batch_id: int) -> None:
-        warehouse[VENUE_DELIVERIES].append(venue_deliveries(balls, places), batch_id)
+    def store(balls: DataFrame, batch: Batch) -> None:
+        warehouse[VENUE_DELIVERIES].append(venue_deliveries(balls, places), BY_MATCH, batch)
         with cached(scoring_from_matches(balls, matches).groupBy(*ground).agg(*sums)) as gains:
             grounds = gains.select(*ground)
             parts = gains.unionByName(report.rows_for(grounds)) if report.exists() else gains
-            report.replace_keys(grounds, parts.groupBy(*ground).agg(*sums), batch_id)
+            report.replace_keys(grounds, parts.groupBy(*ground).agg(*sums), _BY_YEAR, batch)
 
     return start(deliveries, warehouse, VENUE_RUNS, store, interval)

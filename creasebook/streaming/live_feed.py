@@ -1,8 +1,8 @@
 """Live tables from the scoring feed, whose messages can repeat, come late, correct or withdraw.
 
 A correction may come days after its ball, so no watermark could ever release the state. It lives in
-a stored change log instead of in executor memory. Each batch logs its messages and then summarises
-afresh only the matches that they concern, which takes back whatever no longer stands.
+a table of the latest message per ball instead of in executor memory. Each batch updates that table
+and summarises afresh only the matches that it concerns, which takes back whatever no longer stands.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known, is_boundary, is_dot
 from creasebook.plans.change_log import ChangeLog
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.warehouse import BY_MATCH, Batch, Warehouse
 from creasebook.streaming.runner import cached, start
 
 SCOREBOARD = "scoreboard"
@@ -31,8 +31,8 @@ def keep_scoreboard(
 ) -> StreamingQuery:
     """Keep ``scoreboard`` current: the score of every innings."""
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        _refresh(warehouse, SCOREBOARD, messages, batch_id, innings_scores)
+    def store(messages: DataFrame, _: Batch) -> None:
+        _refresh(warehouse, SCOREBOARD, messages, innings_scores)
 
     return start(feed, warehouse, SCOREBOARD, store, interval)
 
@@ -55,9 +55,10 @@ def keep_scoring_windows(
     def summarise(balls: DataFrame) -> DataFrame:
         return scoring_windows(balls, window_minutes)
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        warehouse[LATE_MESSAGES].upsert(messages.where(~is_timely).distinct(), ["message_id"])
-        _refresh(warehouse, SCORING_WINDOWS, messages.where(is_timely), batch_id, summarise)
+    def store(messages: DataFrame, _: Batch) -> None:
+        late = messages.where(~is_timely).distinct()
+        warehouse[LATE_MESSAGES].upsert(late, ["match_id", "message_id"], BY_MATCH)
+        _refresh(warehouse, SCORING_WINDOWS, messages.where(is_timely), summarise)
 
     return start(feed, warehouse, SCORING_WINDOWS, store, interval)
 
@@ -70,8 +71,8 @@ def keep_bowling_spells(
     def summarise(balls: DataFrame) -> DataFrame:
         return bowling_spells(balls, pause_minutes)
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        _refresh(warehouse, BOWLING_SPELLS, messages, batch_id, summarise)
+    def store(messages: DataFrame, _: Batch) -> None:
+        _refresh(warehouse, BOWLING_SPELLS, messages, summarise)
 
     return start(feed, warehouse, BOWLING_SPELLS, store, interval)
 
@@ -80,15 +81,14 @@ def _refresh(
     warehouse: Warehouse,
     name: str,
     messages: DataFrame,
-    batch_id: int,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
     log = ChangeLog(warehouse[f"{name}_messages"], BALL_KEY, ["message_id"])
     details = "message_id", "is_void", "bowled_at", "bowler", "total_runs", "dismissal_kind"
-    log.record(messages.select(*BALL_KEY, *details), batch_id)
+    log.record(messages.select(*BALL_KEY, *details))
     with cached(log.identified(messages).select("match_id").distinct()) as matches:
         standing = log.current(matches).where(~F.col("is_void"))
-        warehouse[name].replace_keys(matches, summarise(standing))
+        warehouse[name].replace_keys(matches, summarise(standing), BY_MATCH)
 
 
 def innings_scores(balls: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Starting a stream that writes to a warehouse."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.files import Location
+from creasebook.sources.warehouse import Batch, Warehouse
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    store_batch: Callable[[DataFrame, int], None],
+    store_batch: Callable[[DataFrame, Batch], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -21,12 +23,18 @@ def start(
 
     After a stop Spark replays the unfinished batch, so ``store_batch`` must be repeatable. The
     progress is kept in the warehouse, so that it cannot be separated from the tables it describes.
+    Batch numbers mean nothing without it, so they carry an id that is kept in the same folder.
     """
+    checkpoint = Location(warehouse.spark, f"{warehouse.folder}/_checkpoints/{name}")
+    id_file = checkpoint / "_stream_id"
+    if not id_file.exists():
+        id_file.create_text(uuid.uuid4().hex)
+    stream_id = id_file.read_text()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_checkpoints/{name}")
-        .foreachBatch(store_batch)
+        .foreachBatch(lambda rows, number: store_batch(rows, Batch(stream_id, number)))
         .trigger(**trigger)
         .start()
     )

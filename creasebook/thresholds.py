@@ -1,5 +1,7 @@
 """The qualifying marks and other figures of the auction strategy, which jobs take as defaults."""
 
+from dataclasses import dataclass
+
 # Balls faced, or bowled, after which a player's rates are taken seriously.
 MIN_BALLS = 500
 ALL_ROUNDER_MIN_BALLS_BOWLED = 300
@@ -21,3 +23,15 @@ RUNS_PER_WICKET = 20
 # What to assume of a ball about which nothing is known.
 ORDINARY_RUNS_PER_BALL = 1.25
 ORDINARY_WICKETS_PER_BALL = 0.05
+
+
+@dataclass(frozen=True)
+class Marks:
+    """A franchise's own rules for the shortlists. With ``exclude_na``, 'NA' is no dismissal."""
+
+    list_length: int = SHORTLIST_LENGTH
+    min_balls: int = MIN_BALLS
+    all_rounder_balls_bowled: int = ALL_ROUNDER_MIN_BALLS_BOWLED
+    min_seasons: int = MIN_SEASONS
+    anchor_strike_rate: float = ANCHOR_MIN_STRIKE_RATE
+    exclude_na: bool = False

@@ -1,14 +1,16 @@
 """Qualifying marks, ties and unknown values in the auction lists, and the division of the purse."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
-from creasebook.auction import bargains, bid_lists, categories, shortlists, spending
+from creasebook.auction import bargains, bid_lists, categories, shortlists, specialists, spending
+from creasebook.auction.retention import retention_candidates
 from creasebook.operators.totals import career_stats
 from creasebook.reports.teams import team_needs
 from creasebook.sources.league import League
-from creasebook.thresholds import BASE_PRICE
+from creasebook.thresholds import BASE_PRICE, Marks
 from tests.builders import deliveries_of, frame, matches_of, one_match_a_year, table_of
 from tests.comparison import assert_rows
 
@@ -111,6 +113,10 @@ def test_no_choice_of_targets_overspends_the_purse(spark, request, folder):
     assert 4999.8 < first_choices == pytest.approx(dearest_squad)
     assert dearest_squad <= 5000
 
+    ranked = sorted(limits)
+    for better, worse in zip(ranked, ranked[1:]):
+        assert better.category != worse.category or better.performance >= worse.performance
+
 
 def test_limits_rise_with_performance_form_and_market_value(spark, matches):
     def career(name, *runs_by_year):
@@ -146,3 +152,90 @@ def test_a_purse_below_the_base_prices_is_refused(spark, empty_dir):
         spending.player_spending_limits(
             data.deliveries, data.matches, data.player_values, data.unavailable_players, purse=100
         )
+
+
+def over_of(runs, over=0, inning=1, match_id=2008, **columns):
+    """One ball for each of ``runs``."""
+    position = {"match_id": match_id, "inning": inning, "over": over}
+    return [
+        position | {"ball": ball, "batsman_runs": hit, "total_runs": hit} | columns
+        for ball, hit in enumerate(runs, 1)
+    ]
+
+
+def twins(missing=None):
+    """Two players called J Twin play for two teams in the same weeks; one team is once misspelt."""
+    days = [date(2010, 4, day) for day in (1, 8, 15, 22)]
+    matches = [{"match_id": number, "match_date": day} for number, day in enumerate(days)]
+    otters = {"batting_team": "Otters", "bowling_team": "Pikes", "bowler": "P Quick"}
+    pikes = {"batting_team": "Pikes", "bowling_team": "Otters", "bowler": "O Slow", "inning": 2}
+    balls = over_of([6], 1, match_id=3, batsman="M Late", **otters | {"batting_team": "OTTERX"})
+    balls += over_of([0], 1, match_id=0, batsman="J Twin", dismissal_kind="bowled", **pikes)
+    for number in range(4):
+        usual = {"match_id": number, "batsman": "J Twin", "dismissal_kind": missing}
+        balls += over_of([4], **usual, **otters) + over_of([1], **usual, **pikes)
+    return balls, matches
+
+
+def test_retention_is_by_person_and_real_team(spark):
+    balls, matches = twins()
+    values = values_of(spark, **{"J Twin": 500.0, "O Slow": 30.0})
+    kept = retention_candidates(deliveries_of(spark, balls), matches_of(spark, matches), values)
+    expected = [
+        ("Otters", 1, "O Slow", 0, 1, 20, 30.0),
+        ("Otters", 2, "J Twin (Otters)", 16, 0, 16, None),
+        ("Otters", 3, "M Late", 6, 0, 6, None),
+        ("Pikes", 1, "J Twin (Pikes)", 4, 0, 4, None),
+        ("Pikes", 2, "P Quick", 0, 0, 0, None),
+    ]
+    assert_rows(kept, expected)
+
+
+def test_namesakes_get_their_own_limits_whatever_stands_for_no_dismissal(spark):
+    def limits(missing, listings):
+        balls, matches = twins(missing)
+        return spending.player_spending_limits(
+            deliveries_of(spark, balls),
+            matches_of(spark, matches * listings),
+            values_of(spark, **{"J Twin": 500.0}),
+            table_of(spark, "unavailable_players", []),
+            marks=Marks(min_balls=4),
+        ).collect()
+
+    plain = limits(None, 1)
+    people = ["J Twin (Otters)", "J Twin (Pikes)", "O Slow", "P Quick"]
+    assert {row.player: row.auction_value for row in plain} == dict.fromkeys(people)
+    assert_rows(limits("NA", 2), plain)
+
+
+def test_half_an_over_loaded_twice_is_no_maiden(spark):
+    rows = over_of([0] * 6, bowler="Tight") + over_of([0] * 5 + [1], 2, bowler="Tight")
+    rows += over_of([0] * 3, 1, bowler="Echo") * 2
+    listed = specialists.pressure_bowlers(deliveries_of(spark, rows), min_balls=1)
+    assert_rows(listed, [("Echo", 6, 0, 1.0), ("Tight", 12, 1, 11 / 12)], ordered=True)
+
+
+def test_a_run_out_breaks_no_stand_for_the_bowler(spark):
+    rows = []
+    stands = [("Lucky", 50, "run out"), ("Earned", 50, "bowled"), ("Earned", 49, "lbw")]
+    for over, (bowler, runs, kind) in enumerate(stands):
+        scoring, last = over_of([runs, 0], over, bowler=bowler)
+        rows += [scoring, last | {"dismissal_kind": kind}]
+    listed = specialists.partnership_breakers(deliveries_of(spark, rows), min_balls=1)
+    assert_rows(listed, [("Earned", 4, 1, 4.0)])
+
+
+def test_only_a_stumping_makes_a_wicketkeeper(spark):
+    rows = over_of([4, 1], batsman="Keeper") + over_of([6], batsman="Slip")
+    fielded = [("Keeper", "stumped"), ("Keeper", "caught"), ("Slip", "caught")]
+    rows += [{"fielder": name, "dismissal_kind": kind} for name, kind in fielded]
+    listed = specialists.wicketkeepers(deliveries_of(spark, rows), min_balls=1)
+    assert_rows(listed, [("Keeper", 1, 1, 5, 250.0)])
+
+
+def test_only_the_crucial_overs_of_a_chase_count(spark):
+    # 36 to win: 7.2 an over with five left, 12 with three, and 26 with one.
+    rows = over_of([35]) + over_of([0], 15, 2, batsman="Early")
+    rows += over_of([6, 4], 17, 2, batsman="Cool") + over_of([6], 19, 2, batsman="Too Late")
+    listed = specialists.chase_finishers(deliveries_of(spark, rows), min_balls=1)
+    assert_rows(listed, [("Cool", 2, 10, 10, 500.0)])

@@ -13,7 +13,7 @@ from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.csv_export import read_export
 from creasebook.sources.league import League
 from creasebook.table_names import DELIVERIES, MATCHES, VENUE_DELIVERIES
-from tests.builders import write_csv_files
+from tests.builders import write_csv_files, write_league
 from tests.comparison import assert_matches_sql
 from tests.odd_league import odd_tables
 
@@ -41,6 +41,7 @@ def with_tables(query, **tables):
         ("load_matches_csv", f"/{MATCHES}/"),
         ("venue_delivery_table", VENUE_DELIVERIES),
         ("incremental_career_totals", "0000000002.json"),
+        ("auction_presentation_run", "presentation/radar_scores"),
     ],
 )
 def test_a_stopped_job_is_completed_in_its_folder(data, warehouse, stopped_before, name, last_step):
@@ -122,7 +123,7 @@ def test_a_refresh_equals_a_rebuild_even_across_seasons(data, warehouse, stopped
 
 def test_seasons_can_be_added_in_any_order_again_and_corrected(data, warehouse):
     table = warehouse["careers"]
-    figures = career_totals.season_figures(data.deliveries, data.matches)
+    figures = career_totals.season_figures(data.deliveries, data.matches, range(2008, 2021))
     mistaken = figures.where("season = 2009").withColumn("player", F.concat("player", F.lit("?")))
     career_totals.add_seasons(table, mistaken)
     for seasons in [2012, 2020], [2008, 2013], [2009], [2020]:
@@ -130,6 +131,16 @@ def test_seasons_can_be_added_in_any_order_again_and_corrected(data, warehouse):
     assert_matches_sql(table.read(), data.folder, sql.INCREMENTAL_CAREER_TOTALS_SQL)
 
 
+def test_stored_seasons_are_not_totalled_again(spark, data, tmp_path, warehouse):
+    queries.incremental_career_totals(spark, data.folder, warehouse.folder)
+    old = {row.match_id for row in data.matches.where("year(match_date) < 2020").collect()}
+    tables = odd_tables()
+    balls = [b | {"batsman_runs": 99} if b["match_id"] in old else b for b in tables["deliveries"]]
+    changed = write_league(tmp_path / "changed", **tables | {"deliveries": balls})
+    totals = queries.incremental_career_totals(spark, changed, warehouse.folder)
+    assert_matches_sql(totals, data.folder, sql.INCREMENTAL_CAREER_TOTALS_SQL)
+
+
 def test_the_analysis_of_real_files_is_finished_after_stops(
     spark, data, tmp_path, warehouse, stopped_before
 ):
@@ -142,11 +153,11 @@ def test_the_analysis_of_real_files_is_finished_after_stops(
     )
     for step in stops:
         with stopped_before(step):
-            run_analysis(spark, *inputs, warehouse.folder)
+            run_analysis(spark, loading.CsvInput(*inputs), warehouse.folder)
     export = Path(warehouse.folder, stops[-1])
     assert not export.exists()
 
-    summary = run_analysis(spark, *inputs, warehouse.folder)
+    summary = run_analysis(spark, loading.CsvInput(*inputs), warehouse.folder)
     assert_matches_sql(summary, data.folder, sql.AUCTION_ANALYSIS_RUN_SQL)
 
     loaded = {"deliveries": sql.LOAD_DELIVERIES_CSV_SQL, "league_matches": sql.LOAD_MATCHES_CSV_SQL}
@@ -158,4 +169,4 @@ def test_the_analysis_of_real_files_is_finished_after_stops(
     assert_matches_sql(exported, data.folder, shortlist, ordered=True)
 
     with pytest.raises(FileExistsError, match="arguments"):
-        run_analysis(spark, *inputs, warehouse.folder, null_value="NA")
+        run_analysis(spark, loading.CsvInput(*inputs, null_value="NA"), warehouse.folder)

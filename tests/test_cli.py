@@ -48,6 +48,18 @@ def test_a_query_is_printed_stored_or_exported(spark, odd_dir, tmp_path, capsys)
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_query_takes_the_marks_and_purse_of_the_franchise(spark, tmp_path, capsys):
+    league = write_league(tmp_path, deliveries=[BALL, BALL | {"bowler": "Miser", "total_runs": 0}])
+    main(["query", "economical_bowlers", league, "--min-balls", "1", "--list-length", "1"])
+    printed = capsys.readouterr().out
+    assert "Miser" in printed and "NA" not in printed
+    with pytest.raises(ValueError, match="purse of 5"):
+        main(["query", "player_spending_limits", league, "--purse", "5", "--team", "Ants"])
+    with pytest.raises(SystemExit):
+        main(["query", "host_city_count", league, "--purse", "5"])
+    assert "takes no purse" in capsys.readouterr().err
+
+
 def test_analyse_exports_six_shortlists_and_its_tables_take_more_files(spark, tmp_path, capsys):
     matches = csv_folder(tmp_path / "matches", "league_matches", one_match_a_year(2020))
     balls = csv_folder(tmp_path / "balls", "deliveries", [BALL])
@@ -55,6 +67,11 @@ def test_analyse_exports_six_shortlists_and_its_tables_take_more_files(spark, tm
     assert "total_boundaries" in capsys.readouterr().out
     assert len(list(tmp_path.glob("out/exports/*/*.csv"))) == 6
 
+    main(["present", str(tmp_path / "out"), str(tmp_path / "out"), "--min-balls", "1"])
+    assert len(list(tmp_path.glob("out/presentation/[a-z]*"))) == 11
+    (bid_list,) = tmp_path.glob("out/presentation/auction_targets/*.csv")
+    assert "economical_bowlers,1,NA,24.0,true" in bid_list.read_text()
+
     later = csv_folder(tmp_path / "later", "deliveries", [BALL | {"ball": 2}])
     main(["ingest", later, str(tmp_path / "out")])
     stored = load_table(spark, str(tmp_path / "out" / "deliveries"))

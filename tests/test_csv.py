@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creasebook.plans.loading import bad_records_table, load_files
 from creasebook.schemas import MATCHES_SCHEMA
 from creasebook.sources import csv_files
 from creasebook.sources.csv_export import export_csv, read_export
@@ -20,6 +21,8 @@ AWKWARD_TEXTS = [
     *("a\nb", "a\r\nb", "a\rb", "\n", "a\r", '"\n"\n\n",', "long, " * 5000),
 ]
 
+NUMBERED_TEXT = StructType().add("n", "integer").add("text", "string")
+
 
 def sort_out(spark, lines, ddl, null_value=None):
     records, schema = table_of(spark, "match_csv", csv_records("f", lines)), StructType.fromDDL(ddl)
@@ -84,19 +87,52 @@ def test_files_with_quoted_line_breaks_are_read_in_splits(spark, tmp_path, confi
 
 
 def test_a_broken_quote_swallows_no_other_line(spark, tmp_path):
-    lines = ["head", '"two', 'lines"', '"open', "fine", 'str"ay', '"far', "too", "many", 'lines"']
-    lines.append('"never closed')
+    lines = ["head", '1,"two', 'lines"', '2,"open', "3,fine", '4,str"ay', '5,"too', 'many",fields']
+    lines.append('6,"never closed')
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    read = csv_files.read_lines(spark.read, str(tmp_path))
-    records = csv_files.assemble_records(read, max_lines=3)
-    expected = [(1, "head"), (2, '"two\nlines"'), *enumerate(lines[3:], 4)]
+    records = csv_files.read_records(spark, str(tmp_path), NUMBERED_TEXT)
+    expected = [(1, "head"), (2, '1,"two\nlines"'), *enumerate(lines[3:], 4)]
     assert_rows(records.drop("file_name"), expected)
 
 
+def test_a_field_of_fifty_thousand_lines_loads_whole(spark, tmp_path, warehouse):
+    venues = ["Oval"] * 25 + ["a line, with a comma\n" * 50_000] + ["Oval"] * 25
+    lines = [csv_line("league_matches", {"match_venue": venue}) for venue in venues]
+    folder = write_csv_files(tmp_path / "in", csv_records("a.csv", lines))
+    loaded = load_files(warehouse, "league_matches", folder)
+    assert_rows(loaded.select("match_venue"), [(venue,) for venue in venues])
+
+
+def test_a_large_file_with_stray_quotes_is_rejected_for_just_those_records(
+    spark, tmp_path, warehouse, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "200k"})
+    lines = [csv_line("deliveries", {"match_id": 1, "batsman": "A", "bowler": "B"})] * 60_000
+    lines[7], lines[59_000] = lines[0].replace("A", '"A'), lines[0].replace("B", 'B"')
+    records = csv_records("large.csv", lines) + csv_records("sound.csv", lines[:3])
+    assert load_files(warehouse, "deliveries", write_csv_files(tmp_path / "in", records)).count() == 3
+    bad = bad_records_table(warehouse, "deliveries").read()
+    expected = [(at + 2, lines[at], "bad_quote") for at in (7, 59_000)]
+    assert_rows(bad.select("record_no", "record_text", "reason"), expected)
+
+
+def test_regular_files_are_not_copied_and_any_header_is_skipped(spark, tmp_path):
+    def read():
+        records = csv_files.read_records(spark, str(tmp_path), NUMBERED_TEXT)
+        return rows_of_good_records(records, NUMBERED_TEXT).drop("file_name")
+
+    (tmp_path / "regular.csv").write_bytes(b'n,text\r\n 1,a\r\n2,"b,c"\r\n')
+    rows = read()
+    assert not any("csv-lines" in file for file in rows.inputFiles())
+    assert_rows(rows, [(1, "a"), (2, "b,c")])
+    (tmp_path / "header like data.csv").write_text("3,d\n3,d\n")
+    assert_rows(read(), [(1, "a"), (2, "b,c"), (3, "d")])
+
+
 def test_records_of_several_lines_survive_broken_quotes_before_them(spark, tmp_path):
     texts = ['1,"open', '2,"a\nb"', '3,str"ay', '4,"c\n\nd"', '5,"\n"', '6,stray"', '7,"e\nf"']
     folder = write_csv_files(tmp_path, csv_records("a.csv", texts))
-    records = csv_files.read_records(spark, folder).where("record_no > 1")
+    records = csv_files.read_records(spark, folder, NUMBERED_TEXT).where("record_no > 1")
     assert_rows(records.select("record_text"), [(text,) for text in texts])
 
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creasebook.models import queries
 from creasebook.models.chase import chase_win_probability
+from creasebook.models.evaluation import HELD_OUT_ERROR, Evaluated, HeldOutError
 from creasebook.models.expected_runs import expected_runs
 from creasebook.models.forecast import next_season_forecast
 from creasebook.models.styles import batting_style_clusters
@@ -58,6 +60,19 @@ def odd(spark, odd_dir):
     return League(spark, odd_dir)
 
 
+@pytest.fixture
+def reported(large, warehouse, capsys):
+    """Runs a ready-made query, and returns its rows with the error that it stored and printed."""
+
+    def run(query):
+        predictions = query(large.spark, large.folder, warehouse.folder)
+        (error,) = (HeldOutError(*row) for row in warehouse[HELD_OUT_ERROR].read().collect())
+        assert str(error) in capsys.readouterr().out
+        return Evaluated(predictions, error)
+
+    return run
+
+
 def all_sixes(data, condition):
     """The deliveries, reshuffled, with six runs off every ball that meets ``condition``."""
     sixes = {
@@ -71,8 +86,8 @@ def rms(values):
     return math.sqrt(np.mean(np.square(values)))
 
 
-def test_forecasts_beat_the_league_average(large):
-    result = next_season_forecast(large.deliveries, large.matches)
+def test_forecasts_beat_the_league_average(reported):
+    result = reported(queries.next_season_forecast)
     table = result.predictions.toPandas()
     assert result.error.examples == len(table) >= 200
     misses = table.forecast_strike_rate - table.actual_strike_rate
@@ -88,8 +103,9 @@ def test_forecasts_ignore_the_held_out_season(sample):
     )
 
 
-def test_expected_runs_add_up_in_every_phase(large):
-    result = expected_runs(large.deliveries, large.matches)
+def test_expected_runs_add_up_in_every_phase(reported):
+    result = reported(queries.expected_runs_model)
+    assert result.error.examples == result.predictions.agg(F.sum("balls")).first()[0]
     phases = result.predictions.groupBy("phase").sum("runs", "expected_runs").collect()
     assert len(phases) == 3
     for _, runs, expected in phases:
@@ -103,8 +119,8 @@ def test_expected_runs_ignore_the_held_out_season(sample):
     assert_rows(tampered.drop("runs"), [tuple(row) for row in honest.collect()])
 
 
-def test_chase_probabilities_are_sharp_and_calibrated(large):
-    result = chase_win_probability(large.deliveries, large.matches)
+def test_chase_probabilities_are_sharp_and_calibrated(reported):
+    result = reported(queries.chase_win_probability)
     table = result.predictions.toPandas()
     assert result.error.model == pytest.approx(rms(table.win_probability - table.chase_won))
     assert result.error.model**2 <= 0.19
@@ -145,8 +161,8 @@ def test_a_first_season_gets_neutral_predictions(spark):
     assert_rows(expected_runs(balls, matches).predictions, [("A", "powerplay", 2, 2, 2.5)])
 
 
-def test_estimated_values_beat_the_average_price(large):
-    result = auction_value_model(large.deliveries, large.player_values)
+def test_estimated_values_beat_the_average_price(reported):
+    result = reported(queries.auction_value_model)
     table = result.predictions.toPandas()
     assert np.isfinite(table.estimated_value).all() and (table.estimated_value > 0).all()
     priced = table.dropna()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creasebook.auction import queries as auction
 from creasebook.operators import enrich
 from creasebook.operators.wickets import with_wickets_down
+from creasebook.players import queries as players
 from creasebook.reports import queries as reports
 from tests.comparison import physical_plan
 
@@ -31,6 +32,14 @@ def test_the_venue_filter_reaches_the_scan(spark, sample_dir, configure):
     assert "EqualTo(match_venue,Eden Gardens)" in plan
 
 
+def test_recent_seasons_are_chosen_below_the_first_aggregate(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(players.recent_form(spark, sample_dir))
+    scans = [part for part in plan.split("HashAggregate") if "deliveries.parquet" in part]
+    assert len(scans) == 2
+    assert all("LeftSemi" in scan and "GreaterThanOrEqual(match_id" in scan for scan in scans)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_nothing_that_grows_is_forced_into_a_broadcast(spark, sample_dir):
     for query in auction.available_auction_targets, reports.scoring_cube:

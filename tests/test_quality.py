@@ -14,7 +14,7 @@ from creasebook.auction.queries import auction_targets, cleaned_auction_targets
 from creasebook.operators.sql import SEASONED_BALLS
 from creasebook.players.records import appearances
 from creasebook.quality import names, queries
-from creasebook.quality.cleaning import clean_deliveries
+from creasebook.quality.cleaning import clean_deliveries, clean_matches
 from creasebook.quality.deliveries import quarantine_rule_breakers
 from creasebook.quality.namesakes import separate_namesakes
 from creasebook.schemas import DELIVERIES_SCHEMA
@@ -34,8 +34,10 @@ def test_a_preview_shows_both_tables_and_returns_real_rows(spark, odd_dir, capsy
     assert "umpire2" in printed and "bowling_team" in printed
 
 
-def test_clean_and_quarantined_balls_are_all_balls(spark, odd_dir, warehouse):
+def test_clean_and_quarantined_balls_are_all_balls(spark, odd_dir, warehouse, stopped_before):
     clean, quarantine = warehouse["clean"], warehouse["quarantine"]
+    with stopped_before("/clean/"):
+        quarantine_rule_breakers(League(spark, odd_dir).deliveries, clean, quarantine)
     quarantine_rule_breakers(League(spark, odd_dir).deliveries, clean, quarantine)
     together = clean.read().union(quarantine.read().drop("failed_rules"))
     assert_matches_sql(together, odd_dir, "FROM deliveries")
@@ -154,21 +156,31 @@ def test_cleaning_drops_repeats_and_faults_and_names_people(spark):
     balls += [
         balls[0] | {"ball": 2, "batsman": "J Twinn", "bowler": "b  owler"},
         balls[0] | {"match_id": 99},
+        balls[0] | {"ball": 3, "batting_team": None},
         balls[0] | {"dismissal_kind": "NA"},
         balls[0] | {"total_runs": 44},
         balls[0] | {"batsman": None},
     ]
     cleaned = clean_deliveries(deliveries_of(spark, balls), matches_of(spark, matches))
     assert cleaned.columns == DELIVERIES_SCHEMA.names
-    assert_rows(cleaned.groupBy("bowler").count(), [("B Owler", 10)])
-    batters = [("J Twin (Ants)", 5), ("J Twin (Bees)", 4), ("J Twin", 1)]
+    assert_rows(cleaned.groupBy("bowler").count(), [("B Owler", 11)])
+    batters = [("J Twin (Ants)", 6), ("J Twin (Bees)", 4), (None, 1)]
     assert_rows(cleaned.groupBy("batsman").count(), batters)
 
 
-def test_a_name_shared_by_many_no_longer_tops_the_hard_hitters(spark, sample_dir):
-    def most_boundary_runs(query):
-        return query(spark, sample_dir).where("category = 'hard_hitters' AND rank <= 2").collect()
+def test_a_repeated_match_row_changes_nothing_after_cleaning(spark, odd_dir):
+    matches = League(spark, odd_dir).matches
+    once = [tuple(row) for row in clean_matches(matches).collect()]
+    assert len(once) == len({match_id for match_id, *_ in once})
+    assert_rows(clean_matches(matches.union(matches)), once)
 
-    shared, runner_up = sorted(most_boundary_runs(auction_targets), key=lambda row: row.rank)
-    best = max(row.metric_value for row in most_boundary_runs(cleaned_auction_targets))
-    assert best < 2 * runner_up.metric_value < shared.metric_value
+
+def test_a_name_shared_by_many_leaves_no_remainder_on_the_lists(spark, large_dir):
+    def most_boundary_runs(targets):
+        return sorted((row for row in targets if row.category == "hard_hitters"))[:2]
+
+    shared, runner_up = most_boundary_runs(auction_targets(spark, large_dir).collect())
+    cleaned = cleaned_auction_targets(spark, large_dir).collect()
+    best, _ = most_boundary_runs(cleaned)
+    assert best.metric_value < 2 * runner_up.metric_value < shared.metric_value
+    assert not {shared.player, None} & {row.player for row in cleaned}

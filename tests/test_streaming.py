@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creasebook.plans.sql import LOAD_DELIVERIES_CSV_SQL, VENUE_DELIVERY_TABLE_SQL
+from creasebook.schemas import BALL_KEY
 from creasebook.sources.league import League
-from creasebook.sources.warehouse import Warehouse
+from creasebook.sources.warehouse import BY_MATCH, Warehouse
 from creasebook.streaming import csv_ingest, deliveries, live_feed, sql
 from creasebook.table_names import DELIVERIES, VENUE_DELIVERIES
 from tests.builders import add_file, write_csv_files
@@ -39,9 +40,12 @@ def arrive_with_a_stop(spark, tmp_path, warehouse, stopped_before):
     return run
 
 
-def test_scoreboard(arrive_with_a_stop, odd_dir):
+def test_scoreboard(arrive_with_a_stop, odd_dir, warehouse):
     board = arrive_with_a_stop("ball_feed", live_feed.keep_scoreboard, live_feed.SCOREBOARD)
     assert_matches_sql(board, odd_dir, sql.STREAM_LIVE_SCOREBOARD_SQL)
+    log = warehouse["scoreboard_messages"]
+    assert log.read().count() == log.read().select(*BALL_KEY).distinct().count()
+    assert len(log.folders()) == log.read().select(BY_MATCH.of_row()).distinct().count()
 
 
 def test_scoring_windows_and_late_messages(arrive_with_a_stop, odd_dir, warehouse):

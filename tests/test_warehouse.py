@@ -1,12 +1,12 @@
 """Stored tables change atomically, rewrite only what they must, and never destroy anything."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from creasebook.session import CHECKPOINT_SETTING
 from creasebook.sources import scratch
-from creasebook.sources.warehouse import StoredTable, load_table, save_table
+from creasebook.sources.warehouse import BY_MATCH, Batch, Sections, StoredTable, load_table, save_table
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -39,9 +39,9 @@ def test_plain_parquet_is_readable_but_never_written_over(spark, tmp_path, runs)
 
 
 @pytest.mark.parametrize("partition_by", [[], ["venue"]])
-def test_replacing_keys_rewrites_only_their_files(warehouse, runs, partition_by):
+def test_replacing_keys_rewrites_only_their_sections(warehouse, runs, partition_by):
     table = warehouse["runs"]
-    table.write(runs(("100% a/b [x]", 1)), partition_by=partition_by)
+    table.write(runs(("100% a/b [x]", 1)), partition_by=partition_by, sections=Sections("venue", 99))
     untouched = set(table.read().inputFiles())
     table.append(runs(("b b", 2), ("b b", 2), ("c", 3), (None, 4)))
 
@@ -50,6 +50,19 @@ def test_replacing_keys_rewrites_only_their_files(warehouse, runs, partition_by)
     assert untouched < set(table.read().inputFiles())
 
 
+def test_a_merge_of_one_match_opens_and_rewrites_one_folder(spark, warehouse):
+    table, one_match = warehouse["balls"], spark.range(3000, 3001).toDF("match_id")
+    table.write(spark.range(5000).selectExpr("id AS match_id", "0 AS runs"))
+    table.replace_keys(one_match, one_match.selectExpr("*", "4 AS runs"), BY_MATCH)
+    before = set(table.folders())
+    table.replace_keys(one_match, one_match.selectExpr("*", "6 AS runs"))
+
+    (rewritten,) = set(table.folders()) - before
+    assert len(before) == len(table.folders()) == 5
+    assert all(rewritten in file for file in table.rows_for(one_match).inputFiles())
+    assert_rows(table.read().groupBy("runs").count(), [(0, 4999), (6, 1)])
+
+
 def test_a_stop_leaves_the_old_table_and_a_rerun_completes(warehouse, runs, stopped_before):
     table = warehouse["runs"]
     with stopped_before("runs"):
@@ -64,19 +77,21 @@ def test_a_stop_leaves_the_old_table_and_a_rerun_completes(warehouse, runs, stop
     table.replace_keys(change.select("venue"), change)
     assert_rows(table.read(), [("a", 2)])
 
-    on_disk = {file.name for file in Path(warehouse.folder).rglob("*.parquet")}
-    in_use = {Path(uri).name for uri in table.read().inputFiles()}
-    assert {Path(uri).name for uri in table.unused_files()} == on_disk - in_use != set()
 
-
-def test_a_replayed_batch_is_skipped_even_after_compaction(spark, warehouse, runs):
+def test_many_batches_leave_few_folders_and_a_replay_is_skipped(spark, warehouse, runs, monkeypatch):
+    monkeypatch.setattr("creasebook.sources.warehouse.MAX_FOLDERS_PER_SECTION", 3)
     table = warehouse["runs"]
-    table.append(runs(("a", 1)), batch_id=0)
-    table.append(runs(("b", 2)), batch_id=1)
-    StoredTable(spark, str(table)).compact(["venue"])
-    table.append(runs(("b", 2)), batch_id=1)
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
-    assert len(table.read().inputFiles()) == 1
+    for number in range(8):
+        for attempt in table, StoredTable(spark, str(table)):
+            attempt.append(runs(("a", number)), batch=Batch("feed", number))
+        assert len(table.folders()) <= 3
+    assert_rows(table.read(), [("a", number) for number in range(8)])
+
+
+def test_a_batch_of_another_stream_is_an_error(warehouse, runs):
+    warehouse["runs"].append(runs(("a", 1)), batch=Batch("feed", 3))
+    with pytest.raises(ValueError, match="another stream"):
+        warehouse["runs"].append(runs(("b", 2)), batch=Batch("fresh checkpoint", 0))
 
 
 def test_rows_of_another_shape_are_refused(warehouse, runs):
@@ -87,12 +102,12 @@ def test_rows_of_another_shape_are_refused(warehouse, runs):
 
 def test_intermediate_results_go_to_the_configured_folder(spark, runs):
     (file,) = scratch.materialize(runs(("a", 1)), "runs").inputFiles()
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+    assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch.new_folder(cluster, "runs")
