@@ -98,7 +98,7 @@ def remove_repeated_bytes(
         return search.mark_block(batches)
 
     marks = segments.groupBy("block").applyInArrow(mark_block, from_arrow_schema(_MARKS))
-    return shards.join(marks, _cut_out, _RESULT)
+    return shards.finish(marks, _cut_out, _RESULT)
 
 
 class _Earliest(dict[bytes, Place]):

@@ -79,7 +79,7 @@ def remove_repeated_passages(
         .select("shard", "n", F.explode("starts").alias("start"))
         .select("shard", "start", (F.col("start") + F.col("n")).alias("end"))
     )
-    return shards.join(repeated, _cut_out, _RESULT)
+    return shards.finish(repeated, _cut_out, _RESULT)
 
 
 def _where_surroundings_differ(sightings: DataFrame) -> DataFrame:

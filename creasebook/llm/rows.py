@@ -42,12 +42,14 @@ def one_per_key(boxes: DataFrame, columns: Sequence[str] = KEY) -> DataFrame:
     return boxes.withColumn("copy", F.row_number().over(order)).where("copy = 1").drop("copy")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], rest: bool = False) -> DataFrame:
     """Drop, without a shuffle, most ``rows`` that a later join with ``wanted`` would drop.
 
     Keys are hashed to a fixed number of slots and only the occupied slots are broadcast, so the
-    broadcast is bounded however large ``wanted`` is. No matching row is ever dropped.
+    broadcast is bounded however large ``wanted`` is. No matching row is ever dropped. With
+    ``rest``, the dropped rows are returned instead.
     """
     slot = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_SLOTS))
     occupied = wanted.select(slot.alias("occupied_slot")).distinct()
-    return rows.join(F.broadcast(occupied), slot == F.col("occupied_slot"), "left_semi")
+    how = "left_anti" if rest else "left_semi"
+    return rows.join(F.broadcast(occupied), slot == F.col("occupied_slot"), how)

@@ -16,12 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from creasebook.llm import rows
 from creasebook.llm.arrays import offsets_of, run_starts, utf8
+from creasebook.llm.columns import ceil_div, positions
+from creasebook.sources.scratch import materialize
 
 SHARD_BYTES = 2 << 20
 
 # What a row costs in memory besides its text.
 _ROW_BYTES = 64
-_WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = _COPIES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,13 @@ class Shard:
     number: int
     doc_ids: pa.ChunkedArray
     texts: list[bytes]
+    copies: pa.ChunkedArray
 
     @classmethod
     def of(cls, table: pa.Table) -> "Shard":
-        ordered = table.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
-        return cls(table["shard"][0].as_py(), ordered["doc_id"], utf8(ordered["text"]))
+        ordered = table.sort_by([(name, "ascending") for name in ("doc_id", "row_hash", "copies")])
+        number = table["shard"][0].as_py()
+        return cls(number, ordered["doc_id"], utf8(ordered["text"]), ordered["copies"])
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,24 @@ class Shards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
-        texts = rows.texts(docs)
-        size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = size // shard_bytes + 1
+        """A row repeated often enough to overfill a shard enters twice: first, and for the rest."""
+        hashed = rows.texts(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
+        sizes = materialize(hashed.groupBy("row_hash").agg(size, F.count("*").alias("n")), "row-sizes")
+        count = (sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
+
+        heavy = sizes.where((F.col("n") > 2) & (F.col("size") > shard_bytes))
+        combined = (
+            rows.sieve(hashed, heavy, ["row_hash"])
+            .groupBy(*hashed.columns)
+            .count()
+            .select(*hashed.columns, F.explode(F.array(F.lit(1), F.col("count") - 1)).alias("copies"))
+            .where("copies > 0")
+        )
+        single = rows.sieve(hashed, heavy, ["row_hash"], rest=True).withColumn("copies", F.lit(1))
         # Shards are ranges of the hash, so that rows with equal ids keep their order at any count.
-        top_bits = F.shiftright("row_hash", 32) + (1 << 31)
-        hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-        return cls(hashed.withColumn("shard", F.shiftright(top_bits * count, 32).cast("int")), count)
+        shard = F.shiftright((F.shiftright("row_hash", 32) + (1 << 31)) * count, 32).cast("int")
+        return cls(single.union(combined).withColumn("shard", shard), count)
 
     def apply(self, function: Callable[[Shard], dict], schema: pa.Schema) -> DataFrame:
         """The rows that ``function`` returns for every shard, as arrays by column name."""
@@ -72,6 +87,22 @@ class Shards:
         both = self.documents.groupBy("shard").cogroup(findings.groupBy("shard"))
         return both.applyInArrow(on_shard, from_arrow_schema(schema))
 
+    def finish(
+        self, findings: DataFrame, function: Callable[[Shard, pa.Table], dict], schema: pa.Schema
+    ) -> DataFrame:
+        """Like ``join`` for a ``function`` with a row per document; gives one per input row."""
+        counted = self.join(
+            findings,
+            lambda shard, found: function(shard, found) | {"copies": shard.copies},
+            schema.append(pa.field("copies", pa.int64())),
+        )
+        left = F.col("copies") - F.col("lot") * _COPIES_AT_ONCE
+        return (
+            counted.withColumn("lot", F.explode(positions(ceil_div(F.col("copies"), _COPIES_AT_ONCE))))
+            .withColumn("copy", F.explode(positions(F.least(left, F.lit(_COPIES_AT_ONCE)))))
+            .select(*schema.names)
+        )
+
 
 @dataclass(frozen=True)
 class SeedRuns:

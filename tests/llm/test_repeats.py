@@ -1,6 +1,7 @@
 """Both substring deduplications and the suffix sorter against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 
 from creasebook.llm.repeated_bytes import remove_repeated_bytes
 from creasebook.llm.repeated_passages import remove_repeated_passages
+from creasebook.llm.shards import Shards
 from creasebook.llm.suffix_array import COVER, PERIOD, SuffixSorter
-from tests.llm.corpora import Document, documents, edited, odd_documents, prose, words_of
+from tests.llm.corpora import Document, bag, documents, edited, odd_documents, prose, words_of
 
 
 def repetitive_corpus() -> list[Document]:
@@ -104,13 +106,21 @@ def test_rows_with_equal_ids_are_ordered_alike_at_every_shard_size(spark):
     assert sum(n_removed == 0 for _, _, n_removed, _, _ in coarse) == 1
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
-def test_all_passes_share_one_shuffle_of_the_text(spark, tmp_path, operator):
+@pytest.mark.parametrize(
+    "operator, passes", [(remove_repeated_passages, 4), (remove_repeated_bytes, 3)]
+)
+def test_all_passes_share_one_shuffle_of_the_text(spark, tmp_path, operator, passes):
     documents(spark, repetitive_corpus()[:20]).write.parquet(str(tmp_path / "docs"))
     result = operator(spark.read.parquet(str(tmp_path / "docs")))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan)) == passes - 1
+
+
+def test_a_much_repeated_row_does_not_overfill_its_shard(spark):
+    docs = spark.range(70_000).selectExpr("7 AS doc_id", "repeat('word ', 20) AS text")
+    assert Shards.of(docs).documents.count() == 2
+    assert bag(remove_repeated_bytes(docs), "n_removed") == {(0,): 1, (100,): 69_999}
 
 
 def test_the_cover_reaches_every_difference():
