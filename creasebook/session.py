@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Mapping
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,8 @@ def build_session(
             # nearly a million of them on one core while the others idle.
             "spark.sql.files.openCostInBytes": str(256 * 1024),
             "spark.ui.showConsoleProgress": "false",
+            # Python workers import this package, wherever the program was started.
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         }
     options |= settings or {}
     return SparkSession.builder.appName("creasebook").config(map=options).getOrCreate()
