@@ -55,7 +55,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Rows that arrive sorted by the integer ``column``, in batches that split none of its values."""
+    """Rows that arrive sorted by the integer ``column``, in batches that split no value of it."""
     held = []
     for batch in batches:
         joined = pa.concat_batches([*held, batch])

@@ -1,11 +1,11 @@
 """Finding benchmark items inside documents by MinHash containment, in built-in expressions only.
 
 Items are partitioned by size, in powers of two. Each is sketched by the least hashes of its
-shingles, and a partition's sketches are longer than the number of shingles that its largest item may
-lack. A document that contains an item must therefore hit the sketch a known number of times, so the
-search misses nothing, however short the item and however long the document. A document posts only
-the hashes that are low enough for a partition whose items could fit into it. The few documents with
-enough hits are then compared with their items shingle by shingle.
+shingles, and a partition's sketches are longer than the number of shingles that its largest item
+may lack. A document that contains an item must therefore hit the sketch a known number of times, so
+the search misses nothing, however short the item and however long the document. A document posts
+only the hashes that are low enough for a partition whose items could fit into it. The few documents
+with enough hits are then compared with their items shingle by shingle.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from creasebook.llm.columns import ceil_div, let, or_empty, positions
 from creasebook.operators.joins import lookup
 from creasebook.sources.scratch import materialize
 
-# Hits asked of a document even for a partition's largest item, so that one stock phrase is not enough.
+# Hits asked even for a partition's largest item, so that one stock phrase is not enough.
 _FEWEST_HITS = 2
 
 
@@ -61,7 +61,7 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, the highest ``containment``."""
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, highest ``containment``."""
     found = leaks.groupBy(*rows.KEY).agg(
         F.count("*").alias("n_items"), F.max("containment").alias("containment")
     )
@@ -87,7 +87,7 @@ def _shingles(length: int, form: Callable[[list[Column]], Column]) -> Column:
 
 
 def _ranked_shingles(items: DataFrame, spelled: Column, percent: int) -> DataFrame:
-    """The distinct shingles of each distinct item, ranked for its sketch, with its partition's terms.
+    """Each distinct item's distinct shingles, ranked for its sketch, with its partition's terms.
 
     Shingles that several items share rank last. A stock phrase then stays out of the sketches, and
     does not pair all its items with all documents that use it.

@@ -184,7 +184,8 @@ class _Scanner:
 
     def matches(self, spaced: str) -> list[tuple[int, int, str]]:
         """Start, end and phrase of every match, from the left and the longest first."""
-        found = ((end + 1 - size, end, phrase) for end, (size, phrase) in self.automaton.iter(spaced))
+        ends = self.automaton.iter(spaced)
+        found = ((end + 1 - size, end, phrase) for end, (size, phrase) in ends)
         return sorted(found, key=lambda match: (match[0], -match[1]))
 
     def strictest(self, matches: list[tuple[int, int, str]]) -> float:

@@ -45,7 +45,7 @@ class MinHash:
     miss_rate: float = 1e-6
 
     def __post_init__(self) -> None:
-        in_range = self.shingle_words > 0 and 0 < self.percent <= 100 and 0 < self.coordinates <= 256
+        in_range = self.shingle_words > 0 and 0 < self.percent <= 100 and self.coordinates <= 256
         if not in_range or self.min_matches < 1:
             raise ValueError(f"no signature can find the links of {self}")
 
@@ -90,7 +90,7 @@ class MinHash:
                     "text_hash": batch["text_hash"],
                     "n_shingles": sizes,
                     "set_digest": pa.array(digests, pa.binary()),
-                    "postings": list_array(offsets_of((sizes > 0) * len(numbers)), postings.ravel()),
+                    "postings": list_array(offsets_of(sizes > 0) * len(numbers), postings.ravel()),
                     "marks": [next(marks).tobytes() if size else b"" for size in sizes],
                 }
             )
@@ -124,7 +124,8 @@ class MinHash:
         for start, end in cuts(counts, 1 << 14):
             a = np.repeat(np.arange(start, end), counts[start:end])
             b = ranges(first[start:end], counts[start:end])
-            fitting = 100 * np.minimum(size[a], size[b]) >= self.percent * np.maximum(size[a], size[b])
+            smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            fitting = 100 * smaller >= self.percent * larger
             alive, misses = fitting & (leader[a] != leader[b]), np.zeros(len(a), dtype=np.int64)
             for half in halves:
                 a, b = a[alive], b[alive]
@@ -137,7 +138,7 @@ class MinHash:
             yield a[unreported], b[unreported]
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From members with partners and texts, sorted by tile, links that connect all true pairs."""
+        """From members with partners and texts, sorted by tile, links that join all true pairs."""
         links = []
         for _, members in groupby(self._members(batches), lambda member: member.tile):
             links += self._spanning_links({member.node: member for member in members})

@@ -63,7 +63,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         length = F.col("end_word") - F.col("first_word")
         taken = self.pieces().groupBy("entry").agg(F.sum(length).alias("taken"))
         counted = self.documents.join(taken, "entry", "left").fillna(0, ["taken"])

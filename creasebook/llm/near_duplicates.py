@@ -79,7 +79,8 @@ def _grouped(docs: DataFrame, minhash: MinHash, crowded: int, tile_size: int) ->
 
     followed = links_in(_leader_tiles(nodes, crowded, tile_size))
     led = nodes.join(followed.toDF("leader", "node"), "node", "left")
-    merged = links_in(_list_tiles(led.withColumn("leader", F.coalesce("leader", "node")), tile_size))
+    led = led.withColumn("leader", F.coalesce("leader", "node"))
+    merged = links_in(_list_tiles(led, tile_size))
 
     entries = lookup(signed, sets, ["set_digest"]).withColumn("node", F.coalesce("node", "entry"))
     grouped = with_component(entries, "node", followed.union(merged), "group")

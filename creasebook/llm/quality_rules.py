@@ -99,7 +99,8 @@ def ablate(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     kept without it (``n_regained``, ``words_regained``), and the other rules that fail
     ``always_with`` it and ``ever_with`` it.
     """
-    patterns = ledger.groupBy("failed").agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    totals = F.count("*").alias("n"), F.sum("n_words").alias("words")
+    patterns = ledger.groupBy("failed").agg(*totals)
     every_rule = F.map_from_arrays(F.lit(list(BITS)), F.lit(list(BITS.values())))
     failures = patterns.select("*", F.explode(every_rule).alias("rule", "bit")).where(
         F.col("failed").bitwiseAND(F.col("bit")) != 0

@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """True for the fifth of the ids whose labels are never learnt from, so they can test a model."""
+    """True for the fifth of the ids whose labels are kept back to test a model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 

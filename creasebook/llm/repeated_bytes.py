@@ -129,7 +129,8 @@ class _Search:
             return window_hashes(pieces, self.seed_bytes, 8)
 
         runs = SeedRuns.of(seed_hashes, offsets, self.window, self.seed_bytes)
-        return SeedRuns((scramble(runs.seeds) & _SEED_MASK).view(np.int64), runs.starts, runs.counts)
+        seeds = scramble(runs.seeds) & _SEED_MASK
+        return SeedRuns(seeds.view(np.int64), runs.starts, runs.counts)
 
     def count_seeds(self, shard: Shard) -> dict:
         data, offsets = _end_to_end(shard.texts)
@@ -191,7 +192,7 @@ class _Search:
             yield pa.record_batch(self._later_windows(segments), _MARKS)
 
     def _later_windows(self, segments: _Earliest) -> dict:
-        """Segments are laid out in corpus order, so of equal windows the leftmost is the earliest."""
+        """Segments are laid out in corpus order, so the leftmost of equal windows is earliest."""
         texts = sorted(segments, key=segments.get)
         data, offsets = _end_to_end(texts)
         sorter = SuffixSorter(data)

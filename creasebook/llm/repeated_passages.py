@@ -95,7 +95,7 @@ def _compact(junctions: DataFrame) -> DataFrame:
     visit = F.row_number().over(Window.partitionBy("shard").orderBy("place"))
     visits = junctions.withColumn("visit", visit)
     leaving = visits.select("shard", "visit", F.col("place").alias("first"))
-    arriving = visits.select("shard", (F.col("visit") - 1).alias("visit"), F.col("place").alias("last"))
+    arriving = leaving.withColumn("visit", F.col("visit") - 1).withColumnRenamed("first", "last")
     return leaving.join(arriving, ["shard", "visit"]).drop("visit")
 
 
@@ -157,7 +157,8 @@ class _Graph:
         first, end = first[inside], end[inside]
         starts: dict[tuple[bytes, int], list[int]] = {}
         for start, stop, passage in zip(first.tolist(), end.tolist(), words.passages(first, end)):
-            starts.setdefault((hashlib.sha256(passage).digest()[:16], stop - start), []).append(start)
+            digest = hashlib.sha256(passage).digest()[:16]
+            starts.setdefault((digest, stop - start), []).append(start)
         return {
             "digest": [digest for digest, _ in starts],
             "shard": [shard.number] * len(starts),

@@ -52,7 +52,8 @@ class Shards:
         """A row repeated often enough to overfill a shard enters twice: first, and for the rest."""
         hashed = rows.texts(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
         size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
-        sizes = materialize(hashed.groupBy("row_hash").agg(size, F.count("*").alias("n")), "row-sizes")
+        sizes = hashed.groupBy("row_hash").agg(size, F.count("*").alias("n"))
+        sizes = materialize(sizes, "row-sizes")
         count = (sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
 
         heavy = sizes.where((F.col("n") > 2) & (F.col("size") > shard_bytes))
@@ -60,7 +61,7 @@ class Shards:
             rows.sieve(hashed, heavy, ["row_hash"])
             .groupBy(*hashed.columns)
             .count()
-            .select(*hashed.columns, F.explode(F.array(F.lit(1), F.col("count") - 1)).alias("copies"))
+            .selectExpr(*hashed.columns, "explode(array(1, count - 1)) AS copies")
             .where("copies > 0")
         )
         single = rows.sieve(hashed, heavy, ["row_hash"], rest=True).withColumn("copies", F.lit(1))
@@ -79,7 +80,7 @@ class Shards:
     def join(
         self, findings: DataFrame, function: Callable[[Shard, pa.Table], dict], schema: pa.Schema
     ) -> DataFrame:
-        """Like ``apply``, but ``function`` also gets the ``findings`` with that ``shard`` number."""
+        """Like ``apply``, but ``function`` also gets the ``findings`` for that ``shard``."""
 
         def on_shard(table: pa.Table, found: pa.Table) -> pa.Table:
             return pa.table(function(Shard.of(table), found), schema)
@@ -98,7 +99,8 @@ class Shards:
         )
         left = F.col("copies") - F.col("lot") * _COPIES_AT_ONCE
         return (
-            counted.withColumn("lot", F.explode(positions(ceil_div(F.col("copies"), _COPIES_AT_ONCE))))
+            counted.withColumn("lots", ceil_div(F.col("copies"), _COPIES_AT_ONCE))
+            .withColumn("lot", F.explode(positions(F.col("lots"))))
             .withColumn("copy", F.explode(positions(F.least(left, F.lit(_COPIES_AT_ONCE)))))
             .select(*schema.names)
         )

@@ -16,7 +16,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
             [words[place] || ' ' || words[place + 1] FOR place IN range(1, len(words))])) AS shingle
         FROM texts),
     sizes AS (
-        SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+        SELECT doc_id, count(shingle) AS n
+        FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     links AS MATERIALIZED (
         SELECT a, b FROM (
             SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
@@ -24,7 +25,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
         JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
         WHERE 100 * shared >= 80 * (x.n + y.n - shared)),
     reached (doc_id, other) AS (
-        SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+        SELECT doc_id, doc_id FROM sizes
+        UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
     SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
     FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 
@@ -35,10 +37,12 @@ PASSAGE_DEDUP_SQL = f"""
     passages AS (
         SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
     counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) AS copies FROM passages),
     judged AS (
-        SELECT *, max(copies) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS gone
+        SELECT *,
+            max(copies) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS gone
         FROM counted)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
         sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256

@@ -71,14 +71,15 @@ class Landmarks:
             holders = np.where(self._keys[slots] == keys[likely], self._holders[slots], 0)
             own, theirs = np.repeat(likely, holders), ranges(self._first[slots], holders)
             cells = word[own] * width + self._landmark[theirs]
-            cosines = np.bincount(cells, weights[own] * self._weights[theirs], (end - first) * width)
+            products = weights[own] * self._weights[theirs]
+            cosines = np.bincount(cells, products, (end - first) * width)
             yield np.square(cosines).reshape(end - first, width)
 
     def weighted_sums(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         return np.concatenate([block @ coefficients for block in self.kernel_blocks(words)])
 
     def projection(self) -> np.ndarray:
-        """The matrix that turns kernel values into features whose products approximate the kernel."""
+        """Turns kernel values into features whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(np.vstack(list(self.kernel_blocks(self.words))))
         usable = values > 1e-8
         return vectors[:, usable] / np.sqrt(values[usable])

@@ -7,8 +7,8 @@ corpus is a single pass without a shuffle.
 
 A label may belong to one sentence or to a longer text. Every sentence of a clean text is a clean
 example, and of a toxic text the sentence that the machine finds worst is a toxic one (Andrews et
-al., "Support Vector Machines for Multiple-Instance Learning", 2002). A logistic curve then turns the
-margins of a text's sentences into a probability.
+al., "Support Vector Machines for Multiple-Instance Learning", 2002). A logistic curve then turns
+the margins of a text's sentences into a probability.
 """
 
 import random
@@ -46,8 +46,9 @@ _DISGUISED_ONE_IN = 6
 class Sentences:
     """Texts as numbers into their distinct ``tokens``.
 
-    Sentence s has the ``words`` from ``word_offsets[s]`` on, each once, so that a harmless word does
-    not add up by repetition. Text t has the sentences from ``text_offsets[t]`` on, at least one.
+    Sentence s has the ``words`` from ``word_offsets[s]`` on, each once, so that a harmless word
+    does not add up by repetition. Text t has the sentences from ``text_offsets[t]`` on, at least
+    one.
     """
 
     tokens: pa.Array
@@ -149,7 +150,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         sentences = Sentences.of(texts)
-        plain = pc.utf8_trim(pc.utf8_lower(sentences.tokens), string.punctuation).dictionary_encode()
+        lowered = pc.utf8_lower(sentences.tokens)
+        plain = pc.utf8_trim(lowered, string.punctuation).dictionary_encode()
         values = self._values(plain.dictionary.to_numpy(zero_copy_only=False))
         evidence = sentences.evidence(sentences.sums(values[plain.indices.to_numpy()]) + self.bias)
         # Rounding hides the last bits, which depend on how the rows were batched.

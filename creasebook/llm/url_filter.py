@@ -122,7 +122,9 @@ def _probes(index: RuleIndex) -> Column:
         possible = F.filter(shapes, lambda s: (s[0] <= F.size(labels)) & (s[1] <= F.length("path")))
         return F.transform(
             possible,
-            lambda s: F.concat(F.array_join(F.slice(labels, -s[0], s[0]), "."), F.left("path", s[1])),
+            lambda s: F.concat(
+                F.array_join(F.slice(labels, -s[0], s[0]), "."), F.left("path", s[1])
+            ),
         )
 
     return let(F.split("host", r"\."), fitting)

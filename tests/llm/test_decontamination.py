@@ -30,10 +30,12 @@ ITEMS = [
 
 def leaky_corpus() -> list[tuple]:
     passages = [text for _, text in ITEMS if text]
-    passages += [edited(prose(size, size), seed, 1 + seed % 6) for size in (36, 59, 140) for seed in range(12)]
-    passages += [prose(14, 12), prose(14, 11), prose(36, 36).title().replace(" ", ",\n"), STOCK_PHRASE]
+    for size in 36, 59, 140:
+        passages += [edited(prose(size, size), seed, 1 + seed % 6) for seed in range(12)]
+    passages += [prose(14, 12), prose(14, 11), prose(36, 36).title().replace(" ", ",\n")]
+    passages.append(STOCK_PHRASE)
     passages.append(f"{prose(11, 11)} {prose(59, 59)} {prose(11, 11)}")
-    texts = [f"{prose(1000 + at, 60)} {text} {prose(2000 + at, 9)}" for at, text in enumerate(passages)]
+    texts = [f"{prose(n, 60)} {text} {prose(2 * n, 9)}" for n, text in enumerate(passages, 1000)]
     return [*enumerate([*texts, prose(5, 5), prose(14, 12)]), *odd_documents()]
 
 

@@ -12,13 +12,15 @@ from tests.llm.corpora import documents, odd_documents, prose
 
 def test_notices_match_brute_force(spark):
     chance = random.Random(0)
-    pieces = [*PHRASES, "CC-BY", "cc\n\nby", "xcc by", "cc byé", "ALL", "rights_reserved", "sa", "1"]
+    pieces = [*PHRASES, "CC-BY", "cc\n\nby", "xcc by", "cc byé", "ALL", "rights_reserved", "sa"]
+    pieces.append("1")
     texts = [chance.choice(" ,\t").join(chance.choices(pieces, k=size % 9)) for size in range(200)]
     corpus = [*enumerate(texts), *odd_documents(), (None, f"{prose(1, 30_000)} cc by cc by")]
 
     expected = Counter()
     for doc_id, text in corpus:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         runs = {(at, " ".join(words[at : at + n])) for at in range(len(words)) for n in range(1, 9)}
         expected[doc_id, len(words), tuple(sorted(run for run in runs if run[1] in PHRASES))] += 1
     assert expected == Counter(

@@ -15,7 +15,7 @@ SOURCES = {"": 2, "B": 150, "a": 60, "b": 1, "blank": 0, "Ｆ": 90, "\U0001d406"
 
 def corpus() -> list[tuple]:
     names = [source for source, count in SOURCES.items() for _ in range(count)]
-    rows = [(number, prose(number, 3 + number % 150), source) for number, source in enumerate(names)]
+    rows = [(n, prose(n, 3 + n % 150), source) for n, source in enumerate(names)]
     return [*rows, (8000, " ", "blank"), *((*row, "a") for row in odd_documents())]
 
 
@@ -44,7 +44,8 @@ def docs(spark):
 
 
 def planned(docs):
-    return plan_mix(docs, cycled_weights(docs, (5, 2, 1)), block_words=BLOCK, blocks_per_shard=SHARD)
+    weights = cycled_weights(docs, (5, 2, 1))
+    return plan_mix(docs, weights, block_words=BLOCK, blocks_per_shard=SHARD)
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Each stage of the corpus pipeline acts on what the one before it kept. The insults are made up."""
+"""Each stage of the pipeline acts on what the one before it kept. The insults are made up."""
 
 from collections import Counter
 
@@ -11,13 +11,17 @@ from tests.llm.corpora import bag, edited, odd_documents, prose, table, with_cla
 ITEM = prose(7000, 20)
 CLEAN = [(seed, prose(seed, 200)) for seed in range(60)]
 TOXIC = [(seed, f"{prose(seed, 30)} blockhead {prose(-seed, 30)}") for seed in range(100, 130)]
-COPIES = [(200, CLEAN[0][1]), (201, edited(CLEAN[1][1], 1, 2)), (9008, prose(908, 70)), (9005, "ONE")]
+COPIES = [(200, CLEAN[0][1]), (201, edited(CLEAN[1][1], 1, 2))]
+COPIES += [(9008, prose(908, 70)), (9005, "ONE")]
 LEAKS = [(300, f"{prose(300, 90)} {ITEM}")]
 
 
 def write_tables(spark, folder, corpus):
     docs = table(spark, corpus, doc_id="int64", text="string").withColumns(
-        {"source": F.when(F.col("doc_id") % 2 == 0, "even"), "n_chars": F.length("text").cast("long")}
+        {
+            "source": F.when(F.col("doc_id") % 2 == 0, "even"),
+            "n_chars": F.length("text").cast("long"),
+        }
     )
     labels = [(doc_id, int((doc_id, text) in TOXIC)) for doc_id, text in corpus]
     tables = {

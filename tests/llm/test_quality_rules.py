@@ -21,7 +21,8 @@ def test_measurements_match_brute_force(spark):
     chance = random.Random(0)
     pieces = ["a ", "b\n", "ab ", "#<", " ", "\r\n", "\n", "😀\t", "\xa0"]
     corpus = [(size, "".join(chance.choices(pieces, k=size))) for size in range(150)]
-    corpus += [*odd_documents(), (200, "again " * 50_000), (201, f"{prose(1, 100_000)} {prose(1, 9)}")]
+    corpus += [*odd_documents(), (200, "again " * 50_000)]
+    corpus.append((201, f"{prose(1, 100_000)} {prose(1, 9)}"))
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert bag(write_ledger(documents(spark, corpus)), *columns) == Counter(
         (doc_id, *measured(text)) for doc_id, text in corpus

@@ -1,10 +1,10 @@
 """The ready-made corpus queries on realistic tables: their columns, and SQL where there is any."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from creasebook.llm import queries, sql
+from creasebook.llm.__main__ import main
+from tests.comparison import assert_matches_sql
 
 COLUMNS = {
     "source_mix": "size bigint, source_size bigint, target double, taken bigint, source string",
@@ -21,13 +21,8 @@ COLUMNS = {
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "passage_dedup", "url_verdicts"])
 def test_query_matches_its_sql(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in "documents", "pages":
-            connection.read_parquet(f"{sample_dir}/{table}.parquet").to_view(table)
-        expected = pa.table(connection.sql(getattr(sql, f"{name.upper()}_SQL")))
-    actual, key = getattr(queries, name)(spark, sample_dir).toArrow(), expected.column_names[0]
-    assert actual.schema.types == expected.schema.types
-    assert actual.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
+    result = getattr(queries, name)(spark, sample_dir)
+    assert_matches_sql(result, sample_dir, getattr(sql, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("name", COLUMNS)
@@ -36,3 +31,8 @@ def test_query_reports_every_document(spark, sample_dir, name):
     assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {COLUMNS[name]}"
     ids = queries.read_table(spark, sample_dir, "documents").select("doc_id").collect()
     assert sorted(row.doc_id for row in result.collect()) == sorted(row.doc_id for row in ids)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["licence_report", sample_dir, str(tmp_path / "report")])
+    assert not spark.read.parquet(str(tmp_path / "report")).where("labels = 'mit'").isEmpty()

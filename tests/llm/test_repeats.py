@@ -24,7 +24,7 @@ def repetitive_corpus() -> list[Document]:
     texts = [base, base, *(edited(base, seed, 4) for seed in range(8))]
     texts += [f"{prose(seed, 30)}\n{passage}  {prose(-seed - 500, 9)}" for seed in range(10, 40)]
     texts += [inner, f"{inner} {prose(3, 5)}", f"{prose(4, 50)} {prose(5, 9)} {prose(4, 50)}"]
-    texts += [prose(6, 35), prose(6, 35), prose(7, 34), prose(7, 34), "x" * 99, "y" * 101, "z" * 900]
+    texts += [*[prose(6, 35), prose(7, 34)] * 2, "x" * 99, "y" * 101, "z" * 900]
     texts += ["la " * 35, "lo " * 36, "tick tock " * 60, "p q r " * 13 + prose(8, 40), "\0" * 300]
     texts += [" ".join(chance.choices("ab", (9, 1), k=chance.randrange(200))) for _ in range(40)]
     ids = chance.sample(range(1000), len(texts))
@@ -73,7 +73,8 @@ def outcome(result) -> Counter:
 
 
 @pytest.mark.parametrize(
-    "window, seed_words, shard_bytes", [(35, 10, 1 << 21), (35, 10, 9000), (12, 3, 30000), (2, 5, 90000)]
+    "window, seed_words, shard_bytes",
+    [(35, 10, 1 << 21), (35, 10, 9000), (12, 3, 30000), (2, 5, 90000)],
 )
 def test_repeated_passages_match_brute_force(spark, window, seed_words, shard_bytes):
     corpus = repetitive_corpus()
@@ -128,7 +129,9 @@ def test_the_cover_reaches_every_difference():
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.tuples(st.text("ab\0ÿ", min_size=1, max_size=5), st.integers(1, 90)), min_size=1))
+@given(
+    st.lists(st.tuples(st.text("ab\0ÿ", min_size=1, max_size=5), st.integers(1, 90)), min_size=1)
+)
 def test_buckets_form_the_suffix_array_despite_long_ties(repeats):
     text = "".join(unit * times for unit, times in repeats).encode("latin-1")
     found = np.concatenate(list(SuffixSorter(text).buckets(np.arange(len(text)), size=128)))

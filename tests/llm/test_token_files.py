@@ -20,7 +20,8 @@ def tokenizer_file(name: str) -> str:
 
 
 @pytest.mark.parametrize(
-    "name, end_id, word_by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
+    "name, end_id, word_by_word",
+    [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)],
 )
 def test_round_trip_in_order_of_id(spark, tmp_path, many_tasks, name, end_id, word_by_word):
     corpus = [*odd_documents(), (5, AWKWARD), *((500 - n, prose(n, n)) for n in range(120))]
@@ -42,8 +43,8 @@ def test_round_trip_in_order_of_id(spark, tmp_path, many_tasks, name, end_id, wo
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     parts = pq.read_table(folder / "manifest").sort_by("base").to_pylist()
-    tokens = [np.memmap(Path(folder, part["name"] + ".tokens"), part["dtype"], "r") for part in parts]
-    starts = [np.fromfile(folder / f"{part['name']}.offsets", "<u8")[:-1] + part["base"] for part in parts]
+    tokens = [np.memmap(Path(folder, f"{p['name']}.tokens"), p["dtype"], "r") for p in parts]
+    starts = [np.fromfile(folder / f"{p['name']}.offsets", "<u8")[:-1] + p["base"] for p in parts]
     assert len(parts) > 7
     assert np.concatenate(tokens).astype("<u4").tobytes() == b"".join(row.ids for row in stored)
     assert np.concatenate(starts).tolist() == [row.start for row in stored]

@@ -60,7 +60,7 @@ def test_the_kernel_matches_its_definition_and_the_features_reproduce_it():
 
 @pytest.mark.parametrize(
     "insult",
-    ["blockhead", "NINCOMPOOP!", "b l o c k h e a d", "d.i.m.w.i.t.t.e.d", "blocxkhead", "nincompooop"],
+    "blockhead|NINCOMPOOP!|b l o c k h e a d|d.i.m.w.i.t.t.e.d|blocxkhead|nincompooop".split("|"),
 )
 def test_disguised_insults_are_recognised(model, insult):
     texts = [f"{prose(5000, 5)} {word} {prose(5001, 5)}" for word in (insult, "friend")]
@@ -83,10 +83,11 @@ def test_whole_texts_are_scored_and_only_toxic_rows_go(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, EXAMPLES[:8])
-    assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels_of(spark, labels))).count() == 8
+    model = toxicity.fit_toxicity(docs, labels_of(spark, labels))
+    assert toxicity.drop_toxic(docs, model).count() == 8
 
 
-def test_the_training_sample_is_bounded_and_leaves_out_held_out_labels(spark, monkeypatch, tmp_path):
+def test_the_sample_is_bounded_and_leaves_out_held_out_labels(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(toxicity, "fit_examples", lambda texts, *_: texts)
     docs, labels = documents(spark, EXAMPLES), labels_of(spark, LABELS)
     assert len(toxicity.fit_toxicity(docs, labels, texts_per_class=7)) == 14

@@ -18,7 +18,8 @@ RULES = [
     *[("Both.test", None, "allow"), ("both.test", "", "block"), (None, "/", "block")],
     *[("é.test", "/ü", "block"), ("a.tie.test", "/", "allow"), ("tie.test", "/en", "block")],
 ]
-HOSTS = "example.com WWW.Example.COM a.www.example.com badexample.com com .com example.com:80".split()
+HOSTS = ["example.com", "WWW.Example.COM", "a.www.example.com", "badexample.com", "example.com:80"]
+HOSTS += ["com", ".com"]
 HOSTS += ["", "x.net", "net.", "both.test", "é.test", "É.test", "a.tie.test", "x." * 5000 + "com"]
 HOSTS += [f"m.site{n}.test" for n in range(0, 320, 7)]
 PATHS = ["", "/", "/en", "/en/x?y#z", "/EN/", "?/en/", "#/es/", "/es/\n", "/aa" * 9000, "/üb"]
