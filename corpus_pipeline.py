@@ -4,8 +4,9 @@ Toxic documents, near duplicates and documents that contain benchmark items are
 mixed to the source weights, and the mix is encoded. Each stage reads all that the one before it
 kept, from Parquet in the shared checkpoint folder, so a lost executor never costs an earlier stage.
 
-Every stage takes a null text as empty, processes long texts whole, accepts null and repeated ids and
-gives no rows for none. All but the last return the columns that they were given, whatever those are.
+Every stage takes a null text as empty, processes long texts whole, accepts null and repeated ids
+and gives no rows for none. All but the last return the columns that they were given, whatever those
+are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group that shares 80% of its 5-word shingles."""
+    """Keep the row with the least id of each group that shares 80% of its 5-word shingles."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
