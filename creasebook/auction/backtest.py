@@ -24,7 +24,9 @@ _LIST = ["season", "category"]
 _BATTING = (*BATTING_TOTALS, *LISTED_TOTALS)
 
 
-def shortlist_backtest(deliveries: DataFrame, matches: DataFrame, marks: Marks = Marks()) -> DataFrame:
+def shortlist_backtest(
+    deliveries: DataFrame, matches: DataFrame, marks: Marks = Marks()
+) -> DataFrame:
     """Before every season, the shortlists that the earlier seasons alone would have given.
 
     Beside each target stand the ``balls`` and the ``actual_value`` of the category's metric in that
@@ -47,7 +49,7 @@ def shortlist_backtest(deliveries: DataFrame, matches: DataFrame, marks: Marks =
     outcomes = [
         F.struct(
             F.lit(category.name).alias("category"),
-            F.col("total_balls_faced" if category.maximise else "total_balls_bowled").alias("balls"),
+            F.col(f"total_balls_{'faced' if category.maximise else 'bowled'}").alias("balls"),
             F.col(category.metric.removeprefix("listed_")).cast("double").alias("actual_value"),
         )
         for category in categories
@@ -73,7 +75,7 @@ def _sums() -> list[Column]:
 
 
 def _season_records(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Totals per ``player``, ``season`` and discipline (``bats`` or not), the null name included."""
+    """Totals per ``player``, null included, ``season`` and discipline (``bats`` or not)."""
     batting = listed_scorecards(deliveries, matches, exclude_na=True).where("season IS NOT NULL")
     bowling = dated(bowling_totals(deliveries, ["match_id"], exclude_na=True), matches)
     both = batting.unionByName(bowling, allowMissingColumns=True)

@@ -238,5 +238,6 @@ SHORTLIST_BACKTEST_SQL = f"""
         FROM field LEFT JOIN actual USING (auction, name, category))
     SELECT auction AS season, category, rank, name AS player, metric_value,
         coalesce(balls, 0) AS balls, actual_value,
-        median(actual_value) FILTER (rank > 10) OVER (PARTITION BY auction, category) AS others_median
+        median(actual_value) FILTER (rank > 10) OVER (PARTITION BY auction, category)
+            AS others_median
     FROM ranked QUALIFY rank <= 10"""

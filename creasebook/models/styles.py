@@ -1,8 +1,8 @@
 """Batting styles learned from the data, as a check on the hand-made auction categories.
 
 Each step of k-means is one ordinary aggregation that serves all restarts. The starting centres are
-drawn by a hash of the batter's name and all sums are of integers, so the styles do not depend on how
-the rows are partitioned.
+drawn by a hash of the batter's name and all sums are of integers, so the styles do not depend on
+how the rows are partitioned.
 """
 
 import json
@@ -50,7 +50,8 @@ def batting_style_clusters(
 
 def _literal(values: np.ndarray) -> Column:
     nesting = values.ndim
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * nesting + "double" + ">" * nesting)
+    schema = "array<" * nesting + "double" + ">" * nesting
+    return F.from_json(F.lit(json.dumps(values.tolist())), schema)
 
 
 def _squared_distances(centres: Column) -> Column:

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
-needs about as many passes as its length has binary digits, and no pass adds an edge. Before each pass
-every task also collapses what its own edges connect, which saves most of them.
+needs about as many passes as its length has binary digits, and no pass adds an edge. Before each
+pass every task also collapses what its own edges connect, which saves most of them.
 """
 
 from collections.abc import Iterator

@@ -35,7 +35,7 @@ def solve(
     moves = [F.coalesce(F.get("_moves", i), F.lit(0.0)) for i in range(memory)]
     upper = np.triu_indices(memory)
     products = {f"product_{i}_{j}": F.sum(moves[i] * moves[j]) for i, j in zip(*upper)}
-    summary = [F.max("error").alias("error"), *(sum_.alias(name) for name, sum_ in products.items())]
+    summary = [F.max("error").alias("error"), *(products[name].alias(name) for name in products)]
     latest = {"_proposals": F.col("proposal"), "_moves": F.col("proposal") - F.col("value")}
     history = {name: F.slice(F.array_prepend(name, new), 1, memory) for name, new in latest.items()}
 

@@ -18,7 +18,8 @@ _BY_SEASON = Sections("season", count=256, width=1)
 def season_figures(deliveries: DataFrame, matches: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """What each player added to their career in ``seasons``, in the form ``add_seasons`` takes."""
     totals = season_totals(in_seasons(deliveries, matches, seasons), matches)
-    return materialize(totals.select("player", "season", *CAREER_TOTALS).fillna(0), "season-figures")
+    figures = totals.select("player", "season", *CAREER_TOTALS)
+    return materialize(figures.fillna(0), "season-figures")
 
 
 def add_seasons(table: StoredTable, figures: DataFrame) -> None:

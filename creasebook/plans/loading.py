@@ -54,7 +54,7 @@ def bad_records_table(warehouse: Warehouse, name: str) -> StoredTable:
 def load_files(
     warehouse: Warehouse, name: str, path: str, null_value: str | None = None, mode: Mode = "error"
 ) -> DataFrame:
-    """Store the match or ball-by-ball CSV files at ``path``, each all or nothing, as table ``name``."""
+    """Store the match or ball CSV files at ``path``, each all or nothing, as table ``name``."""
     if not warehouse[name].should_write(mode):
         return warehouse[name].read()
     schema = TABLE_SCHEMAS[name]

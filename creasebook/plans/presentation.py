@@ -71,7 +71,9 @@ def run_presentation(
     return reduce(DataFrame.union, run_together(spark, publish, results))
 
 
-def _results(stats: DataFrame, values: DataFrame, marks: Marks) -> dict[str, Callable[[], DataFrame]]:
+def _results(
+    stats: DataFrame, values: DataFrame, marks: Marks
+) -> dict[str, Callable[[], DataFrame]]:
     players = stats.where(F.col("player").isNotNull())
     both_marks = marks.min_balls, marks.all_rounder_balls_bowled
     all_rounders = players.where(categories.all_rounder(*both_marks).qualifies)
@@ -101,7 +103,7 @@ def _cells(report: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         )
 
     first, second, *_ = [*(F.col(name).cast("string") for name in key), F.lit("")]
-    cells = F.array(*(cell(name, kind == "string") for name, kind in rows.dtypes if name not in key))
+    cells = F.array(*(cell(name, kind == "string") for name, kind in rows.drop(*key).dtypes))
     return rows.select(
         F.lit(report).alias("report"), first.alias("key1"), second.alias("key2"), F.inline(cells)
     )

@@ -52,7 +52,9 @@ def player_profiles(
     return as_profiles(career_stats(deliveries, matches, exclude_na))
 
 
-def latest_seasons(deliveries: DataFrame, matches: DataFrame, count: int | None = None) -> list[int]:
+def latest_seasons(
+    deliveries: DataFrame, matches: DataFrame, count: int | None = None
+) -> list[int]:
     """The ``count`` latest calendar years in which a ball was bowled, or all; the latest first."""
     played = deliveries.select("match_id").distinct()
     seasons = match_summaries(matches).join(played, "match_id").select("season").dropna().distinct()

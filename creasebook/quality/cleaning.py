@@ -61,7 +61,7 @@ class People:
         for role, side in _ROLES.items():
             names = self.roster.withColumnsRenamed({"name": role, "team_name": side})
             meant = {role: F.col("person"), side: F.col("team")}
-            balls = lookup(balls, names, [role, side]).withColumns(meant).select(*deliveries.columns)
+            balls = lookup(balls, names, [role, side]).withColumns(meant).select(*balls.columns)
         return balls
 
     def named_in(self, players: DataFrame) -> DataFrame:

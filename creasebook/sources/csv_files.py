@@ -1,9 +1,9 @@
 """Reading match and ball CSV files as splittable lines, even where quoted fields hold line breaks.
 
-A regular file, a header followed by one good record per line, goes straight on to be typed. Only the
-other files are numbered line by line, to name their bad records and to join the lines of a record
-that spans several. Quotes and field counts are checked on the single lines first, so a stray quote
-gathers nothing, and a valid record may have any number of lines.
+A regular file, a header followed by one good record per line, goes straight on to be typed. Only
+the other files are numbered line by line, to name their bad records and to join the lines of a
+record that spans several. Quotes and field counts are checked on the single lines first, so a stray
+quote gathers nothing, and a valid record may have any number of lines.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession

@@ -1,11 +1,12 @@
 """Parquet tables that a job can change without ever exposing half a change.
 
-Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So each
-write goes to a new folder, and a small pointer file then names the folders that make up the table. A
-stop before that file appears leaves the old table, and a stop after it the new one.
+Spark cannot overwrite a table that it is reading, and a stop in mid-overwrite would lose it. So
+each write goes to a new folder, and a small pointer file then names the folders that make up the
+table. A stop before that file appears leaves the old table, and a stop after it the new one.
 
 A table that is changed by key is divided into a fixed set of sections, so that a change opens and
-rewrites only the folders of its keys. A table has one writer at a time, and nothing is ever deleted.
+rewrites only the folders of its keys. A table has one writer at a time, and nothing is ever
+deleted.
 """
 
 import json
@@ -67,7 +68,7 @@ class _Version:
 
     def paths_for(self, keys: DataFrame) -> list[str]:
         """The folders in which rows with these keys can be."""
-        if not (self.sections and self.paths) or Sections(*self.sections).column not in keys.columns:
+        if not (self.sections and self.paths and Sections(*self.sections).column in keys.columns):
             return list(self.paths)
         touched = keys.select(Sections(*self.sections).of_row()).distinct().collect()
         names = {f"{_SECTION}={number}" for (number,) in touched}
@@ -152,7 +153,7 @@ class StoredTable:
         sections: Sections | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Replace the sections of ``keys`` by a ``change`` of their rows. A new table has ``schema``."""
+        """Apply ``change`` to the rows in the sections of ``keys``. A new table has ``schema``."""
         base = self._current() or self._blank(schema)
         self._publish(base, base.paths_for(keys), change, sections, batch)
 
@@ -195,7 +196,7 @@ class StoredTable:
         if batch and base.batch:
             last = Batch(*base.batch)
             if batch.stream != last.stream:
-                raise ValueError(f"{self._root} is fed by another stream, or its checkpoint is lost")
+                raise ValueError(f"{self._root} is fed by another stream, or lost its checkpoint")
             if batch.number <= last.number:
                 return
         if sections and not base.sections:
@@ -263,7 +264,7 @@ class Warehouse:
         return self._tables[name]
 
     def claim(self, arguments: dict) -> None:
-        """Refuse to finish a run that was begun with other arguments, as the results would be mixed."""
+        """Refuse to finish a run begun with other arguments, as the results would be mixed."""
         note = Location(self.spark, self.folder) / "_arguments.json"
         if not note.exists():
             note.create_text(json.dumps(arguments))

@@ -110,7 +110,8 @@ def test_a_large_file_with_stray_quotes_is_rejected_for_just_those_records(
     lines = [csv_line("deliveries", {"match_id": 1, "batsman": "A", "bowler": "B"})] * 60_000
     lines[7], lines[59_000] = lines[0].replace("A", '"A'), lines[0].replace("B", 'B"')
     records = csv_records("large.csv", lines) + csv_records("sound.csv", lines[:3])
-    assert load_files(warehouse, "deliveries", write_csv_files(tmp_path / "in", records)).count() == 3
+    folder = write_csv_files(tmp_path / "in", records)
+    assert load_files(warehouse, "deliveries", folder).count() == 3
     bad = bad_records_table(warehouse, "deliveries").read()
     expected = [(at + 2, lines[at], "bad_quote") for at in (7, 59_000)]
     assert_rows(bad.select("record_no", "record_text", "reason"), expected)

@@ -6,7 +6,14 @@ import pytest
 
 from creasebook.session import CHECKPOINT_SETTING
 from creasebook.sources import scratch
-from creasebook.sources.warehouse import BY_MATCH, Batch, Sections, StoredTable, load_table, save_table
+from creasebook.sources.warehouse import (
+    BY_MATCH,
+    Batch,
+    Sections,
+    StoredTable,
+    load_table,
+    save_table,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -41,7 +48,8 @@ def test_plain_parquet_is_readable_but_never_written_over(spark, tmp_path, runs)
 @pytest.mark.parametrize("partition_by", [[], ["venue"]])
 def test_replacing_keys_rewrites_only_their_sections(warehouse, runs, partition_by):
     table = warehouse["runs"]
-    table.write(runs(("100% a/b [x]", 1)), partition_by=partition_by, sections=Sections("venue", 99))
+    by_venue = Sections("venue", 99)
+    table.write(runs(("100% a/b [x]", 1)), partition_by=partition_by, sections=by_venue)
     untouched = set(table.read().inputFiles())
     table.append(runs(("b b", 2), ("b b", 2), ("c", 3), (None, 4)))
 
@@ -78,7 +86,7 @@ def test_a_stop_leaves_the_old_table_and_a_rerun_completes(warehouse, runs, stop
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_many_batches_leave_few_folders_and_a_replay_is_skipped(spark, warehouse, runs, monkeypatch):
+def test_many_batches_leave_few_folders_and_count_once(spark, warehouse, runs, monkeypatch):
     monkeypatch.setattr("creasebook.sources.warehouse.MAX_FOLDERS_PER_SECTION", 3)
     table = warehouse["runs"]
     for number in range(8):
