@@ -67,7 +67,7 @@ def test_no_task_gets_a_match_with_half_of_all_balls(spark, configure, enriched)
     balls = spark.range(0, 100_000, numPartitions=10).selectExpr(
         "if(id % 2 = 0, 7, id % 1000) AS match_id",
         "1 AS inning",
-        "int(id % 20) AS over",
+        "int(id % 20 * (id % 2)) AS over",
         "int(id % 7) AS ball",
         "int(id % 6) AS total_runs",
         "if(id % 19 = 0, 'bowled', NULL) AS dismissal_kind",
