@@ -76,9 +76,8 @@ class Mix:
         The few documents at the ends of a source's chosen blocks are cut to the words taken. Rows
         equal in id, source and text are all represented by one of them.
         """
-        identity = [*rows.KEY, "source"]
         boxes = rows.boxed(docs).withColumn("source", F.col("row.source").cast("string"))
-        taken = lookup(self._stretches(), rows.one_per_key(boxes, identity), identity, "inner")
+        taken = rows.fetch(self._stretches(), boxes, [*rows.KEY, "source"])
         text, count = F.col("row.text"), F.col("end_word") - F.col("first_word")
         spaced_words = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
         part = F.slice(spaced_words, (F.col("first_word") + 1).cast("int"), count.cast("int"))

@@ -59,8 +59,7 @@ def drop_near_duplicates(
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *rows.KEY)
     grouped = _grouped(docs, minhash, crowded, tile_size)
     first = grouped.groupBy("group").agg(F.min(order).alias("first")).select("first.*")
-    distinct = rows.one_per_key(rows.boxed(docs))
-    return lookup(distinct, first.select(*rows.KEY), rows.KEY, "left_semi").select("row.*")
+    return rows.fetch(first, rows.boxed(docs)).select("row.*")
 
 
 def _grouped(docs: DataFrame, minhash: MinHash, crowded: int, tile_size: int) -> DataFrame:

@@ -36,10 +36,16 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*key(), F.struct("*").alias("row"))
 
 
-def one_per_key(boxes: DataFrame, columns: Sequence[str] = KEY) -> DataFrame:
-    """One of the boxed rows that agree in ``columns``, the same one in every run."""
-    order = Window.partitionBy(*columns).orderBy(F.xxhash64(F.col("row").cast("string")))
-    return boxes.withColumn("copy", F.row_number().over(order)).where("copy = 1").drop("copy")
+def fetch(wanted: DataFrame, boxes: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
+    """Give each ``wanted`` row a boxed ``row`` that agrees with it, the same one in every run.
+
+    Repeats among the boxes are dropped before the shuffle, and the join needs no second one.
+    """
+    identity = F.struct(*on).alias("identity")
+    order = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
+    numbered = boxes.select(identity, "row").withColumn("copy", F.row_number().over(order))
+    found = wanted.select("*", identity).join(numbered.where("copy = 1"), "identity")
+    return found.drop("identity", "copy")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], rest: bool = False) -> DataFrame:
