@@ -13,6 +13,7 @@ parts. Each task attempt writes under new names and only Spark's committed outpu
 manifest, so what a lost executor left half written is never read.
 """
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,7 +36,7 @@ from creasebook.sources.scratch import materialize, new_folder
 
 _PART_SCHEMA = "task long, number long, name string, dtype string, n_documents long, n_tokens long"
 _BATCH_BYTES = 2 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 32
 
 
@@ -140,6 +141,8 @@ class _Encoder:
 @lru_cache(maxsize=1)
 def _worker_encoder(vocabulary: str, dtype: str) -> _Encoder:
     """One encoder per Python worker, so that its tasks share the words it has encoded."""
+    # Spark gives a task one core, on which the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(vocabulary, dtype)
 
 
