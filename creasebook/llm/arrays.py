@@ -36,6 +36,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` through a hash table instead of a sort."""
+    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def cuts(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Index ranges over which ``sizes`` add up to ``budget`` plus one element at the most."""
     first = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // budget)).tolist()
@@ -98,6 +103,16 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def slice_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[starts[i]:ends[i]]``, summed from its pieces of eight bytes."""
+    pieces = (ends - starts + 7) >> 3
+    at = ranges(starts, pieces, 8)
+    remaining = np.repeat(ends, pieces) - at
+    values = eight_bytes_at(data)[at] & _LOW_BYTES[np.minimum(remaining, 8)]
+    mixed = scramble(scramble(values) + remaining.view(np.uint64) * _GOLDEN)
+    return np.diff(offsets_of(mixed.view(np.int64))[offsets_of(pieces)]).view(np.uint64)
+
+
 def window_hashes(hashes: np.ndarray, length: int, covered: int = 1) -> np.ndarray:
     """A hash for every ``length`` consecutive units, from hashes of ``covered`` units each."""
     while covered < length:
@@ -134,13 +149,7 @@ class Words:
         return cls(data.tobytes(), np.concatenate([[0], ends + 1])[:-1], ends, offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, summed from its pieces of eight bytes."""
-        pieces = (self.ends - self.starts + 7) >> 3
-        at = ranges(self.starts, pieces, 8)
-        remaining = np.repeat(self.ends, pieces) - at
-        values = eight_bytes_at(self.data)[at] & _LOW_BYTES[np.minimum(remaining, 8)]
-        mixed = scramble(scramble(values) + remaining.view(np.uint64) * _GOLDEN)
-        return np.diff(np.cumsum(mixed)[np.cumsum(pieces) - 1], prepend=np.uint64(0))
+        return slice_hashes(self.data, self.starts, self.ends)
 
     def passages(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """The words ``first[i]`` up to ``end[i]``, at least one, joined by single spaces."""

@@ -30,14 +30,13 @@ from tokenizers import Tokenizer
 
 from creasebook.llm import flat_files, rows
 from creasebook.llm.arrays import cuts, offsets_of, small_batches
+from creasebook.llm.word_memo import WordMemo
 from creasebook.operators.ranking import with_running_sums
 from creasebook.sources.files import Location
 from creasebook.sources.scratch import materialize, new_folder
 
 _PART_SCHEMA = "task long, number long, name string, dtype string, n_documents long, n_tokens long"
 _BATCH_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
 
 
 def write_token_files(
@@ -105,7 +104,7 @@ class _Encoder:
     def __init__(self, vocabulary: str, dtype: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = np.dtype(dtype)
-        self.known: dict[str, bytes] = {}
+        self.memo = WordMemo(self._packed)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
@@ -119,23 +118,16 @@ class _Encoder:
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        encoded = pa.array(self._packed(words.dictionary), pa.large_binary()).take(words.indices)
+        encoded = self.memo(words.dictionary).take(words.indices)
         word_offsets = offsets_of(pc.binary_length(encoded).to_numpy()) // self.dtype.itemsize
         ids = np.frombuffer(encoded.buffers()[2], self.dtype, count=word_offsets[-1])
         return ids, word_offsets[split.offsets.to_numpy()]
 
-    def _packed(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        ids, offsets = self.whole(distinct.take(pa.array(missing, pa.int64())))
-        data, bounds = ids.tobytes(), (offsets * self.dtype.itemsize).tolist()
-        for place, start, end in zip(missing, bounds, bounds[1:]):
-            packed[place] = data[start:end]
-        for place in missing[: _REMEMBERED_WORDS - len(self.known)]:
-            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self.known[words[place]] = packed[place]
-        return packed
+    def _packed(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as one binary value."""
+        ids, offsets = self.whole(words)
+        buffers = [None, pa.py_buffer(offsets * self.dtype.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 @lru_cache(maxsize=1)

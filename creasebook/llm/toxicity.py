@@ -29,11 +29,11 @@ from creasebook.llm import rows
 from creasebook.llm.arrays import offsets_of, ranges, run_starts, text_cuts
 from creasebook.llm.columns import or_empty
 from creasebook.llm.string_kernel import Landmarks
+from creasebook.llm.word_memo import WordMemo
 from creasebook.operators.ranking import top_per_group
 
 _SENTENCE_WORDS = 24
 _FEWEST_SPACED_LETTERS = 3
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 700_000, 32
 _RELABELLINGS = 3
 # What a unit of loss costs against the size of the weights.
 _MARGIN_COST, _CURVE_COST = 0.5, 5.0
@@ -116,25 +116,19 @@ def _spaced_out_words(
     return starts, [letters[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _letters(tokens: np.ndarray | pa.Array) -> list[str]:
-    lowered = pc.utf8_lower(pa.array(tokens, pa.large_string()))
+def _letters(tokens: pa.Array) -> list[str]:
+    lowered = pc.utf8_lower(tokens)
     return pc.replace_substring_regex(lowered, r"\PL+", "").to_numpy(zero_copy_only=False).tolist()
 
 
-@lru_cache(maxsize=1)
-def _remembered_values(model: uuid.UUID) -> dict[str, float]:
-    """What words add to a margin, kept by a Python worker for all its tasks with one model."""
-    return {}
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' kernel values times the ``coefficients``."""
 
-    landmarks: Landmarks
-    coefficients: np.ndarray
-    bias: float
-    calibration: np.ndarray
+    landmarks: Landmarks = field(compare=False)
+    coefficients: np.ndarray = field(compare=False)
+    bias: float = field(compare=False)
+    calibration: np.ndarray = field(compare=False)
     identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False)
 
     def score(self, text: str) -> Column:
@@ -152,20 +146,20 @@ class ToxicityModel:
         sentences = Sentences.of(texts)
         lowered = pc.utf8_lower(sentences.tokens)
         plain = pc.utf8_trim(lowered, string.punctuation).dictionary_encode()
-        values = self._values(plain.dictionary.to_numpy(zero_copy_only=False))
+        values = _worker_memo(self)(plain.dictionary).to_numpy()
         evidence = sentences.evidence(sentences.sums(values[plain.indices.to_numpy()]) + self.bias)
         # Rounding hides the last bits, which depend on how the rows were batched.
         return _sigmoid(_with_constant(evidence) @ self.calibration).round(9)
 
-    def _values(self, words: np.ndarray) -> np.ndarray:
-        known = _remembered_values(self.identity)
-        values = np.array(list(map(known.get, words)), dtype=float)
-        missing = np.flatnonzero(np.isnan(values))
-        values[missing] = self.landmarks.weighted_sums(_letters(words[missing]), self.coefficients)
-        noted = missing[: _REMEMBERED_WORDS - len(known)]
-        pairs = zip(words[noted], values[noted].tolist())
-        known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        return values
+    def word_values(self, words: pa.Array) -> pa.Array:
+        """What each word adds to the margin of its sentence."""
+        return pa.array(self.landmarks.weighted_sums(_letters(words), self.coefficients))
+
+
+@lru_cache(maxsize=1)
+def _worker_memo(model: ToxicityModel) -> WordMemo:
+    """One memo per Python worker, shared by its tasks, which each get a copy of the model."""
+    return WordMemo(model.word_values)
 
 
 def fit_toxicity(
@@ -225,39 +219,48 @@ def fit_examples(
     disguised = [_with_insertions(text, chance) for text in texts[::_DISGUISED_ONE_IN]]
     toxic = np.array([*labels, *labels[::_DISGUISED_ONE_IN]], dtype=bool)
     sentences = Sentences.of(pa.array([*texts, *disguised], pa.large_string()))
+    landmarks, coefficients, bias, margins = _fit_machine(sentences, toxic, len(texts), n_landmarks)
+
+    importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
+    importance[len(texts) :] *= _DISGUISED_ONE_IN
+    signs = np.where(toxic, 1.0, -1.0)
+    calibration = _minimise(_logistic, sentences.evidence(margins), signs, _CURVE_COST * importance)
+    return ToxicityModel(landmarks, coefficients, bias, calibration)
+
+
+def _fit_machine(
+    sentences: Sentences, toxic: np.ndarray, n_plain: int, n_landmarks: int
+) -> tuple[Landmarks, np.ndarray, float, np.ndarray]:
+    """Landmarks, their coefficients, the bias, and the margin of every sentence.
+
+    Landmarks come from the first ``n_plain`` texts only, the undisguised ones, so the machine has
+    to reach a disguised word from its plain form.
+    """
     encoded = pa.array(_letters(sentences.tokens), pa.large_string()).dictionary_encode()
     words = encoded.dictionary.to_numpy(zero_copy_only=False)
     word_of = encoded.indices.to_numpy().astype(np.int64)
+    leaning = _leaning(sentences, word_of, toxic[:n_plain])
+    landmarks = Landmarks(words[np.argsort(-leaning, kind="stable")[:n_landmarks]])
+    projection, chance = landmarks.projection(), random.Random(1)
 
-    # Disguised words never become landmarks, so the machine has to reach them from the plain ones.
-    leaning = _leaning(sentences, word_of, toxic[: len(texts)])
-    strongest = np.argsort(-leaning, kind="stable")[:n_landmarks]
-    landmarks = Landmarks(words[strongest])
-    projection = landmarks.projection()
+    def features(chosen: np.ndarray, disguised: bool = False) -> np.ndarray:
+        lengths = np.diff(sentences.word_offsets)[chosen]
+        spelled = words[word_of[sentences.words[ranges(sentences.word_offsets[chosen], lengths)]]]
+        if disguised:
+            spelled = [_with_insertions(word, chance) for word in spelled]
+        return _sentence_kernel(spelled, lengths, landmarks) @ projection
 
     margins = sentences.sums(np.maximum(leaning, 0)[word_of] ** 4)
     clean = np.zeros(0, dtype=np.int64)
     for _ in range(_RELABELLINGS):
         worst = sentences.worst(margins)
-        clean = np.union1d(clean, worst[~toxic])
-        plain = worst[: len(texts)][toxic[: len(texts)]]
-        chosen = np.concatenate([plain, worst[toxic], clean])
-        signs = np.where(np.arange(len(chosen)) < len(chosen) - len(clean), 1.0, -1.0)
-        lengths = np.diff(sentences.word_offsets)[chosen]
-        spelled = words[word_of[sentences.words[ranges(sentences.word_offsets[chosen], lengths)]]]
-        first_copy = slice(lengths[: len(plain)].sum())
-        spelled[first_copy] = [_with_insertions(word, chance) for word in spelled[first_copy]]
-        features = _sentence_kernel(spelled, lengths, landmarks) @ projection
-        costs = np.full(len(signs), _MARGIN_COST)
-        *weights, bias = _minimise(_squared_hinge, features, signs, costs)
-        coefficients = projection @ np.array(weights)
+        clean, plain = np.union1d(clean, worst[~toxic]), worst[:n_plain][toxic[:n_plain]]
+        examples = np.vstack([features(clean), features(worst[toxic]), features(plain, True)])
+        signs = np.where(np.arange(len(examples)) < len(clean), -1.0, 1.0)
+        weights = _minimise(_squared_hinge, examples, signs, np.full(len(signs), _MARGIN_COST))
+        coefficients, bias = projection @ weights[:-1], float(weights[-1])
         margins = sentences.sums(landmarks.weighted_sums(words, coefficients)[word_of]) + bias
-
-    importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    importance[len(texts) :] *= _DISGUISED_ONE_IN
-    signs = np.where(toxic, 1.0, -1.0)
-    calibration = _minimise(_logistic, sentences.evidence(margins), signs, _CURVE_COST * importance)
-    return ToxicityModel(landmarks, coefficients, float(bias), calibration)
+    return landmarks, coefficients, bias, margins
 
 
 def _with_insertions(text: str, chance: random.Random) -> str:
@@ -281,7 +284,7 @@ def _leaning(sentences: Sentences, word_of: np.ndarray, toxic: np.ndarray) -> np
     return (excess / np.sqrt((seen + 2) * share * (1 - share)))[: word_of.max() + 1]
 
 
-def _sentence_kernel(words: np.ndarray, lengths: np.ndarray, landmarks: Landmarks) -> np.ndarray:
+def _sentence_kernel(words: Sequence[str], lengths: np.ndarray, landmarks: Landmarks) -> np.ndarray:
     """The kernel matrix of sentences by landmarks, from their ``words`` end to end."""
     owners = np.repeat(np.arange(len(lengths)), lengths)
     kernel = np.zeros((len(lengths), len(landmarks.words)))
