@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasebook.llm.columns import or_empty
@@ -11,6 +11,16 @@ from creasebook.llm.columns import or_empty
 KEY = ("doc_id", "text_hash")
 
 _SIEVE_SLOTS = 1 << 23
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default a batch is tens of megabytes, of which an executor holds several copies off its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def doc_id() -> Column:

@@ -200,11 +200,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     sentence of a long one is judged. Repeated rows and rows without an id are each scored, no rows
     give none, and other columns are ignored.
     """
+    rows.prefer_small_batches(docs.sparkSession)
     return docs.select(rows.doc_id(), model.score("text").alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, with all their columns."""
+    rows.prefer_small_batches(docs.sparkSession)
     return docs.where(model.score("text") < threshold)
 
 
