@@ -69,6 +69,7 @@ def write_token_files(
     vocabulary = spark.sparkContext.broadcast(tokenizer.to_str())
     writer = _PartWriter(folder, vocabulary, end_id, dtype, word_by_word, tokens_per_file)
 
+    rows.prefer_small_batches(spark)
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
     ordered = rows.keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     parts = materialize(ordered.mapInArrow(writer.write, _PART_SCHEMA), "token-parts")
