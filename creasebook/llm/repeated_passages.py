@@ -21,25 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasebook.llm.arrays import (
-    Words,
-    combine,
-    list_array,
-    ranges,
-    run_starts,
-    scramble,
-    window_hashes,
-)
+from creasebook.llm.arrays import Words, combine, is_in, ranges, run_starts, scramble, window_hashes
 from creasebook.llm.shards import SHARD_BYTES, SPANS, Removal, SeedRuns, Shard, Shards
 
 # Stands for surroundings that are already known to differ.
 _VARIED = 0
 
 _SIGHTINGS = pa.schema(
-    {"key": pa.int64(), "around": pa.int64(), "shard": pa.int32(), "places": pa.list_(pa.int32())}
+    {"key": pa.int64(), "around": pa.int64(), "shard": pa.int32(), "place": pa.int32()}
 )
+_VISITS = pa.schema({"shard": pa.int32(), "place": pa.int32()})
+# A path without a digest is already known to be repeated.
 _PATHS = pa.schema(
-    {"digest": pa.binary(), "shard": pa.int32(), "n": pa.int64(), "starts": pa.list_(pa.int64())}
+    {"digest": pa.binary(), "shard": pa.int32(), "start": pa.int64(), "end": pa.int64()}
 )
 _RESULT = pa.schema(
     {
@@ -72,13 +66,13 @@ def remove_repeated_passages(
     shards = Shards.of(docs, shard_bytes)
     forks = _where_surroundings_differ(shards.apply(graph.seed_sightings, _SIGHTINGS))
     junctions = _where_surroundings_differ(shards.join(forks, graph.node_sightings, _SIGHTINGS))
-    paths = shards.join(_compact(junctions), graph.read_paths, _PATHS)
-    repeated = (
-        paths.withColumn("occurrences", F.sum(F.size("starts")).over(Window.partitionBy("digest")))
-        .where("occurrences > 1")
-        .select("shard", "n", F.explode("starts").alias("start"))
-        .select("shard", "start", (F.col("start") + F.col("n")).alias("end"))
-    )
+    visits = shards.join(junctions, graph.visits, _VISITS)
+    paths = shards.join(_compact(visits), graph.read_paths, _PATHS)
+    # Paths without a digest are grouped by their place instead, which keeps them spread.
+    known = F.col("digest").isNull()
+    alike = Window.partitionBy("digest", F.when(known, F.col("shard") + F.col("start")))
+    judged = paths.withColumn("repeated", known | (F.count("*").over(alike) > 1))
+    repeated = judged.where("repeated").select("shard", "start", "end")
     return shards.finish(repeated, _cut_out, _RESULT)
 
 
@@ -87,14 +81,13 @@ def _where_surroundings_differ(sightings: DataFrame) -> DataFrame:
     of_key = Window.partitionBy("key")
     least, most = F.min("around").over(of_key), F.max("around").over(of_key)
     varied = sightings.withColumn("varied", (least != most) | (least == _VARIED)).where("varied")
-    return varied.select("shard", F.explode("places").alias("place"))
+    return varied.select("shard", "place")
 
 
-def _compact(junctions: DataFrame) -> DataFrame:
+def _compact(visits: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` node of each path from one junction to the next."""
     visit = F.row_number().over(Window.partitionBy("shard").orderBy("place"))
-    visits = junctions.withColumn("visit", visit)
-    leaving = visits.select("shard", "visit", F.col("place").alias("first"))
+    leaving = visits.select("shard", visit.alias("visit"), F.col("place").alias("first"))
     arriving = leaving.withColumn("visit", F.col("visit") - 1).withColumnRenamed("first", "last")
     return leaving.join(arriving, ["shard", "visit"]).drop("visit")
 
@@ -138,37 +131,48 @@ class _Graph:
         # A walk that meets a seed twice may loop, and so branch, within a single run.
         texts = np.repeat(np.arange(len(shard.texts), dtype=np.uint64), np.diff(walks.offsets))
         met = np.sort(walks.seed_hashes + texts[: len(walks.seed_hashes)])
-        around[np.isin(runs.seeds + texts[runs.starts], met[~run_starts(met)])] = _VARIED
+        around[is_in(runs.seeds + texts[runs.starts], met[~run_starts(met)])] = _VARIED
         return _sightings(shard, runs.seeds, around, runs.starts)
 
     def node_sightings(self, shard: Shard, forks: pa.Table) -> dict:
         walks = self.walks(shard)
-        forked = np.searchsorted(walks.runs.starts, forks["place"].to_numpy())
+        runs = walks.runs
+        sighted = np.searchsorted(runs.starts, forks["place"].to_numpy())
+        forked = is_in(runs.seeds, runs.seeds[sighted])
         wanted = np.zeros(len(walks.nodes), dtype=bool)
-        wanted[ranges(walks.runs.starts[forked], walks.runs.counts[forked])] = True
+        wanted[ranges(runs.starts[forked], runs.counts[forked])] = True
         wanted[walks.ends], walks.around[walks.ends] = True, _VARIED
         return _sightings(shard, walks.nodes[wanted], walks.around[wanted], np.flatnonzero(wanted))
 
+    def visits(self, shard: Shard, junctions: pa.Table) -> dict:
+        """Every place of the junctions of which one place each is given."""
+        seed_hashes = window_hashes(Words.of(shard.texts).hashes(), self.seed_words)
+        nodes = window_hashes(seed_hashes, self.node_words, self.seed_words)
+        places = np.flatnonzero(is_in(nodes, nodes[junctions["place"].to_numpy()]))
+        return {"shard": np.full(len(places), shard.number), "place": places}
+
     def read_paths(self, shard: Shard, paths: pa.Table) -> dict:
-        """The distinct word sequences of the paths that lie within a document, and their starts."""
+        """Each distinct path once with a digest of its words, then all that the shard repeats."""
         words = Words.of(shard.texts)
         first, end = paths["first"].to_numpy(), paths["last"].to_numpy() + self.node_words
         inside = end <= words.offsets[np.searchsorted(words.offsets, first, side="right")]
         first, end = first[inside], end[inside]
-        starts: dict[tuple[bytes, int], list[int]] = {}
-        for start, stop, passage in zip(first.tolist(), end.tolist(), words.passages(first, end)):
-            digest = hashlib.sha256(passage).digest()[:16]
-            starts.setdefault((digest, stop - start), []).append(start)
+        digests = [hashlib.sha256(passage).digest()[:16] for passage in words.passages(first, end)]
+        distinct = pa.array(digests, pa.binary()).dictionary_encode()
+        kinds = distinct.indices.to_numpy()
+        _, examples, counts = np.unique(kinds, return_index=True, return_counts=True)
+        repeats = np.flatnonzero(counts[kinds] > 1)
+        listed = np.concatenate([examples, repeats])
         return {
-            "digest": [digest for digest, _ in starts],
-            "shard": [shard.number] * len(starts),
-            "n": [n_words for _, n_words in starts],
-            "starts": list(starts.values()),
+            "digest": pa.concat_arrays([distinct.dictionary, pa.nulls(len(repeats), pa.binary())]),
+            "shard": np.full(len(listed), shard.number),
+            "start": first[listed],
+            "end": end[listed],
         }
 
 
 def _sightings(shard: Shard, keys: np.ndarray, around: np.ndarray, places: np.ndarray) -> dict:
-    """One row per key: its places in the shard, and its surroundings if they are always alike."""
+    """One row per key: one of its places in the shard, and its surroundings if always alike."""
     order = np.argsort(keys)
     keys, around = keys[order], around[order]
     new = run_starts(keys)
@@ -179,7 +183,7 @@ def _sightings(shard: Shard, keys: np.ndarray, around: np.ndarray, places: np.nd
         "key": keys[first].view(np.int64),
         "around": common.view(np.int64),
         "shard": np.full(len(first), shard.number, dtype=np.int32),
-        "places": list_array(np.append(first, len(keys)), places[order].astype(np.int32)),
+        "place": places[order[first]],
     }
 
 

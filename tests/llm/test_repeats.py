@@ -108,14 +108,14 @@ def test_rows_with_equal_ids_are_ordered_alike_at_every_shard_size(spark):
 
 
 @pytest.mark.parametrize(
-    "operator, passes", [(remove_repeated_passages, 4), (remove_repeated_bytes, 3)]
+    "operator, passes", [(remove_repeated_passages, 5), (remove_repeated_bytes, 3)]
 )
 def test_all_passes_share_one_shuffle_of_the_text(spark, tmp_path, operator, passes):
     documents(spark, repetitive_corpus()[:20]).write.parquet(str(tmp_path / "docs"))
     result = operator(spark.read.parquet(str(tmp_path / "docs")))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan)) == passes - 1
+    assert len(re.findall(r"ReusedExchange \[[^]]*text#", plan)) == passes - 1
 
 
 def test_a_much_repeated_row_does_not_overfill_its_shard(spark):
