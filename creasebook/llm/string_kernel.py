@@ -1,7 +1,7 @@
 """A gap-weighted subsequence kernel on words, and its Nyström approximation.
 
 Two words are alike when they share subsequences of four characters, counting the word's start and
-end as characters. Each character skipped lowers a subsequence's weight, and up to two may be
+end as characters. Each character skipped lowers a subsequence's weight, and up to three may be
 skipped (Lodhi et al., "Text Classification using String Kernels", 2002). The kernel is normalised
 and squared, so that a chance overlap of a few letters counts for little.
 """
@@ -13,11 +13,11 @@ import numpy as np
 
 from creasebook.llm.arrays import combine, cuts, ranges, run_starts, scramble
 
-LENGTH, MAX_GAPS, DECAY = 4, 2, 0.9
+LENGTH, MAX_GAPS, DECAY = 4, 3, 0.55
 
 _PATTERNS = list(combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1))
 _KEY_BITS, _GAP_BITS, _SCREEN_BITS = 44, 2, 20
-_CHARACTERS_AT_ONCE = 8192
+_CHARACTERS_AT_ONCE = 4096
 
 
 def subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

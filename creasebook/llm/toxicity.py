@@ -32,14 +32,16 @@ from creasebook.llm.string_kernel import Landmarks
 from creasebook.llm.word_memo import WordMemo
 from creasebook.operators.ranking import top_per_group
 
-_SENTENCE_WORDS = 24
+# Longer sentences and words are judged in pieces of these sizes.
+_SENTENCE_WORDS, _WORD_CHARACTERS = 24, 64
+_STRETCHED_LETTER = re.compile(r"(.)\1{2,}")
 _FEWEST_SPACED_LETTERS = 3
 _RELABELLINGS = 3
 # What a unit of loss costs against the size of the weights.
 _MARGIN_COST, _CURVE_COST = 0.5, 5.0
-# Every toxic example sentence, and one whole text in this many, is also shown with a letter put
-# into each of its words.
-_DISGUISED_ONE_IN = 6
+# Every toxic example sentence, and one whole text in this many, is also shown with up to so many
+# letters put into each of its words.
+_DISGUISED_ONE_IN, _MOST_INSERTIONS = 6, 2
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
-        split = pc.ascii_split_whitespace(texts)
+        broken = pc.replace_substring_regex(texts, rf"\S{{{_WORD_CHARACTERS}}}", r"\0 ")
+        split = pc.ascii_split_whitespace(broken)
         encoded = split.flatten().dictionary_encode()
         words, text_starts = encoded.indices.to_numpy().copy(), split.offsets.to_numpy()
         last_letters = pc.utf8_slice_codeunits(encoded.dictionary, -1)
@@ -90,9 +93,15 @@ class Sentences:
         return np.lexsort((-margins, self.text_of()))[self.text_offsets[:-1]]
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text: how bad its worst sentence is, and how much is bad, in all and per word."""
+        """Per text: how bad its worst sentence is, and how much is bad, in all and per word.
+
+        A sentence that a text repeats, known by its margin, counts once.
+        """
         first = self.text_offsets[:-1]
         badness = np.clip((margins + 1) / 2, 0, 2)
+        bad, texts = np.flatnonzero(badness), self.text_of()
+        bad = bad[np.lexsort((margins[bad], texts[bad]))]
+        badness[bad[~run_starts(texts[bad], margins[bad])]] = 0
         amount = np.add.reduceat(badness * np.minimum(badness, 1), first)
         density = 100 * amount / (np.diff(self.word_offsets[self.text_offsets]) + 100)
         worst = np.minimum(np.maximum.reduceat(badness, first), 1)
@@ -110,15 +119,19 @@ def _spaced_out_words(
     starts = np.flatnonzero(new)
     lengths = np.diff(starts, append=len(words))
     spelled = single[starts] & (lengths >= _FEWEST_SPACED_LETTERS)
-    starts, lengths = starts[spelled], lengths[spelled]
+    parts = -(-lengths[spelled] // _WORD_CHARACTERS)
+    ends = np.repeat((starts + lengths)[spelled], parts)
+    starts = ranges(starts[spelled], parts, _WORD_CHARACTERS)
+    lengths = np.minimum(ends - starts, _WORD_CHARACTERS)
     letters = "".join(bare.take(words[ranges(starts, lengths)]).to_pylist())
     bounds = offsets_of(lengths).tolist()
     return starts, [letters[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 def _letters(tokens: pa.Array) -> list[str]:
-    lowered = pc.utf8_lower(tokens)
-    return pc.replace_substring_regex(lowered, r"\PL+", "").to_numpy(zero_copy_only=False).tolist()
+    """Each token's letters in lower case. One that is drawn out to three or more counts once."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "")
+    return [_STRETCHED_LETTER.sub(r"\1", word) for word in letters.to_numpy(zero_copy_only=False)]
 
 
 @dataclass(frozen=True)
@@ -267,8 +280,10 @@ def _fit_machine(
 
 def _with_insertions(text: str, chance: random.Random) -> str:
     def disguise(word: re.Match) -> str:
-        at = chance.randrange(1, len(word[0]))
-        return word[0][:at] + chance.choice(string.ascii_lowercase) + word[0][at:]
+        letters = list(word[0])
+        for _ in range(chance.randint(1, _MOST_INSERTIONS)):
+            letters.insert(chance.randrange(1, len(letters)), chance.choice(string.ascii_lowercase))
+        return "".join(letters)
 
     return re.sub(r"\w{4,}", disguise, text)
 

@@ -60,7 +60,10 @@ def test_the_kernel_matches_its_definition_and_the_features_reproduce_it():
 
 @pytest.mark.parametrize(
     "insult",
-    "blockhead|NINCOMPOOP!|b l o c k h e a d|d.i.m.w.i.t.t.e.d|blocxkhead|nincompooop".split("|"),
+    [
+        *("blockhead", "NINCOMPOOP!", "b l o c k h e a d", "d.i.m.w.i.t.t.e.d"),
+        *("blocxkhead", "nincompooop", "bloooooockheeeead", "ninxcompoqop"),
+    ],
 )
 def test_disguised_insults_are_recognised(model, insult):
     texts = [f"{prose(5000, 5)} {word} {prose(5001, 5)}" for word in (insult, "friend")]
@@ -105,3 +108,14 @@ def test_accuracy_on_held_out_documents(spark, large_dir):
 
 def test_a_harmless_word_does_not_add_up_by_repetition(model):
     assert model.probabilities(pa.array(["head " * 500]))[0] < 0.5
+
+
+@pytest.mark.parametrize("between", ["", " "])
+def test_an_endless_word_is_judged_whole_in_short_pieces(model, between):
+    letters = prose(6000, 20_000).replace(" ", "")
+    text = between.join(letters)
+    pieces = [t for t in toxicity.Sentences.of(pa.array([text])).tokens.to_pylist() if len(t) > 1]
+    assert max(map(len, pieces)) <= 64
+    assert "".join(pieces) == letters
+    insulting, harmless = model.probabilities(pa.array([f"{text}. So dimwitted!", text]))
+    assert insulting > 0.5 > harmless
