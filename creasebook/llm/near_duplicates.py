@@ -184,7 +184,16 @@ def _confirmed_links(
     )
     by_tile = members.repartition("tile").sortWithinPartitions("tile", "side")
     collided = materialize(by_tile.mapInArrow(minhash.collide, _COLLIDED), "collisions")
-    needed = rows.sieve(texts, collided, rows.KEY).dropDuplicates(rows.KEY)
-    with_texts = lookup(collided, needed, rows.KEY, "inner").drop(*rows.KEY)
+    with_texts = lookup(collided, _texts_of(collided, texts), rows.KEY, "inner").drop(*rows.KEY)
     by_tile = with_texts.repartition("tile").sortWithinPartitions("tile", "node")
     return materialize(by_tile.mapInArrow(minhash.confirm, "node long, other long"), "links")
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The key and ``text`` of exactly the ``members``, each once.
+
+    Millions of members fill the sieve. The other texts then get through it, but no further than
+    this one shuffle.
+    """
+    boxes = rows.sieve(texts, members, rows.KEY).withColumnRenamed("text", "row")
+    return rows.fetch(members.select(*rows.KEY).distinct(), boxes).withColumnRenamed("row", "text")

@@ -9,6 +9,7 @@ import pytest
 from creasebook.llm import near_duplicates
 from creasebook.llm.minhash import MinHash
 from creasebook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from creasebook.llm.rows import keyed_texts
 from tests.llm.corpora import Document, bag, documents, edited, odd_documents, prose
 
 
@@ -87,6 +88,15 @@ def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
     assert len(candidates) < 3 * len(corpus)
 
 
+def test_only_the_members_texts_are_sent_on_when_the_sieve_is_full(spark, monkeypatch):
+    monkeypatch.setattr("creasebook.llm.rows._SIEVE_SLOTS", 1)
+    texts = keyed_texts(documents(spark, odd_documents()))
+    members = texts.where("doc_id IS NULL OR doc_id = 9008").drop("text")
+    assert bag(near_duplicates._texts_of(members, texts), "doc_id", "text") == Counter(
+        [(9008, prose(908, 70)), (None, prose(912, 70)), (None, "")]
+    )
+
+
 def test_the_match_threshold_keeps_its_promise():
     minhash = MinHash()
     n = minhash.coordinates
