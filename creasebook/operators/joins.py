@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that ``sift`` broadcasts, however many keys there are.
+_SIEVE_WORDS = 2**21
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows``, with null equal to null, in a way that tolerates hot keys.
@@ -19,3 +22,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     aliases = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may be among ``keys`` and the rest.
+
+    Each key sets one bit of a bitmap of fixed size, and null equals null. No row of a key is ever
+    missed. Others get into the first part by chance, under 1% of them for every million keys, so
+    an exact step must follow on that part.
+    """
+    code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    word = F.shiftright(code, 6).bitwiseAND(_SIEVE_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import LAST_OVER, all_known, is_dismissal, is_named
-from creasebook.operators.joins import lookup
-from creasebook.schemas import BALL_KEY
+from creasebook.operators.joins import lookup, sift
+from creasebook.schemas import BALL_KEY, INNINGS_KEY
 from creasebook.sources.warehouse import Mode, StoredTable
 
 
@@ -52,13 +52,27 @@ def quarantine_rule_breakers(
         clean.write(deliveries.where(passes), mode)
 
 
+def split_by_repeats(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ball with another row, and those that certainly do not.
+
+    The first are whole overs with more rows than ball numbers. To find them, only a count and a bit
+    mask per over are shuffled.
+    """
+    over = (*INNINGS_KEY, "over")
+    number = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull("ball"))
+    has_repeat = F.count("*") > F.bit_count(F.bit_or(number))
+    overs = deliveries.groupBy(*over).agg(has_repeat.alias("has_repeat"))
+    return sift(deliveries, overs.where("has_repeat"), over)
+
+
 def deduplicate(deliveries: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``.
 
     ``is_conflict`` marks rows that describe the same ball differently. They all stay, as nothing
-    tells which is right.
+    tells which is right. Only the rows of overs with a repeated ball are shuffled and compared.
     """
-    distinct = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
+    suspects, single = split_by_repeats(deliveries)
+    distinct = suspects.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
     # Put in terms of ``copies``, both sides of the join read one and the same shuffle of the balls.
     disputed = (
         distinct.groupBy(*BALL_KEY)
@@ -66,4 +80,6 @@ def deduplicate(deliveries: DataFrame) -> DataFrame:
         .where("is_conflict")
     )
     is_conflict = all_known([*BALL_KEY, "is_conflict"])
-    return lookup(distinct, disputed, BALL_KEY).withColumn("is_conflict", is_conflict)
+    compared = lookup(distinct, disputed, BALL_KEY).withColumn("is_conflict", is_conflict)
+    once = {"copies": F.lit(1).cast("long"), "is_conflict": F.lit(False)}
+    return single.withColumns(once).unionByName(compared)

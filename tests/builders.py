@@ -87,3 +87,19 @@ def write_csv_files(folder: Path, records: list[dict], line_end: str = "\n") ->
         lines = (r["record_text"] + line_end for r in records if r["file_name"] == name)
         (folder / name).write_bytes("".join(lines).encode())
     return str(folder)
+
+
+def full_matches(spark: SparkSession, count: int) -> DataFrame:
+    """240 sound balls for each of ``count`` matches, among three batters and two bowlers."""
+    return spark.range(0, 240 * count, numPartitions=2).selectExpr(
+        "id div 240 AS match_id",
+        "int(id div 120 % 2 + 1) AS inning",
+        "int(id div 6 % 20) AS over",
+        "int(id % 6 + 1) AS ball",
+        "elt(int(id % 3 + 1), 'Archer', 'Brook', 'Cummins') AS batsman",
+        "'Dravid' AS non_striker",
+        "elt(int(id % 2 + 1), 'Edwards', 'Finch') AS bowler",
+        *("1 AS batsman_runs", "0 AS extra_runs", "1 AS total_runs", "0 AS is_wicket"),
+        *(f"'NA' AS {c}" for c in ("dismissal_kind", "player_dismissed", "fielder", "extras")),
+        *("'Ants' AS batting_team", "'Bees' AS bowling_team"),
+    )
