@@ -66,13 +66,15 @@ def player_spending_limits(
         raise ValueError(f"a purse of {purse} cannot pay the base price for every place")
 
     people = People.of(deliveries, matches)
-    balls, matches = people.rename(deliveries), clean_matches(matches)
-    named = career_stats(balls, matches).where(F.col("player").isNotNull())
+    matches = clean_matches(matches)
+    careers = career_stats(deliveries, matches, exclude_na=True, rename=people.rename)
+    recent = recent_form(deliveries, matches, exclude_na=True, rename=people.rename)
+    named = careers.where(F.col("player").isNotNull())
     biddable = available_players(named, people.named_in(unavailable))
     shortlisted = leaders(biddable, categories, marks.list_length)
     targets = with_auction_value(shortlisted, people.values(player_values))
-    factors = _with_factors(targets, recent_form(balls, matches), categories).withColumn(
-        "need", _need_factor(team_needs(balls, matches), categories, team)
+    factors = _with_factors(targets, recent, categories).withColumn(
+        "need", _need_factor(team_needs(deliveries, matches, people.rename), categories, team)
     )
     # From here on there is at most one row per shortlist place.
     return _divide_purse(materialize(_once_each(factors), "auction-targets"), purse, places)

@@ -2,12 +2,13 @@
 
 All totals are additive, so Spark combines them inside each task before it shuffles, and a player
 with a third of all balls costs no more than any other. Whatever needs the match table is first
-totalled per player and match, so that the join moves scorecards instead of balls.
+totalled per player and match, so that the join moves scorecards instead of balls. Likewise, a
+``rename`` such as ``People.rename`` is applied to the totals of each name and team as written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
@@ -15,6 +16,8 @@ from creasebook.functions.scoring import all_known
 from creasebook.operators.enrich import dated, with_match
 from creasebook.schemas import INNINGS_KEY
 
+Rename = Callable[[DataFrame], DataFrame]
+
 BATTING_TOTALS = (
     "total_balls_faced",
     "total_runs",
@@ -33,28 +36,51 @@ LISTED_TOTALS = {
 
 
 def batting_totals(
-    deliveries: DataFrame, by: Sequence[str] = (), exclude_na: bool = False
+    deliveries: DataFrame,
+    by: Sequence[str] = (),
+    exclude_na: bool = False,
+    rename: Rename | None = None,
 ) -> DataFrame:
     """``BATTING_TOTALS`` per ``player`` and ``by``; the null name is a player of its own."""
-    return deliveries.groupBy(F.col("batsman").alias("player"), *by).agg(
-        metrics.balls().alias("total_balls_faced"),
-        metrics.runs_scored().alias("total_runs"),
-        metrics.dismissals(exclude_na).alias("outs"),
-        metrics.boundary_runs([4]).alias("runs_from_fours"),
-        metrics.boundary_runs([6]).alias("runs_from_sixes"),
-        metrics.boundary_runs().alias("total_boundary_runs"),
-    )
+    totals = {
+        "total_balls_faced": metrics.balls(),
+        "total_runs": metrics.runs_scored(),
+        "outs": metrics.dismissals(exclude_na),
+        "runs_from_fours": metrics.boundary_runs([4]),
+        "runs_from_sixes": metrics.boundary_runs([6]),
+        "total_boundary_runs": metrics.boundary_runs(),
+    }
+    return _per_player(deliveries, "batsman", "batting_team", by, totals, rename)
 
 
 def bowling_totals(
-    deliveries: DataFrame, by: Sequence[str] = (), exclude_na: bool = False
+    deliveries: DataFrame,
+    by: Sequence[str] = (),
+    exclude_na: bool = False,
+    rename: Rename | None = None,
 ) -> DataFrame:
     """``BOWLING_TOTALS`` per ``player`` and ``by``; the null name is a player of its own."""
-    return deliveries.groupBy(F.col("bowler").alias("player"), *by).agg(
-        metrics.balls().alias("total_balls_bowled"),
-        metrics.runs_conceded().alias("total_runs_conceded"),
-        metrics.dismissals(exclude_na).alias("total_wickets"),
-    )
+    totals = {
+        "total_balls_bowled": metrics.balls(),
+        "total_runs_conceded": metrics.runs_conceded(),
+        "total_wickets": metrics.dismissals(exclude_na),
+    }
+    return _per_player(deliveries, "bowler", "bowling_team", by, totals, rename)
+
+
+def _per_player(
+    rows: DataFrame,
+    role: str,
+    side: str,
+    by: Sequence[str],
+    totals: dict[str, Column],
+    rename: Rename | None,
+) -> DataFrame:
+    sums = [total.alias(name) for name, total in totals.items()]
+    if rename:
+        rows = rename(rows.groupBy(*dict.fromkeys([role, side, *by])).agg(*sums))
+        sums = [F.sum(name).alias(name) for name in totals]
+    return rows.groupBy(F.col(role).alias("player"), *by).agg(*sums)
 
 
 def with_batting_ratios(totals: DataFrame) -> DataFrame:
@@ -83,16 +109,18 @@ def batting_stats(deliveries: DataFrame, exclude_na: bool = False) -> DataFrame:
     return with_batting_ratios(batting_totals(deliveries, exclude_na=exclude_na))
 
 
-def bowling_stats(deliveries: DataFrame, exclude_na: bool = False) -> DataFrame:
+def bowling_stats(
+    deliveries: DataFrame, exclude_na: bool = False, rename: Rename | None = None
+) -> DataFrame:
     """Bowling totals and ratios per player."""
-    return with_bowling_ratios(bowling_totals(deliveries, exclude_na=exclude_na))
+    return with_bowling_ratios(bowling_totals(deliveries, exclude_na=exclude_na, rename=rename))
 
 
 def listed_scorecards(
-    deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False
+    deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``BATTING_TOTALS``, ``LISTED_TOTALS`` and the ``season`` per player and match."""
-    scorecards = batting_totals(deliveries, ["match_id"], exclude_na)
+    """``BATTING_TOTALS``, ``LISTED_TOTALS`` and the ``season`` per player, match and ``by``."""
+    scorecards = batting_totals(deliveries, ["match_id", *by], exclude_na)
     listed = {name: F.col("listings") * F.col(total) for name, total in LISTED_TOTALS.items()}
     return with_match(scorecards, matches, "season", "listings").withColumns(listed)
 
@@ -108,19 +136,22 @@ def with_listed_ratios(totals: DataFrame) -> DataFrame:
 
 
 def batting_careers(
-    deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False
+    deliveries: DataFrame,
+    matches: DataFrame,
+    exclude_na: bool = False,
+    rename: Rename | None = None,
 ) -> DataFrame:
     """``batting_stats`` plus what only the match table can tell.
 
     That is ``seasons_played``, and the ``listed_`` figures by which anchors are judged. In those a
     ball counts once per listing of its match, so never for an unknown match.
     """
-    sums = (F.sum(name).alias(name) for name in (*BATTING_TOTALS, *LISTED_TOTALS))
-    careers = (
-        listed_scorecards(deliveries, matches, exclude_na)
-        .groupBy("player")
-        .agg(metrics.seasons_played().alias("seasons_played"), *sums)
-    )
+    sums = [F.sum(name).alias(name) for name in (*BATTING_TOTALS, *LISTED_TOTALS)]
+    parts = listed_scorecards(deliveries, matches, exclude_na, ["batting_team"] if rename else [])
+    if rename:
+        written = parts.groupBy(F.col("player").alias("batsman"), "batting_team", "season")
+        parts = rename(written.agg(*sums)).withColumnRenamed("batsman", "player")
+    careers = parts.groupBy("player").agg(metrics.seasons_played().alias("seasons_played"), *sums)
     return with_listed_ratios(with_batting_ratios(careers))
 
 
@@ -142,17 +173,28 @@ def player_stats(deliveries: DataFrame, exclude_na: bool = False) -> DataFrame:
     )
 
 
-def career_stats(deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False) -> DataFrame:
+def career_stats(
+    deliveries: DataFrame,
+    matches: DataFrame,
+    exclude_na: bool = False,
+    rename: Rename | None = None,
+) -> DataFrame:
     """Every figure that a shortlist or a profile needs, per player, the null name included."""
     return side_by_side(
-        batting_careers(deliveries, matches, exclude_na), bowling_stats(deliveries, exclude_na)
+        batting_careers(deliveries, matches, exclude_na, rename),
+        bowling_stats(deliveries, exclude_na, rename),
     )
 
 
-def season_totals(deliveries: DataFrame, matches: DataFrame, exclude_na: bool = False) -> DataFrame:
+def season_totals(
+    deliveries: DataFrame,
+    matches: DataFrame,
+    exclude_na: bool = False,
+    rename: Rename | None = None,
+) -> DataFrame:
     """Totals per named player and known season, null in a discipline without balls."""
-    scorecards = batting_totals(deliveries, ["match_id"], exclude_na).unionByName(
-        bowling_totals(deliveries, ["match_id"], exclude_na), allowMissingColumns=True
+    scorecards = batting_totals(deliveries, ["match_id"], exclude_na, rename).unionByName(
+        bowling_totals(deliveries, ["match_id"], exclude_na, rename), allowMissingColumns=True
     )
     return (
         dated(scorecards.where(F.col("player").isNotNull()), matches)

@@ -11,6 +11,7 @@ from creasebook.operators.enrich import in_seasons, match_summaries
 from creasebook.operators.totals import (
     BATTING_TOTALS,
     BOWLING_TOTALS,
+    Rename,
     career_stats,
     season_totals,
     with_batting_ratios,
@@ -62,12 +63,16 @@ def latest_seasons(
 
 
 def recent_form(
-    deliveries: DataFrame, matches: DataFrame, last_seasons: int = 2, exclude_na: bool = False
+    deliveries: DataFrame,
+    matches: DataFrame,
+    last_seasons: int = 2,
+    exclude_na: bool = False,
+    rename: Rename | None = None,
 ) -> DataFrame:
     """Profiles over the latest seasons only, which are the same for all players."""
     recent = in_seasons(deliveries, matches, latest_seasons(deliveries, matches, last_seasons))
     totals = (
-        season_totals(recent, matches, exclude_na)
+        season_totals(recent, matches, exclude_na, rename)
         .groupBy("player")
         .agg(
             F.count("total_balls_faced").alias("seasons_played"),

@@ -55,14 +55,21 @@ class People:
         )
         return cls(materialize(roster, "roster"))
 
-    def rename(self, deliveries: DataFrame) -> DataFrame:
-        """All balls with 'NA' as null, people as ``batsman`` and ``bowler``, and teams respelt."""
-        balls = _missing_as_null(deliveries)
+    def rename(self, rows: DataFrame) -> DataFrame:
+        """All rows with 'NA' as null, people as ``batsman`` and ``bowler``, and teams respelt.
+
+        The rows are balls, or totals by teams and any of their players. Each role costs a join, so
+        where possible total first and rename afterwards.
+        """
+        rows = _missing_as_null(rows)
         for role, side in _ROLES.items():
             names = self.roster.withColumnsRenamed({"name": role, "team_name": side})
             meant = {role: F.col("person"), side: F.col("team")}
-            balls = lookup(balls, names, [role, side]).withColumns(meant).select(*balls.columns)
-        return balls
+            if role not in rows.columns:
+                names, meant = names.select(side, "team").distinct(), {side: F.col("team")}
+            if role in rows.columns or side in rows.columns:
+                rows = lookup(rows, names, list(meant)).withColumns(meant).select(*rows.columns)
+        return rows
 
     def named_in(self, players: DataFrame) -> DataFrame:
         """As ``player``, everyone who may be meant by a name on the list."""
@@ -92,5 +99,6 @@ def clean_matches(matches: DataFrame) -> DataFrame:
     return match_summaries(matches).select("match_id", "match_date", "match_venue")
 
 
-def _missing_as_null(deliveries: DataFrame) -> DataFrame:
-    return deliveries.replace(NA, None).replace("", None, [*_ROLES, *_ROLES.values()])
+def _missing_as_null(rows: DataFrame) -> DataFrame:
+    names = [name for name in (*_ROLES, *_ROLES.values()) if name in rows.columns]
+    return rows.replace(NA, None).replace("", None, names)

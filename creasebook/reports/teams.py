@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creasebook.functions import metrics
 from creasebook.operators.enrich import dated
+from creasebook.operators.totals import Rename
 from creasebook.sources.scratch import materialize
 
 _TOTALS = ("balls", "runs", "wickets")
@@ -19,17 +20,21 @@ _INDEXES = {
 }
 
 
-def team_needs(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def team_needs(
+    deliveries: DataFrame, matches: DataFrame, rename: Rename | None = None
+) -> DataFrame:
     """Each team's runs and wickets per ball over its season's, and the shortlist it needs most.
 
     An index of 1 is the season's standard. ``need`` names the shortlist for the team's weakest
-    index, even where that is above the standard.
+    index, even where that is above the standard. ``rename`` respells the teams of each match.
     """
     per_match = deliveries.groupBy("match_id", "batting_team", "bowling_team").agg(
         metrics.balls().alias("balls"),
         metrics.sum_or_zero("total_runs").alias("runs"),
         metrics.dismissals().alias("wickets"),
     )
+    if rename:
+        per_match = rename(per_match)
     innings = materialize(dated(per_match, matches), "team-innings")
 
     def totals(prefix: str, *keys: Column) -> DataFrame:
