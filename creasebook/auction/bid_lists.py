@@ -20,9 +20,8 @@ from creasebook.auction.categories import (
     wicket_taker,
 )
 from creasebook.operators.ranking import with_position
-from creasebook.operators.totals import career_stats
 from creasebook.players.profiles import available_players, with_auction_value
-from creasebook.quality.cleaning import clean_deliveries, clean_matches
+from creasebook.quality.cleaning import clean_career_stats
 from creasebook.sources.scratch import materialize
 from creasebook.thresholds import PRIORITY_PLACES, SHORTLIST_LENGTH, Marks
 
@@ -65,7 +64,7 @@ def cleaned_auction_targets(
     deliveries: DataFrame, matches: DataFrame, marks: Marks = Marks()
 ) -> DataFrame:
     """The bid list of identified people, from sound balls and matches that each count once."""
-    stats = career_stats(clean_deliveries(deliveries, matches), clean_matches(matches))
+    stats = clean_career_stats(deliveries, matches)
     people = stats.where(F.col("player").isNotNull())
     return auction_targets(people, standard_categories(marks), marks.list_length)
 

@@ -9,8 +9,9 @@ from creasebook.concurrency import run_together
 from creasebook.functions.scoring import NA
 from creasebook.operators.enrich import dated, match_summaries
 from creasebook.operators.joins import lookup
+from creasebook.operators.totals import career_stats
 from creasebook.players.records import lineups
-from creasebook.quality.deliveries import obeys_rules
+from creasebook.quality.deliveries import obeys_rules, split_by_repeats
 from creasebook.quality.names import player_name_clusters, team_name_clusters
 from creasebook.quality.namesakes import separate_namesakes
 from creasebook.sources.scratch import materialize
@@ -71,6 +72,21 @@ class People:
                 rows = lookup(rows, names, list(meant)).withColumns(meant).select(*rows.columns)
         return rows
 
+    def sound_balls(self, deliveries: DataFrame) -> DataFrame:
+        """The balls that obey the rules, as written, but only one of any that are renamed alike.
+
+        Only the rows of overs with a repeated ball are renamed and compared to tell.
+        """
+        suspects, single = split_by_repeats(deliveries)
+        names = [*_ROLES, *_ROLES.values()]
+        compared = (
+            self.rename(suspects.where(obeys_rules()).withColumn("written", F.struct(*names)))
+            .groupBy(*deliveries.columns)
+            .agg(F.min("written").alias("written"))
+            .withColumns({name: F.col("written")[name] for name in names})
+        )
+        return single.where(obeys_rules()).unionByName(compared.drop("written"))
+
     def named_in(self, players: DataFrame) -> DataFrame:
         """As ``player``, everyone who may be meant by a name on the list."""
         listed = players.select(F.col("player").alias("name"))
@@ -91,7 +107,15 @@ def clean_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     A ball that fits none of several namesakes has a null name in that role. It still counts for the
     opponent, and its name should be kept off any list.
     """
-    return People.of(deliveries, matches).rename(deliveries.where(obeys_rules())).distinct()
+    people = People.of(deliveries, matches)
+    return people.rename(people.sound_balls(deliveries))
+
+
+def clean_career_stats(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """``career_stats`` of the clean deliveries and matches, renaming totals instead of balls."""
+    people = People.of(deliveries, matches)
+    balls = people.sound_balls(deliveries)
+    return career_stats(balls, clean_matches(matches), exclude_na=True, rename=people.rename)
 
 
 def clean_matches(matches: DataFrame) -> DataFrame:

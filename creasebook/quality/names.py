@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creasebook.functions.metrics import commonest
 from creasebook.functions.text import fold_letters, fold_spelling
 from creasebook.operators.components import with_component
-from creasebook.operators.joins import lookup
+from creasebook.operators.joins import lookup, sift
 from creasebook.sources.scratch import materialize
 
 
@@ -85,7 +85,8 @@ def _typo_links(rosters: DataFrame) -> DataFrame:
 
     A name is cut at every place into a ``head`` and a ``tail``, once skipping a letter and once
     not. Names that share a cut differ in that one place only, so all of them are linked, and it is
-    enough to link each to the smallest. No two names are ever compared.
+    enough to link each to the smallest. No two names are ever compared, and of a cut that occurs
+    only once, as most do, nothing but a hash is shuffled.
     """
     folded, place = F.col("folded"), F.col("place")
     cut = ["team", "head", "tail"]
@@ -101,6 +102,9 @@ def _typo_links(rosters: DataFrame) -> DataFrame:
             F.substr(folded, place + F.col("skipped") + 1).alias("tail"),
         )
     )
+    cuts = cuts.withColumn("code", F.xxhash64(*cut))
+    recurring = cuts.groupBy("code").count().where("count > 1")
+    cuts = materialize(sift(cuts, recurring, ["code"])[0].drop("code"), "recurring-cuts")
     shared = (
         cuts.groupBy(*cut)
         .agg(F.min(folded).alias("smallest"), F.max(folded).alias("greatest"))

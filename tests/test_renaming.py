@@ -3,8 +3,9 @@
 import pytest
 
 from creasebook.auction import spending
-from creasebook.quality.cleaning import People
+from creasebook.quality.cleaning import People, clean_career_stats
 from tests.builders import full_matches, matches_of, one_match_a_year, table_of
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -31,3 +32,13 @@ def test_spending_limits_rename_scorecards_instead_of_balls(spark, league, renam
     limits = spending.player_spending_limits(*league, *lists)
     assert {row.player for row in limits.collect()} == {"Archer", "Brook", "Cummins"}
     assert max(renamed_rows) == 9
+
+
+def test_a_misspelt_copy_counts_once_and_only_its_over_is_renamed(league, renamed_rows):
+    balls, matches = league
+    first = balls.where("match_id = 2018 AND inning = 1 AND over = 0 AND ball = 1")
+    stats = clean_career_stats(balls.union(first.replace("Archer", "Archar")), matches)
+    batters = stats.select("player", "total_balls_faced", "outs", "seasons_played").dropna()
+    assert_rows(batters, [(name, 240, 0, 3) for name in ("Archer", "Brook", "Cummins")])
+    # The over with the copy, the batters' seasons with the misspelt name, and the bowlers.
+    assert renamed_rows == [7, 10, 2]
