@@ -15,7 +15,7 @@ from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known
 from creasebook.operators import fixed_point
 from creasebook.operators.joins import lookup
-from creasebook.sources.scratch import materialize
+from creasebook.sources.scratch import cached, materialize
 
 
 def opposition_adjusted_ratings(
@@ -37,43 +37,66 @@ def opposition_adjusted_ratings(
     if not mean:
         duels, mean = duels.where(F.lit(False)), 1.0
 
-    def rate(role: str, opponents: DataFrame, opponent_role: str) -> DataFrame:
-        """Everyone in ``role``, rated against the opponents' present ``rating``."""
-        exposure = F.sum(F.col("balls") * F.col("rating")) + prior_balls
-        return (
-            lookup(duels, opponents.select(opponent_role, "rating"), [opponent_role])
-            .groupBy(role)
-            .agg(
-                F.sum("balls").alias("balls"),
-                F.sum("runs").alias("runs"),
-                exposure.alias("exposure"),
-                ((F.sum("runs") / mean + prior_balls) / exposure).alias("rating"),
-            )
+    batters, bowlers = (_records(duels, role) for role in ("batsman", "bowler"))
+    pairs = duels.drop("runs")
+    for role, records in ("batsman", batters), ("bowler", bowlers):
+        numbers = records.select("player", "id").toDF(role, f"{role}_id")
+        pairs = lookup(pairs, numbers, [role]).drop(role)
+    pairs = materialize(pairs, "numbered-duels")
+    faced = _by_opponent(pairs.select("batsman_id", "bowler_id", "balls"))
+    bowled = _by_opponent(pairs.select("bowler_id", "batsman_id", "balls"))
+
+    def rate(players: DataFrame, met: DataFrame, opponents: DataFrame) -> DataFrame:
+        """The ``players``, rated against the present ``rating`` of the opponents they have met."""
+        ratings = opponents.select(F.col("id").alias("opponent"), "rating")
+        exposures = (
+            met.join(ratings.hint("shuffle_hash"), "opponent")
+            .groupBy("id")
+            .agg((F.sum(F.col("balls") * F.col("rating")) + prior_balls).alias("exposure"))
         )
+        rating = (F.col("runs") / mean + prior_balls) / F.col("exposure")
+        return exposures.join(players.hint("shuffle_hash"), "id").withColumn("rating", rating)
 
-    def rate_both(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        bowlers = state.withColumn("rating", F.exp("value"))
-        batters = materialize(rate("batsman", bowlers, "bowler"), "batting-ratings")
-        return batters, rate("bowler", batters, "batsman")
+    def rate_batters(state: DataFrame) -> DataFrame:
+        return rate(batters, faced, state.withColumn("rating", F.exp("value")))
 
     def step(state: DataFrame) -> DataFrame:
-        _, bowlers = rate_both(state)
         proposal = F.ln("rating")
         error = F.abs(proposal - F.col("value")) * F.col("exposure") / prior_balls
-        return bowlers.join(state, "bowler").select(
+        return rate(state, bowled, rate_batters(state)).select(
             *state.columns, proposal.alias("proposal"), error.alias("error")
         )
 
-    start = duels.select("bowler").distinct().withColumn("value", F.lit(0.0))
-    batters, bowlers = rate_both(fixed_point.solve(start, step, tolerance))
+    start = bowlers.select("id", "runs", F.lit(0.0).alias("value"))
+    with cached(faced), cached(bowled):
+        solved = fixed_point.solve(start, step, tolerance)
+        batting = materialize(rate_batters(solved), "batting-ratings")
+        bowling = materialize(rate(bowlers, bowled, batting), "bowling-ratings")
     figures = "balls", "runs", "rating"
     return (
-        batters.select("batsman", F.lit("batting"), *figures)
-        .union(bowlers.select("bowler", F.lit("bowling"), *figures))
+        batting.select("player", F.lit("batting"), *figures)
+        .union(bowling.select("player", F.lit("bowling"), *figures))
         .toDF("player", "discipline", *figures)
     )
 
 
+def _records(duels: DataFrame, role: str) -> DataFrame:
+    """``balls`` and ``runs`` per ``player``, with an ``id`` that is cheaper to move than a name."""
+    totals = duels.groupBy(F.col(role).alias("player")).agg(
+        F.sum("balls").alias("balls"), F.sum("runs").alias("runs")
+    )
+    return materialize(totals.withColumn("id", F.monotonically_increasing_id()), "records")
+
+
+def _by_opponent(pairs: DataFrame) -> DataFrame:
+    """Duels partitioned so that, once cached, each pass sends the ratings to them.
+
+    An opponent has one row per player met, however many balls they played.
+    """
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.toDF("id", "opponent", "balls").repartition(partitions, "opponent")
+
+
 def head_to_head(matches: DataFrame) -> DataFrame:
     """``games`` and ``wins`` of each ``team`` against each ``opponent``; repeats count once."""
     game = ("match_id", "team1", "team2", "winner")

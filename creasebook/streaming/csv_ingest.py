@@ -15,8 +15,9 @@ from creasebook.schemas import DELIVERIES_SCHEMA
 from creasebook.sources.csv_files import read_lines, records_of
 from creasebook.sources.csv_records import bad_records, is_data_record, rows_of_good_files
 from creasebook.sources.files import arriving_files
+from creasebook.sources.scratch import cached
 from creasebook.sources.warehouse import BY_MATCH, Batch, Warehouse
-from creasebook.streaming.runner import cached, start
+from creasebook.streaming.runner import start
 from creasebook.table_names import DELIVERIES
 
 LOAD_LOG = "load_log"

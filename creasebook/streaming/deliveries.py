@@ -10,8 +10,9 @@ from creasebook.functions.scoring import is_dismissal
 from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.operators.totals import side_by_side, with_batting_ratios, with_bowling_ratios
 from creasebook.reports.venues import SCORING_TOTALS, scoring_from_matches
+from creasebook.sources.scratch import cached
 from creasebook.sources.warehouse import BY_MATCH, Batch, Sections, Warehouse
-from creasebook.streaming.runner import cached, start
+from creasebook.streaming.runner import start
 from creasebook.table_names import VENUE_DELIVERIES
 from creasebook.thresholds import SHORTLIST_LENGTH
 

@@ -15,8 +15,9 @@ from creasebook.functions import metrics
 from creasebook.functions.scoring import all_known, is_boundary, is_dot
 from creasebook.plans.change_log import ChangeLog
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
+from creasebook.sources.scratch import cached
 from creasebook.sources.warehouse import BY_MATCH, Batch, Warehouse
-from creasebook.streaming.runner import cached, start
+from creasebook.streaming.runner import start
 
 SCOREBOARD = "scoreboard"
 SCORING_WINDOWS = "scoring_windows"

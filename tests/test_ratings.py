@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from creasebook.models.ratings import opposition_adjusted_ratings, team_strength_ratings
+from creasebook.operators import fixed_point
 from creasebook.sources.league import League
 from tests.builders import deliveries_of, matches_of
+from tests.volumes import executed_steps, rows_shuffled
 
 
 def assert_player_ratings(deliveries):
@@ -59,6 +61,20 @@ def test_player_ratings_with_odd_rows_and_tightly_coupled_players(spark, odd_dir
     assert_player_ratings(odd.union(deliveries_of(spark, duel)))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_pass_of_the_player_ratings_does_not_shuffle_the_duels(spark, monkeypatch):
+    shuffled = []
+
+    def one_pass(start, step, tolerance):
+        shuffled.append(rows_shuffled(executed_steps(step(start))))
+        return start
+
+    monkeypatch.setattr(fixed_point, "solve", one_pass)
+    names = "string(id div 100) AS batsman", "string(id % 100) AS bowler"
+    opposition_adjusted_ratings(spark.range(10_000).selectExpr(*names, "1 AS batsman_runs"))
+    assert shuffled[0] < 2500
+
+
 def test_nobody_is_rated_if_nobody_scores(spark):
     dots = deliveries_of(spark, [{"batsman": "A", "bowler": "B", "batsman_runs": 0}])
     assert opposition_adjusted_ratings(dots).collect() == []
