@@ -47,7 +47,8 @@ class Sections(NamedTuple):
         return F.pmod(F.zeroifnull(place), F.lit(self.count))
 
 
-BY_MATCH = Sections("match_id", count=4096, width=1024)
+# A task writes a file for every section that it has rows of, which after a shuffle is all of them.
+BY_MATCH = Sections("match_id", count=32, width=1024)
 
 
 class Batch(NamedTuple):

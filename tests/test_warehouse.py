@@ -71,6 +71,15 @@ def test_a_merge_of_one_match_opens_and_rewrites_one_folder(spark, warehouse):
     assert_rows(table.read().groupBy("runs").count(), [(0, 4999), (6, 1)])
 
 
+def test_more_matches_do_not_make_more_files(spark, warehouse):
+    def files(ids):
+        matches = spark.range(0, ids, 100, numPartitions=1).toDF("match_id")
+        warehouse[f"first_{ids}"].write(matches, sections=BY_MATCH)
+        return len(warehouse[f"first_{ids}"].read().inputFiles())
+
+    assert files(200_000) == files(50_000)
+
+
 def test_a_stop_leaves_the_old_table_and_a_rerun_completes(warehouse, runs, stopped_before):
     table = warehouse["runs"]
     with stopped_before("runs"):
