@@ -7,6 +7,7 @@ Applying them in any batches, in any order or twice gives the same table.
 from pyspark.sql import DataFrame
 
 from creasebook.operators.enrich import match_places, venue_deliveries
+from creasebook.operators.joins import sift
 from creasebook.plans.change_log import ChangeLog
 from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.schemas import BALL_KEY, DELIVERIES_SCHEMA, MATCHES_SCHEMA
@@ -34,7 +35,8 @@ def refresh_venue_table(
     """
     winners = _winning_revisions(warehouse, revisions)
     table = warehouse[VENUE_DELIVERIES]
-    rebuilt = venue_deliveries(deliveries, match_places(winners))
+    revised, _ = sift(deliveries, winners, ["match_id"])
+    rebuilt = venue_deliveries(revised, match_places(winners))
     table.replace_keys(winners.select("match_id"), rebuilt, BY_MATCH)
     return table.read()
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creasebook.operators.joins import lookup
+from creasebook.operators.joins import lookup, sift
 from creasebook.sources.files import Location
 from creasebook.sources.scratch import new_folder
 
@@ -165,10 +165,14 @@ class StoredTable:
         sections: Sections | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Put ``rows`` in place of the stored rows of the distinct ``keys``, as one change."""
+        """Put ``rows`` in place of the stored rows of the distinct ``keys``, as one change.
+
+        Stored rows are sifted by the first column of ``keys``, so the unaffected are not shuffled.
+        """
 
         def change(stored: DataFrame) -> DataFrame:
-            return lookup(stored, keys, keys.columns, "left_anti").unionByName(rows)
+            affected, others = sift(stored, keys, keys.columns[:1])
+            return others.union(lookup(affected, keys, keys.columns, "left_anti")).unionByName(rows)
 
         self.rewrite(keys, change, rows.schema, sections, batch)
 
