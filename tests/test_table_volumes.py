@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.plans import merges
@@ -30,3 +31,22 @@ def test_a_refresh_shuffles_only_the_balls_of_revised_matches(spark, warehouse,
         refreshed = merges.refresh_venue_table(warehouse, full_matches(spark, 50), revisions)
     assert_rows(refreshed.groupBy("match_venue").count(), [("Old", 11_760), ("New", 240)])
     assert rows_shuffled(steps) < 1000
+
+
+def test_appending_balls_with_their_venue_sorts_nothing(
+    spark, warehouse, placed_balls, monkeypatch
+):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with steps_of_writes() as steps:
+        warehouse[VENUE_DELIVERIES].append(placed_balls, BY_MATCH)
+    assert warehouse[VENUE_DELIVERIES].read().count() == 12_000
+    assert "Sort" not in {step.nodeName() for step in steps}
+    assert open_files[0] > BY_MATCH.count
+    assert spark.conf.get(setting, None) is None
