@@ -61,6 +61,10 @@ def _winning_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
 def _winners(log: ChangeLog, changes: DataFrame, set_aside: StoredTable, id_: str) -> DataFrame:
     """Log ``changes`` and return what is now current for the rows that they name."""
     set_aside.upsert(log.unidentified(changes), [id_])
+    is_new = not log.table.exists()
     log.record(changes)
+    if is_new:
+        # The log holds nothing but these winners, so there is nothing to pick out and copy.
+        return log.table.read()
     named = log.identified(changes).select(*log.key).distinct()
     return materialize(log.current(named), "winning-changes")

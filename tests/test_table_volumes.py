@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.plans import merges
 from creasebook.sources.warehouse import BY_MATCH
-from creasebook.table_names import VENUE_DELIVERIES
+from creasebook.table_names import DELIVERIES, VENUE_DELIVERIES
 from tests.builders import full_matches, matches_of, table_of
 from tests.comparison import assert_rows
 from tests.volumes import rows_shuffled, steps_of_writes
@@ -50,3 +50,16 @@ def test_appending_balls_with_their_venue_sorts_nothing(
     assert "Sort" not in {step.nodeName() for step in steps}
     assert open_files[0] > BY_MATCH.count
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_first_feed_is_shuffled_once_and_other_matches_not_at_all(spark, warehouse):
+    balls = full_matches(spark, 60)
+    warehouse[DELIVERIES].write(balls.where("match_id < 50"), sections=BY_MATCH)
+    feed = balls.where("match_id >= 50").selectExpr(
+        "((match_id * 2 + inning) * 20 + over) * 6 + ball AS message_id", "false AS is_void", "*"
+    )
+    with steps_of_writes() as steps:
+        merged = merges.merge_ball_feed(warehouse, feed)
+    assert merged.count() == merged.intersect(balls).count() == 14_400
+    # The 2,400 messages, and then their keys.
+    assert rows_shuffled(steps) < 5000
