@@ -19,14 +19,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A compressed file is read by one task, so each is kept short.
+_ROWS_PER_COMPRESSED_FILE = 100_000
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder of CSV files, which appears only once it is complete."""
+
+def export_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``rows`` to a new folder of CSV files, which appears only once it is complete.
+
+    Files with a ``compression`` such as 'gzip' or 'lz4' load like plain ones.
+    """
     target = Location(rows.sparkSession, path)
     if target.exists():
         raise FileExistsError(f"{target} already exists")
     draft = target.draft()
-    rows.write.options(**_DIALECT).csv(str(draft))
+    writer = rows.write.options(**_DIALECT)
+    if compression != "none":
+        writer.options(compression=compression, maxRecordsPerFile=_ROWS_PER_COMPRESSED_FILE)
+    writer.csv(str(draft))
     draft.publish_as(target)
 
 

@@ -13,7 +13,7 @@ from creasebook.sources import csv_files
 from creasebook.sources.csv_export import export_csv, read_export
 from creasebook.sources.csv_records import bad_records, rows_of_good_records
 from tests.brute_force import csv_fields
-from tests.builders import csv_line, csv_records, frame, table_of, write_csv_files
+from tests.builders import csv_line, csv_records, frame, full_matches, table_of, write_csv_files
 from tests.comparison import assert_rows
 
 AWKWARD_TEXTS = [
@@ -154,3 +154,16 @@ def test_an_export_reads_back_unchanged_and_is_never_overwritten(spark, tmp_path
     assert all(f.read_text().startswith("name,rate\n") for f in tmp_path.glob("export/*.csv"))
     with pytest.raises(FileExistsError):
         export_csv(table, folder)
+
+
+def test_a_compressed_export_is_small_and_loads_unchanged(spark, tmp_path, warehouse):
+    balls = full_matches(spark, 10).union(full_matches(spark, 1).replace("Brook", 'a,"b"\nc'))
+    for compression in "none", "lz4":
+        export_csv(balls, str(tmp_path / compression), compression)
+    plain, packed = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*"))
+        for name in ("none", "lz4")
+    )
+    assert packed < plain / 3
+    loaded = load_files(warehouse, "deliveries", str(tmp_path / "lz4"))
+    assert_rows(loaded, [tuple(row) for row in balls.collect()])
