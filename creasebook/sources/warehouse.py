@@ -12,8 +12,7 @@ deleted.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal, NamedTuple, get_args
 
@@ -81,27 +80,22 @@ def _section_of(path: str) -> str:
     return path.partition("/")[2]
 
 
-@contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def _allow_unsorted_writes(spark: SparkSession) -> None:
     """Spare a write in sections the two sorts that would hold all rows of a task in memory.
 
     A task keeps a file open per section, and sorts only if it meets more folders than ``BY_MATCH``
     has. A shuffled join hashes its other side where that proves small. A session that has made its
-    own choice of either setting keeps it.
+    own choice of either setting keeps it. They stay set, as a write in another thread would fail
+    if they were taken back between its planning and its start.
     """
     small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     settings = {
         "spark.sql.maxConcurrentOutputFileWriters": BY_MATCH.count + 1,
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small,
     }
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 class StoredTable:
@@ -237,8 +231,8 @@ class StoredTable:
         target, written = self._root / folder, [folder]
         if base.sections:
             divided = rows.withColumn(_SECTION, Sections(*base.sections).of_row())
-            with _unsorted_writes(divided.sparkSession):
-                divided.write.partitionBy(_SECTION, *base.partition_by).parquet(str(target))
+            _allow_unsorted_writes(divided.sparkSession)
+            divided.write.partitionBy(_SECTION, *base.partition_by).parquet(str(target))
             written = [f"{folder}/{name}" for name in target.names() if name.startswith(_SECTION)]
         else:
             rows.write.partitionBy(*base.partition_by).parquet(str(target))
