partnerships: keep the balls of a stand together through the shuffles

Symptom: For 11.6 million balls (59 MB of Parquet), partnerships wrote 650 MB of shuffle and read 677 MB.
Evidence: Wickets were counted and joined over by over, which scattered each stand: 130 MB went into the table of overs, 294 MB into the balls with four text columns, and 225 MB into two aggregations that gathered the stands again.
Fix: Count and join wickets by stretches of five overs, hashing the stretches; a ball carries only its ordered pair of batters and the bowler of a wicket, and the stands are aggregated once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1174 -> 820 s, shuffle 7.21 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 478 -> 570 MB; at 6 GB of input CPU 4943 -> 3076 s, shuffle 43.97 -> 16.53 GB, spill 0.40 -> 0.00 GB, read 3.99 -> 3.57 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 923 -> 503 MB; with hot keys, at 1 GB of input CPU 1272 -> 909 s, shuffle 8.67 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.70 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 709 -> 503 MB.

@@ -1,6 +1,6 @@
 """The number of wickets down before every ball, without sorting any innings in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import all_known, is_dismissal
@@ -8,22 +8,35 @@ from creasebook.operators.joins import lookup
 from creasebook.operators.ranking import with_running_sums
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
 
+# A quarter of a Twenty20 innings. Any length gives the same result: a longer stretch leaves fewer
+# rows to count up, but more falls to compare each ball with and fewer keys to spread a match over.
+_OVERS_PER_STRETCH = 5
+
 
 def with_wickets_down(deliveries: DataFrame) -> DataFrame:
     """Add ``wickets_down``: at how many earlier positions of the innings someone was out.
 
-    Wickets are counted up over by over, and each ball adds those that fell earlier in its own over.
-    An unknown position gets 0.
+    Wickets are counted up by stretches of a few overs, and each ball adds those that fell earlier
+    in its own stretch. An unknown position gets 0.
     """
-    over, falls = (*INNINGS_KEY, "over"), F.col("_falls")
-    overs = (
-        deliveries.where(all_known(BALL_KEY))
-        .select(*over, F.when(is_dismissal(), F.col("ball")).alias("_fall"))
+    stretch, falls = (*INNINGS_KEY, "_stretch"), F.col("_falls")
+    balls = deliveries.withColumn("_stretch", F.floor(F.col("over") / _OVERS_PER_STRETCH))
+    stretches = (
+        balls.where(all_known(BALL_KEY))
+        .select(*stretch, F.when(is_dismissal(), F.struct("over", "ball")).alias("_fall"))
         .distinct()
-        .groupBy(*over)
+        .groupBy(*stretch)
         .agg(F.collect_list("_fall").alias("_falls"))
     )
-    counted = with_running_sums(overs, INNINGS_KEY, ["over"], {"_so_far": F.size(falls)})
-    still_to_fall = F.size(F.filter(falls, lambda fall: fall >= F.col("ball")))
+    counted = with_running_sums(stretches, INNINGS_KEY, ["_stretch"], {"_so_far": F.size(falls)})
+    still_to_fall = F.size(F.filter(falls, _is_still_to_come))
     down = F.when(all_known(BALL_KEY), F.col("_so_far") - still_to_fall).otherwise(0)
-    return lookup(deliveries, counted, over).select(*deliveries.columns, down.alias("wickets_down"))
+    # A task hashes one row for each of its stretches, however busy, instead of sorting the balls.
+    placed = lookup(balls, counted.hint("shuffle_hash"), stretch)
+    return placed.select(*deliveries.columns, down.alias("wickets_down"))
+
+
+def _is_still_to_come(fall: Column) -> Column:
+    """True for a fall on the row's own ball or on a later one."""
+    over, ball = F.col("over"), F.col("ball")
+    return F.when(fall["over"] == over, fall["ball"] >= ball).otherwise(fall["over"] > over)

@@ -99,22 +99,26 @@ def partnerships(deliveries: DataFrame, credited: Sequence[str] | None = None) -
     A dismissal belongs to the partnership that it ends. Balls without a full position are left out.
     If ``credited`` lists kinds of dismissal, a stand that ends in any other is broken by nobody.
     """
-    key = (*INNINGS_KEY, "partnership_no")
     breaks = is_dismissal() if credited is None else F.col("dismissal_kind").isin(*credited)
-    # Taking the least of a text needs a sort, so the balls are first reduced by hashing.
-    spells_on_strike = (
-        with_wickets_down(deliveries.where(all_known(BALL_KEY)))
-        .withColumn("partnership_no", F.col("wickets_down") + 1)
-        .withColumn("broken_by", F.when(breaks, F.col("bowler")))
-        .groupBy(*key, "batsman", "non_striker", "broken_by")
-        .agg(metrics.balls().alias("balls"), metrics.sum_or_zero("total_runs").alias("runs"))
+    # Unlike striker and bowler, these names hardly change within a stand, so they compress well.
+    balls = deliveries.where(all_known(BALL_KEY)).select(
+        *BALL_KEY,
+        "total_runs",
+        "dismissal_kind",
+        F.least("batsman", "non_striker").alias("batter_a"),
+        F.greatest("batsman", "non_striker").alias("batter_b"),
+        F.when(breaks, F.col("bowler")).alias("broken_by"),
     )
-    return spells_on_strike.groupBy(*key).agg(
-        F.min(F.least("batsman", "non_striker")).alias("batter_a"),
-        F.max(F.greatest("batsman", "non_striker")).alias("batter_b"),
-        F.sum("balls").alias("balls"),
-        F.sum("runs").alias("runs"),
-        F.min("broken_by").alias("broken_by"),
+    return (
+        with_wickets_down(balls)
+        .groupBy(*INNINGS_KEY, (F.col("wickets_down") + 1).alias("partnership_no"))
+        .agg(
+            F.min("batter_a").alias("batter_a"),
+            F.max("batter_b").alias("batter_b"),
+            metrics.balls().alias("balls"),
+            metrics.sum_or_zero("total_runs").alias("runs"),
+            F.min("broken_by").alias("broken_by"),
+        )
     )
 
 

@@ -1,8 +1,11 @@
 """Small cases of the player tables, worked out by hand."""
 
+from pyspark.sql import functions as F
+
 from creasebook.players import batting, profiles, records
-from tests.builders import deliveries_of, matches_of, one_match_a_year
+from tests.builders import deliveries_of, full_matches, matches_of, one_match_a_year
 from tests.comparison import assert_rows
+from tests.volumes import executed_steps, rows_shuffled, steps_of_writes
 
 
 def test_a_dismissal_ends_its_partnership_once_however_often_it_is_recorded(spark):
@@ -21,6 +24,37 @@ def test_a_dismissal_ends_its_partnership_once_however_often_it_is_recorded(spar
     assert_rows(stands, [(1, "A", "B", 3, 4, "X"), (2, "B", "C", 2, 6, None)])
 
 
+def test_partnerships_span_any_overs_and_allow_for_missing_values(spark, many_tasks):
+    columns = "match_id inning over ball batsman non_striker bowler total_runs dismissal_kind"
+    rows = [
+        (1, 1, -1, 6, None, None, None, None, "bowled"),
+        (1, 1, 0, 6, "B", "A", "X", 1, None),
+        (1, 1, 1, 2, "A", "B", "Y", 2, "run out"),
+        (1, 1, 1, 2, "A", "B", "X", 4, "NA"),
+        (1, 1, 2, 1, None, "C", "X", 8, None),
+        (1, 1, 2, 1, None, "C", "X", 8, None),
+        (1, 1, 12, 3, "", "C", "X", 16, None),
+        (1, 1, 99, 1, "a", "C", "Z", 32, "caught"),
+        (1, 1, 3, None, "A", "B", "X", 1, "caught"),
+        (1, None, 0, 1, "A", "B", "X", 1, "caught"),
+        (None, 1, 0, 1, "A", "B", "X", 1, "caught"),
+    ]
+    balls = deliveries_of(spark, [dict(zip(columns.split(), row)) for row in rows])
+    stands = batting.partnerships(balls, ["bowled", "caught"]).drop("match_id", "inning")
+    expected = [(1, None, None, 1, 0, None), (2, "A", "B", 3, 7, None), (3, "", "a", 4, 64, "Z")]
+    assert_rows(stands, expected)
+    assert_rows(batting.partnerships(deliveries_of(spark, [])), [])
+
+
+def test_partnerships_shuffle_the_balls_once_and_little_else(spark, many_tasks):
+    falls = F.expr("if(over % 7 = 3 AND ball = 2, 'bowled', 'NA')")
+    with steps_of_writes() as steps:
+        stands = batting.partnerships(full_matches(spark, 50).withColumn("dismissal_kind", falls))
+    assert rows_shuffled(steps + executed_steps(stands)) < 1.4 * 12_000
+    lengths = stands.groupBy("partnership_no", "balls").count()
+    assert_rows(lengths, [(1, 20, 100), (2, 42, 100), (3, 42, 100), (4, 16, 100)])
+
+
 def test_official_figures_follow_the_laws_of_the_game(spark):
     events = [
         {"batsman_runs": 4},
