@@ -1,10 +1,13 @@
 """Joining many rows per key to a table with one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AMONG_KEYS = "_among_keys"
+
 # The most 64-bit words that ``sift`` broadcasts, however many keys there are.
 _SIEVE_WORDS = 2**21
 
@@ -24,17 +27,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Sifted:
+    """Rows ``marked`` in the column ``AMONG_KEYS``: true or false where that is certain, else null.
+
+    It unpacks into the rows that may be among the keys and the rest. Each of these parts reads all
+    rows for itself, whereas ``marked`` gives both in one pass.
+    """
+
+    marked: DataFrame
+
+    def __getitem__(self, part: int) -> DataFrame:
+        is_possible = F.coalesce(AMONG_KEYS, F.lit(True))
+        return self.marked.where((is_possible, ~is_possible)[part]).drop(AMONG_KEYS)
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Sifted:
     """Split ``rows``, without shuffling them, into those that may be among ``keys`` and the rest.
 
     Each key sets one bit of a bitmap of fixed size, and null equals null. No row of a key is ever
     missed. Others get into the first part by chance, under 1% of them for every million keys, so
     an exact step must follow on that part.
+
+    If ``keys`` has a single column, each word of the bitmap is sent with its least key instead of
+    its number. The rows of these keys are certain, and need no exact step.
     """
-    code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
-    word = F.shiftright(code, 6).bitwiseAND(_SIEVE_WORDS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+
+    def word_and_bit(columns: Sequence[str]) -> tuple[Column, Column]:
+        types = (rows.schema[key].dataType for key in on)
+        code = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(columns, types)))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+        return F.shiftright(code, 6).bitwiseAND(_SIEVE_WORDS - 1), bit
+
+    word, bit = word_and_bit(on)
+    words, bits = keys.groupBy(word.alias("_word")), F.bit_or(bit).alias("_bits")
+    among_keys = F.when(F.zeroifnull("_bits").bitwiseAND(bit) == 0, False)
+    if len(keys.columns) == 1:
+        bitmap = words.agg(bits, F.min(on[0]).alias("_least")).drop("_word")
+        its_word, _ = word_and_bit(["_least"])
+        among_keys = among_keys.when(F.col(on[0]) == F.col("_least"), True)
+    else:
+        bitmap, its_word = words.agg(bits), F.col("_word")
+    probed = rows.join(F.broadcast(bitmap), word == its_word, "left")
+    return Sifted(probed.withColumn(AMONG_KEYS, among_keys).drop(*bitmap.columns))

@@ -34,10 +34,10 @@ def refresh_venue_table(
     They come from ``deliveries``, because a late match brings in balls that the table never had.
     """
     winners = _winning_revisions(warehouse, revisions)
-    table = warehouse[VENUE_DELIVERIES]
-    revised, _ = sift(deliveries, winners, ["match_id"])
+    table, match_ids = warehouse[VENUE_DELIVERIES], winners.select("match_id")
+    revised, _ = sift(deliveries, match_ids, ["match_id"])
     rebuilt = venue_deliveries(revised, match_places(winners))
-    table.replace_keys(winners.select("match_id"), rebuilt, BY_MATCH)
+    table.replace_keys(match_ids, rebuilt, BY_MATCH)
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import LAST_OVER, all_known, is_dismissal, is_named
-from creasebook.operators.joins import lookup, sift
+from creasebook.operators.joins import Sifted, lookup, sift
 from creasebook.schemas import BALL_KEY, INNINGS_KEY
 from creasebook.sources.warehouse import Mode, StoredTable
 
@@ -52,7 +52,7 @@ def quarantine_rule_breakers(
         clean.write(deliveries.where(passes), mode)
 
 
-def split_by_repeats(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_repeats(deliveries: DataFrame) -> Sifted:
     """The rows that may share their ball with another row, and those that certainly do not.
 
     The first are whole overs with more rows than ball numbers. To find them, only a count and a bit

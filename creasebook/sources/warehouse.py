@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creasebook.operators.joins import lookup, sift
+from creasebook.operators.joins import AMONG_KEYS, lookup, sift
 from creasebook.sources.files import Location
 from creasebook.sources.scratch import new_folder
 
 Mode = Literal["error", "ignore", "overwrite"]
+Change = Callable[[DataFrame], DataFrame]
 
 # An append adds a folder to its sections, and writes a section anew once it has this many.
 MAX_FOLDERS_PER_SECTION = 16
@@ -32,6 +33,8 @@ MAX_FOLDERS_PER_SECTION = 16
 _VERSIONS = "_versions"
 # Named like partitions, so that Spark reads any selection of folders as one table.
 _WRITE, _SECTION = "table_write", "table_section"
+# Rows flagged as doubtful wait for a second look in this section, which no version ever names.
+_DOUBTFUL, _WAITING_SECTION = "_is_doubtful", -1
 
 
 class Sections(NamedTuple):
@@ -83,14 +86,14 @@ def _section_of(path: str) -> str:
 def _allow_unsorted_writes(spark: SparkSession) -> None:
     """Spare a write in sections the two sorts that would hold all rows of a task in memory.
 
-    A task keeps a file open per section, and sorts only if it meets more folders than ``BY_MATCH``
-    has. A shuffled join hashes its other side where that proves small. A session that has made its
-    own choice of either setting keeps it. They stay set, as a write in another thread would fail
-    if they were taken back between its planning and its start.
+    A task keeps a file open per section, and sorts only if it meets more folders than those of
+    ``BY_MATCH`` and the waiting one. A shuffled join hashes its other side where that proves small.
+    A session that has made its own choice of either setting keeps it. They stay set, as a write in
+    another thread would fail if they were taken back between its planning and its start.
     """
     small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     settings = {
-        "spark.sql.maxConcurrentOutputFileWriters": BY_MATCH.count + 1,
+        "spark.sql.maxConcurrentOutputFileWriters": BY_MATCH.count + 2,
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small,
     }
     for name, value in settings.items():
@@ -117,7 +120,7 @@ class StoredTable:
         return self._current() is not None
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table. Any others belong to earlier versions."""
+        """The subfolders that make up the table. Any others are left from earlier writes."""
         return list(self._existing().paths)
 
     def read(self) -> DataFrame:
@@ -167,14 +170,18 @@ class StoredTable:
     def rewrite(
         self,
         keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         schema: StructType,
         sections: Sections | None = None,
         batch: Batch | None = None,
+        recheck: Change | None = None,
     ) -> None:
-        """Apply ``change`` to the rows in the sections of ``keys``. A new table has ``schema``."""
+        """Apply ``change`` to the rows in the sections of ``keys``. A new table has ``schema``.
+
+        With ``recheck``, ``change`` adds a flag ``_is_doubtful`` for the rows that must pass it.
+        """
         base = self._current() or self._blank(schema)
-        self._publish(base, base.paths_for(keys), change, sections, batch)
+        self._publish(base, base.paths_for(keys), change, sections, batch, recheck)
 
     def replace_keys(
         self,
@@ -186,13 +193,19 @@ class StoredTable:
         """Put ``rows`` in place of the stored rows of the distinct ``keys``, as one change.
 
         Stored rows are sifted by the first column of ``keys``, so the unaffected are not shuffled.
+        Only those that this leaves in doubt are compared with the keys themselves.
         """
 
         def change(stored: DataFrame) -> DataFrame:
-            affected, others = sift(stored, keys, keys.columns[:1])
-            return others.union(lookup(affected, keys, keys.columns, "left_anti")).unionByName(rows)
+            marked, is_replaced = sift(stored, keys, keys.columns[:1]).marked, F.col(AMONG_KEYS)
+            kept = marked.where(is_replaced.isNull() | ~is_replaced)
+            flagged = kept.withColumn(_DOUBTFUL, is_replaced.isNull()).drop(AMONG_KEYS)
+            return flagged.unionByName(rows.withColumn(_DOUBTFUL, F.lit(False)))
+
+        def recheck(doubtful: DataFrame) -> DataFrame:
+            return lookup(doubtful, keys, keys.columns, "left_anti")
 
-        self.rewrite(keys, change, rows.schema, sections, batch)
+        self.rewrite(keys, change, rows.schema, sections, batch, recheck)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], sections: Sections | None = None) -> None:
         """Insert ``rows``, distinct in ``key``, in place of any stored rows with the same key."""
@@ -211,9 +224,10 @@ class StoredTable:
         self,
         base: _Version,
         replaced: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         sections: Sections | None,
         batch: Batch | None = None,
+        recheck: Change | None = None,
     ) -> None:
         """Write a ``change`` of the ``replaced`` folders, then point to it in their place."""
         if batch and base.batch:
@@ -225,22 +239,47 @@ class StoredTable:
         if sections and not base.sections:
             base, replaced = replace(base, sections=sections), base.paths
         rows = change(self._scan(base, replaced))
-        self._require_shape(base, rows)
+        self._require_shape(base, rows.drop(_DOUBTFUL))
 
         folder = f"{_WRITE}=v{base.number + 1}-{uuid.uuid4().hex}"
         target, written = self._root / folder, [folder]
         if base.sections:
-            divided = rows.withColumn(_SECTION, Sections(*base.sections).of_row())
-            _allow_unsorted_writes(divided.sparkSession)
-            divided.write.partitionBy(_SECTION, *base.partition_by).parquet(str(target))
-            written = [f"{folder}/{name}" for name in target.names() if name.startswith(_SECTION)]
+            written = self._write_sections(base, rows, folder, recheck)
         else:
+            if recheck:
+                settled = rows.where(~F.col(_DOUBTFUL))
+                rows = settled.union(recheck(rows.where(_DOUBTFUL))).drop(_DOUBTFUL)
             rows.write.partitionBy(*base.partition_by).parquet(str(target))
         paths = sorted({*base.paths, *written} - {*replaced})
         version = replace(base, number=base.number + 1, paths=paths, batch=batch or base.batch)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._version = version
 
+    def _write_sections(
+        self, base: _Version, rows: DataFrame, folder: str, recheck: Change | None
+    ) -> list[str]:
+        """Fill a new ``folder`` in one pass over ``rows``, and return the paths of its sections.
+
+        That pass sets doubtful rows aside, so that only they are read again for the ``recheck``.
+        """
+        target, section = self._root / folder, Sections(*base.sections).of_row()
+        waiting = f"{_SECTION}={_WAITING_SECTION}"
+
+        def add(part: DataFrame, place: Column) -> None:
+            divided = part.withColumn(_SECTION, place).drop(_DOUBTFUL)
+            _allow_unsorted_writes(divided.sparkSession)
+            writer = divided.write.mode("append").partitionBy(_SECTION, *base.partition_by)
+            writer.parquet(str(target))
+
+        if recheck:
+            add(rows, F.when(F.col(_DOUBTFUL), _WAITING_SECTION).otherwise(section))
+            if (target / waiting).exists():
+                add(recheck(self._scan(base, [f"{folder}/{waiting}"])), section)
+        else:
+            add(rows, section)
+        names = {name for name in target.names() if name.startswith(_SECTION)} - {waiting}
+        return [f"{folder}/{name}" for name in names]
+
     def _require_shape(self, version: _Version, rows: DataFrame) -> None:
         schema = StructType.fromJson(version.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:

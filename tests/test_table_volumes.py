@@ -11,7 +11,7 @@ from creasebook.sources.warehouse import BY_MATCH
 from creasebook.table_names import DELIVERIES, VENUE_DELIVERIES
 from tests.builders import full_matches, matches_of, table_of
 from tests.comparison import assert_rows
-from tests.volumes import rows_shuffled, steps_of_writes
+from tests.volumes import rows_read, rows_shuffled, steps_of_writes
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -33,6 +33,15 @@ def test_a_refresh_shuffles_only_the_balls_of_revised_matches(spark, warehouse,
     assert rows_shuffled(steps) < 1000
 
 
+def test_a_refresh_reads_the_stored_balls_once(spark, warehouse, placed_balls):
+    warehouse[VENUE_DELIVERIES].write(placed_balls, sections=BY_MATCH)
+    revisions = table_of(spark, "match_revisions", [{"revision_id": 1, "match_id": 7}])
+    with steps_of_writes() as steps:
+        refreshed = merges.refresh_venue_table(warehouse, full_matches(spark, 50), revisions)
+    assert_rows(refreshed.groupBy("season").count(), [(2020, 11_760), (None, 240)])
+    assert rows_read(steps, VENUE_DELIVERIES) == 12_000
+
+
 def test_appending_balls_with_their_venue_sorts_nothing(
     spark, warehouse, placed_balls, monkeypatch
 ):

@@ -58,6 +58,26 @@ def test_replacing_keys_rewrites_only_their_sections(warehouse, runs, partition_
     assert untouched < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("sections", [None, BY_MATCH])
+@pytest.mark.parametrize("words", [1, 2**21])
+def test_only_the_rows_of_the_keys_are_replaced(spark, warehouse, monkeypatch, sections, words):
+    # In a bitmap of one word, many other matches are hit by chance.
+    monkeypatch.setattr("creasebook.operators.joins._SIEVE_WORDS", words)
+    schema, table = "match_id long, ball int, runs int", warehouse["balls"]
+    rows = [(match, ball, 0) for match in (None, *range(-50, 3000, 10)) for ball in (1, 1, 2, None)]
+    table.write(frame(spark, rows, schema), sections=sections)
+
+    matches = [(None,), (-50,), (5,), *((match,) for match in range(0, 3000, 100))]
+    table.replace_keys(frame(spark, matches, "match_id int"), frame(spark, [(0, 1, 4)], schema))
+    rows = [(0, 1, 4), *(row for row in rows if row[:1] not in matches)]
+    assert_rows(table.read(), rows)
+
+    balls = [(10, 1), (20, None), (2010, 3)]
+    table.replace_keys(frame(spark, balls, "match_id long, ball int"), frame(spark, [], schema))
+    table.replace_keys(frame(spark, [], "match_id long"), frame(spark, [], schema))
+    assert_rows(table.read(), [row for row in rows if row[:2] not in balls])
+
+
 def test_a_merge_of_one_match_opens_and_rewrites_one_folder(spark, warehouse):
     table, one_match = warehouse["balls"], spark.range(3000, 3001).toDF("match_id")
     table.write(spark.range(5000).selectExpr("id AS match_id", "0 AS runs"))

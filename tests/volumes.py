@@ -1,4 +1,4 @@
-"""How many rows a result or a job sends through shuffles."""
+"""How many rows a result or a job reads, and sends through shuffles."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,6 +29,16 @@ def rows_shuffled(steps: list[JavaObject]) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges)
 
 
+def rows_read(steps: list[JavaObject], folder: str) -> int:
+    """The rows scanned in files below a folder of this name."""
+    scans = (step for step in steps if step.nodeName().startswith("Scan parquet"))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if f"/{folder}/" in scan.relation().location().rootPaths().toString()
+    )
+
+
 @contextmanager
 def steps_of_writes() -> Iterator[list[JavaObject]]:
     """Gathers the ``executed_steps`` of everything that the enclosed job writes as Parquet."""
