@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.functions.scoring import all_known
-from creasebook.sources.warehouse import BY_MATCH, StoredTable
+from creasebook.sources.warehouse import BY_MATCH, StoredTable, Written
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ class ChangeLog:
         """The others, each once."""
         return changes.where(~all_known(self.key)).distinct()
 
-    def record(self, changes: DataFrame) -> None:
-        """Take in the identified changes. Only the sections of their matches are opened."""
+    def record(self, changes: DataFrame) -> Written:
+        """Take in the identified changes. Only the sections of their matches are rewritten."""
         new = self.identified(changes)
         details = F.struct(*new.drop(*self.key).columns)
         winner = F.max_by(details, F.struct(*self.version)).alias("winner")
@@ -39,7 +39,7 @@ class ChangeLog:
             every = stored.unionByName(new)
             return every.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")
 
-        self.table.rewrite(new, latest, new.schema, BY_MATCH)
+        return self.table.rewrite(new, latest, new.schema, BY_MATCH)
 
     def current(self, keys: DataFrame) -> DataFrame:
         """The current change of every row under ``keys``, the whole key or its leading columns."""

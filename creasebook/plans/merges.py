@@ -12,7 +12,7 @@ from creasebook.plans.change_log import ChangeLog
 from creasebook.plans.derived_tables import like_stored_deliveries
 from creasebook.schemas import BALL_KEY, DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from creasebook.sources.scratch import materialize
-from creasebook.sources.warehouse import BY_MATCH, StoredTable, Warehouse
+from creasebook.sources.warehouse import BY_MATCH, StoredTable, Warehouse, Written
 from creasebook.table_names import DELIVERIES, MATCHES, VENUE_DELIVERIES
 
 UNIDENTIFIED_REVISIONS = "unidentified_revisions"
@@ -21,8 +21,8 @@ UNIDENTIFIED_MESSAGES = "unidentified_messages"
 
 def merge_match_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     """Make each revised match's latest revision its only row in the stored matches."""
-    winners = _winning_revisions(warehouse, revisions)
-    warehouse[MATCHES].replace_keys(winners.select("match_id"), winners, BY_MATCH)
+    winners, logged = _winning_revisions(warehouse, revisions)
+    warehouse[MATCHES].replace_keys(winners.select("match_id"), winners, BY_MATCH, within=logged)
     return warehouse[MATCHES].read()
 
 
@@ -33,38 +33,40 @@ def refresh_venue_table(
 
     They come from ``deliveries``, because a late match brings in balls that the table never had.
     """
-    winners = _winning_revisions(warehouse, revisions)
+    winners, logged = _winning_revisions(warehouse, revisions)
     table, match_ids = warehouse[VENUE_DELIVERIES], winners.select("match_id")
     revised, _ = sift(deliveries, match_ids, ["match_id"])
     rebuilt = venue_deliveries(revised, match_places(winners))
-    table.replace_keys(match_ids, rebuilt, BY_MATCH)
+    table.replace_keys(match_ids, rebuilt, BY_MATCH, within=logged)
     return table.read()
 
 
 def merge_ball_feed(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Insert, correct or withdraw each ball of the stored deliveries by its latest message."""
     log = ChangeLog(warehouse["ball_messages"], BALL_KEY, ["message_id"])
-    winners = _winners(log, messages, warehouse[UNIDENTIFIED_MESSAGES], "message_id")
+    winners, logged = _winners(log, messages, warehouse[UNIDENTIFIED_MESSAGES], "message_id")
     table = warehouse[DELIVERIES]
     standing = winners.where(~winners.is_void).select(*DELIVERIES_SCHEMA.names)
     balls = like_stored_deliveries(warehouse, standing)
-    table.replace_keys(winners.select(*BALL_KEY), balls, BY_MATCH)
+    table.replace_keys(winners.select(*BALL_KEY), balls, BY_MATCH, within=logged)
     return table.read()
 
 
-def _winning_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
+def _winning_revisions(warehouse: Warehouse, revisions: DataFrame) -> tuple[DataFrame, Written]:
     log = ChangeLog(warehouse["match_revisions"], ["match_id"], ["revised_at", "revision_id"])
-    winners = _winners(log, revisions, warehouse[UNIDENTIFIED_REVISIONS], "revision_id")
-    return winners.select(*MATCHES_SCHEMA.names)
+    winners, logged = _winners(log, revisions, warehouse[UNIDENTIFIED_REVISIONS], "revision_id")
+    return winners.select(*MATCHES_SCHEMA.names), logged
 
 
-def _winners(log: ChangeLog, changes: DataFrame, set_aside: StoredTable, id_: str) -> DataFrame:
-    """Log ``changes`` and return what is now current for the rows that they name."""
+def _winners(
+    log: ChangeLog, changes: DataFrame, set_aside: StoredTable, id_: str
+) -> tuple[DataFrame, Written]:
+    """Log ``changes``. Return what is now current for the rows they name, and in which sections."""
     set_aside.upsert(log.unidentified(changes), [id_])
     is_new = not log.table.exists()
-    log.record(changes)
+    logged = log.record(changes)
     if is_new:
         # The log holds nothing but these winners, so there is nothing to pick out and copy.
-        return log.table.read()
+        return log.table.read(), logged
     named = log.identified(changes).select(*log.key).distinct()
-    return materialize(log.current(named), "winning-changes")
+    return materialize(log.current(named), "winning-changes"), logged

@@ -61,6 +61,13 @@ class Batch(NamedTuple):
     number: int
 
 
+class Written(NamedTuple):
+    """Where a write has put its rows: how the table is divided, and the ``names`` of sections."""
+
+    sections: Sections | None
+    names: Collection[str]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -70,12 +77,18 @@ class _Version:
     paths: Sequence[str] = ()
     batch: Sequence | None = None
 
-    def paths_for(self, keys: DataFrame) -> list[str]:
-        """The folders in which rows with these keys can be."""
+    def paths_for(self, keys: DataFrame, within: Written | None = None) -> list[str]:
+        """The folders in which rows with these keys can be.
+
+        The keys are not read if they are known to lie ``within`` a write to a table divided alike.
+        """
         if not (self.sections and self.paths and Sections(*self.sections).column in keys.columns):
             return list(self.paths)
-        touched = keys.select(Sections(*self.sections).of_row()).distinct().collect()
-        names = {f"{_SECTION}={number}" for (number,) in touched}
+        if within and within.sections == Sections(*self.sections):
+            names = within.names
+        else:
+            touched = keys.select(Sections(*self.sections).of_row()).distinct().collect()
+            names = {f"{_SECTION}={number}" for (number,) in touched}
         return [path for path in self.paths if _section_of(path) in names]
 
 
@@ -175,13 +188,17 @@ class StoredTable:
         sections: Sections | None = None,
         batch: Batch | None = None,
         recheck: Change | None = None,
-    ) -> None:
+        within: Written | None = None,
+    ) -> Written:
         """Apply ``change`` to the rows in the sections of ``keys``. A new table has ``schema``.
 
         With ``recheck``, ``change`` adds a flag ``_is_doubtful`` for the rows that must pass it.
         """
         base = self._current() or self._blank(schema)
-        self._publish(base, base.paths_for(keys), change, sections, batch, recheck)
+        self._publish(base, base.paths_for(keys, within), change, sections, batch, recheck)
+        version = self._existing()
+        names = {_section_of(path) for path in {*version.paths} - {*base.paths}}
+        return Written(Sections(*version.sections) if version.sections else None, names)
 
     def replace_keys(
         self,
@@ -189,11 +206,13 @@ class StoredTable:
         rows: DataFrame,
         sections: Sections | None = None,
         batch: Batch | None = None,
+        within: Written | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows of the distinct ``keys``, as one change.
 
         Stored rows are sifted by the first column of ``keys``, so the unaffected are not shuffled.
-        Only those that this leaves in doubt are compared with the keys themselves.
+        Only those that this leaves in doubt are compared with the keys themselves. If a write to
+        another table holds a row for every key, giving it as ``within`` saves a pass over the keys.
         """
 
         def change(stored: DataFrame) -> DataFrame:
@@ -205,7 +224,7 @@ class StoredTable:
         def recheck(doubtful: DataFrame) -> DataFrame:
             return lookup(doubtful, keys, keys.columns, "left_anti")
 
-        self.rewrite(keys, change, rows.schema, sections, batch, recheck)
+        self.rewrite(keys, change, rows.schema, sections, batch, recheck, within)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], sections: Sections | None = None) -> None:
         """Insert ``rows``, distinct in ``key``, in place of any stored rows with the same key."""

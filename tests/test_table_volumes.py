@@ -1,15 +1,16 @@
 """Jobs on stored balls neither shuffle nor sort the rows that they leave as they are."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from creasebook.operators.enrich import match_places, venue_deliveries
 from creasebook.plans import merges
-from creasebook.sources.warehouse import BY_MATCH
+from creasebook.sources.warehouse import BY_MATCH, Sections
 from creasebook.table_names import DELIVERIES, VENUE_DELIVERIES
-from tests.builders import full_matches, matches_of, table_of
+from tests.builders import deliveries_of, full_matches, matches_of, table_of
 from tests.comparison import assert_rows
 from tests.volumes import rows_read, rows_shuffled, steps_of_writes
 
@@ -72,3 +73,39 @@ def test_a_first_feed_is_shuffled_once_and_other_matches_not_at_all(spark, wareh
     assert merged.count() == merged.intersect(balls).count() == 14_400
     # The 2,400 messages, and then their keys.
     assert rows_shuffled(steps) < 5000
+
+
+def test_a_feed_reads_its_sections_once_and_runs_no_job_to_find_them(spark, warehouse):
+    balls = full_matches(spark, 50)
+    balls = balls.withColumn("match_id", balls.match_id * (BY_MATCH.width // 8))
+    warehouse[DELIVERIES].write(balls, sections=BY_MATCH)
+    void = {"message_id": 1, "is_void": True, "match_id": 0, "inning": 1, "over": 0, "ball": 1}
+    feed = table_of(spark, "ball_feed", [void])
+    watch = patch.object(type(feed), "collect", autospec=True, side_effect=type(feed).collect)
+    with watch as collect, steps_of_writes() as steps:
+        merged = merges.merge_ball_feed(warehouse, feed)
+    assert merged.count() == 11_999
+    # The eight matches of one section, and then the named match alone.
+    assert rows_read(steps, DELIVERIES) == 9 * 240
+    collect.assert_not_called()
+
+
+@pytest.mark.parametrize("sections", [None, BY_MATCH, Sections("match_id", 5)])
+def test_a_feed_finds_its_balls_however_the_table_is_divided(spark, warehouse, sections):
+    def ball(match_id, runs, **more):
+        return {"match_id": match_id, "inning": 1, "over": 0, "ball": 1, "total_runs": runs} | more
+
+    stored = [ball(match_id, 0) for match_id in (None, -3000, 1, 3000, 3000, 7000, 7000)]
+    stored.append(ball(3000, 1, over=None))
+    warehouse[DELIVERIES].write(deliveries_of(spark, stored), sections=sections)
+    corrected = ball(3000, 4, message_id=5, is_void=False)
+    feeds = [
+        [corrected, corrected, ball(None, 6, message_id=6, is_void=False)],
+        [],
+        [ball(3000, 2, message_id=1, is_void=False), ball(-3000, 0, message_id=7, is_void=True)],
+    ]
+    for feed in feeds:
+        merged = merges.merge_ball_feed(warehouse, table_of(spark, "ball_feed", feed))
+    expected = [(None, 0), (1, 0), (3000, 1), (3000, 4), (7000, 0), (7000, 0)]
+    assert_rows(merged.select("match_id", "total_runs"), expected)
+    assert_rows(warehouse[merges.UNIDENTIFIED_MESSAGES].read().select("message_id"), [(6,)])
